@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.names import ColumnOrName, col
+from tablewright.functions.names import ColumnOrName, col, quote_name, quote_text
 
 # The texts that stand for a missing value in CSV files and spreadsheets.
 MISSING_TOKENS = (
@@ -54,7 +54,9 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def tokens_as_null(text: ColumnOrName, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """``text``, or null where it is exactly one of ``tokens``."""
-    text = col(text)
-    return F.when(~text.isin(*tokens), text)
+def tokens_as_null(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """The text in a column, or null where it is exactly one of ``tokens``."""
+    if not tokens:
+        return col(name)
+    text = quote_name(name)
+    return F.expr(f"CASE WHEN {text} NOT IN ({', '.join(map(quote_text, tokens))}) THEN {text} END")

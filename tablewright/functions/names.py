@@ -1,16 +1,25 @@
-"""Column names taken literally, whatever spaces, dots or backticks they hold."""
+"""Column names and texts taken literally, whatever spaces, dots or quotes they hold."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_SQL_STRING_SYNTAX = frozenset("'\"\\$")
+
 
 def quote_name(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """``text`` as a SQL constant. Whatever Spark would unescape or expand is spelled in bytes."""
+    if _SQL_STRING_SYNTAX.isdisjoint(text):
+        return f"'{text}'"
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def col(column: ColumnOrName) -> Column:
     """The column with exactly this name. A ``Column`` passes through."""
     return F.col(quote_name(column)) if isinstance(column, str) else column

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablewright.errors import PredicateError
 from tablewright.functions.missing import is_floating
-from tablewright.functions.names import quote_name
+from tablewright.functions.names import quote_name, quote_text
 
 _COMPARISON = re.compile(
     r"""
@@ -42,7 +42,8 @@ def predicate(df: DataFrame, text: str | None) -> Column:
         raise PredicateError(f"malformed predicate: {text!r}")
     sql = _COMPARISON.sub(lambda match: _comparison_sql(df.schema, **match.groupdict()), text)
     try:
-        mask = F.expr(f"({sql})")
+        # Without the last term, Spark would take a dangling "and" for a column alias.
+        mask = F.expr(f"{sql} AND true")
         df.where(mask)
     except AnalysisException as error:
         raise PredicateError(f"malformed predicate: {text!r}") from error
@@ -59,8 +60,7 @@ def _comparison_sql(
     if number and isinstance(dtype, T.NumericType):
         constant = _number_sql(number, dtype)
     elif string and isinstance(dtype, T.StringType):
-        # Spelled as bytes, because Spark expands ${...} inside quoted SQL strings.
-        constant = f"CAST(X'{string[1:-1].encode().hex()}' AS STRING)"
+        constant = quote_text(string[1:-1])
     else:
         raise PredicateError(
             f"{dtype.simpleString()} column {name!r} cannot be compared with {number or string}"

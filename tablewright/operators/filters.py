@@ -10,9 +10,7 @@ from tablewright.errors import PredicateError
 from tablewright.functions.masks import any_of
 from tablewright.functions.names import col
 from tablewright.functions.predicates import predicate
-from tablewright.operators.columns import LABEL, POS, require_columns, select
-from tablewright.operators.ordering import Order
-from tablewright.operators.positions import running_totals
+from tablewright.operators.columns import require_columns, select
 
 # Each predicate takes two aggregate fields, and Spark generates code for up to a hundred.
 PREDICATES_PER_SCAN = 50
@@ -29,12 +27,6 @@ def query(df: DataFrame, text: str) -> DataFrame:
     return df.where(predicate(df, text))
 
 
-def keep_renumbered(df: DataFrame, mask: Column, order: Order) -> DataFrame:
-    """The rows that pass the mask, labelled by their old position and given a new one."""
-    counters = {LABEL: F.lit(1), POS: F.when(mask, 1).otherwise(0)}
-    return running_totals(df, order, counters).where(mask)
-
-
 def screen(df: DataFrame, masks: Mapping[str, Column], name: str = "screen") -> DataFrame:
     """Run several named masks in one scan. A row comes once for each mask that it passes."""
     passed = F.array(*(F.when(mask, title) for title, mask in masks.items()))

@@ -3,6 +3,7 @@
 A label is an ordinary column, ``LABEL`` unless another is named. Labels may repeat and, unlike
 positions, stay with their rows through filters and sorts. A table's default labels are its
 positions, which :func:`fetch_positions` and ``slice_rows`` address without numbering every row.
+A label that is asked for takes the type of the label column.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,11 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablewright.cluster import broadcast_if_small, task_slots
+from tablewright.cluster import broadcast_if_small, local_table, task_slots
 from tablewright.errors import LabelError
+from tablewright.functions.classify import where
 from tablewright.functions.masks import all_of, compare
 from tablewright.functions.names import col
 from tablewright.operators.columns import LABEL, POS, assign, require_columns, select
@@ -23,7 +26,7 @@ REQUEST_NO = "request_no"
 FOUND = "found"
 
 # Up to this many requested labels are also stated as a filter, which the scan can use.
-MAX_PUSHED_LABELS = 1_000
+MAX_PUSHED_LABELS = 100
 
 _SALT = "_salt"
 
@@ -102,7 +105,7 @@ def set_cells(df: DataFrame, key: object, name: str, value: object, label: str =
     An appended row has only its label, the value and, in a numbered table, the next position.
     """
     require_columns(df, [label, name])
-    if df.where(col(label) == _constant_like(df, label, key)).isEmpty():
+    if df.where(col(label) == _typed_like(df, label, key)).isEmpty():
         return _append_row(df, {label: key, name: value})
     return _update_rows(df, label, key, name, value)
 
@@ -120,11 +123,12 @@ def set_cell_at(df: DataFrame, order: Order, key: int, name: str, value: object)
 def _answer_requests(df: DataFrame, labels: Sequence[object], label: str) -> DataFrame:
     if not labels:
         return df.limit(0).select(F.lit(0).alias(REQUEST_NO), "*")
-    listed = pa.table({REQUEST_NO: pa.array(range(len(labels)), pa.int32()), "wanted": list(labels)})
-    requests = broadcast_if_small(df.sparkSession.createDataFrame(listed), len(labels))
+    listed = pa.table({REQUEST_NO: pa.array(range(len(labels)), "int32"), "wanted": list(labels)})
+    requests = broadcast_if_small(local_table(df.sparkSession, listed), len(labels))
     if len(labels) <= MAX_PUSHED_LABELS:
-        df = df.where(col(label).isin(*labels))
-    return df.join(requests, col(label) == requests.wanted).select(requests[REQUEST_NO], df["*"])
+        df = df.where(col(label).isin([_typed_like(df, label, value) for value in labels]))
+    answers = df.join(requests, col(label) == _typed_like(df, label, requests.wanted))
+    return answers.select(requests[REQUEST_NO], df["*"])
 
 
 def _refuse_unknown(labels: Sequence[object]) -> None:
@@ -132,18 +136,24 @@ def _refuse_unknown(labels: Sequence[object]) -> None:
         raise LabelError(f"no row has the labels {list(dict.fromkeys(labels))}")
 
 
-def _constant_like(df: DataFrame, name: str, value: object) -> Column:
+def _typed_like(df: DataFrame, name: str, value: object) -> Column:
     return F.lit(value).cast(df.schema[name].dataType)
 
 
+def _cell(df: DataFrame, name: str, value: object) -> Column:
+    """A value for a column. A fraction widens an integer column instead of being cut off."""
+    if isinstance(value, float) and isinstance(df.schema[name].dataType, T.IntegralType):
+        return F.lit(value)
+    return _typed_like(df, name, value)
+
+
 def _update_rows(df: DataFrame, label: str, key: object, name: str, value: object) -> DataFrame:
-    addressed = col(label) == _constant_like(df, label, key)
-    new_value = F.when(addressed, _constant_like(df, name, value)).otherwise(col(name))
-    return df.withColumn(name, new_value)
+    is_addressed = col(label) == _typed_like(df, label, key)
+    return df.withColumn(name, where(is_addressed, _cell(df, name, value), col(name)))
 
 
 def _append_row(df: DataFrame, values: dict[str, object]) -> DataFrame:
     if POS in df.columns:
         values = {POS: df.agg(F.coalesce(F.max(POS) + 1, F.lit(0))).scalar(), **values}
-    cells = [_constant_like(df, name, values.get(name)).alias(name) for name in df.columns]
+    cells = [_cell(df, name, values.get(name)).alias(name) for name in df.columns]
     return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(*cells))

@@ -14,7 +14,7 @@ from tablewright.functions.masks import all_of
 from tablewright.functions.missing import finite
 from tablewright.functions.names import ColumnOrName, col
 from tablewright.operators.columns import require_columns
-from tablewright.operators.positions import running_totals
+from tablewright.operators.positions import running_total
 
 Point = tuple[float, ...]
 
@@ -124,7 +124,7 @@ def _means_of_runs(points: DataFrame, names: Sequence[str], n_classes: int) -> l
         for start, stop in zip(cuts, cuts[1:])
     ]
     totalled = points.withColumn(_TOTAL, reduce(operator.add, map(col, names)))
-    ordered = running_totals(totalled, [_TOTAL, _FIRST_KEY], {_BEFORE: count}, n_points)
+    ordered = running_total(totalled, [_TOTAL, _FIRST_KEY], count, _BEFORE, n_points)
     return [tuple(mean) for mean in ordered.agg(*(_weighted_mean(names, s) for s in shares)).first()]
 
 

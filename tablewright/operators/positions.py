@@ -6,7 +6,7 @@ position is the count of all earlier ranges plus its rank in its own. Rows are s
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.operators.columns import POS
+from tablewright.operators.columns import LABEL, POS
 from tablewright.operators.ordering import Order, SortKey, sort_columns, sort_keys
 from tablewright.operators.ranges import RANGE, KeyRanges, array_literal
 
 # A prefix up to this long is taken by Spark's top-k, which merges the tasks' best rows in one.
 MAX_TOP_ROWS = 1_000
 
+_PLACE_BITS = (1 << 33) - 1
+
 
 @dataclass(frozen=True)
 class RowOrder:
@@ -46,9 +48,7 @@ class RowOrder:
 
     def number(self, df: DataFrame, name: str = POS) -> DataFrame:
         """Add each row's position, from 0 without gaps."""
-        rank = F.row_number().over(self.ranges.window(df)) - 1
-        numbered = self.ranges.distribute(df).withColumn(name, _start_of_range(self.starts) + rank)
-        return numbered.drop(RANGE)
+        return self.ranges.arrange(df).withColumn(name, _position(self.starts)).drop(RANGE)
 
     def slice(self, df: DataFrame, start: int, stop: int, name: str = POS) -> DataFrame:
         """The numbered rows from ``start`` to ``stop - 1``. Other ranges are never shuffled."""
@@ -88,8 +88,7 @@ def sort_values(
 
 def arrange(df: DataFrame, order: Order) -> DataFrame:
     """Lay the rows out in order, so that files written from them sort the same way by name."""
-    distributed = KeyRanges.sample(df, order).distribute(df).drop(RANGE)
-    return distributed.sortWithinPartitions(*sort_columns(df, order))
+    return KeyRanges.sample(df, order).arrange(df).drop(RANGE)
 
 
 def head(df: DataFrame, order: Order = POS, n: int = 5, name: str = POS) -> DataFrame:
@@ -111,18 +110,27 @@ def slice_rows(
     return measured.slice(df, start, stop, name)
 
 
-def running_totals(
-    df: DataFrame, order: Order, weights: Mapping[str, Column], n_rows: int | None = None
+def keep_renumbered(df: DataFrame, mask: Column, order: Order) -> DataFrame:
+    """The rows that pass the mask, labelled by their old position and given a new one.
+
+    Both numberings follow the same order, so one shuffle serves them.
+    """
+    ranges = KeyRanges.sample(df, order)
+    old_starts, new_starts = _range_starts(df, ranges, [F.lit(1), F.when(mask, 1)])
+    kept = ranges.arrange(df).withColumn(LABEL, _position(old_starts)).where(mask)
+    return kept.withColumn(POS, _position(new_starts)).drop(RANGE)
+
+
+def running_total(
+    df: DataFrame, order: Order, weight: Column, name: str, n_rows: int | None = None
 ) -> DataFrame:
-    """Add, for each named integer weight, its sum over all earlier rows. One shuffle serves all."""
+    """Add the sum of an integer weight over all earlier rows."""
     ranges = KeyRanges.sample(df, order, n_rows)
-    earlier = ranges.window(df).rowsBetween(Window.unboundedPreceding, -1)
-    all_starts = _range_starts(df, ranges, list(weights.values()))
-    totals = {
-        name: _start_of_range(starts) + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        for (name, weight), starts in zip(weights.items(), all_starts)
-    }
-    return ranges.distribute(df).withColumns(totals).drop(RANGE)
+    (starts,) = _range_starts(df, ranges, [weight])
+    in_range = Window.partitionBy(RANGE).orderBy(*sort_columns(df, order))
+    earlier = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    total = _start_of_range(starts) + F.zeroifnull(earlier)
+    return ranges.distribute(df).withColumn(name, total).drop(RANGE)
 
 
 def _range_starts(df: DataFrame, ranges: KeyRanges, weights: list[Column]) -> list[list[int]]:
@@ -135,6 +143,14 @@ def _range_starts(df: DataFrame, ranges: KeyRanges, weights: list[Column]) -> li
 
 
 def _start_of_range(starts: Sequence[int]) -> Column:
-    # Never null, and declared so: Spark would otherwise push null checks on the position down
-    # through every level of the range search, doubling the expression each time.
-    return F.coalesce(F.get(array_literal(starts, T.LongType()), F.col(RANGE)), F.lit(0))
+    return F.get(array_literal(starts, T.LongType()), F.col(RANGE))
+
+
+def _position(starts: Sequence[int]) -> Column:
+    """The position of an arranged row: its range's start plus its place in the partition.
+
+    The low bits of ``monotonically_increasing_id`` count a partition's rows as they stream by,
+    where a window would buffer them. That is safe here, also in a retried task, because the keys
+    alone decide which rows a partition holds and how they are sorted.
+    """
+    return _start_of_range(starts) + F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)

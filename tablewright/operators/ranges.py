@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,15 +73,17 @@ class KeyRanges:
         for level in self._levels():
             bound = F.element_at(array_literal(level, self.bound_type), node)
             df = df.withColumn(_BOUND, bound).withColumn(RANGE, descend)
-        return df.drop(_BOUND)
+        # Every level uses the one before it several times. The optimizer would inline them all,
+        # at exponential cost, into a later filter or join key, but it stops at a generator.
+        return df.drop(_BOUND).withColumn(RANGE, F.explode(F.array(found)))
 
     def distribute(self, df: DataFrame) -> DataFrame:
         """:meth:`assign` the rows, then shuffle range ``i`` to partition ``i``."""
         return self.assign(df).repartitionById(len(self), RANGE)
 
-    def window(self, df: DataFrame) -> WindowSpec:
-        """The rows of one range in order. After :meth:`distribute` it needs no further shuffle."""
-        return Window.partitionBy(RANGE).orderBy(*sort_columns(df, self.keys))
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """:meth:`distribute` the rows and sort each partition."""
+        return self.distribute(df).sortWithinPartitions(*sort_columns(df, self.keys))
 
     def between(self, df: DataFrame, first: int, stop: int) -> DataFrame:
         """The rows of ranges ``first`` to ``stop - 1``, by key comparisons that reach the scan."""
@@ -98,7 +100,7 @@ class KeyRanges:
         reaches = F.lit(True)
         for level in reversed(self._levels()):
             index, is_right_child = divmod(index, 2)
-            past = self._is_past(df, F.from_json(F.lit(level[index]), self.bound_type))
+            past = self._is_past(df, _json_literal(level[index], self.bound_type))
             reaches = past & reaches if is_right_child else past | reaches
         return reaches
 
@@ -115,7 +117,11 @@ class KeyRanges:
 
 def array_literal(json_items: Sequence[object], item_type: T.DataType) -> Column:
     """A constant array from JSON texts or integers, sent to the JVM in one call."""
-    return F.from_json(F.lit(f"[{','.join(map(str, json_items))}]"), T.ArrayType(item_type))
+    return _json_literal(f"[{','.join(map(str, json_items))}]", T.ArrayType(item_type))
+
+
+def _json_literal(text: str, dtype: T.DataType) -> Column:
+    return F.from_json(F.lit(text), dtype.simpleString())
 
 
 def _range_count(n_rows: int, slots: int) -> int:

@@ -155,7 +155,7 @@ def shorter_half(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHORTER_HALF_SQL = """
 SELECT row_number() OVER (
-           ORDER BY nullif(height_cm, 'NaN'::DOUBLE) DESC NULLS LAST, name NULLS LAST, row_id
+           ORDER BY if(isnan(height_cm), NULL, height_cm) DESC NULLS LAST, name NULLS LAST, row_id
        ) - 1 AS sort_pos,
        row_number() OVER (ORDER BY row_id) - 1 AS row_label, row_id, name, height_cm
 FROM bios QUALIFY sort_pos >= count(*) OVER () // 2

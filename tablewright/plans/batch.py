@@ -73,7 +73,7 @@ def restart_drill(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
 
     def stop_before_commit(run: Run, name: str) -> DataFrame:
-        run.output(name).write_part(jobs.classified_bios(run).write.parquet)
+        run.output(name).write_part(jobs.classified_bios(run))
         raise _DrillStop
 
     output_dir = output_folder(spark, output_dir)

@@ -22,8 +22,8 @@ def _bios_counts_sql(table: str) -> str:
     return f"""
     UNPIVOT (
         SELECT count(COLUMNS(*)) FROM (
-            SELECT * REPLACE (nullif(height_cm, 'NaN'::DOUBLE) AS height_cm,
-                              nullif(weight_kg, 'NaN'::DOUBLE) AS weight_kg) FROM {table})
+            SELECT * REPLACE (if(isnan(height_cm), NULL, height_cm) AS height_cm,
+                              if(isnan(weight_kg), NULL, weight_kg) AS weight_kg) FROM {table})
     ) ON COLUMNS(*) INTO NAME column_name VALUE non_null
     """
 

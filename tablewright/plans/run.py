@@ -5,14 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tablewright.catalog import read_feed, read_table
 from tablewright.cluster import output_folder
 from tablewright.filesystem import join_path
 from tablewright.sources.csv_files import FULL_TIMESTAMP, csv_writer, read_csv
 from tablewright.sources.feeds import RECORD_ID, Feed
-from tablewright.sources.outputs import Output
+from tablewright.sources.outputs import Output, Writer, parquet_writer
 from tablewright.sources.quarantine import PART, Loaded, with_part
 
 Rows = Callable[[], DataFrame]
@@ -46,30 +45,24 @@ class Run:
 
     def load(self, feed: Feed) -> Loaded:
         """Parse a feed and store its good records and its quarantine under ``loaded/``."""
-        path, schema = self._step(
+        output = self._step(
             f"loaded/{feed.name}",
             lambda: with_part(feed.check(read_feed(self.spark, self.data_dir, feed))),
-            lambda rows, path: rows.write.partitionBy(PART).parquet(path),
+            lambda rows: parquet_writer(rows).partitionBy(PART),
         )
-        return Loaded(self.spark.read.schema(schema).parquet(path), RECORD_ID)
+        return Loaded(output.read_parquet(), RECORD_ID)
 
     def save(self, name: str, rows: Rows) -> DataFrame:
         """Store rows as Parquet and read them back."""
-        path, schema = self._step(name, rows, lambda df, path: df.write.parquet(path))
-        return self.spark.read.schema(schema).parquet(path)
+        return self._step(name, rows, parquet_writer).read_parquet()
 
     def save_csv(self, name: str, rows: Rows, timestamp_format: str = FULL_TIMESTAMP) -> DataFrame:
         """Store rows as CSV and read them back."""
-        path, schema = self._step(name, rows, lambda df, to: csv_writer(df, timestamp_format).save(to))
-        return read_csv(self.spark, path, schema)
+        output = self._step(name, rows, lambda df: csv_writer(df, timestamp_format))
+        return read_csv(self.spark, output.folder, output.schema())
 
-    def _step(
-        self, name: str, rows: Rows, write: Callable[[DataFrame, str], None]
-    ) -> tuple[str, T.StructType]:
+    def _step(self, name: str, rows: Rows, writer: Writer) -> Output:
         output = self.output(name)
-        state = output.state()
-        if state.get("run_id") == self.run_id:
-            return output.path(*state["parts"]), T.StructType.fromJson(state["schema"])
-        df = rows()
-        notes = {"run_id": self.run_id, "schema": df.schema.jsonValue()}
-        return output.replace(lambda path: write(df, path), **notes), df.schema
+        if output.state().get("run_id") != self.run_id:
+            output.replace(rows(), writer, run_id=self.run_id)
+        return output

@@ -9,9 +9,8 @@ from tablewright.catalog import ROW_ID, SALE_COLUMNS, read_table
 from tablewright.functions.masks import compare
 from tablewright.operators import labels
 from tablewright.operators.columns import LABEL, POS, drop, present, select_ordinals
-from tablewright.operators.filters import keep_renumbered
 from tablewright.operators.labels import REQUEST_NO
-from tablewright.operators.positions import head, number_rows, slice_rows
+from tablewright.operators.positions import head, keep_renumbered, number_rows, slice_rows
 from tablewright.rules import ESPRESSO
 
 _RANK = "row_number() OVER (ORDER BY row_id) - 1"

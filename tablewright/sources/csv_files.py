@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.cluster import materialize
+from tablewright.functions.classify import where
 from tablewright.functions.missing import MISSING_TOKENS, nan_as_null, tokens_as_null
 from tablewright.functions.names import col
 from tablewright.functions.parsing import parse_text, text_kind, type_for_kinds
-from tablewright.cluster import materialize
 from tablewright.operators.columns import data_columns
 from tablewright.sources.file_order import SERIAL, number_by_file, with_split
 from tablewright.sources.outputs import Output, current_paths
@@ -19,13 +20,16 @@ from tablewright.sources.outputs import Output, current_paths
 FULL_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DAY_ONLY = "yyyy-MM-dd"
 
-# Quotes are doubled, and backslashes and outer spaces are data. Spark's defaults differ.
+# Quotes are doubled, and backslashes, NULs and outer spaces are data. Spark's defaults differ.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# How the writer spells the doubles that have no digits.
+_INFINITIES = ("Infinity", "-Infinity")
 
 
 def csv_writer(df: DataFrame, timestamp_format: str = FULL_TIMESTAMP) -> DataFrameWriter:
@@ -43,7 +47,7 @@ def csv_writer(df: DataFrame, timestamp_format: str = FULL_TIMESTAMP) -> DataFra
 
 def write_csv(df: DataFrame, folder: str, timestamp_format: str = FULL_TIMESTAMP) -> str:
     """Replace the content of an :class:`Output` by CSV files. Returns the folder they are in."""
-    return Output(df.sparkSession, folder).replace(csv_writer(df, timestamp_format).save)
+    return Output(df.sparkSession, folder).replace(df, lambda rows: csv_writer(rows, timestamp_format))
 
 
 def read_csv(
@@ -90,4 +94,6 @@ def _parse_or_fail(name: str, dtype: str) -> Column:
     if dtype == "string":
         return text
     failure = F.raise_error(F.concat(F.lit(f"column {name!r} takes {dtype} values, not "), text))
+    if dtype == "double":
+        failure = where(text.isin(*_INFINITIES), text.cast(dtype), failure)
     return F.when(text.isNotNull(), F.coalesce(parse_text(text, dtype), failure))

@@ -161,7 +161,7 @@ def pick_cells(
     picked = (
         records.withColumns({f"_cell{i}": F.get(row, places[i]) for i in indexes})
         .withColumns({f"_text{i}": file_format.text(cells[i]) for i in indexes})
-        .withColumns({f"_text{i}": tokens_as_null(texts[i]) for i in indexes})
+        .withColumns({f"_text{i}": tokens_as_null(f"_text{i}") for i in indexes})
     )
     return picked, cells, texts
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.cluster import broadcast_if_small, materialize
 from tablewright.functions.names import col
 from tablewright.operators.columns import POS
-from tablewright.operators.positions import running_totals
+from tablewright.operators.positions import running_total
 
 FILE = "_file"
 SPLIT = "_split"
@@ -33,7 +33,7 @@ def number_by_file(df: DataFrame) -> DataFrame:
     )
     n_splits = splits.count()
     named = splits.withColumn("name", decoded_path(F.col(FILE)))
-    starts = running_totals(named, ["name", SPLIT], {"start": F.col("n_rows")}, n_splits)
+    starts = running_total(named, ["name", SPLIT], F.col("n_rows"), "start", n_splits)
     shifts = starts.select(FILE, SPLIT, (F.col("start") - F.col("first")).alias(_SHIFT))
     data = [col(name) for name in df.columns if name not in (FILE, SPLIT, SERIAL, POS)]
     return df.join(broadcast_if_small(shifts, n_splits), [FILE, SPLIT]).select(

@@ -73,10 +73,10 @@ def _header_fields(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
     return (
         explode_records(blocks, file_format)
         .where(~has_too_many_fields() & F.col("file_fault").isNull())
-        .select("file_id", "cells", F.posexplode("header").alias("ordinal", "column_name"))
+        .select("*", F.posexplode("header").alias("ordinal", "column_name"))
         .withColumn("cell", F.get("cells", ordinal))
         .withColumn("text", file_format.text(cell))
-        .withColumn("text", tokens_as_null(text))
+        .withColumn("text", tokens_as_null("text"))
         .groupBy("file_id", ordinal, name)
         .agg(F.bit_or(file_format.kind(cell, text)).alias("kinds"), F.count(text).alias("non_null"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.cluster import local_table
 from tablewright.operators.columns import LABEL, POS, require_distinct
 
 
@@ -26,4 +27,4 @@ def from_rows(
     positions = pa.array(range(len(rows)), pa.int64())
     data = {POS: positions, LABEL: positions if labels is None else list(labels)}
     data.update({name: [row[i] for row in rows] for i, name in enumerate(columns)})
-    return spark.createDataFrame(pa.table(data))
+    return local_table(spark, pa.table(data))

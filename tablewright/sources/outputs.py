@@ -5,7 +5,7 @@ halfway leaves neither. Here every write goes to a new subfolder, and a small nu
 then names the subfolders that count. Readers see the old content or the new one, never a mix, and
 an unfinished write is simply never named::
 
-    revenue/_commits/0000000002.json     {"parts": ["data-7f3a..."], "run_id": "..."}
+    revenue/_commits/0000000002.json     {"parts": ["data-7f3a..."], "schema": {...}}
     revenue/data-7f3a.../part-*.parquet
 
 Nothing is ever deleted. :meth:`Output.unused_paths` lists what a retention policy may remove. An
@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.errors import MissingInputError
@@ -25,6 +25,12 @@ from tablewright.filesystem import FileSystem, join_path
 _COMMITS = "_commits"
 _PART_PREFIX = "data-"
 
+Writer = Callable[[DataFrame], DataFrameWriter]
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet")
+
 
 class Output:
     """One output folder."""
@@ -40,10 +46,10 @@ class Output:
         name = self.files.last_name(self._commits, "*.json")
         return json.loads(self.files.read_text(join_path(self._commits, name))) if name else {}
 
-    def write_part(self, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new subfolder and return its name. It counts once committed."""
+    def write_part(self, rows: DataFrame, writer: Writer = parquet_writer) -> str:
+        """Write rows to a new subfolder and return its name. It counts once it is committed."""
         part = _PART_PREFIX + uuid.uuid4().hex
-        write(self.path(part))
+        writer(rows).save(self.path(part))
         return part
 
     def commit(self, parts: Sequence[str], **notes: object) -> None:
@@ -53,10 +59,10 @@ class Output:
         text = json.dumps({"parts": list(parts), **notes})
         self.files.create_text(join_path(self._commits, f"{number:010d}.json"), text)
 
-    def replace(self, write: Callable[[str], None], **notes: object) -> str:
-        """Replace the content by what ``write`` puts at the path it is given. Returns that path."""
-        part = self.write_part(write)
-        self.commit([part], **notes)
+    def replace(self, rows: DataFrame, writer: Writer = parquet_writer, **notes: object) -> str:
+        """Make these rows the whole content, noting their schema. Returns the folder they are in."""
+        part = self.write_part(rows, writer)
+        self.commit([part], schema=rows.schema.jsonValue(), **notes)
         return self.path(part)
 
     def path(self, part: str) -> str:
@@ -64,10 +70,11 @@ class Output:
 
     def paths(self) -> list[str]:
         """The subfolders that hold the current content."""
-        state = self.state()
-        if not state:
-            raise MissingInputError(f"nothing has been written to {self.folder}")
-        return [self.path(part) for part in state["parts"]]
+        return [self.path(part) for part in self._committed()["parts"]]
+
+    def schema(self) -> T.StructType:
+        """The schema of the rows that were written, which files alone may not tell."""
+        return T.StructType.fromJson(self._committed()["schema"])
 
     def unused_paths(self) -> list[str]:
         """The subfolders of replaced and unfinished writes, including any write in progress."""
@@ -75,10 +82,17 @@ class Output:
         parts = self.files.names(self.folder, f"{_PART_PREFIX}*")
         return [self.path(part) for part in parts if part not in current]
 
-    def read_parquet(self, schema: T.StructType | str | None = None) -> DataFrame:
+    def read_parquet(self) -> DataFrame:
         """The current content of an output that holds Parquet."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.paths())
+        state = self._committed()
+        reader = self.spark.read.schema(T.StructType.fromJson(state["schema"]))
+        return reader.parquet(*map(self.path, state["parts"]))
+
+    def _committed(self) -> dict:
+        state = self.state()
+        if not state:
+            raise MissingInputError(f"nothing has been written to {self.folder}")
+        return state
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:

@@ -6,6 +6,7 @@ limits a sheet to 2**20 rows. A cell counts by its stored value, for a formula t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,6 @@ UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 
 _BLOCK_ROWS = 2_000
-_BLOCKS_PER_BATCH = 50
 _CELL = pa.struct([("stored_as", pa.string()), ("text", pa.string())])
 _BLOCK = pa.schema(
     [
@@ -128,32 +128,29 @@ def _number_as(text: Column, dtype: str) -> Column:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], sheet_name: str) -> Iterator[pa.RecordBatch]:
-    pending = []
     for batch in batches:
         for file_id, file_name, content in zip(*batch.columns):
-            for block in _sheet_blocks(content.as_py(), sheet_name):
-                pending.append({"file_id": file_id.as_py(), "file_name": file_name.as_py(), **block})
-                if len(pending) == _BLOCKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-
-
-def _sheet_blocks(content: bytes, sheet_name: str) -> Iterator[dict]:
-    try:
-        workbook = xlsx.Workbook(content)
-        # Read to the end first: a sheet that breaks off must yield no rows at all.
-        rows = list(workbook.rows(sheet_name)) if sheet_name in workbook.sheets else None
-    except xlsx.DAMAGE:
-        yield {"file_fault": UNREADABLE}
-        return
+            file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}
+            try:
+                # Held back until the sheet has ended well: one that breaks off yields no rows.
+                blocks = _sheet_blocks(xlsx.Workbook(content.as_py()), sheet_name)
+                packed = [pa.RecordBatch.from_pylist([file | block], _BLOCK) for block in blocks]
+            except xlsx.DAMAGE:
+                packed = [pa.RecordBatch.from_pylist([file | {"file_fault": UNREADABLE}], _BLOCK)]
+            yield from packed
+
+
+def _sheet_blocks(workbook: xlsx.Workbook, sheet_name: str) -> Iterator[dict]:
     facts = {"n_sheets": len(workbook.sheets), "date1904": workbook.date1904}
-    if not rows:
-        yield {**facts, "header": [], "file_fault": NO_SHEET if rows is None else None}
+    if sheet_name not in workbook.sheets:
+        yield facts | {"file_fault": NO_SHEET}
         return
-    columns = range(max(rows[0]) + 1)
-    header = [rows[0][index][1] if index in rows[0] else None for index in columns]
-    for first in range(0, len(rows), _BLOCK_ROWS):
-        cells = [list(map(row.get, columns)) for row in rows[first : first + _BLOCK_ROWS]]
-        yield {**facts, "header": header, "first_row": first, "rows": cells}
+    rows = workbook.rows(sheet_name)
+    names = next(rows, {})
+    columns = range(max(names, default=-1) + 1)
+    facts["header"] = [names[index][1] if index in names else None for index in columns]
+    dense = (list(map(row.get, columns)) for row in chain([names], rows))
+    for first_row in count(0, _BLOCK_ROWS):
+        if not (block := list(islice(dense, _BLOCK_ROWS))):
+            return
+        yield facts | {"first_row": first_row, "rows": block}

@@ -9,7 +9,6 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -18,13 +17,15 @@ from zipfile import BadZipFile, ZipFile
 TEXT, NUMBER, SERIAL, BOOLEAN, ERROR = "text", "number", "serial", "boolean", "error"
 Cell = tuple[str, str | None]
 
-# What a damaged archive or damaged XML can raise.
-DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
+# What a damaged archive can raise, and then what damaged XML in it can.
+DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+DAMAGE += (SyntaxError, LookupError, ValueError)
 
 # The ids of the built-in date and time formats, and what a custom format holds besides codes.
 _DATE_FORMAT_IDS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_CHUNK_BYTES = 1 << 16
 
 
 class Workbook:
@@ -41,17 +42,19 @@ class Workbook:
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        self.date1904 = any(p.get("date1904") in ("1", "true") for p in root.iterfind("{*}workbookPr"))
+        settings = root.iterfind("{*}workbookPr")
+        self.date1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
 
     def rows(self, sheet_name: str) -> Iterator[dict[int, Cell]]:
         """The cells of every row that has any, by column index from 0."""
-        strings = [_rich_text(item) for item in self._stream(self._parts.get("sharedStrings"), "si")]
-        date_styles = self._date_styles()
-        for row in self._stream(self.sheets[sheet_name], "row"):
+        shared = self._parts.get("sharedStrings")
+        strings = [_rich_text(item) for item in self._stream(shared, "*")] if shared else []
+        date_styles, indexes = self._date_styles(), _ColumnIndexes()
+        for row in self._stream(self.sheets[sheet_name], "*/{*}sheetData"):
             cells, index = {}, -1
             for element in row:
                 address = element.get("r")
-                index = _column_index(address) if address else index + 1
+                index = indexes[address.rstrip("0123456789")] if address else index + 1
                 if cell := _cell(element, strings, date_styles):
                     cells[index] = cell
             if cells:
@@ -60,15 +63,19 @@ class Workbook:
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str | None, tag: str) -> Iterator[Element]:
-        if part is None:
-            return
-        suffix = "}" + tag
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element of a large part, of which only a chunk is ever in memory."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+                parser.feed(chunk)
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
     def _links(self, part: str) -> dict[str, str]:
         """The parts that ``part`` links to, both by link id and by kind of link."""
@@ -83,13 +90,23 @@ class Workbook:
         if "styles" not in self._parts:
             return set()
         styles = self._parse(self._parts["styles"])
-        date_formats = _DATE_FORMAT_IDS | {
+        formats = _DATE_FORMAT_IDS | {
             custom.get("numFmtId")
             for custom in styles.iterfind("{*}numFmts/{*}numFmt")
             if re.search("(?i)[ymdhs]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")))
         }
         cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-        return {str(number) for number, style in cell_styles if style.get("numFmtId") in date_formats}
+        return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
+
+
+class _ColumnIndexes(dict):
+    """Column letters to their index from 0, each worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        if not re.fullmatch("[A-Z]{1,3}", letters):
+            raise ValueError(f"no column is called {letters!r}")
+        before = self[letters[:-1]] + 1 if len(letters) > 1 else 0
+        return self.setdefault(letters, before * 26 + ord(letters[-1]) - ord("A"))
 
 
 def _cell(element: Element, strings: list[str], date_styles: set[str]) -> Cell | None:
@@ -110,15 +127,17 @@ def _cell(element: Element, strings: list[str], date_styles: set[str]) -> Cell |
 
 
 def _rich_text(item: Element) -> str:
-    """Plain text or its runs joined, without phonetic hints."""
-    pieces = (child if child.tag.endswith("}r") else [child] for child in item)
-    return _unescape("".join(t.text or "" for run in pieces for t in run if t.tag.endswith("}t")))
+    """Plain text, or its runs joined. Phonetic hints are left out."""
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _unescape(child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _rich_text(child)
+    return text
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return reduce(lambda index, letter: index * 26 + ord(letter) - ord("A") + 1, letters, 0) - 1

@@ -49,10 +49,10 @@ def running_profile(
     job = StreamJob(spark, data_dir, output_dir, "running_profile", pace)
     bios, output = job.table("bios"), job.output()
     profile = moments(bios, rules.MEASURES)
-    job.for_each_batch(profile, lambda current, _: output.replace(current.write.parquet), "complete")
+    job.for_each_batch(profile, lambda current, _: output.replace(current), "complete")
     if not output.state():
         return moments(spark.createDataFrame([], bios.schema), rules.MEASURES)
-    return output.read_parquet(profile.schema)
+    return output.read_parquet()
 
 
 RUNNING_PROFILE_SQL = " UNION ALL ".join(

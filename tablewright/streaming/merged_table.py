@@ -35,18 +35,18 @@ class MergedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that is still new with rows that need no merging."""
         if not self._output.state():
-            self._output.commit([self._write(rows)], batch_id=-1)
+            self._commit([self._output.write_part(rows)], batch_id=-1)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in the rows of a batch, which must be merged among themselves already."""
         state = self._output.state()
         if batch_id <= state.get("batch_id", -1):
             return
-        parts = [*state.get("parts", []), self._write(rows)]
+        parts = [*state.get("parts", []), self._output.write_part(rows)]
         first = self._first_to_fold(parts)
         if len(parts[first:]) > 1:
-            parts[first:] = [self._write(self._read(parts[first:]))]
-        self._output.commit(parts, batch_id=batch_id)
+            parts[first:] = [self._output.write_part(self._read(parts[first:]))]
+        self._commit(parts, batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -59,8 +59,8 @@ class MergedTable:
         rows = spark.read.schema(self._schema).parquet(*map(self._output.path, parts))
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame) -> str:
-        return self._output.write_part(rows.write.parquet)
+    def _commit(self, parts: list[str], batch_id: int) -> None:
+        self._output.commit(parts, batch_id=batch_id, schema=self._schema.jsonValue())
 
     def _first_to_fold(self, parts: list[str]) -> int:
         sizes = [self._output.files.size(self._output.path(part)) for part in parts]
