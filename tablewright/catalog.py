@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import MissingInputError
 from tablewright.filesystem import FileSystem, escape_glob, join_path
+from tablewright.operators.ordering import SortKey
 from tablewright.sources.csv_format import CsvFormat
 from tablewright.sources.feeds import Feed, read_deliveries
 from tablewright.sources.parquet import read_parquet
@@ -18,6 +19,7 @@ from tablewright.sources.workbooks import SheetFormat
 
 # The unique key of the sales and biography tables. Ascending, it is their row order.
 ROW_ID = "row_id"
+ROW_ORDER = SortKey(ROW_ID, clustered=True)
 
 SALE_COLUMNS = (ROW_ID, "day_name", "coffee_type", "units_sold", "shop_id", "sold_at")
 

@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=jobs_in(streaming), metavar="NAME")
     stream.add_argument("--interval", help="keep polling, for example every '1 minute'")
     stream.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes, help="input per batch")
+    stream.add_argument("--no-compact", action="store_true", help="leave batches to merge on reading")
     stream.set_defaults(handle=_stream)
 
     for command in (run, report, stream):
@@ -109,7 +110,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs_in(streaming)[args.name]
-    job(spark, args.data, args.output, Pace(args.batch_bytes, args.interval))
+    job(spark, args.data, args.output, Pace(args.batch_bytes, args.interval, not args.no_compact))
     print(f"{args.name} has caught up in {args.output}")
 
 

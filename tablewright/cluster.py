@@ -57,9 +57,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks should share a shuffle of unknown size."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def is_coarse(scan: DataFrame) -> bool:
-    """Whether a scan has too few splits to occupy the cluster, as micro-batches tend to."""
-    return scan.isStreaming or scan.rdd.getNumPartitions() < task_slots(scan.sparkSession)
+    """Whether a scan's splits would leave half the cluster idle, as a micro-batch's tend to."""
+    return scan.isStreaming or 2 * scan.rdd.getNumPartitions() <= task_slots(scan.sparkSession)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -21,13 +21,14 @@ MALFORMED_FORM = "malformed"
 # The parts of a layout, from the largest unit down, and the digits that each admits.
 _PARTS = {
     "YYYY": "(?!0000)[0-9]{4}",
-    "MM": "(?:0[1-9]|1[0-2])",
-    "DD": "(?:0[1-9]|[12][0-9]|3[01])",
-    "hh": "(?:[01][0-9]|2[0-3])",
+    "MM": "0[1-9]|1[0-2]",
+    "DD": "0[1-9]|[12][0-9]|3[01]",
+    "hh": "[01][0-9]|2[0-3]",
     "mm": "[0-5][0-9]",
     "ss": "[0-5][0-9]",
 }
 _PART = re.compile("|".join(_PARTS))
+_ISO_TIMESTAMP = "YYYY-MM-DD hh:mm:ss"
 
 Layouts = str | Sequence[str]
 
@@ -68,7 +69,7 @@ def year(timestamp: ColumnOrName) -> Column:
 
 def layout_shape(layout: str) -> str:
     """The layout with ``9`` for every digit. One text can only fit layouts of the same shape."""
-    return _PART.sub(lambda part: "9" * len(part.group()), layout)
+    return _PART.sub(lambda part: "9" * len(part[0]), layout)
 
 
 def _listed(layouts: Layouts) -> Sequence[str]:
@@ -76,12 +77,13 @@ def _listed(layouts: Layouts) -> Sequence[str]:
 
 
 def _read(text: Column, layout: str) -> Column:
-    starts = {part.group(): part.start() for part in _PART.finditer(layout)}
-    if not {"YYYY", "MM", "DD"} <= starts.keys() or len(starts) != len(_PART.findall(layout)):
+    parts = _PART.findall(layout)
+    if not {"YYYY", "MM", "DD"} <= set(parts) or len(set(parts)) < len(parts):
         raise ValueError(f"layout {layout!r} needs YYYY, MM and DD, and no part twice")
-    pattern = _PART.sub(lambda part: _PARTS[part.group()], escape_regex(layout))
-    numbers = [
-        text.substr(starts[part] + 1, len(part)).try_cast("int") if part in starts else F.lit(0)
-        for part in _PARTS
-    ]
-    return F.when(text.rlike(rf"\A{pattern}\z"), F.try_make_timestamp_ntz(*numbers))
+    digits = _PART.sub(lambda part: f"({_PARTS[part[0]]})", escape_regex(layout))
+    pattern, iso_text = rf"\A{digits}\z", text
+    if layout not in (ISO_DATE, _ISO_TIMESTAMP):
+        groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
+        reordered = _PART.sub(lambda part: groups.get(part[0], "00"), _ISO_TIMESTAMP)
+        iso_text = F.regexp_replace(text, pattern, reordered)
+    return F.when(text.rlike(pattern), iso_text.try_cast("timestamp_ntz"))

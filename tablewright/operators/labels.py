@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.cluster import broadcast_if_small, local_table, task_slots
+from tablewright.cluster import broadcast_if_small, local_table
 from tablewright.errors import LabelError
 from tablewright.functions.classify import where
 from tablewright.functions.masks import all_of, compare
@@ -28,6 +28,9 @@ FOUND = "found"
 # Up to this many requested labels are also stated as a filter, which the scan can use.
 MAX_PUSHED_LABELS = 100
 
+# The requests for one label are dealt out to up to this many tasks.
+SALTS = 4_096
+
 _SALT = "_salt"
 
 
@@ -92,7 +95,7 @@ def look_up(requests: DataFrame, table: DataFrame, label: str, request_key: str)
     """
     require_columns(requests, [label, request_key])
     require_columns(table, [label])
-    salt = F.pmod(F.xxhash64(col(request_key)), F.lit(task_slots(requests.sparkSession)))
+    salt = F.pmod(F.xxhash64(col(request_key)), F.lit(SALTS))
     salted = requests.withColumn(_SALT, salt)
     wanted = salted.select(col(label), _SALT).distinct()
     answers = wanted.join(assign(table, {FOUND: True}), label)

@@ -95,8 +95,9 @@ def fit_classes(
     centres = _means_of_runs(points, names, n_classes)
     while centres:
         classes = Classes(names, sorted(centres))
-        means, farthest = _class_means(points, classes)
+        means = _class_means(points, classes)
         if len(means) < len(centres):
+            farthest = _farthest_point(points, Classes(names, list(means.values())))
             centres = [*means.values(), *[farthest] * (len(centres) - len(means))]
         elif all(math.dist(classes.centres[i], mean) <= tolerance for i, mean in means.items()):
             return classes
@@ -128,12 +129,13 @@ def _means_of_runs(points: DataFrame, names: Sequence[str], n_classes: int) -> l
     return [tuple(mean) for mean in ordered.agg(*(_weighted_mean(names, s) for s in shares)).first()]
 
 
-def _class_means(points: DataFrame, classes: Classes) -> tuple[dict[int, Point], Point]:
-    """The mean of each class that has members, and the point farthest from any centre."""
-    outlier = F.struct(F.array_min(classes.squared_distances()), *map(col, classes.names))
-    rows = (
-        points.groupBy(classes.nearest().alias("class_no"))
-        .agg(_weighted_mean(classes.names, F.col(_COUNT)).alias("mean"), F.max(outlier).alias("far"))
-        .collect()
-    )
-    return {row.class_no: tuple(row.mean) for row in rows}, max(tuple(row.far) for row in rows)[1:]
+def _class_means(points: DataFrame, classes: Classes) -> dict[int, Point]:
+    """The mean of each class that has members."""
+    means = points.groupBy(classes.nearest()).agg(_weighted_mean(classes.names, F.col(_COUNT)))
+    return {class_no: tuple(mean) for class_no, mean in means.collect()}
+
+
+def _farthest_point(points: DataFrame, classes: Classes) -> Point:
+    distance = F.array_min(classes.squared_distances())
+    farthest_first = points.orderBy(distance.desc(), _FIRST_KEY)
+    return tuple(farthest_first.select(*map(col, classes.names)).first())

@@ -16,10 +16,15 @@ from tablewright.operators.columns import require_columns
 
 @dataclass(frozen=True)
 class SortKey:
-    """One column of an order, with its direction."""
+    """One column of an order, with its direction.
+
+    ``clustered`` is a hint that the table is stored roughly in this order. Its first rows can then
+    be fetched without reading the other columns of all the rest.
+    """
 
     name: str
     ascending: bool = True
+    clustered: bool = False
 
 
 Order = str | SortKey | Sequence[str | SortKey]

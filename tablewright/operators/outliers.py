@@ -2,43 +2,22 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.classify import first_match
 from tablewright.functions.masks import any_of
 from tablewright.functions.names import col
-from tablewright.operators.quantiles import COLUMN_NAME, COUNT, VALUE, finite_values, value_counts
+from tablewright.operators.value_counts import (
+    COLUMN_NAME,
+    VALUE,
+    counted_moments,
+    finite_values,
+    value_counts,
+)
 
-# Squares are summed around a guess of the mean. When the guess is so far off that the spread is
-# less than this share of them, too few digits of it are left and the sums are taken again.
-_MIN_SPREAD_SHARE = 1e-4
-
-
-@dataclass
-class _Trimming:
-    """One column's progress: the interval of values kept after each round so far."""
-
-    intervals: list[tuple[float, float]] = field(default_factory=lambda: [(-math.inf, math.inf)])
-    centre: float = 0.0
-    is_stable: bool = False
-
-    def advance(self, kept: Row | None, n_deviations: float) -> None:
-        if kept is None or kept.low == kept.high:
-            self.is_stable = True
-            return
-        offset = kept.deviations / kept.n
-        spread = kept.squares - kept.deviations * offset
-        self.centre += offset
-        if spread < kept.squares * _MIN_SPREAD_SHARE:
-            return
-        reach = n_deviations * math.sqrt(max(spread, 0.0) / (kept.n - 1))
-        interval = (max(kept.low, self.centre - reach), min(kept.high, self.centre + reach))
-        self.is_stable = interval == (kept.low, kept.high)
-        if not self.is_stable:
-            self.intervals.append(interval)
+Interval = tuple[float, float]
 
 
 def trim_outliers(
@@ -47,47 +26,42 @@ def trim_outliers(
     """The values that repeated trimming removes: ``key``, column name, ``measure``, ``round_no``.
 
     Each column starts from its finite values. A round removes all that lie more than
-    ``n_deviations`` sample standard deviations from the mean of those still kept. Rounds go on
-    until one removes nothing.
+    ``n_deviations`` sample standard deviations from the mean of those still kept. Trimming goes on
+    until nothing is removed.
 
-    What is kept is always an interval, so the state is two numbers per column and round. The table
-    is scanned twice, however many rounds there are: the rounds aggregate its value counts.
+    What is kept is always an interval, so the state is two numbers per column. The table is scanned
+    twice, however long the trimming takes: once for its value counts and once for the result.
     """
     counts = value_counts(df, names)
-    columns = {name: _Trimming() for name in names}
-    while active := {name: state for name, state in columns.items() if not state.is_stable}:
-        kept = _summarise_kept(counts, active)
-        for name, state in active.items():
-            state.advance(kept.get(name), n_deviations)
-
-    suspects = df.where(any_of(~col(n).between(*s.intervals[-1]) for n, s in columns.items()))
-    removals = [
-        (_is_column(name) & ~F.col(VALUE).between(*interval), round_no)
-        for name, state in columns.items()
-        for round_no, interval in enumerate(state.intervals)
-    ]
-    rounds = finite_values(suspects, names, key).withColumn("round_no", first_match(removals, None))
-    return rounds.where(F.col("round_no").isNotNull()).withColumnRenamed(VALUE, "measure")
+    kept = narrowed = dict.fromkeys(names, (-math.inf, math.inf))
+    removals, round_no = [], 0
+    while narrowed := _narrow(counts, narrowed, n_deviations):
+        round_no += 1
+        kept = kept | narrowed
+        for name, interval in narrowed.items():
+            removals.append(((F.col(COLUMN_NAME) == name) & ~_is_within(interval), round_no))
+
+    suspects = df.where(any_of(~col(name).between(*interval) for name, interval in kept.items()))
+    return (
+        finite_values(suspects, names, key)
+        .withColumn("round_no", first_match(removals, None).cast("int"))
+        .where(F.col("round_no").isNotNull())
+        .withColumnRenamed(VALUE, "measure")
+    )
 
 
-def _summarise_kept(counts: DataFrame, columns: Mapping[str, _Trimming]) -> dict[str, Row]:
-    """One row of sums per column that still has values."""
-    value, count = F.col(VALUE), F.col(COUNT)
-    is_kept = any_of(_is_column(n) & value.between(*s.intervals[-1]) for n, s in columns.items())
-    deviation = value - first_match([(_is_column(n), s.centre) for n, s in columns.items()], None)
-    sums = (
-        counts.where(is_kept)
-        .groupBy(COLUMN_NAME)
-        .agg(
-            F.sum(count).alias("n"),
-            F.sum(deviation * count).alias("deviations"),
-            F.sum(deviation * deviation * count).alias("squares"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-    )
-    return {row[COLUMN_NAME]: row for row in sums.collect()}
+def _narrow(
+    counts: DataFrame, kept: Mapping[str, Interval], n_deviations: float
+) -> dict[str, Interval]:
+    """The next interval of each column that loses values. One row per column is collected."""
+    is_kept = any_of((F.col(COLUMN_NAME) == name) & _is_within(kept[name]) for name in kept)
+    narrowed = {}
+    for column in counted_moments(counts.where(is_kept)).where(F.col("n") > 1).collect():
+        low, high = column.mean - n_deviations * column.std, column.mean + n_deviations * column.std
+        if column.min < low or high < column.max:
+            narrowed[column[COLUMN_NAME]] = (max(low, column.min), min(high, column.max))
+    return narrowed
 
 
-def _is_column(name: str) -> Column:
-    return F.col(COLUMN_NAME) == name
+def _is_within(interval: Interval) -> Column:
+    return F.col(VALUE).between(*interval)

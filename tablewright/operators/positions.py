@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.missing import nan_as_null
+from tablewright.functions.names import col
 from tablewright.operators.columns import LABEL, POS
 from tablewright.operators.ordering import Order, SortKey, sort_columns, sort_keys
 from tablewright.operators.ranges import RANGE, KeyRanges, array_literal
@@ -21,6 +23,7 @@ from tablewright.operators.ranges import RANGE, KeyRanges, array_literal
 # A prefix up to this long is taken by Spark's top-k, which merges the tasks' best rows in one.
 MAX_TOP_ROWS = 1_000
 
+_IS_KEPT = "_is_kept"
 _PLACE_BITS = (1 << 33) - 1
 
 
@@ -54,13 +57,7 @@ class RowOrder:
         """The numbered rows from ``start`` to ``stop - 1``. Other ranges are never shuffled."""
         first, end = bisect_right(self.starts, start) - 1, bisect_left(self.starts, stop)
         numbered = self.number(self.ranges.between(df, first, end), name)
-        return numbered.where(numbered[name].between(start, stop - 1))
-
-    def take(self, df: DataFrame, n: int) -> DataFrame:
-        """The first ``n`` rows, unnumbered. Only the range in which they end is shuffled."""
-        cut = bisect_right(self.starts, n) - 1
-        rest = self.slice(df, self.starts[cut], n, "_taken").drop("_taken")
-        return self.ranges.between(df, 0, cut).unionByName(rest)
+        return numbered.where(col(name).between(start, stop - 1))
 
 
 def number_rows(df: DataFrame, order: Order, name: str = POS) -> DataFrame:
@@ -101,10 +98,7 @@ def slice_rows(
 ) -> DataFrame:
     """The rows at positions ``start:stop``, read like a Python slice, with their positions."""
     if start >= 0 and stop is not None and 0 <= stop <= MAX_TOP_ROWS:
-        columns = sort_columns(df, order)
-        position = F.row_number().over(Window.orderBy(*columns)).cast("bigint") - 1
-        top = df.orderBy(*columns).limit(stop).withColumn(name, position)
-        return top.where(top[name] >= start)
+        return _top_rows(df, order, stop, name).where(col(name) >= start)
     measured = RowOrder.measure(df, order)
     start, stop, _ = slice(start, stop).indices(measured.n_rows)
     return measured.slice(df, start, stop, name)
@@ -113,12 +107,20 @@ def slice_rows(
 def keep_renumbered(df: DataFrame, mask: Column, order: Order) -> DataFrame:
     """The rows that pass the mask, labelled by their old position and given a new one.
 
-    Both numberings follow the same order, so one shuffle serves them.
+    Both numberings follow the same order, so one shuffle serves them. Rows that fail the mask
+    only have to be counted, and travel as bare keys.
     """
     ranges = KeyRanges.sample(df, order)
     old_starts, new_starts = _range_starts(df, ranges, [F.lit(1), F.when(mask, 1)])
-    kept = ranges.arrange(df).withColumn(LABEL, _position(old_starts)).where(mask)
-    return kept.withColumn(POS, _position(new_starts)).drop(RANGE)
+    keys, is_kept = {key.name for key in ranges.keys}, F.col(_IS_KEPT)
+    payload = {name: F.when(is_kept, col(name)) for name in df.columns if name not in keys}
+    return (
+        ranges.arrange(df.withColumn(_IS_KEPT, mask).withColumns(payload))
+        .withColumn(LABEL, _position(old_starts))
+        .where(is_kept)
+        .withColumn(POS, _position(new_starts))
+        .drop(RANGE, _IS_KEPT)
+    )
 
 
 def running_total(
@@ -133,6 +135,18 @@ def running_total(
     return ranges.distribute(df).withColumn(name, total).drop(RANGE)
 
 
+def _top_rows(df: DataFrame, order: Order, n: int, name: str) -> DataFrame:
+    columns, leading = sort_columns(df, order), sort_keys(df, order)[0]
+    if leading.clustered:
+        value = nan_as_null(df, leading.name)
+        extreme = F.max(value) if leading.ascending else F.min(value)
+        last = df.orderBy(columns[0]).limit(n).agg(extreme).scalar()
+        df = df.where((value <= last if leading.ascending else value >= last) | value.isNull())
+    # This window has no partitions, but it only ever sees the n rows that the limit lets through.
+    position = F.row_number().over(Window.orderBy(*columns)).cast("bigint") - 1
+    return df.orderBy(*columns).limit(n).withColumn(name, position)
+
+
 def _range_starts(df: DataFrame, ranges: KeyRanges, weights: list[Column]) -> list[list[int]]:
     """For each weight, its total before every range and at the end. Collects one row per range."""
     totals = [[0] * len(ranges) for _ in weights]

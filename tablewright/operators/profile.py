@@ -5,25 +5,24 @@ Null and NaN are missing and never counted. Numeric summaries also skip infiniti
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.cluster import local_table
 from tablewright.functions.missing import finite, nan_as_null
 from tablewright.functions.names import col
 from tablewright.operators.columns import data_columns, numeric_columns, require_columns
-from tablewright.operators.quantiles import (
-    COLUMN_NAME,
-    COUNT,
-    MEAN,
-    VALUE,
-    quantile,
-    ranked_values,
-)
+from tablewright.operators.quantiles import quantiles
+from tablewright.operators.value_counts import COLUMN_NAME, counted_moments, value_counts
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_SUMMARY = (COLUMN_NAME, "n", "mean", "std", "min", *QUARTILES, "max")
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+# One task merges the sketches of all others, so a huge table is read in fewer and longer tasks.
+_MAX_SKETCHES = 20_000
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         non_null = F.count(value)
         return {"non_null": non_null, "n_distinct": F.least(F.hll_sketch_estimate(sketch), non_null)}
 
-    return _per_column(df, data_columns(df), counts)
+    return _per_column(df.coalesce(_MAX_SKETCHES), data_columns(df), counts)
 
 
 def frequent_values(df: DataFrame, name: str, one_in: int) -> DataFrame:
@@ -83,27 +82,15 @@ def describe(df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str
     and however many of its values differ.
     """
     names = _measures(df, names, by)
-    n, low, high = F.sum(COUNT), F.min(VALUE), F.max(VALUE)
-    deviation = F.col(VALUE) - F.col(MEAN)
-    # A constant column has exactly its value as mean and no spread, whatever sums round to.
-    squares = F.when(low == high, 0.0).otherwise(F.sum(deviation * deviation * F.col(COUNT)))
-    summary = (
-        ranked_values(df, names, by)
-        .groupBy(*map(col, by), COLUMN_NAME)
-        .agg(
-            n.alias("n"),
-            F.when(low == high, low).otherwise(F.max(MEAN)).alias("mean"),
-            F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std"),
-            low.alias("min"),
-            *(quantile(share).alias(title) for title, share in QUARTILES.items()),
-            high.alias("max"),
-        )
-    )
-    if by:
-        return summary
-    listed = F.explode(F.lit(list(names))).alias(COLUMN_NAME)
-    every_column = df.sparkSession.range(1, numPartitions=1).select(listed)
-    return every_column.join(summary, COLUMN_NAME, "left").fillna(0, ["n"])
+    counts = value_counts(df, names, by)
+    summary = counted_moments(counts, by)
+    if not by:
+        # Even a table without rows has its columns described.
+        listed = local_table(df.sparkSession, pa.table({COLUMN_NAME: list(names)}))
+        summary = listed.join(summary, COLUMN_NAME, "left").fillna(0, ["n"])
+    group = F.struct(*map(col, by), COLUMN_NAME).alias("_group")
+    quartiles = quantiles(counts, QUARTILES, by).select(group, *QUARTILES)
+    return summary.select(group, "*").join(quartiles, "_group", "left").select(*map(col, by), *_SUMMARY)
 
 
 def describe_approx(
@@ -122,8 +109,8 @@ def describe_approx(
         sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
         return {**_moments(value), **{title: sketch[i] for i, title in enumerate(QUARTILES)}}
 
-    profile = _per_column(df, _measures(df, names, by), summary, by)
-    return profile.select(*map(col, by), COLUMN_NAME, "n", "mean", "std", "min", *QUARTILES, "max")
+    profile = _per_column(df.coalesce(_MAX_SKETCHES), _measures(df, names, by), summary, by)
+    return profile.select(*map(col, by), *_SUMMARY)
 
 
 def moments(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -1,111 +1,93 @@
 """Exact order statistics that hold no column in one task.
 
 Spark's exact ``percentile`` gathers all distinct values of a group in one buffer that cannot
-spill. Here the table is scanned once and reduced to a count per distinct value, which already
-makes repeated values harmless. The running total of these counts then tells which value stands at
-any index of the sorted column.
+spill. Here the running total of the value counts tells which value stands at a wanted index.
 """
 
-from collections.abc import Sequence
-from fractions import Fraction
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.cluster import materialize
-from tablewright.functions.missing import finite
+from tablewright.cluster import broadcast_if_small, materialize
+from tablewright.functions.masks import any_of
 from tablewright.functions.names import col
-from tablewright.operators.columns import require_columns
 from tablewright.operators.ranges import RANGE, KeyRanges
-
-COLUMN_NAME = "column_name"
-VALUE = "_value"
-COUNT = "_count"
-BEFORE = "_before"
-N = "_n"
-MEAN = "_mean"
+from tablewright.operators.value_counts import COLUMN_NAME, COUNT, VALUE, value_counts
 
 # Up to this many distinct values in all, one window per group is cheaper than cutting ranges.
-MAX_WINDOW_VALUES = 500_000
+MAX_WINDOW_VALUES = 250_000
+
+_N = "_n"
+_BEFORE = "_before"
+_GROUP = "_group"
 
-_SUM = "_sum"
-_PIECE = "_piece"
 
+def quantiles(counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """The named, linearly interpolated quantiles per group and column of value counts.
 
-def finite_values(df: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """One row per input row and named column, with ``VALUE`` null unless it is finite."""
-    if not names:
-        raise ValueError("there is no numeric column to summarise")
-    require_columns(df, [*names, *keep])
-    pairs = [item for name in names for item in (F.lit(name), finite(name))]
-    return df.select(*map(col, keep), F.stack(F.lit(len(names)), *pairs).alias(COLUMN_NAME, VALUE))
+    A group without any finite value has no row.
+    """
+    indexes, results = [], []
+    for name, share in shares.items():
+        index = (F.col(_N) - 1) * share
+        indexes += [F.floor(index), F.ceil(index)]
+        low, high = map(_value_at, indexes[-2:])
+        results.append((low + (high - low) * F.max(index % 1)).alias(name))
+    group = [*by, COLUMN_NAME]
+    return _ranked_near(counts, group, indexes).groupBy(*map(col, group)).agg(*results)
 
 
-def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A stored table with the ``COUNT`` of every distinct row of :func:`finite_values`."""
-    groups = finite_values(df, names, *by).groupBy(*map(col, by), COLUMN_NAME, VALUE)
-    return materialize(groups.agg(F.count(VALUE).alias(COUNT)))
+def cut_points(df: DataFrame, name: str, n_bands: int) -> list[float]:
+    """The values at which a column splits into about equally large bands, without interpolation.
+
+    The list is empty if the column has no finite value.
+    """
+    if n_bands < 2:
+        raise ValueError("at least two bands are needed")
+    indexes = [F.expr(f"{_N} * {band} div {n_bands}") for band in range(1, n_bands)]
+    ranked = _ranked_near(value_counts(df, [name]), [COLUMN_NAME], indexes)
+    return [point for point in ranked.agg(*map(_value_at, indexes)).first() if point is not None]
 
 
-def ranked_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """:func:`value_counts` with the number of values ``BEFORE`` each, and their ``N`` and ``MEAN``.
+def _ranked_near(counts: DataFrame, group: Sequence[str], indexes: Sequence[Column]) -> DataFrame:
+    """At least the values at the indexes, with how many values their group has, and has before them.
 
-    All three are taken per group and column. Aggregate the result with :func:`value_at`.
+    Many values are cut into ranges, and a piece is one group's share of one range. The totals of
+    the pieces show which few of them hold a wanted index, and only those are shuffled and sorted.
     """
-    counts = value_counts(df, names, by)
     n_values = counts.count()
-    group = [*by, COLUMN_NAME]
-    counts = counts.withColumn(_SUM, F.col(VALUE) * F.col(COUNT))
     if n_values <= MAX_WINDOW_VALUES:
         return _accumulate(counts, group, VALUE)
 
-    # A piece is one group's share of one range. Groups are accumulated over their pieces and
-    # pieces over their values, so no window spans more than a range.
     ranged = KeyRanges.sample(counts, [*group, VALUE], n_values).assign(counts)
-    piece = F.struct(*map(col, group), RANGE)
-    totals = ranged.groupBy(*map(col, group), RANGE).agg(
-        F.sum(COUNT).alias(COUNT), F.sum(_SUM).alias(_SUM)
+    # As a struct, a null group is equal to itself in the join.
+    group_key = F.struct(*map(col, group))
+    totals = ranged.groupBy(*map(col, group), RANGE).agg(F.sum(COUNT).alias(COUNT))
+    wanted = materialize(
+        _accumulate(totals, group, RANGE)
+        .where(any_of(map(_covers, indexes)))
+        .select(RANGE, group_key.alias(_GROUP), _BEFORE, _N)
+    )
+    within = F.sum(COUNT).over(Window.partitionBy(RANGE, _GROUP).orderBy(VALUE)) - F.col(COUNT)
+    return (
+        ranged.withColumn(_GROUP, group_key)
+        .join(broadcast_if_small(wanted, wanted.count()), [RANGE, _GROUP])
+        .withColumn(_BEFORE, F.col(_BEFORE) + within)
     )
-    pieces = _accumulate(totals, group, RANGE).select(piece.alias(_PIECE), BEFORE, N, MEAN)
-    within = F.sum(COUNT).over(Window.partitionBy(_PIECE).orderBy(VALUE)) - F.col(COUNT)
-    joined = ranged.withColumn(_PIECE, piece).join(pieces, _PIECE)
-    return joined.withColumn(BEFORE, F.col(BEFORE) + within).drop(_PIECE, RANGE, _SUM)
-
-
-def value_at(index: Column) -> Column:
-    """An aggregate over :func:`ranked_values`: the value at an index from 0, stated in ``N``."""
-    before = F.col(BEFORE)
-    return F.max(F.when((before <= index) & (index < before + F.col(COUNT)), F.col(VALUE)))
-
 
-def quantile(share: float) -> Column:
-    """An aggregate over :func:`ranked_values`: the linearly interpolated quantile."""
-    index = (F.col(N) - 1) * share
-    below = F.floor(index)
-    low, high = value_at(below), value_at(F.ceil(index))
-    return low + (high - low) * F.max(index - below)
 
+def _accumulate(counts: DataFrame, group: Sequence[str], along: str) -> DataFrame:
+    ordered = Window.partitionBy(*map(col, group)).orderBy(along)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum(COUNT)
+    return counts.withColumns({_BEFORE: total.over(ordered) - F.col(COUNT), _N: total.over(whole)})
 
-def cut_points(df: DataFrame, name: str, n_bands: int) -> list[float]:
-    """The values at which a column splits into about equally large bands, without interpolation.
 
-    The list is empty if the column has no finite value.
-    """
-    if n_bands < 2:
-        raise ValueError("at least two bands are needed")
-    shares = [Fraction(band, n_bands) for band in range(1, n_bands)]
-    indexes = [F.expr(f"{N} * {share.numerator} div {share.denominator}") for share in shares]
-    points = ranked_values(df, [name]).agg(*map(value_at, indexes)).first()
-    return [point for point in points if point is not None]
+def _covers(index: Column) -> Column:
+    before = F.col(_BEFORE)
+    return (before <= index) & (index < before + F.col(COUNT))
 
 
-def _accumulate(counts: DataFrame, group: Sequence[str], along: str) -> DataFrame:
-    ordered = Window.partitionBy(*map(col, group)).orderBy(along)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n = F.sum(COUNT).over(whole)
-    statistics = {
-        BEFORE: F.sum(COUNT).over(ordered) - F.col(COUNT),
-        N: n,
-        MEAN: F.try_divide(F.sum(_SUM).over(whole), n),
-    }
-    return counts.withColumns(statistics).drop(_SUM)
+def _value_at(index: Column) -> Column:
+    return F.max(F.when(_covers(index), F.col(VALUE)))

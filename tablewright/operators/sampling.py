@@ -1,5 +1,11 @@
-"""Random samples of an exact size."""
+"""Random samples of an exact size.
 
+Every row draws a lot, the seeded hash of its unique key, and the lowest lots win. So a sample
+depends on the seed and the keys alone, not on partitioning or on retried tasks. A large sample is
+taken by a filter on the lot, and no row is shuffled.
+"""
+
+from collections.abc import Callable
 from math import floor
 from numbers import Real
 
@@ -8,29 +14,63 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import col
 from tablewright.operators.columns import require_columns
-from tablewright.operators.positions import MAX_TOP_ROWS, RowOrder
+from tablewright.operators.positions import MAX_TOP_ROWS
 
 _LOT = "_lot"
+_LOT_BITS = 64
+_BITS_PER_PASS = 12
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 0) -> DataFrame:
-    """Exactly ``n`` rows without replacement, or all rows if there are fewer.
-
-    Every row draws a lot, the seeded hash of its unique ``key``, and the ``n`` lowest lots win. So
-    the sample depends on the seed and the keys alone, not on partitioning or on retried tasks. A
-    large sample is a filter on the lot, and only the rows next to the cut are shuffled.
-    """
+    """Exactly ``n`` rows without replacement, or all rows if there are fewer."""
     if n < 0:
         raise ValueError(f"cannot draw {n} rows")
-    require_columns(df, [key])
-    lots = df.withColumn(_LOT, F.xxhash64(F.lit(seed).cast("bigint"), col(key)))
+    lots = _draw_lots(df, key, seed)
     if n <= MAX_TOP_ROWS:
         return lots.orderBy(_LOT, col(key)).limit(n).drop(_LOT)
-    return RowOrder.measure(lots, [_LOT, key]).take(lots, n).drop(_LOT)
+    return _lowest_lots(lots, key, lambda n_rows: min(n, n_rows)).drop(_LOT)
 
 
 def sample_share(df: DataFrame, share: Real, key: str, seed: int = 0) -> DataFrame:
     """:func:`sample_rows` for a share of the rows, rounded down. A ``Fraction`` is exact."""
     if not 0 <= share <= 1:
         raise ValueError(f"the share must lie from 0 to 1, not {share}")
-    return sample_rows(df, floor(df.count() * share), key, seed)
+    lots = _draw_lots(df, key, seed)
+    return _lowest_lots(lots, key, lambda n_rows: floor(n_rows * share)).drop(_LOT)
+
+
+def _draw_lots(df: DataFrame, key: str, seed: int) -> DataFrame:
+    require_columns(df, [key])
+    return df.withColumn(_LOT, F.xxhash64(F.lit(seed).cast("bigint"), col(key)))
+
+
+def _lowest_lots(lots: DataFrame, key: str, size: Callable[[int], int]) -> DataFrame:
+    """The ``size(n_rows)`` rows with the lowest lots.
+
+    Lots are uniform, so counting them by their leading bits shows in which small bucket the last
+    winner lies. Each pass over the key column narrows that bucket until a top-k can settle it.
+    """
+    shift = _LOT_BITS - _BITS_PER_PASS
+    buckets = _count_by_leading_bits(lots, shift)
+    wanted = size(sum(count for _, count in buckets))
+    if not wanted:
+        return lots.limit(0)
+    while True:
+        for bits, count in buckets:
+            if wanted <= count:
+                break
+            wanted -= count
+        undecided = lots.where(F.shiftright(_LOT, shift) == bits)
+        if wanted <= MAX_TOP_ROWS or shift == 0:
+            break
+        shift = max(shift - _BITS_PER_PASS, 0)
+        buckets = _count_by_leading_bits(undecided, shift)
+
+    ticket = F.struct(_LOT, col(key))
+    last_winner = undecided.orderBy(_LOT, col(key)).limit(wanted).agg(F.max(ticket))
+    return lots.where(ticket <= last_winner.scalar())
+
+
+def _count_by_leading_bits(lots: DataFrame, shift: int) -> list[tuple[int, int]]:
+    """At most ``2**_BITS_PER_PASS`` pairs of leading bits and row count, lowest lots first."""
+    return sorted(lots.groupBy(F.shiftright(_LOT, shift)).count().collect())

@@ -14,8 +14,8 @@ from tablewright.catalog import BIOS_FEED, COFFEE_FEED, FEEDS, SALE_NAMES, WORKB
 from tablewright.functions.dates import is_malformed_date, to_datetime, year
 from tablewright.operators import profile
 from tablewright.operators.columns import LABEL, POS, assign, drop, present, rename, select
-from tablewright.operators.labels import default_labels, set_cells, set_labels
-from tablewright.operators.positions import number_rows, sort_values
+from tablewright.operators.labels import set_cells, set_labels
+from tablewright.operators.positions import keep_renumbered, number_rows, sort_values
 from tablewright.plans.athlete_search import is_tall_namesake
 from tablewright.plans.run import Run
 from tablewright.sources.csv_files import DAY_ONLY
@@ -70,7 +70,7 @@ def coffee_ranking_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 def bios_search_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the biography files and find the tall namesakes, labelled by their place among all."""
     bios = Run.start(spark, data_dir, output_dir).load(BIOS_FEED).records
-    return present(default_labels(bios, RECORD_ID).where(is_tall_namesake()), LABEL, *bios.columns)
+    return present(keep_renumbered(bios, is_tall_namesake(), RECORD_ID), LABEL, *bios.columns)
 
 
 def bios_classify_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ A sale's position is its rank by ``row_id``. Its label is that same number by de
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.catalog import ROW_ID, SALE_COLUMNS, read_table
+from tablewright.catalog import ROW_ID, ROW_ORDER, SALE_COLUMNS, read_table
 from tablewright.functions.masks import compare
 from tablewright.operators import labels
 from tablewright.operators.columns import LABEL, POS, drop, present, select_ordinals
@@ -20,7 +20,7 @@ _LABELLED = f"(SELECT {_RANK} AS row_label, * FROM coffee)"
 
 def first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the first five sales."""
-    return present(head(read_table(spark, data_dir, "coffee"), ROW_ID), POS, *SALE_COLUMNS)
+    return present(head(read_table(spark, data_dir, "coffee"), ROW_ORDER), POS, *SALE_COLUMNS)
 
 
 FIRST_SALES_SQL = f"SELECT * FROM {_NUMBERED} WHERE pos < 5"
@@ -36,7 +36,7 @@ SALES_LABELLED_BY_DAY_SQL = "SELECT day_name AS row_label, * FROM coffee"
 
 def day_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day labels of all sales, as a table in which ``pos`` gives their order."""
-    return present(labels.list_labels(_by_day(spark, data_dir), ROW_ID, ROW_ID))
+    return present(labels.list_labels(_by_day(spark, data_dir), ROW_ORDER, ROW_ID))
 
 
 DAY_LABELS_SQL = f"SELECT pos, row_id, day_name AS row_label FROM {_NUMBERED}"
@@ -44,7 +44,7 @@ DAY_LABELS_SQL = f"SELECT pos, row_id, day_name AS row_label FROM {_NUMBERED}"
 
 def sales_at_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with the default labels 0, 3 and 4. A table that lacks one is an error."""
-    fetched = labels.fetch_positions(read_table(spark, data_dir, "coffee"), ROW_ID, [0, 3, 4])
+    fetched = labels.fetch_positions(read_table(spark, data_dir, "coffee"), ROW_ORDER, [0, 3, 4])
     return present(fetched, REQUEST_NO, LABEL, *SALE_COLUMNS)
 
 
@@ -70,7 +70,7 @@ JOIN coffee ON day_name = wanted
 
 def sales_in_label_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with the default labels 5 to 12, both included."""
-    sliced = labels.slice_default_labels(read_table(spark, data_dir, "coffee"), ROW_ID, 5, 12)
+    sliced = labels.slice_default_labels(read_table(spark, data_dir, "coffee"), ROW_ORDER, 5, 12)
     return present(sliced, LABEL, *SALE_COLUMNS)
 
 
@@ -79,7 +79,7 @@ SALES_IN_LABEL_RANGE_SQL = f"SELECT * FROM {_LABELLED} WHERE row_label BETWEEN 5
 
 def drinks_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drink of every sale from the default label 5 to the end of the table."""
-    sliced = labels.slice_default_labels(read_table(spark, data_dir, "coffee"), ROW_ID, first=5)
+    sliced = labels.slice_default_labels(read_table(spark, data_dir, "coffee"), ROW_ORDER, first=5)
     return present(sliced, LABEL, "coffee_type")
 
 
@@ -88,7 +88,7 @@ DRINKS_FROM_LABEL_SQL = f"SELECT row_label, coffee_type FROM {_LABELLED} WHERE r
 
 def sales_in_position_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and third data column of the sales from position 5 up to, not including, 12."""
-    sliced = slice_rows(read_table(spark, data_dir, "coffee"), ROW_ID, 5, 12)
+    sliced = slice_rows(read_table(spark, data_dir, "coffee"), ROW_ORDER, 5, 12)
     return present(select_ordinals(drop(sliced, ROW_ID), [0, 2]))
 
 
@@ -99,7 +99,7 @@ SELECT pos, day_name, units_sold FROM {_NUMBERED} WHERE pos >= 5 AND pos < 12
 
 def sales_with_one_cell_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales after the units at the default label 1 are set to 7."""
-    edited = labels.set_cell_at(read_table(spark, data_dir, "coffee"), ROW_ID, 1, "units_sold", 7)
+    edited = labels.set_cell_at(read_table(spark, data_dir, "coffee"), ROW_ORDER, 1, "units_sold", 7)
     return present(edited, LABEL, *SALE_COLUMNS)
 
 
@@ -137,7 +137,7 @@ SALES_WITH_NEW_LABEL_SET_SQL = _set_units_sql(f"({SALES_LABELLED_BY_DAY_SQL})",
 def espresso_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The espresso sales, which keep their labels from the whole table and get new positions."""
     sales = read_table(spark, data_dir, "coffee")
-    kept = keep_renumbered(sales, compare("coffee_type", "==", ESPRESSO), ROW_ID)
+    kept = keep_renumbered(sales, compare("coffee_type", "==", ESPRESSO), ROW_ORDER)
     return present(kept, POS, LABEL, ROW_ID, "units_sold")
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import is_coarse, task_slots
+from tablewright.cluster import is_coarse, shuffle_width, task_slots
 from tablewright.functions.classify import where
 from tablewright.functions.parsing import parse_text, text_kind
 from tablewright.sources.feeds import FileFormat
@@ -33,17 +33,17 @@ class CsvFormat(FileFormat):
     larger one is only cut there, into blocks of ``block_rows`` records that all tasks share.
     """
 
-    large_file_bytes: int = 1 << 20
+    large_file_bytes: int = 4 << 20
     block_rows: int = 2_000
 
     def blocks(self, deliveries: DataFrame) -> DataFrame:
+        spark = deliveries.sparkSession
         if is_coarse(deliveries):
-            pieces = self._shared_blocks(_with_header(deliveries))
+            pieces = self._cut(deliveries, task_slots(spark))
         else:
             is_large = F.octet_length("content") > self.large_file_bytes
-            small = _with_header(deliveries.where(~is_large))
-            large = self._shared_blocks(_with_header(deliveries.where(is_large)))
-            pieces = large.unionByName(small.withColumn("first_row", F.lit(0)))
+            small = _with_header(deliveries.where(~is_large)).withColumn("first_row", F.lit(0))
+            pieces = self._cut(deliveries.where(is_large), shuffle_width(spark)).unionByName(small)
         return pieces.select(
             "file_id",
             "file_name",
@@ -66,14 +66,15 @@ class CsvFormat(FileFormat):
     def kind(self, cell: Column, text: Column) -> Column:
         return text_kind(text)
 
-    def _shared_blocks(self, files: DataFrame) -> DataFrame:
+    def _cut(self, deliveries: DataFrame, n_tasks: int) -> DataFrame:
         block = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{self.block_rows}}}+"
-        cut = F.posexplode_outer(F.regexp_extract_all("content", F.lit(block), 0))
-        first_row = F.col("first_row").cast("bigint") * self.block_rows
+        blocks = F.posexplode_outer(F.regexp_extract_all("content", F.lit(block), 0))
         return (
-            files.select("file_id", "file_name", "header", cut.alias("first_row", "content"))
-            .withColumn("first_row", first_row)
-            .repartition(task_slots(files.sparkSession), "file_id", "first_row")
+            _with_header(deliveries)
+            .select("file_id", "file_name", "header", blocks.alias("block_no", "content"))
+            .withColumn("first_row", F.col("block_no").cast("bigint") * self.block_rows)
+            .drop("block_no")
+            .repartition(n_tasks, "file_id", "first_row")
         )
 
 

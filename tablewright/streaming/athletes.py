@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright import rules
 from tablewright.catalog import ROW_ID, WORKBOOK_FEED
+from tablewright.cluster import broadcast_if_small
 from tablewright.functions.dates import year
 from tablewright.operators.columns import assign
 from tablewright.operators.profile import moments
@@ -88,7 +89,7 @@ def current_workbook_results(
             batch.unpersist()
 
     job.for_each_batch(checked, load)
-    return results.read().where(F.col("record_no").isNotNull())
+    return job.finish(results).where(F.col("record_no").isNotNull())
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
@@ -100,6 +101,9 @@ def _rejected(checked: DataFrame) -> DataFrame:
 
 
 def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    files = rows.where(F.col("record_no").isNull())
-    latest = files.groupBy("file_name").agg(F.max("file_id").alias("latest_id")).select("latest_id")
-    return rows.join(latest, F.col("file_id") == F.col("latest_id"), "semi")
+    """Drop replaced files. They are found among the files' own rows, and are usually few."""
+    files = rows.where(F.col("record_no").isNull()).select("file_name", "file_id")
+    latest = files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+    replaced = files.join(latest, "file_id", "anti").select(F.col("file_id").alias("replaced_id"))
+    is_replaced = F.col("file_id") == F.col("replaced_id")
+    return rows.join(broadcast_if_small(replaced, replaced.count()), is_replaced, "anti")

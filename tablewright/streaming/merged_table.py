@@ -48,6 +48,12 @@ class MergedTable:
             parts[first:] = [self._output.write_part(self._read(parts[first:]))]
         self._commit(parts, batch_id)
 
+    def compact(self) -> None:
+        """Fold all parts into one, after which reading is a plain scan."""
+        state = self._output.state()
+        if len(state.get("parts", [])) > 1:
+            self._commit([self._output.write_part(self._read(state["parts"]))], state["batch_id"])
+
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
         return self._read(self._output.state().get("parts", []))

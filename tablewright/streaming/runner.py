@@ -12,6 +12,7 @@ from tablewright.filesystem import join_path
 from tablewright.sources.feeds import Feed
 from tablewright.sources.outputs import Output
 from tablewright.sources.quarantine import PART, Loaded, with_part
+from tablewright.streaming.merged_table import MergedTable
 
 
 @dataclass(frozen=True)
@@ -20,10 +21,14 @@ class Pace:
 
     A batch reads about ``batch_bytes``, and at least one file. Without an ``interval`` the stream
     ends once it has caught up. With one, such as ``"1 minute"``, it polls until it is stopped.
+
+    With ``compact``, a merged table is rewritten once the stream has ended, so that any Parquet
+    reader can use it. Turn that off for frequent small catch-ups on a large table.
     """
 
     batch_bytes: int = 64 << 30
     interval: str | None = None
+    compact: bool = True
 
 
 CATCH_UP = Pace()
@@ -65,6 +70,12 @@ class StreamJob:
         """Pass every batch to ``handle``, which sees the last one again if it was cut short."""
         self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def finish(self, table: MergedTable) -> DataFrame:
+        """The rows of a table that the stream has ended merging into."""
+        if self._pace.compact:
+            table.compact()
+        return table.read()
+
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -38,7 +38,7 @@ def daily_revenue(
     totals = MergedTable(job.output(), _daily_totals(sales).schema, _add_totals)
     job.for_each_batch(sales, lambda batch, batch_id: totals.add(_daily_totals(batch), batch_id))
     revenue = rules.total_revenue().cast("double").alias("revenue")
-    return totals.read().select("shop_id", "sale_date", "n_sales", "total_units", revenue)
+    return job.finish(totals).select("shop_id", "sale_date", "n_sales", "total_units", revenue)
 
 
 DAILY_REVENUE_SQL = f"""
@@ -71,7 +71,7 @@ def current_sales(
         target.add(assign(winners, {_IS_EDIT: True}), batch_id)
 
     job.for_each_batch(edits, upsert)
-    return target.read().select(*SALE_COLUMNS, F.col("edit_id").alias("last_edit_id"))
+    return job.finish(target).select(*SALE_COLUMNS, F.col("edit_id").alias("last_edit_id"))
 
 
 CURRENT_SALES_SQL = f"""

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,15 @@ from tablewright.cluster import local_table
 from tablewright.session import build_session
 from tests.support import datasets
 
+# Thousands of tiny jobs: each ends before the optimising compiler would pay off, and Hadoop starts
+# a process for every local file that it creates.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 settings.register_profile(
     "spark",
     deadline=None,
@@ -33,8 +43,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            # Hundreds of tiny jobs finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.driver.memory": "3g",
         },
     )

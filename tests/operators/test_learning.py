@@ -1,8 +1,6 @@
 import math
 import random
 
-import pytest
-
 from tablewright.operators.learning import fit_classes, fit_line
 from tablewright.operators.outliers import trim_outliers
 from tests.support.compare import assert_same_rows, values_of

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.catalog import read_table
 from tablewright.errors import ColumnError
 from tablewright.operators.columns import LABEL, POS
-from tablewright.operators.ordering import desc
+from tablewright.operators.ordering import SortKey, desc
 from tablewright.operators.positions import (
     RowOrder,
     head,
@@ -110,11 +110,12 @@ def test_head(shuffled):
     assert ids_by_position(head(shuffled, desc("id"))) == list(enumerate(IDS[::-1][:5]))
 
 
-def test_take_is_exact_at_and_next_to_range_boundaries(shuffled):
-    order = RowOrder.measure(shuffled, "id")
-    boundary = order.starts[2]
-    for n in (0, boundary - 1, boundary, boundary + 1, len(IDS), len(IDS) + 1):
-        assert sorted(values_of(order.take(shuffled, n), "id")) == IDS[:n]
+@pytest.mark.parametrize(("ascending", "ids"), [(True, [2, 4, 3, 0, 1]), (False, [3, 2, 4, 0, 1])])
+def test_clustering_hint_changes_no_result(table, ascending, ids):
+    df = table(id=range(5), x=[None, math.nan, 1.0, 2.0, 1.0])
+    for n in (0, 1, 4):
+        first = head(df, [SortKey("x", ascending, clustered=True), "id"], n)
+        assert ids_by_position(first) == list(enumerate(ids[:n]))
 
 
 def test_kept_rows_get_labels_and_new_positions(shuffled):

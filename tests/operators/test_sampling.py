@@ -16,6 +16,14 @@ def test_sample_depends_on_the_seed_and_not_on_partitioning(spark, n):
     assert set(values_of(sample_rows(df, n, "id", seed=2), "id")) != set(drawn)
 
 
+def test_a_sample_that_takes_several_passes_is_the_same(spark, monkeypatch):
+    df = spark.range(50_000)
+    in_one_pass = set(values_of(sample_rows(df, 33_333, "id"), "id"))
+    assert set(values_of(sample_rows(df, 100, "id"), "id")) < in_one_pass
+    monkeypatch.setattr("tablewright.operators.sampling._BITS_PER_PASS", 2)
+    assert set(values_of(sample_rows(df, 33_333, "id"), "id")) == in_one_pass
+
+
 def test_gaps_between_drawn_rows_are_those_of_chance(spark):
     drawn = sorted(values_of(sample_share(spark.range(100_009), Fraction(1, 10), "id"), "id"))
     assert len(drawn) == 10_000

@@ -36,3 +36,13 @@ def test_a_repeated_start_or_batch_is_ignored(spark, tmp_path):
         table.start_from(ones(spark, 1))
         table.add(ones(spark, 1), 0)
     assert rows_of(table.read()) == [(0, 2)]
+
+
+def test_a_compacted_table_is_plain_parquet_and_still_knows_its_batches(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    table = MergedTable(output, ones(spark, 1).schema, add_up)
+    table.start_from(ones(spark, 50_000))
+    for _ in range(2):
+        table.add(ones(spark, 1), 0)
+        table.compact()
+    assert rows_of(output.read_parquet().where("id = 0")) == [(0, 2)]

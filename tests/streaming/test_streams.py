@@ -13,7 +13,7 @@ from tests.support.datasets import awkward_tables, write_file
 from tests.support.expected import price_and_revenue
 from tests.support.stops import stopped_at
 
-ONE_FILE_AT_A_TIME = Pace(batch_bytes=1)
+ONE_FILE_AT_A_TIME = Pace(batch_bytes=1, compact=False)
 
 
 class Arrivals:
