@@ -1,4 +1,4 @@
-"""Runs the command line, by ``python -m tablewright`` or as the script given to ``spark-submit``."""
+"""The command line, for ``python -m tablewright`` and as the script for ``spark-submit``."""
 
 import sys
 

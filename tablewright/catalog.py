@@ -1,7 +1,7 @@
 """The inputs of the sales and athlete jobs, and where they lie in a data folder.
 
-An input called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. For a feed that
-table holds one row per delivered file. The files themselves may lie in ``<data_dir>/<name>/``
+An input called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. For a feed,
+that table holds one row per delivered file. The files themselves may lie in ``<data_dir>/<name>/``
 instead.
 """
 

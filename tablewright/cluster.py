@@ -18,7 +18,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session that names none gets a temporary folder.
+    Only a single-machine session that names none gets a temporary folder, for as long as it runs.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -26,13 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise SharedFolderError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+    parent = f"file:{tempfile.gettempdir()}"
+    context.setCheckpointDir(FileSystem(spark, parent).create_session_folder(parent, "tablewright"))
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """``output_dir``, or else a new place in the shared folder. What is written there is kept."""
-    return output_dir or join_path(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+def output_folder(spark: SparkSession, output_dir: str | None = None, *names: str) -> str:
+    """The path ``names`` under ``output_dir``, or else under a new place in the shared folder."""
+    root = output_dir or join_path(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+    return join_path(root, *names)
 
 
 def materialize(df: DataFrame) -> DataFrame:

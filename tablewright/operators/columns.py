@@ -53,7 +53,7 @@ def select(df: DataFrame, *names: str) -> DataFrame:
 
 
 def select_ordinals(df: DataFrame, ordinals: Sequence[int]) -> DataFrame:
-    """The data columns at these places from 0 (from the end if negative), with position and label."""
+    """Position, label and the data columns at these places from 0, or from the end if negative."""
     names = data_columns(df)
     outside = [ordinal for ordinal in ordinals if not -len(names) <= ordinal < len(names)]
     if outside:

@@ -24,7 +24,9 @@ COMMON_LAYOUTS = (
 )
 
 
-def guess_layouts(df: DataFrame, name: str, candidates: Sequence[str] = COMMON_LAYOUTS) -> list[str]:
+def guess_layouts(
+    df: DataFrame, name: str, candidates: Sequence[str] = COMMON_LAYOUTS
+) -> list[str]:
     """The layouts in which a text column is written, the most used first, from one scan of it.
 
     Layouts of one shape, such as ``DD/MM/YYYY`` and ``MM/DD/YYYY``, compete: the one that fits the

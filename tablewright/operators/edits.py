@@ -16,6 +16,8 @@ LAST_EDIT = "last_edit"
 FIRST_EDIT = "first_edit"
 OUTCOME = "outcome"
 
+_IS_KNOWN = "_is_known"
+
 
 @dataclass(frozen=True)
 class EditLog:
@@ -50,15 +52,14 @@ class EditLog:
             )
         )
 
-    def upsert(self, table: DataFrame, condensed: DataFrame, how: str = "full") -> DataFrame:
-        """The table with each label's last value set, even if null, and its ``last_edit``.
+    def upsert(self, table: DataFrame, edits: DataFrame) -> DataFrame:
+        """The table with each label's last value set, even if null, and with its ``last_edit``.
 
-        An unknown label becomes a row whose other columns are null, unless ``how`` is ``left``.
+        An unknown label becomes a row whose other columns are null.
         """
-        joined = table.join(condensed.select(col(self.label), LAST_EDIT), self.label, how)
-        last = F.col(LAST_EDIT)
-        value = where(last.isNotNull(), last[self.column], col(self.column))
-        return joined.withColumn(self.column, value).select(*map(col, table.columns), LAST_EDIT)
+        latest = self.condense(edits).select(col(self.label), LAST_EDIT)
+        edited = self._with_last_value(table.join(latest, self.label, "full"))
+        return edited.select(*map(col, table.columns), LAST_EDIT)
 
     def merge(self, table: DataFrame, edits: DataFrame) -> DataFrame:
         """The table as it would be after all the assignments, made one by one.
@@ -66,17 +67,23 @@ class EditLog:
         Rows gain a position and an ``outcome``: ``kept``, ``updated`` or ``appended``. The table's
         own rows come first, by label, then the appended ones in the order of their first edits.
         """
-        condensed = self.condense(edits)
+        label, is_known = col(self.label), F.col(_IS_KNOWN)
+        known_labels = table.select(label, F.lit(True).alias(_IS_KNOWN))
+        condensed = materialize(self.condense(edits).join(known_labels, self.label, "left"))
+
         measured = RowOrder.measure(table, self.label)
-        outcome = where(F.col(LAST_EDIT).isNull(), "kept", "updated")
-        own = self.upsert(table, condensed, "left").withColumn(OUTCOME, outcome).drop(LAST_EDIT)
+        own = measured.number_and_join(table, condensed.where(is_known).select(label, LAST_EDIT))
+        own = own.withColumn(OUTCOME, where(F.col(LAST_EDIT).isNull(), "kept", "updated"))
 
         ranks = {f"_rank{i}": F.col(FIRST_EDIT)[name] for i, name in enumerate(self.order)}
-        unknown = materialize(condensed.join(table, self.label, "anti").withColumns(ranks))
-        appended = number_rows(unknown, list(ranks)).select(
-            col(self.label),
-            F.col(LAST_EDIT)[self.column].alias(self.column),
-            F.lit("appended").alias(OUTCOME),
-            (F.col(POS) + measured.n_rows).alias(POS),
-        )
-        return measured.number(own).unionByName(appended, allowMissingColumns=True)
+        new = number_rows(condensed.where(is_known.isNull()).withColumns(ranks), list(ranks))
+        position = (F.col(POS) + measured.n_rows).alias(POS)
+        new = new.select(label, LAST_EDIT, position, F.lit("appended").alias(OUTCOME))
+
+        merged = self._with_last_value(own.unionByName(new, allowMissingColumns=True))
+        return merged.select(POS, *map(col, table.drop(POS).columns), OUTCOME)
+
+    def _with_last_value(self, rows: DataFrame) -> DataFrame:
+        last = F.col(LAST_EDIT)
+        value = where(last.isNotNull(), last[self.column], col(self.column))
+        return rows.withColumn(self.column, value)

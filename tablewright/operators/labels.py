@@ -102,7 +102,9 @@ def look_up(requests: DataFrame, table: DataFrame, label: str, request_key: str)
     return salted.join(answers, [label, _SALT], "left").drop(_SALT).fillna(False, [FOUND])
 
 
-def set_cells(df: DataFrame, key: object, name: str, value: object, label: str = LABEL) -> DataFrame:
+def set_cells(
+    df: DataFrame, key: object, name: str, value: object, label: str = LABEL
+) -> DataFrame:
     """Set column ``name`` in all rows labelled ``key``, or append such a row if there is none.
 
     An appended row has only its label, the value and, in a numbered table, the next position.

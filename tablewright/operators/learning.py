@@ -112,7 +112,7 @@ def _weighted_mean(names: Sequence[str], weight: Column) -> Column:
 
 
 def _means_of_runs(points: DataFrame, names: Sequence[str], n_classes: int) -> list[Point]:
-    """The means of equally long runs of rows. A point on a boundary counts in part on both sides."""
+    """The means of equally long runs of rows. A point on a boundary is shared by both sides."""
     n_points, n_rows = points.agg(F.count("*"), F.sum(_COUNT)).first()
     n_runs = min(n_classes, n_points)
     if n_runs < 1:
@@ -126,7 +126,8 @@ def _means_of_runs(points: DataFrame, names: Sequence[str], n_classes: int) -> l
     ]
     totalled = points.withColumn(_TOTAL, reduce(operator.add, map(col, names)))
     ordered = running_total(totalled, [_TOTAL, _FIRST_KEY], count, _BEFORE, n_points)
-    return [tuple(mean) for mean in ordered.agg(*(_weighted_mean(names, s) for s in shares)).first()]
+    means = ordered.agg(*(_weighted_mean(names, share) for share in shares))
+    return [tuple(mean) for mean in means.first()]
 
 
 def _class_means(points: DataFrame, classes: Classes) -> dict[int, Point]:

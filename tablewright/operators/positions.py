@@ -53,6 +53,15 @@ class RowOrder:
         """Add each row's position, from 0 without gaps."""
         return self.ranges.arrange(df).withColumn(name, _position(self.starts)).drop(RANGE)
 
+    def number_and_join(self, df: DataFrame, other: DataFrame) -> DataFrame:
+        """:meth:`number` the rows and left-join ``other``, whose keys are some of theirs.
+
+        ``other`` is sent to the same ranges, so the join does not shuffle the table again.
+        """
+        numbered = self.ranges.arrange(df).withColumn(POS, _position(self.starts))
+        keys = [RANGE, *(key.name for key in self.ranges.keys)]
+        return numbered.join(self.ranges.distribute(other), keys, "left").drop(RANGE)
+
     def slice(self, df: DataFrame, start: int, stop: int, name: str = POS) -> DataFrame:
         """The numbered rows from ``start`` to ``stop - 1``. Other ranges are never shuffled."""
         first, end = bisect_right(self.starts, start) - 1, bisect_left(self.starts, stop)

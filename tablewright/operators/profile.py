@@ -62,7 +62,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         value = nan_as_null(df, name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
         non_null = F.count(value)
-        return {"non_null": non_null, "n_distinct": F.least(F.hll_sketch_estimate(sketch), non_null)}
+        estimate = F.least(F.hll_sketch_estimate(sketch), non_null)
+        return {"non_null": non_null, "n_distinct": estimate}
 
     return _per_column(df.coalesce(_MAX_SKETCHES), data_columns(df), counts)
 
@@ -75,7 +76,9 @@ def frequent_values(df: DataFrame, name: str, one_in: int) -> DataFrame:
     return counts.where(F.col("n_rows") * one_in >= counts.agg(F.sum("n_rows")).scalar())
 
 
-def describe(df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def describe(
+    df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Per group and numeric column: ``n``, ``mean``, sample ``std``, extremes and exact quartiles.
 
     The quartiles are interpolated linearly. The work stays distributed however large a group is
@@ -90,7 +93,8 @@ def describe(df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str
         summary = listed.join(summary, COLUMN_NAME, "left").fillna(0, ["n"])
     group = F.struct(*map(col, by), COLUMN_NAME).alias("_group")
     quartiles = quantiles(counts, QUARTILES, by).select(group, *QUARTILES)
-    return summary.select(group, "*").join(quartiles, "_group", "left").select(*map(col, by), *_SUMMARY)
+    joined = summary.select(group, "*").join(quartiles, "_group", "left")
+    return joined.select(*map(col, by), *_SUMMARY)
 
 
 def describe_approx(

@@ -51,7 +51,7 @@ def cut_points(df: DataFrame, name: str, n_bands: int) -> list[float]:
 
 
 def _ranked_near(counts: DataFrame, group: Sequence[str], indexes: Sequence[Column]) -> DataFrame:
-    """At least the values at the indexes, with how many values their group has, and has before them.
+    """At least the values at the indexes, each with its group's size and the count before it.
 
     Many values are cut into ranges, and a piece is one group's share of one range. The totals of
     the pieces show which few of them hold a wanted index, and only those are shuffled and sorted.

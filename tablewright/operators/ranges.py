@@ -45,7 +45,7 @@ class KeyRanges:
 
     @classmethod
     def sample(cls, df: DataFrame, order: Order, n_rows: int | None = None) -> "KeyRanges":
-        """Draw the bounds from about ``MAX_SAMPLED_KEYS`` keys at most, whatever the table's size."""
+        """Draw the bounds from a sample of keys, of about ``MAX_SAMPLED_KEYS`` at most."""
         keys = sort_keys(df, order)
         n_rows = df.count() if n_rows is None else n_rows
         n_ranges = _range_count(n_rows, task_slots(df.sparkSession))
@@ -58,8 +58,8 @@ class KeyRanges:
         sample = drawn.withColumn(_BOUND, F.to_json(F.struct("*"))).toArrow()
         directions = ["ascending" if key.ascending else "descending" for key in keys]
         ordered = sample.sort_by(list(zip(values.columns, directions)))[_BOUND].to_pylist()
-        places = range(1, n_ranges) if ordered else ()
-        return cls(keys, values.schema, tuple(ordered[len(ordered) * i // n_ranges] for i in places))
+        bounds = (ordered[len(ordered) * i // n_ranges] for i in range(1, n_ranges) if ordered)
+        return cls(keys, values.schema, tuple(bounds))
 
     def __len__(self) -> int:
         return len(self.bounds) + 1

@@ -49,7 +49,7 @@ WEIGHT_CLASSES_SQL = f"SELECT row_id, name, {CATEGORY_SQL} AS category FROM bios
 
 
 def height_bands_by_callback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`height_bands` decided by a plain Python function of the height."""
+    """Every athlete's height band, decided by a plain Python function of the height."""
 
     def band_of(height: float) -> str:
         fitting = (label for limit, label in zip(HEIGHT_LIMITS, HEIGHT_LABELS) if height < limit)
@@ -63,7 +63,7 @@ HEIGHT_BANDS_BY_CALLBACK_SQL = HEIGHT_BANDS_SQL
 
 
 def weight_classes_by_callback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`weight_classes` decided by a plain Python function of the row."""
+    """Every athlete's weight class, decided by a plain Python function of the row."""
 
     def class_of(athlete: Mapping[str, float]) -> str:
         for (height, weight), label in zip(CLASS_LIMITS, CLASS_LABELS):

@@ -16,7 +16,7 @@ STATED_LAYOUTS = ("YYYY-MM-DD", "DD.MM.YYYY", "DD/MM/YYYY", "YYYY/MM/DD")
 
 
 def birth_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ISO birth date as a timestamp. :func:`malformed_birth_dates` lists the rest."""
+    """Every birth date with its timestamp, which is null unless the date is written as ISO."""
     converted = rules.birth_datetime().alias("birth_datetime")
     return read_table(spark, data_dir, "bios").select(ROW_ID, "born_date", converted)
 
@@ -73,7 +73,7 @@ FROM converted
 
 
 def births_in_guessed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`births_in_stated_layouts` with the layouts worked out from the column itself."""
+    """Every birth date with its layout, timestamp and year, when no layout is known in advance."""
     bios = read_table(spark, data_dir, "bios")
     return _convert(bios, guess_layouts(bios, "born_date"))
 

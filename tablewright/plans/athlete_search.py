@@ -6,7 +6,7 @@ from tablewright import rules
 from tablewright.catalog import ROW_ID, read_table
 from tablewright.functions.masks import compare, contains, excludes_chars, is_in
 from tablewright.functions.predicates import predicate
-from tablewright.operators.columns import LABEL, assign, present, rename, select
+from tablewright.operators.columns import LABEL, assign, drop, present, rename, select
 from tablewright.operators.filters import count_matches, keep, query, screen
 from tablewright.operators.ordering import desc
 from tablewright.operators.positions import RowOrder
@@ -61,7 +61,7 @@ TALL_HEAVY_ATHLETES_SQL = f"SELECT * FROM bios WHERE {_TALL_HEAVY}"
 
 
 def tall_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone who passes :func:`is_tall_namesake`."""
+    """Everyone of 180 cm or more from a listed country whose name holds the wanted word."""
     return keep(read_table(spark, data_dir, "bios"), is_tall_namesake())
 
 
@@ -105,7 +105,9 @@ def athletes_by_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return query(_with_first_name(spark, data_dir), FIRST_NAME)
 
 
-ATHLETES_BY_FIRST_NAME_SQL = f"SELECT *, {FIRST_NAME_SQL} AS first_name FROM bios WHERE {_FIRST_NAME}"
+ATHLETES_BY_FIRST_NAME_SQL = f"""
+SELECT *, {FIRST_NAME_SQL} AS first_name FROM bios WHERE {_FIRST_NAME}
+"""
 
 
 def screened_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +141,8 @@ UNION ALL SELECT 'first_name', row_id, name FROM bios WHERE {_FIRST_NAME}
 def saved_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every predicate that users have saved, how many athletes match, or that it is invalid."""
     bios, saved = read_table(spark, data_dir, "bios"), read_table(spark, data_dir, "saved_filters")
-    counts = rename(count_matches(bios, ROW_ID, saved, "filter_text"), {"first_key": "first_row_id"})
-    return select(counts, "filter_id", "is_valid", "n_matches", "first_row_id")
+    counts = count_matches(bios, ROW_ID, saved, "filter_text")
+    return rename(drop(counts, "filter_text"), {"first_key": "first_row_id"})
 
 
 def shorter_half(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def run_all_jobs(
 
 
 def restart_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """:func:`run_all_jobs`, stopped once and started again, to prove recovery on a given storage.
+    """Run every job, stopping once and starting again, to prove recovery on a given storage.
 
     The stop falls at the worst moment: the last job has written its files but not committed them.
     """
@@ -77,8 +77,9 @@ def restart_drill(spark: SparkSession, data_dir: str, output_dir: str | None = N
         raise _DrillStop
 
     output_dir = output_folder(spark, output_dir)
+    stopping = {**JOBS, "bios_classify_job": stop_before_commit}
     with suppress(_DrillStop):
-        run_all_jobs(spark, data_dir, output_dir, to_run={**JOBS, "bios_classify_job": stop_before_commit})
+        run_all_jobs(spark, data_dir, output_dir, to_run=stopping)
     return run_all_jobs(spark, data_dir, output_dir)
 
 

@@ -27,7 +27,7 @@ def delivered_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`delivered_sales` with their default labels: 0, 1, 2 and so on in file order."""
+    """The good records of the coffee files, labelled 0, 1, 2 and so on in file order."""
     sales = materialize(delivered_sales(spark, data_dir))
     return present(default_labels(sales, RECORD_ID), LABEL, *sales.columns)
 
@@ -43,7 +43,7 @@ def csv_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every CSV file and record that cannot be loaded, with its reason, to ``csv_rejects``."""
+    """Write every CSV file and record that cannot be loaded, and why, to ``csv_rejects``."""
     run = Run.start(spark, data_dir, output_dir)
     return run.save("csv_rejects", lambda: _per_csv_feed(spark, data_dir, Feed.rejects))
 

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.catalog import ROW_ID, SALE_NAMES, read_table
 from tablewright.cluster import output_folder, spread
-from tablewright.filesystem import join_path
 from tablewright.functions.missing import ONLY_EMPTY
-from tablewright.operators.columns import present, select
+from tablewright.operators.columns import POS, present, select
 from tablewright.operators.ordering import desc
 from tablewright.operators.positions import arrange
 from tablewright.plans.sales_columns import PRICED_SALES_SQL, priced_sales
 from tablewright.sources.csv_files import read_csv, write_csv
 
 
-def export_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save long free texts as CSV. They read back unchanged, except that empty text is null."""
     documents = select(read_table(spark, data_dir, "documents"), "doc_id", "text", "lang")
-    saved = write_csv(spread(documents), join_path(output_folder(spark, output_dir), "documents"))
+    saved = write_csv(spread(documents), output_folder(spark, output_dir, "documents"))
     return read_csv(spark, saved, documents.schema, ONLY_EMPTY)
 
 
@@ -25,10 +26,12 @@ SELECT doc_id, nullif(text, '') AS text, nullif(lang, '') AS lang FROM documents
 """
 
 
-def export_priced_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_priced_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save all sales with price and revenue as CSV. Numbers and timestamps read back exactly."""
     sales = priced_sales(spark, data_dir)
-    saved = write_csv(spread(sales), join_path(output_folder(spark, output_dir), "priced_sales_csv"))
+    saved = write_csv(spread(sales), output_folder(spark, output_dir, "priced_sales_csv"))
     return read_csv(spark, saved, sales.schema, ONLY_EMPTY)
 
 
@@ -38,15 +41,18 @@ FROM ({PRICED_SALES_SQL})
 """
 
 
-def export_sorted_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_sorted_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save all sales as CSV files that, taken by name, hold them by descending units, then drink.
 
     No positions are saved. The ``pos`` returned is each record's place in the files.
     """
     sales = select(read_table(spark, data_dir, "coffee"), ROW_ID, *SALE_NAMES.values())
     ordered = arrange(sales, [desc("units_sold"), "coffee_type", ROW_ID])
-    saved = write_csv(ordered, join_path(output_folder(spark, output_dir), "sorted_sales"))
-    return present(read_csv(spark, saved, sales.schema, ONLY_EMPTY, numbered=True))
+    saved = write_csv(ordered, output_folder(spark, output_dir, "sorted_sales"))
+    numbered = read_csv(spark, saved, sales.schema, ONLY_EMPTY, numbered=True)
+    return present(numbered, POS, *sales.columns)
 
 
 EXPORT_SORTED_SALES_SQL = """

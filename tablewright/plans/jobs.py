@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import rules
-from tablewright.catalog import BIOS_FEED, COFFEE_FEED, FEEDS, SALE_NAMES, WORKBOOK_FEED, read_feed, read_table
+from tablewright.catalog import (
+    BIOS_FEED,
+    COFFEE_FEED,
+    FEEDS,
+    SALE_NAMES,
+    WORKBOOK_FEED,
+    read_feed,
+    read_table,
+)
 from tablewright.functions.dates import is_malformed_date, to_datetime, year
-from tablewright.operators import profile
 from tablewright.operators.columns import LABEL, POS, assign, drop, present, rename, select
 from tablewright.operators.labels import set_cells, set_labels
 from tablewright.operators.positions import keep_renumbered, number_rows, sort_values
+from tablewright.operators.profile import info
 from tablewright.plans.athlete_search import is_tall_namesake
 from tablewright.plans.run import Run
 from tablewright.sources.csv_files import DAY_ONLY
@@ -27,7 +35,7 @@ def coffee_revenue(run: Run) -> DataFrame:
 
     The assignment addresses the label ``1``. Unless a day is spelled so, it appends a row.
     """
-    sales = set_labels(rename(run.load(COFFEE_FEED).records, SALE_NAMES), "day_name")
+    sales = set_labels(_delivered_sales(run), "day_name")
     # An appended row comes from no file, and a missing file_id sorts last.
     sales = number_rows(set_cells(sales, 1, "units_sold", 7), RECORD_ID)
     sales = assign(sales, {"price": rules.FLAT_PRICE, "new_price": rules.price()})
@@ -42,27 +50,34 @@ def classified_bios(run: Run) -> DataFrame:
 
 
 def export_bios(run: Run, name: str) -> DataFrame:
-    """Save the delivered biographies with first name and birth timestamp as the CSV output ``name``.
+    """Save the delivered biographies, with first name and birth timestamp, as a CSV output.
 
     Records with a malformed birth date go to the output ``malformed_dates`` instead. Returns the
     saved records as they read back, with their birth year.
     """
     bios = run.load(BIOS_FEED).records
     is_malformed = is_malformed_date("born_date")
-    run.save("malformed_dates", lambda: bios.where(is_malformed).select(*RECORD_ID, rules.date_fault()))
+    malformed = bios.where(is_malformed).select(*RECORD_ID, rules.date_fault())
     derived = {"first_name": rules.first_name(), "birth_datetime": to_datetime("born_date")}
-    saved = run.save_csv(name, lambda: assign(drop(bios.where(~is_malformed), *RECORD_ID), derived), DAY_ONLY)
+    enriched = assign(drop(bios.where(~is_malformed), *RECORD_ID), derived)
+
+    run.save("malformed_dates", lambda: malformed)
+    saved = run.save_csv(name, lambda: enriched, DAY_ONLY)
     return assign(saved, {"born_year": year("birth_datetime")})
 
 
-def coffee_revenue_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the coffee files and return :func:`coffee_revenue`."""
+def coffee_revenue_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the coffee files, label the sales by day, set one cell, and add price and revenue."""
     return coffee_revenue(Run.start(spark, data_dir, output_dir))
 
 
-def coffee_ranking_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the coffee files and number all sales by descending units, then drink, then file order."""
-    sales = rename(Run.start(spark, data_dir, output_dir).load(COFFEE_FEED).records, SALE_NAMES)
+def coffee_ranking_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the coffee files and rank the sales by descending units, then drink, then file order."""
+    sales = _delivered_sales(Run.start(spark, data_dir, output_dir))
     ranked = sort_values(sales, ["units_sold", "coffee_type"], [False, True], RECORD_ID, "sort_pos")
     return select(ranked, "sort_pos", *sales.columns)
 
@@ -73,17 +88,21 @@ def bios_search_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return present(keep_renumbered(bios, is_tall_namesake(), RECORD_ID), LABEL, *bios.columns)
 
 
-def bios_classify_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the biography files and return :func:`classified_bios`."""
+def bios_classify_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the biography files and give every athlete a height band and a weight class."""
     return classified_bios(Run.start(spark, data_dir, output_dir))
 
 
 def bios_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the biography files and :func:`export_bios`, replacing any earlier export."""
+    """Load the biography files and export them enriched, in place of any earlier export."""
     return export_bios(Run.start(spark, data_dir, output_dir), "bios_export_job")
 
 
-def workbook_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbook_load_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the ``results`` sheet of every workbook into one typed table."""
     return Run.start(spark, data_dir, output_dir).load(WORKBOOK_FEED).records
 
@@ -105,6 +124,10 @@ def inputs_inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in FEEDS:
         inputs[feed.name] = drop(feed.records(read_feed(spark, data_dir, feed)), *RECORD_ID)
     profiles = [
-        profile.info(rows).select(F.lit(name).alias("input_name"), "*") for name, rows in inputs.items()
+        info(rows).select(F.lit(name).alias("input_name"), "*") for name, rows in inputs.items()
     ]
     return reduce(DataFrame.unionByName, profiles)
+
+
+def _delivered_sales(run: Run) -> DataFrame:
+    return rename(run.load(COFFEE_FEED).records, SALE_NAMES)

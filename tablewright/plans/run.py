@@ -34,7 +34,7 @@ class Run:
     @classmethod
     def start(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> "Run":
         """A new run, which replaces whatever earlier ones wrote."""
-        return cls(spark, str(data_dir), str(output_folder(spark, output_dir)), uuid.uuid4().hex)
+        return cls(spark, str(data_dir), output_folder(spark, output_dir), uuid.uuid4().hex)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""

@@ -84,7 +84,7 @@ SALES_WITHOUT_ORIGIN_SQL = "SELECT row_id, day_name, coffee_type, units_sold FRO
 
 
 def adopted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`sale_prices` once the new price has become the price."""
+    """The drink and the price of every sale, once the new price has become the price."""
     return rename(sale_prices(spark, data_dir), {"new_price": "price"})
 
 

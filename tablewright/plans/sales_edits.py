@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright import rules
 from tablewright.catalog import ROW_ID, SALE_COLUMNS, read_table
-from tablewright.operators.columns import POS, present, select
-from tablewright.operators.edits import LAST_EDIT, OUTCOME
+from tablewright.operators.columns import present, select
+from tablewright.operators.edits import LAST_EDIT
 from tablewright.operators.labels import FOUND, look_up
 from tablewright.operators.positions import RowOrder
 from tablewright.plans.run import Run
@@ -37,8 +37,7 @@ def merge_edits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     run = Run.start(spark, data_dir, output_dir)
     sales, edits = run.table("coffee"), run.table("coffee_edits")
     run.save("rejected_edits", lambda: SALE_EDITS.rejects(edits))
-    columns = (POS, *SALE_COLUMNS, OUTCOME)
-    return run.save("merged_sales", lambda: present(SALE_EDITS.merge(sales, edits), *columns))
+    return run.save("merged_sales", lambda: present(SALE_EDITS.merge(sales, edits)))
 
 
 MERGE_EDITS_SQL = f"""

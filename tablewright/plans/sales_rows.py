@@ -99,7 +99,8 @@ SELECT pos, day_name, units_sold FROM {_NUMBERED} WHERE pos >= 5 AND pos < 12
 
 def sales_with_one_cell_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales after the units at the default label 1 are set to 7."""
-    edited = labels.set_cell_at(read_table(spark, data_dir, "coffee"), ROW_ORDER, 1, "units_sold", 7)
+    sales = read_table(spark, data_dir, "coffee")
+    edited = labels.set_cell_at(sales, ROW_ORDER, 1, "units_sold", 7)
     return present(edited, LABEL, *SALE_COLUMNS)
 
 

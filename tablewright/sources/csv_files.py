@@ -47,7 +47,8 @@ def csv_writer(df: DataFrame, timestamp_format: str = FULL_TIMESTAMP) -> DataFra
 
 def write_csv(df: DataFrame, folder: str, timestamp_format: str = FULL_TIMESTAMP) -> str:
     """Replace the content of an :class:`Output` by CSV files. Returns the folder they are in."""
-    return Output(df.sparkSession, folder).replace(df, lambda rows: csv_writer(rows, timestamp_format))
+    output = Output(df.sparkSession, folder)
+    return output.replace(df, lambda rows: csv_writer(rows, timestamp_format))
 
 
 def read_csv(
@@ -61,32 +62,37 @@ def read_csv(
     """A CSV file, a folder of them, or the current content of what :func:`write_csv` wrote.
 
     Without a ``schema`` one extra pass gives each column the first of bigint, double, boolean and
-    string that fits all its values; dates stay text. A header that differs from the others or from
-    the schema fails the job, and so does a value that does not fit its declared type.
+    string that fits all its values; dates stay text. The job fails on a header that differs from
+    the others or from the schema, on a record with too many fields, and on a value that does not
+    fit its declared type.
 
-    Texts in ``missing`` become null. ``numbered`` adds each record's position in file order. Quoted
-    line breaks force a file into one task, so turn ``multi_line`` off for huge files without any.
+    Texts in ``missing`` become null. ``numbered`` adds positions and default labels in file order.
+    Quoted line breaks force a file into one task, so turn ``multi_line`` off for huge files that
+    have none.
     """
+    schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     paths = current_paths(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    if schema is None:
-        scan = reader.csv(paths)
-    else:
-        schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-        scan = reader.csv(paths, T.StructType([T.StructField(n, T.StringType()) for n in schema.names]))
-
-    names = scan.columns
+    names = schema.names if schema else reader.csv(paths).columns
+    all_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    scan = reader.csv(paths, all_text, maxColumns=len(names))
     if numbered:
         scan = with_split(scan).withColumn(SERIAL, F.monotonically_increasing_id())
+
     texts = scan.withColumns({name: tokens_as_null(name, missing) for name in names})
-    types = _infer_types(texts, names) if schema is None else [f.dataType.simpleString() for f in schema]
-    typed = texts.withColumns({n: _parse_or_fail(n, dtype) for n, dtype in zip(names, types)})
+    types = _declared_types(schema) if schema else _inferred_types(texts, names)
+    typed = texts.withColumns({name: _parse_or_fail(name, types[name]) for name in names})
     # Serials depend on how a scan was split, so they are stored before they are counted.
     return number_by_file(materialize(typed)) if numbered else typed
 
 
-def _infer_types(texts: DataFrame, names: list[str]) -> list[str]:
-    return list(texts.agg(*(type_for_kinds(F.bit_or(text_kind(col(n)))) for n in names)).first())
+def _declared_types(schema: T.StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _inferred_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
+    types = texts.agg(*(type_for_kinds(F.bit_or(text_kind(col(name)))) for name in names))
+    return dict(zip(names, types.first()))
 
 
 def _parse_or_fail(name: str, dtype: str) -> Column:

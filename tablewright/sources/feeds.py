@@ -144,7 +144,8 @@ def explode_records(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
     is_record = row_no > 0
     # A generator of one item: later filters then reuse the cells instead of splitting them again.
     cells = F.explode(F.array(F.when(is_record, file_format.cells(F.col("_row")))))
-    return rows.select(*carried, F.when(is_record, row_no - 1).alias("record_no"), cells.alias("cells"))
+    record_no = F.when(is_record, row_no - 1)
+    return rows.select(*carried, record_no.alias("record_no"), cells.alias("cells"))
 
 
 def pick_cells(

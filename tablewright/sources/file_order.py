@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.cluster import broadcast_if_small, materialize
 from tablewright.functions.names import col
-from tablewright.operators.columns import POS
+from tablewright.operators.columns import LABEL, POS
 from tablewright.operators.positions import running_total
 
 FILE = "_file"
@@ -23,7 +23,7 @@ def with_split(scan: DataFrame) -> DataFrame:
 
 
 def number_by_file(df: DataFrame) -> DataFrame:
-    """Replace ``FILE``, ``SPLIT`` and ``SERIAL`` by a position from 0 without gaps.
+    """Replace ``FILE``, ``SPLIT`` and ``SERIAL`` by a position from 0, which is also the label.
 
     ``SERIAL`` must count up by one within a split, from anywhere. Only the splits are sorted and
     totalled. The rows stay where they are unless there are too many splits to broadcast.
@@ -32,15 +32,15 @@ def number_by_file(df: DataFrame) -> DataFrame:
         df.groupBy(FILE, SPLIT).agg(F.count("*").alias("n_rows"), F.min(SERIAL).alias("first"))
     )
     n_splits = splits.count()
-    named = splits.withColumn("name", decoded_path(F.col(FILE)))
+    named = splits.withColumn("name", _decoded_path(F.col(FILE)))
     starts = running_total(named, ["name", SPLIT], F.col("n_rows"), "start", n_splits)
     shifts = starts.select(FILE, SPLIT, (F.col("start") - F.col("first")).alias(_SHIFT))
-    data = [col(name) for name in df.columns if name not in (FILE, SPLIT, SERIAL, POS)]
-    return df.join(broadcast_if_small(shifts, n_splits), [FILE, SPLIT]).select(
-        (F.col(SERIAL) + F.col(_SHIFT)).alias(POS), *data
-    )
+    data = [col(name) for name in df.columns if name not in (FILE, SPLIT, SERIAL, POS, LABEL)]
+    position = F.col(SERIAL) + F.col(_SHIFT)
+    shifted = df.join(broadcast_if_small(shifts, n_splits), [FILE, SPLIT])
+    return shifted.select(position.alias(POS), position.alias(LABEL), *data)
 
 
-def decoded_path(uri: Column) -> Column:
+def _decoded_path(uri: Column) -> Column:
     """A file's URI without percent escapes. A plus sign in a path stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -28,9 +28,9 @@ MAX_COLUMNS = 16_384
 
 def file_schemas(deliveries: DataFrame, file_format: FileFormat) -> DataFrame:
     """Each file's own schema: a row per header field with ``dtype`` and ``non_null`` count."""
-    return _header_fields(file_format.blocks(deliveries), file_format).select(
-        "file_id", "ordinal", "column_name", type_for_kinds(F.col("kinds")).alias("dtype"), "non_null"
-    )
+    fields = _header_fields(file_format.blocks(deliveries), file_format)
+    dtype = type_for_kinds(F.col("kinds")).alias("dtype")
+    return fields.select("file_id", "ordinal", "column_name", dtype, "non_null")
 
 
 def feed_schema(deliveries: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -41,7 +41,9 @@ def feed_schema(deliveries: DataFrame, file_format: FileFormat) -> DataFrame:
     return _feed_columns(file_format.blocks(deliveries), file_format).drop("first_seen")
 
 
-def load_inferred(deliveries: DataFrame, file_format: FileFormat, strict: bool = False) -> DataFrame:
+def load_inferred(
+    deliveries: DataFrame, file_format: FileFormat, strict: bool = False
+) -> DataFrame:
     """All records under the :func:`feed_schema`, with columns in the order first seen.
 
     A column that a file lacks is null in its records. Names that Spark could not tell apart get a
@@ -83,12 +85,11 @@ def _header_fields(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
 
 
 def _feed_columns(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
-    first_of_name = [F.min_by(fact, "ordinal").alias(fact) for fact in ("ordinal", "kinds", "non_null")]
     return (
         _header_fields(blocks, file_format)
         .where(F.col("column_name").isNotNull())
         .groupBy("file_id", "column_name")
-        .agg(*first_of_name)
+        .agg(*(F.min_by(fact, "ordinal").alias(fact) for fact in ("ordinal", "kinds", "non_null")))
         .groupBy("column_name")
         .agg(
             type_for_kinds(F.bit_or("kinds")).alias("dtype"),

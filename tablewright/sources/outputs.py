@@ -60,7 +60,7 @@ class Output:
         self.files.create_text(join_path(self._commits, f"{number:010d}.json"), text)
 
     def replace(self, rows: DataFrame, writer: Writer = parquet_writer, **notes: object) -> str:
-        """Make these rows the whole content, noting their schema. Returns the folder they are in."""
+        """Make these rows the whole content, noting their schema. Returns their subfolder."""
         part = self.write_part(rows, writer)
         self.commit([part], schema=rows.schema.jsonValue(), **notes)
         return self.path(part)

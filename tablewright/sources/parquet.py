@@ -9,7 +9,7 @@ from tablewright.sources.file_order import SERIAL, SPLIT, number_by_file, with_s
 def read_parquet(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """A Parquet file or folder with its stored schema.
 
-    ``numbered`` adds each row's position in file order, for tables without a key of their own.
+    ``numbered`` adds positions and default labels in file order, for tables without a key.
     """
     scan = spark.read.parquet(str(path))
     if not numbered:

@@ -6,6 +6,7 @@ limits a sheet to 2**20 rows. A cell counts by its stored value, for a formula t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, count, islice
 
 import pyarrow as pa
@@ -46,6 +47,7 @@ _PHANTOM_LEAP_DAY = 60
 # 0001-01-01 and 9999-12-31 on the same scale.
 _FIRST_DAY = -719_162
 _LAST_DAY = 2_932_896
+_MILLIS_PER_DAY = 86_400_000
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,8 @@ class SheetFormat(FileFormat):
     sheet_name: str
 
     def blocks(self, deliveries: DataFrame) -> DataFrame:
-        sheet_name = self.sheet_name
         files = spread(deliveries.select("file_id", "file_name", "content"))
-        return files.mapInArrow(lambda batches: _unpack(batches, sheet_name), from_arrow_schema(_BLOCK))
+        return files.mapInArrow(partial(_unpack, self.sheet_name), from_arrow_schema(_BLOCK))
 
     def cells(self, row: Column) -> Column:
         return row
@@ -107,27 +108,29 @@ def read_excel(spark: SparkSession, path: str, sheet_name: str) -> DataFrame:
 
 def _number_as(text: Column, dtype: str) -> Column:
     number = text.try_cast("double")
-    if dtype == "double":
-        return number
-    if dtype in ("int", "bigint"):
-        # Plain digits are read as they are, since a double would round ids beyond 2**53.
-        is_whole = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
-        is_plain = text.rlike(r"\A-?[0-9]+\z")
-        return first_match([(is_plain, text.try_cast(dtype)), (is_whole, number.try_cast(dtype))], None)
-    if dtype not in ("date", "timestamp_ntz"):
-        raise ValueError(f"unsupported type {dtype!r}")
-
-    is_early = (number > 0) & (number < _PHANTOM_LEAP_DAY)
-    epoch = first_match([(F.col("date1904"), _EPOCH_1904), (is_early, _EPOCH_1900 + 1)], _EPOCH_1900)
-    days = F.floor(number + epoch)
-    day = F.date_from_unix_date(F.when(days.between(_FIRST_DAY, _LAST_DAY), days.try_cast("int")))
-    if dtype == "date":
-        return day
-    milliseconds = F.rint(F.pmod(number, F.lit(1)) * 86_400_000).try_cast("int")
-    return F.timestamp_add("MILLISECOND", milliseconds, day.cast("timestamp_ntz"))
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], sheet_name: str) -> Iterator[pa.RecordBatch]:
+    match dtype:
+        case "double":
+            return number
+        case "int" | "bigint":
+            # Plain digits are read as they are, since a double would round ids beyond 2**53.
+            whole = F.when((number == F.rint(number)) & (F.abs(number) < 2.0**63), number)
+            return where(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(dtype), whole.try_cast(dtype))
+        case "date":
+            return _serial_day(number)
+        case "timestamp_ntz":
+            millis = F.rint(F.pmod(number, F.lit(1)) * _MILLIS_PER_DAY).try_cast("int")
+            return F.timestamp_add("MILLISECOND", millis, _serial_day(number).cast(dtype))
+    raise ValueError(f"unsupported type {dtype!r}")
+
+
+def _serial_day(serial: Column) -> Column:
+    is_early = (serial > 0) & (serial < _PHANTOM_LEAP_DAY)
+    epochs = [(F.col("date1904"), _EPOCH_1904), (is_early, _EPOCH_1900 + 1)]
+    days = F.floor(serial + first_match(epochs, _EPOCH_1900))
+    return F.date_from_unix_date(F.when(days.between(_FIRST_DAY, _LAST_DAY), days.try_cast("int")))
+
+
+def _unpack(sheet_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_id, file_name, content in zip(*batch.columns):
             file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}

@@ -19,7 +19,7 @@ from tablewright.streaming.runner import CATCH_UP, Pace, StreamJob
 def enrich_arriving_bios(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Give arriving biographies a first name, birth date and classes. Quarantine malformed dates."""
+    """Add first name, birth date and classes to arriving biographies, quarantining bad dates."""
     job = StreamJob(spark, data_dir, output_dir, "enriched_bios", pace)
     born = rules.birth_datetime()
     derived = {

@@ -42,7 +42,7 @@ class StreamJob:
     ):
         self._spark = spark
         self._data_dir = data_dir
-        self._folder = join_path(output_folder(spark, output_dir), name)
+        self._folder = output_folder(spark, output_dir, name)
         self._pace = pace
 
     def table(self, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ class StreamJob:
         return Output(self._spark, join_path(self._folder, name))
 
     def append(self, checked: DataFrame, identity: Sequence[str]) -> Loaded:
-        """Append a checked stream to its table. Spark's file sink commits each batch exactly once."""
+        """Append a checked stream to its table. Spark's file sink commits each batch once."""
         rows, path = with_part(checked), join_path(self._folder, "table")
         self._run(rows.writeStream.format("parquet").partitionBy(PART).option("path", path))
         return Loaded(self._spark.read.schema(rows.schema).parquet(path), identity)

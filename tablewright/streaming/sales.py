@@ -94,7 +94,7 @@ def _add_totals(totals: DataFrame) -> DataFrame:
 
 def _apply_edits(rows: DataFrame) -> DataFrame:
     """Merge stored sales and edits. An edit whose sale is not among the rows stays an edit."""
-    latest = SALE_EDITS.condense(rows.where(F.col("edit_id").isNotNull()))
-    merged = SALE_EDITS.upsert(rows.where(~F.col(_IS_EDIT)), latest)
+    sales, edits = rows.where(~F.col(_IS_EDIT)), rows.where(F.col("edit_id").isNotNull())
+    merged = SALE_EDITS.upsert(sales, edits)
     remembered = {name: F.col(LAST_EDIT)[name] for name in SALE_EDITS.order}
     return assign(merged, remembered).fillna(True, [_IS_EDIT]).drop(LAST_EDIT)

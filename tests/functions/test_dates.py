@@ -33,7 +33,9 @@ def test_strict_conversion_names_the_malformed_text(table):
 
 def test_first_fitting_layout_counts(table):
     layouts = ["DD.MM.YYYY hh:mm:ss", "DD.MM.YYYY", "MM.DD.YYYY"]
-    df = table(x=["03.04.1990 23:59:58", "03.04.1990", "03.14.1990", "03x04x1990", "03.04.1990 24:00:00"])
+    df = table(
+        x=["03.04.1990 23:59:58", "03.04.1990", "03.14.1990", "03x04x1990", "03.04.1990 24:00:00"]
+    )
     assert rows_of(df.select(to_datetime("x", layouts, strict=False), date_form("x", layouts))) == [
         (datetime(1990, 4, 3, 23, 59, 58), layouts[0]),
         (datetime(1990, 4, 3), layouts[1]),

@@ -9,7 +9,19 @@ from tablewright.functions.masks import all_of, any_of, compare, contains, exclu
 from tests.support.compare import plan_of, values_of
 
 NUMBERS = [179.9, 180.0, 180.1, math.inf, -math.inf, math.nan, None]
-TEXTS = ["Jesus", "x\nMohammad", "mohammad", "Ng\n", "Ng\r", "Gül", "Gül", "", "a-z]^&\\", "٣", None]
+TEXTS = [
+    "Jesus",
+    "x\nMohammad",
+    "mohammad",
+    "Ng\n",
+    "Ng\r",
+    "Gül",
+    "Gu\u0308l",
+    "",
+    "a-z]^&\\",
+    "٣",
+    None,
+]
 
 
 @pytest.mark.parametrize(
@@ -45,7 +57,9 @@ def test_unknown_comparison_is_refused():
         compare("x", "=>", 1)
 
 
-@pytest.mark.parametrize("pattern", ["Mohammad|Jesus", "", "g$", r"^G\wl", r"\d", "^[^aeiou]*$", "x.M"])
+@pytest.mark.parametrize(
+    "pattern", ["Mohammad|Jesus", "", "g$", r"^G\wl", r"\d", "^[^aeiou]*$", "x.M"]
+)
 def test_contains_searches_as_python_does(table, pattern):
     expected = [text is not None and re.search(pattern, text) is not None for text in TEXTS]
     assert values_of(table(x=TEXTS), contains("x", pattern)) == expected
@@ -63,6 +77,8 @@ def test_combining_no_masks(table):
 
 def test_masks_reach_the_scan(spark, typical_dir):
     mask = compare("height_cm", ">", 180) & contains("name", "Al|Bo") & is_in("born_country", "AB")
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(read_table(spark, typical_dir, "bios").where(mask)))
+    (pushed,) = re.findall(
+        "PushedFilters: .*", plan_of(read_table(spark, typical_dir, "bios").where(mask))
+    )
     for condition in ("GreaterThan(height_cm,180.0)", "StringContains(name,Bo)", "In(born_country"):
         assert condition in pushed

@@ -36,7 +36,8 @@ def test_a_column_gets_the_first_type_that_fits_all_values(table):
         (["1990-05-17"], "string"),
         ([None], "double"),
     ]
-    values = table(no=range(len(columns)), x=[texts for texts, _ in columns]).select("no", F.explode("x"))
+    listed = table(no=range(len(columns)), x=[texts for texts, _ in columns])
+    values = listed.select("no", F.explode("x"))
     types = values.groupBy("no").agg(type_for_kinds(F.bit_or(text_kind(F.col("col")))))
     assert sorted(rows_of(types)) == [(no, dtype) for no, (_, dtype) in enumerate(columns)]
 

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from tablewright.functions.text import element, first_token, split
 from tests.support.compare import rows_of
 
-TEXTS = st.lists(st.text(" .|\\\t\n a🧊", max_size=8), min_size=30, max_size=60)
+TEXTS = st.lists(st.text(" .|\\\t\n\u00a0a🧊", max_size=8), min_size=30, max_size=60)
 
 
 @given(TEXTS, st.sampled_from([" ", ".", "|", "\\", " ."]))

@@ -2,7 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.errors import ColumnError
-from tablewright.operators.columns import POS, assign, drop, present, rename, select, select_ordinals
+from tablewright.operators.columns import (
+    POS,
+    assign,
+    drop,
+    present,
+    rename,
+    select,
+    select_ordinals,
+)
 from tests.support.compare import rows_of
 
 

@@ -1,6 +1,10 @@
+import re
+
+from tablewright.catalog import read_table
 from tablewright.operators.columns import POS
 from tablewright.operators.edits import EditLog
 from tablewright.plans.sales_edits import merge_edits
+from tablewright.rules import SALE_EDITS
 from tablewright.sources.outputs import Output
 from tests.support.compare import assert_same_rows, plan_of, rows_of, stored_rows
 
@@ -45,6 +49,14 @@ def test_edits_are_reduced_before_they_are_shuffled(table):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_a_log_too_large_to_broadcast_costs_the_table_one_shuffle(spark, typical_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sales, log = (read_table(session, typical_dir, name) for name in ("coffee", "coffee_edits"))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan_of(SALE_EDITS.merge(sales, log)))
+    assert sum("coffee_type" in columns for columns in shuffled) == 1
+
+
 def test_merging_again_replaces_table_and_quarantine(spark, awkward_dir, tmp_path):
     first = merge_edits(spark, awkward_dir, str(tmp_path))
     merge_edits(spark, awkward_dir, str(tmp_path))

@@ -32,7 +32,9 @@ def test_separate_clouds_of_unequal_size_are_found(table):
     clouds = {(0, 0): 600, (30, 10): 300, (60, 60): 100}
     pairs = [(rng.gauss(x, 2), rng.gauss(y, 2)) for (x, y), n in clouds.items() for _ in range(n)]
     classes = fit_classes(points(table, pairs), ["x", "y"], 3, "id")
-    assert all(math.dist(found, true) < 1 for found, true in zip(classes.centres, clouds, strict=True))
+    assert all(
+        math.dist(found, true) < 1 for found, true in zip(classes.centres, clouds, strict=True)
+    )
 
 
 def test_no_class_stays_empty_when_one_point_dominates(table):

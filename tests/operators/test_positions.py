@@ -53,7 +53,9 @@ def ids_by_position(df):
 def test_sort_agrees_with_pandas(table, ascending, seed):
     rng = random.Random(seed)
     data = {"id": rng.sample(IDS, 500)} | {n: rng.choices(KEY_VALUES[n], k=500) for n in ascending}
-    expected = pd.DataFrame(data).sort_values([*ascending, "id"], ascending=[*ascending.values(), True])
+    expected = pd.DataFrame(data).sort_values(
+        [*ascending, "id"], ascending=[*ascending.values(), True]
+    )
     found = sort_values(table(data), list(ascending), list(ascending.values()), ties="id")
     assert ids_by_position(found) == list(enumerate(expected["id"]))
 
@@ -92,7 +94,9 @@ def test_positions_survive_retried_tasks(shuffled):
         if task.attemptNumber() == 0 and task.partitionId() % 2:
             raise OSError("this task is lost")
 
-    numbered = RowOrder.measure(shuffled, "id").number(shuffled.mapInArrow(fail_first_attempt, "id long"))
+    numbered = RowOrder.measure(shuffled, "id").number(
+        shuffled.mapInArrow(fail_first_attempt, "id long")
+    )
     retried = numbered.mapInArrow(fail_first_attempt, numbered.schema)
     assert ids_by_position(retried) == list(enumerate(IDS))
 
@@ -121,7 +125,9 @@ def test_clustering_hint_changes_no_result(table, ascending, ids):
 def test_kept_rows_get_labels_and_new_positions(shuffled):
     kept = keep_renumbered(shuffled, F.nullif(F.col("id") % 4 == 0, F.lit(False)), "id")
     expected = [(label, value) for label, value in enumerate(IDS) if value % 4 == 0]
-    assert sorted(rows_of(kept.select(POS, LABEL, "id"))) == [(i, *r) for i, r in enumerate(expected)]
+    assert sorted(rows_of(kept.select(POS, LABEL, "id"))) == [
+        (i, *r) for i, r in enumerate(expected)
+    ]
 
 
 def test_running_total(shuffled):
@@ -130,14 +136,18 @@ def test_running_total(shuffled):
 
 
 def test_a_hot_value_is_spread_over_ranges(spark):
-    df = spark.range(40_000).withColumn("key", F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")))
+    df = spark.range(40_000).withColumn(
+        "key", F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id"))
+    )
     starts = RowOrder.measure(df, ["key", "id"]).starts
     sizes = [stop - start for start, stop in zip(starts, starts[1:])]
     assert len(sizes) > 1 and max(sizes) < 1.5 * 40_000 / len(sizes)
 
 
 def test_ranges_stay_in_order_whatever_the_bounds(shuffled):
-    unsorted = tuple(f'{{"k0":{value}}}' for value in random.Random(2).choices([*IDS, "null"], k=31))
+    unsorted = tuple(
+        f'{{"k0":{value}}}' for value in random.Random(2).choices([*IDS, "null"], k=31)
+    )
     ranges = replace(KeyRanges.sample(shuffled, "id"), bounds=unsorted)
     assigned = dict(sorted(rows_of(ranges.assign(shuffled))))
     assert list(assigned.values()) == sorted(assigned.values())
@@ -155,8 +165,8 @@ def test_search_works_with_as_many_ranges_as_the_largest_tables_get(spark):
 
 
 def test_numbering_shuffles_once_and_slices_reach_the_scan(spark, typical_dir):
-    sliced = slice_rows(read_table(spark, typical_dir, "coffee"), "row_id", 20_000).select(POS, "shop_id")
-    plan = plan_of(sliced)
+    sliced = slice_rows(read_table(spark, typical_dir, "coffee"), "row_id", 20_000)
+    plan = plan_of(sliced.select(POS, "shop_id"))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "SinglePartition" not in plan and "day_name" not in plan
     assert re.search(r"PushedFilters: .*GreaterThan\(row_id", plan)

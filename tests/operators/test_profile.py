@@ -19,12 +19,16 @@ def either_method(request, monkeypatch):
 
 @pytest.fixture(scope="module")
 def matrix(spark):
-    return from_rows(spark, [[1, 2, 3], [4, 5, 6], [7, 8, 9]], ["A", "B", "C"], labels=["x", "y", "z"])
+    return from_rows(
+        spark, [[1, 2, 3], [4, 5, 6], [7, 8, 9]], ["A", "B", "C"], labels=["x", "y", "z"]
+    )
 
 
 def test_profiles_pass_over_position_and_label(matrix):
     assert rows_of(profile.shape(matrix)) == [(3, 3)]
-    assert rows_of(profile.info(matrix)) == [(i, name, "bigint", 3, 3, 3) for i, name in enumerate("ABC")]
+    assert rows_of(profile.info(matrix)) == [
+        (i, name, "bigint", 3, 3, 3) for i, name in enumerate("ABC")
+    ]
     assert sorted(rows_of(profile.describe(matrix))) == [
         ("A", 3, 4, 3, 1, 2.5, 4, 5.5, 7),
         ("B", 3, 5, 3, 2, 3.5, 5, 6.5, 8),
@@ -62,7 +66,9 @@ def test_describe_few_values(table, either_method):
 def test_grouped_describe_agrees_with_pandas(table, either_method, seed):
     rng = random.Random(seed)
     data = {
-        "Group Name": rng.choices(["hot"] * 200 + [None, ""] * 30 + list(map(str, range(150))), k=3000),
+        "Group Name": rng.choices(
+            ["hot"] * 200 + [None, ""] * 30 + list(map(str, range(150))), k=3000
+        ),
         "spread": [rng.choice([None, rng.gauss(1e6, 5), rng.gauss(1e6, 5)]) for _ in range(3000)],
         "tied": [rng.choice([7, 7, rng.randint(-50, 50)]) for _ in range(3000)],
     }
@@ -77,7 +83,17 @@ def test_grouped_describe_agrees_with_pandas(table, either_method, seed):
 def test_describe_more_distinct_values_than_a_window_may_hold(spark):
     n = quantiles.MAX_WINDOW_VALUES + 2
     last = n - 1.0
-    expected = ("id", n, last / 2, math.sqrt(n * (n + 1) / 12), 0.0, last / 4, last / 2, last * 0.75, last)
+    expected = (
+        "id",
+        n,
+        last / 2,
+        math.sqrt(n * (n + 1) / 12),
+        0.0,
+        last / 4,
+        last / 2,
+        last * 0.75,
+        last,
+    )
     assert_same_rows(profile.describe(spark.range(n)), [expected])
 
 

@@ -16,7 +16,8 @@ from tests.support.stops import stopped_at
 
 EXPORT_SCHEMA = (
     "athlete_id bigint, name string, born_date string, born_city string, born_country string,"
-    " height_cm double, weight_kg double, notes string, first_name string, birth_datetime timestamp_ntz"
+    " height_cm double, weight_kg double, notes string, first_name string,"
+    " birth_datetime timestamp_ntz"
 )
 
 
@@ -39,7 +40,9 @@ def assert_outputs_are_whole(spark, data_dir, output_dir, counts):
 
 
 def test_restart_drill_redoes_only_the_unfinished_job(spark, typical_dir, tmp_path):
-    assert_outputs_are_whole(spark, typical_dir, tmp_path, restart_drill(spark, typical_dir, tmp_path))
+    assert_outputs_are_whole(
+        spark, typical_dir, tmp_path, restart_drill(spark, typical_dir, tmp_path)
+    )
     unused = {name: len(Output(spark, tmp_path / name).unused_paths()) for name in JOBS}
     assert unused == dict.fromkeys(JOBS, 0) | {"bios_classify_job": 1}
 
@@ -51,7 +54,9 @@ def test_a_much_stopped_run_replaces_an_earlier_one(spark, empty_dir, awkward_di
     for output, committed in stops:
         with stopped_at(output, committed):
             run_all_jobs(spark, awkward_dir, tmp_path)
-    assert_outputs_are_whole(spark, awkward_dir, tmp_path, run_all_jobs(spark, awkward_dir, tmp_path))
+    assert_outputs_are_whole(
+        spark, awkward_dir, tmp_path, run_all_jobs(spark, awkward_dir, tmp_path)
+    )
 
 
 def test_only_an_unfinished_run_is_resumed(spark, empty_dir, tmp_path):
@@ -70,7 +75,9 @@ def test_only_an_unfinished_run_is_resumed(spark, empty_dir, tmp_path):
 
 
 def test_nothing_is_written_if_an_input_is_absent(spark, awkward_dir, tmp_path):
-    shutil.copytree(awkward_dir, tmp_path / "in", ignore=shutil.ignore_patterns("workbooks*", "results*"))
+    shutil.copytree(
+        awkward_dir, tmp_path / "in", ignore=shutil.ignore_patterns("workbooks*", "results*")
+    )
     with pytest.raises(MissingInputError, match=r"\['workbooks', 'results'\]"):
         run_all_jobs(spark, tmp_path / "in", tmp_path / "out")
     assert not (tmp_path / "out").exists()

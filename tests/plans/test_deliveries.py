@@ -57,7 +57,14 @@ def test_csv_rejects_are_returned_and_stored(spark, data_dir, tmp_path):
 
 def test_workbook_audit(spark, data_dir):
     expected = [
-        (f.file_id, f.file_name, f.fault[0] if f.fault else "ok", f.n_sheets, len(f.good), len(f.bad))
+        (
+            f.file_id,
+            f.file_name,
+            f.fault[0] if f.fault else "ok",
+            f.n_sheets,
+            len(f.good),
+            len(f.bad),
+        )
         for f in files_of(data_dir, "workbooks")
     ]
     assert_same_rows(deliveries.workbook_audit(spark, data_dir), expected)

@@ -52,7 +52,9 @@ def test_samples_have_their_exact_size_and_only_real_rows(spark, data_dir):
 
 
 def test_large_sample_is_even_over_shops_drinks_and_row_order(spark, typical_dir):
-    drawn = {row_id for row_id, *_ in rows_of(sales_order.random_tenth_of_sales(spark, typical_dir))}
+    drawn = {
+        row_id for row_id, *_ in rows_of(sales_order.random_tenth_of_sales(spark, typical_dir))
+    }
     sales = sorted(stored_rows(typical_dir, "coffee"), key=lambda sale: sale["row_id"])
     groups = defaultdict(set)
     for place, sale in enumerate(sales):
@@ -68,7 +70,9 @@ def test_revenue_quartiles_by_shop(spark, data_dir):
         _, revenue = price_and_revenue(sale["coffee_type"], sale["units_sold"])
         revenues[sale["shop_id"]] += [] if revenue is None else [round(revenue, 2)]
     found = rows_of(sales_revenue.revenue_quartiles_by_shop(spark, data_dir))
-    assert_same_rows([row[:2] for row in found], [(s, len(values)) for s, values in revenues.items()])
+    assert_same_rows(
+        [row[:2] for row in found], [(s, len(values)) for s, values in revenues.items()]
+    )
     for shop, _, *quartiles in found:
         assert_quartiles_near(quartiles, revenues[shop], 0.01)
 
@@ -76,10 +80,15 @@ def test_revenue_quartiles_by_shop(spark, data_dir):
 def test_order_lines_summary(spark, data_dir):
     lines = stored_rows(data_dir, "lineitem")
     found = rows_of(profiles.order_lines_summary(spark, data_dir))
-    assert sorted(row[0] for row in found) == sorted(numeric_columns(read_table(spark, data_dir, "lineitem")))
+    assert sorted(row[0] for row in found) == sorted(
+        numeric_columns(read_table(spark, data_dir, "lineitem"))
+    )
     for name, n, mean, std, low, *quartiles, high in found:
         values = [float(line[name]) for line in lines if is_finite(line[name])]
-        exact = [measure(values) if values else None for measure in (statistics.mean, statistics.stdev, min, max)]
+        exact = [
+            measure(values) if values else None
+            for measure in (statistics.mean, statistics.stdev, min, max)
+        ]
         assert_same_rows([(n, mean, std, low, high)], [(len(values), *exact)])
         assert_quartiles_near(quartiles, values, 0.001)
 
@@ -97,7 +106,13 @@ def test_distinct_counts(spark, data_dir):
 def test_saved_filter_counts(spark, data_dir):
     bios, types = stored_rows(data_dir, "bios"), dict(read_table(spark, data_dir, "bios").dtypes)
     comparison = r' *(\w+) *(==|>=|<=|>|<) *(-?[0-9.]+|"[^"]*") *'
-    checks = {"==": operator.eq, ">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt}
+    checks = {
+        "==": operator.eq,
+        ">=": operator.ge,
+        "<=": operator.le,
+        ">": operator.gt,
+        "<": operator.lt,
+    }
 
     def outcome(text):
         if not re.fullmatch(f"{comparison}(and{comparison})*", text or ""):
@@ -106,11 +121,16 @@ def test_saved_filter_counts(spark, data_dir):
         for name, op, constant in re.findall(f"(?:^|and){comparison}", text):
             if name not in types or (types[name] == "string") != constant.startswith('"'):
                 return False, None, None
-            value = {"string": str, "bigint": int, "double": float}[types[name]](constant.strip('"'))
-            matches = [row for row in matches if row[name] is not None and checks[op](row[name], value)]
+            convert = {"string": str, "bigint": int, "double": float}[types[name]]
+            value = convert(constant.strip('"'))
+            matches = [
+                row for row in matches if row[name] is not None and checks[op](row[name], value)
+            ]
         return True, len(matches), min((row["row_id"] for row in matches), default=None)
 
-    expected = [(f["filter_id"], *outcome(f["filter_text"])) for f in stored_rows(data_dir, "saved_filters")]
+    expected = [
+        (f["filter_id"], *outcome(f["filter_text"])) for f in stored_rows(data_dir, "saved_filters")
+    ]
     assert_same_rows(athlete_search.saved_filter_counts(spark, data_dir), expected)
 
 
@@ -139,7 +159,9 @@ def test_filled_weights(spark, data_dir):
         predicted = line.intercept + line.slope * height
         is_missing = weight is None or math.isnan(weight)
         filled = predicted if is_missing else weight
-        expected.append((row["row_id"], height, is_missing, predicted, filled, weight_class(height, filled)))
+        expected.append(
+            (row["row_id"], height, is_missing, predicted, filled, weight_class(height, filled))
+        )
     assert_same_rows(athlete_models.filled_weights(spark, data_dir), expected)
 
 

@@ -63,7 +63,10 @@ def test_workbook_load(spark, data_dir):
 
 
 def test_inputs_inspect(spark, data_dir):
-    inputs = {feed.name: (feed.columns, [r[2:] for r in good_records(data_dir, feed.name)]) for feed in FEEDS}
+    inputs = {
+        feed.name: (feed.columns, [r[2:] for r in good_records(data_dir, feed.name)])
+        for feed in FEEDS
+    }
     results = [tuple(row.values()) for row in stored_rows(data_dir, "results")]
     inputs["results"] = (dict(jobs.results_load_job(spark, data_dir).dtypes), results)
     expected = [

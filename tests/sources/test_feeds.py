@@ -13,7 +13,10 @@ from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
 from tests.support.datasets import BOM, csv_text
 
 FIELD = st.text(f'a ,"\\\r\n\0{BOM}🧊', max_size=5)
-FILE = st.tuples(st.lists(st.tuples(FIELD, FIELD), max_size=25), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+FILE = st.tuples(
+    st.lists(st.tuples(FIELD, FIELD), max_size=25),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 PAIRS = Feed("pairs", CsvFormat(large_file_bytes=60, block_rows=3), {"x": "string", "y": "string"})
 
 
@@ -60,7 +63,8 @@ def test_a_quote_inside_a_field_is_data(deliveries):
 
 def test_very_long_fields_exhaust_no_stack(deliveries):
     text = 'a "quoted",\nword ' * 100_000
-    assert rows_of(PAIRS.records(deliveries(csv_text([("x", "y"), (text, "b")])))) == [(0, 0, text, "b")]
+    files = deliveries(csv_text([("x", "y"), (text, "b")]))
+    assert rows_of(PAIRS.records(files)) == [(0, 0, text, "b")]
 
 
 def test_one_huge_file_is_parsed_by_many_tasks_without_python(deliveries):
@@ -76,7 +80,9 @@ def test_columns_may_not_hide_the_bookkeeping():
 
 
 def test_inferred_load_unites_drifting_headers(deliveries):
-    loaded = load_inferred(deliveries("a,file_id\n1,x\n1,2,3", "A,a,a\ntrue,2.5,no", ""), CsvFormat())
+    loaded = load_inferred(
+        deliveries("a,file_id\n1,x\n1,2,3", "A,a,a\ntrue,2.5,no", ""), CsvFormat()
+    )
     assert loaded.dtypes[2:] == [("a", "double"), ("file_id_2", "string"), ("A_2", "boolean")]
     assert_same_rows(loaded, [(0, 0, 1.0, "x", None), (1, 0, 2.5, None, True)])
 

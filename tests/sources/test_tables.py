@@ -13,12 +13,14 @@ def test_parquet_positions_span_files_and_row_groups(spark, tmp_path):
     for name, values in {"b": range(10, 3000), "a": range(10), "c": range(3000, 3001)}.items():
         pq.write_table(pa.table({"x": values}), tmp_path / f"{name}.parquet", row_group_size=400)
     numbered = read_parquet(session, tmp_path, numbered=True)
-    assert sorted(rows_of(numbered)) == [(x, x) for x in range(3001)]
-    assert rows_of(numbered.where("x = 2500")) == [(2500, 2500)]
+    assert sorted(rows_of(numbered)) == [(x, x, x) for x in range(3001)]
+    assert rows_of(numbered.where("x = 2500")) == [(2500, 2500, 2500)]
 
 
 def test_literal_table_has_positions_labels_and_types(spark):
-    df = from_rows(spark, [[1, "a", 0.5], [None, "b", 2]], ["n", "Some Text", "x"], labels=["p", "q"])
+    df = from_rows(
+        spark, [[1, "a", 0.5], [None, "b", 2]], ["n", "Some Text", "x"], labels=["p", "q"]
+    )
     assert [dtype for _, dtype in df.dtypes] == ["bigint", "string", "bigint", "string", "double"]
     assert rows_of(df) == [(0, "p", 1, "a", 0.5), (1, "q", None, "b", 2.0)]
 

@@ -27,7 +27,9 @@ class Arrivals:
     def deliver(self, *numbers):
         table = awkward_tables()[self._name]
         for number in numbers:
-            write_file(self.input_dir, self._name, number, table.take(list(range(number, len(table), 3))))
+            write_file(
+                self.input_dir, self._name, number, table.take(list(range(number, len(table), 3)))
+            )
 
     def run_with_a_replayed_batch(self):
         """Stop after the sink has stored the first batch but before the checkpoint knows of it."""
@@ -52,12 +54,18 @@ class Arrivals:
 
 
 def priced_records(data_dir):
-    return [(*sale, *price_and_revenue(*sale[-2:])) for sale in good_records(data_dir, "coffee_csv")]
+    return [
+        (*sale, *price_and_revenue(*sale[-2:])) for sale in good_records(data_dir, "coffee_csv")
+    ]
 
 
 def latest_workbook_records(data_dir):
     latest = {file.file_name: file for file in files_of(data_dir, "workbooks") if not file.fault}
-    return [(name, f.file_id, no, *values) for name, f in latest.items() for no, values in f.good.items()]
+    return [
+        (name, f.file_id, no, *values)
+        for name, f in latest.items()
+        for no, values in f.good.items()
+    ]
 
 
 def test_coffee_files_in_one_batch(spark, data_dir):
@@ -65,7 +73,9 @@ def test_coffee_files_in_one_batch(spark, data_dir):
 
 
 def test_workbooks_in_one_batch(spark, data_dir):
-    assert_same_rows(athletes.current_workbook_results(spark, data_dir), latest_workbook_records(data_dir))
+    assert_same_rows(
+        athletes.current_workbook_results(spark, data_dir), latest_workbook_records(data_dir)
+    )
 
 
 def test_coffee_files_are_stored_or_quarantined_exactly_once(spark, awkward_dir, tmp_path):
@@ -79,7 +89,10 @@ def test_bios_are_stored_or_quarantined_exactly_once(spark, awkward_dir, tmp_pat
     arrivals = Arrivals(spark, tmp_path, athletes.enrich_arriving_bios, "bios")
     enriched = athletes.ENRICH_ARRIVING_BIOS_SQL
     assert_same_rows(arrivals.run_with_a_replayed_batch(), run_sql(awkward_dir, enriched))
-    others = f"SELECT row_id, 'malformed_date', 'born_date', born_date FROM bios ANTI JOIN ({enriched}) USING (row_id)"
+    others = f"""
+        SELECT row_id, 'malformed_date', 'born_date', born_date
+        FROM bios ANTI JOIN ({enriched}) USING (row_id)
+    """
     stored = Loaded(spark.read.parquet(f"{arrivals.output_dir}/enriched_bios/table"), ["row_id"])
     assert_same_rows(stored.quarantine, run_sql(awkward_dir, others))
 
@@ -92,7 +105,9 @@ def test_bios_are_stored_or_quarantined_exactly_once(spark, awkward_dir, tmp_pat
     ],
 )
 def test_totals_count_every_batch_once(spark, awkward_dir, tmp_path, job, name, sql):
-    assert_same_rows(Arrivals(spark, tmp_path, job, name).run_with_stops(), run_sql(awkward_dir, sql))
+    assert_same_rows(
+        Arrivals(spark, tmp_path, job, name).run_with_stops(), run_sql(awkward_dir, sql)
+    )
 
 
 def test_late_and_repeated_edits_change_nothing(spark, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""Small input tables full of edge values. Every name, note and damaged file is made up for tests."""
+"""Small input tables full of edge values. All names, notes and files are made up for tests."""
 
 import csv
 import datetime as dt
@@ -20,23 +20,40 @@ DAYS = ["Sunday", "Monday", "Tuesday", "monday", " Monday", "Sun", "", "NA", Non
 DRINKS = ["Espresso"] * 5 + ["espresso", "Espresso ", "Latte", 'Mocha, "iced"', "a\r\nb", "\\", ""]
 DRINKS += [None, "\N{FULLWIDTH LATIN CAPITAL LETTER L}atte", "\N{ICE CUBE} Latte"]
 UNITS = [12] * 8 + [None, None, 0, -3, 1, 7, 25, 40, 99, 10**12]
-NAMES = ["Ahmet Test", "Ahmet", "Ahmetov Test", " Ahmet", "Ahmet\tTest", "ahmet test", "Al  Jesus ", ""]
-NAMES += ["x\nMohammad", "Ng", "Ng\n", "Lynn Byrd", "Gül Öz", "Gül", "NA Test", "Ж Ж Ж", None]
+NAMES = ["Ahmet Test", "Ahmet", "Ahmetov Test", " Ahmet", "Ahmet\tTest", "ahmet test", "Al  Jesus "]
+NAMES += ["", "x\nMohammad", "Ng", "Ng\n", "Lynn Byrd", "Gül Öz", "Gu\N{COMBINING DIAERESIS}l"]
+NAMES += ["NA Test", "Ж\N{NO-BREAK SPACE}Ж Ж", None]
 DATES = ["1990-05-17", "1875-03-02", "2000-02-29", "1900-02-29", "0001-01-01", "0000-01-01", ""]
 DATES += ["9999-12-31", "1582-10-10", "2018-11-04", "17.05.1990", "31/12/1969", "03/04/1990", None]
-DATES += ["1990/05/17", "31.04.1990", "1990", " 1990-05-17", "1990-05-17\n", "1990-5-17", "١٩٩٠-٠٥-١٧"]
-HEIGHTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.8, 1800.0, 164.9, 165.0, 180.0, 220.0, 221.0]
+DATES += ["1990/05/17", "31.04.1990", "1990", " 1990-05-17", "1990-05-17\n", "1990-5-17"]
+DATES += ["\N{ARABIC-INDIC DIGIT ONE}990-05-17"]
+HEIGHTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.8, 1800.0]
+HEIGHTS += [164.9, 165.0, 180.0, 220.0, 221.0]
 WEIGHTS = [None, math.nan, math.inf, 0.0, 64.9, 65.0, 75.0, 90.0, 130.0, 131.0, 310.0]
 TEXTS = [None, "", " padded ", 'a "quoted", word', '"', "back\\slash\\", "one\ntwo", "one\r\ntwo"]
 TEXTS += ["lone\rreturn", "NA", "#note", "\t", "\n", "long " * 3000]
-NUMBER_TEXTS = ["7", " 8 ", "+9", "-10", "007", "", "NA", "nan", "1.5", "1e3", ".5", "3d", "1,200", " "]
-NUMBER_TEXTS += ["\t4", "4\n", "٣", str(2**63 - 1), str(2**63), "Infinity", " NA"]
-FILTERS = [None, "", "height_cm>180", "height_cm>180", 'name == "" and weight_kg <= 75.0', "name > 5"]
+NUMBER_TEXTS = ["7", " 8 ", "+9", "-10", "007", "", "NA", "nan", "1.5", "1e3", ".5", "3d", "1,200"]
+NUMBER_TEXTS += [" ", "\t4", "4\n", "\N{ARABIC-INDIC DIGIT THREE}", str(2**63 - 1), str(2**63)]
+NUMBER_TEXTS += ["Infinity", " NA"]
+FILTERS = [None, "", "height_cm>180", "height_cm>180", 'name == "" and weight_kg <= 75.0']
 FILTERS += ['name>="Ahmet Test"and height_cm<165', 'born_city == "This and That"', "Height_cm > 1"]
-FILTERS += ["height_cm > 1 and", 'name == "open', f"athlete_id == {2**53 + 1}", "weight_kg > -0.5"]
+FILTERS += ["name > 5", "height_cm > 1 and", 'name == "open', f"athlete_id == {2**53 + 1}"]
+FILTERS += ["weight_kg > -0.5"]
 
 RESULT_NAMES = list(WORKBOOK_FEED.columns)
-RESULT = [5, 1912, "Summer", "Rowing", "Pairs & Fours", "TUR", None, 3, False, "Bronze", dt.date(1912, 7, 6)]
+RESULT = [
+    5,
+    1912,
+    "Summer",
+    "Rowing",
+    "Pairs & Fours",
+    "TUR",
+    None,
+    3,
+    False,
+    "Bronze",
+    dt.date(1912, 7, 6),
+]
 
 
 def result_row(**changes: object) -> list:
@@ -55,7 +72,12 @@ def write_tables(folder: Path, tables: dict[str, pa.Table], n_files: int = 3) ->
     """Store each table as a folder of Parquet files."""
     for name, table in tables.items():
         for number in range(n_files):
-            write_file(folder, name, number, table.take(pa.array(range(number, len(table), n_files), "int64")))
+            write_file(
+                folder,
+                name,
+                number,
+                table.take(pa.array(range(number, len(table), n_files), "int64")),
+            )
     return str(folder)
 
 
@@ -114,7 +136,9 @@ def _ids(rng: random.Random, n: int) -> list[int]:
 def _table(rng: random.Random, **choices: list) -> pa.Table:
     """The first column as given, and every other drawn from its choices."""
     (key, ids), *others = choices.items()
-    return pa.table({key: ids, **{name: rng.choices(values, k=len(ids)) for name, values in others}})
+    return pa.table(
+        {key: ids, **{name: rng.choices(values, k=len(ids)) for name, values in others}}
+    )
 
 
 def _bios(rng: random.Random, athlete_ids: list) -> pa.Table:
@@ -125,12 +149,16 @@ def _bios(rng: random.Random, athlete_ids: list) -> pa.Table:
         name=NAMES,
         born_date=DATES,
         born_city=["This and That", "", None],
-        born_country=["TUR", "TUR", "TUR", "tur", "TUR ", "", None] * 40 + [f"Q{n}" for n in range(60)],
+        born_country=["TUR", "TUR", "TUR", "tur", "TUR ", "", None] * 40 + [
+            f"Q{n}" for n in range(60)
+        ],
         notes=TEXTS,
     )
     builds = [rng.gauss(0, 1) for _ in range(len(table))]
     heights = [rng.choice(HEIGHTS + [round(176 + 10 * build, 1)] * 40) for build in builds]
-    weights = [rng.choice(WEIGHTS + [round(rng.gauss(72 + 9 * build, 5), 1)] * 30) for build in builds]
+    weights = [
+        rng.choice(WEIGHTS + [round(rng.gauss(72 + 9 * build, 5), 1)] * 30) for build in builds
+    ]
     return table.add_column(6, "height_cm", [heights]).add_column(7, "weight_kg", [weights])
 
 
@@ -148,7 +176,10 @@ def _csv_files(rng: random.Random, columns: dict[str, str], texts: dict[str, lis
     numbers = NUMBER_TEXTS + ["185"] * 10 * len(columns)
 
     def rows(header: list[str], n: int) -> list[list]:
-        pools = [numbers if columns.get(name, "string") != "string" else texts.get(name, TEXTS) for name in header]
+        pools = [
+            numbers if columns.get(name, "string") != "string" else texts.get(name, TEXTS)
+            for name in header
+        ]
         records = [[rng.choice(pool) for pool in pools] + ["extra"] for _ in range(n)]
         lengths = [len(header)] * 12 + [0, 1, len(header) - 1, len(header) + 1]
         return [header, *(record[: rng.choice(lengths)] for record in records)]
@@ -179,7 +210,9 @@ def _workbooks() -> pa.Table:
         [],
         [STYLED_BLANK],
         result_row(place="DNF"),
-        result_row(place=Raw("", "<f>1+1</f><v>2.0</v>"), medal=Raw('t="str"', "<f>A1</f><v>Gold</v>")),
+        result_row(
+            place=Raw("", "<f>1+1</f><v>2.0</v>"), medal=Raw('t="str"', "<f>A1</f><v>Gold</v>")
+        ),
         result_row(place="NA", tied=ERROR_CELL, season="", held_on=STYLED_BLANK),
         result_row(place=1.5),
         result_row(games_year=2**31),
@@ -204,7 +237,12 @@ def _workbooks() -> pa.Table:
         10: ("d.xlsx", b""),
         11: ("d.xlsx", zipped({"readme.txt": "not a workbook"})),
         12: ("e.xlsx", build_workbook({"results": []})),
-        13: ("f.xlsx", build_workbook({"results": [RESULT_NAMES] + [result_row(place=n) for n in range(4100)]})),
+        13: (
+            "f.xlsx",
+            build_workbook(
+                {"results": [RESULT_NAMES] + [result_row(place=n) for n in range(4100)]}
+            ),
+        ),
     }
     file_names, contents = zip(*files.values())
     return pa.table({"file_id": list(files), "file_name": file_names, "xlsx_bytes": contents})

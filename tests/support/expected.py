@@ -50,13 +50,17 @@ def exported_bios(data_dir: str) -> tuple[list[tuple], list[tuple]]:
             malformed.append((file_id, record_no, "malformed_date", "born_date", born_date))
             continue
         first = (name or "").partition(" ")[0]
-        saved.append((*values, None if first in MISSING_TOKENS else first, born, born and born.year))
+        saved.append(
+            (*values, None if first in MISSING_TOKENS else first, born, born and born.year)
+        )
     return saved, malformed
 
 
 def trimmed(values: dict[int, float | None]) -> list[tuple]:
     """``(key, value, round_no)`` of all that repeated trimming at three deviations removes."""
-    kept = {key: value for key, value in values.items() if value is not None and math.isfinite(value)}
+    kept = {
+        key: value for key, value in values.items() if value is not None and math.isfinite(value)
+    }
     removed, round_no = [], 0
     while len(kept) > 1:
         round_no += 1

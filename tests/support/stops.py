@@ -10,7 +10,7 @@ from tablewright.sources.outputs import Output
 
 @contextmanager
 def stopped_at(folder_suffix: str, committed: bool):
-    """Expect the block to stop just before, or just after, the first commit to a matching output."""
+    """Stop the block just before, or just after, the first commit to a matching output."""
     commit = Output.commit
 
     def commit_or_stop(output, parts, **notes):
@@ -20,5 +20,8 @@ def stopped_at(folder_suffix: str, committed: bool):
         if is_target:
             raise OSError("planned stop")
 
-    with patch.object(Output, "commit", commit_or_stop), pytest.raises(Exception, match="planned stop"):
+    with (
+        patch.object(Output, "commit", commit_or_stop),
+        pytest.raises(Exception, match="planned stop"),
+    ):
         yield

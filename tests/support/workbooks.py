@@ -76,7 +76,9 @@ def _sheet(rows: list[list], strings: list[str], epoch: dt.date) -> str:
     body = ""
     for number, row in enumerate(rows, 1):
         cells = {i: _raw(value, strings, epoch) for i, value in enumerate(row) if value is not None}
-        spelled = (f'<c r="{_letters(i)}{number}" {c.attributes}>{c.content}</c>' for i, c in cells.items())
+        spelled = (
+            f'<c r="{_letters(i)}{number}" {c.attributes}>{c.content}</c>' for i, c in cells.items()
+        )
         body += f'<row r="{number}">{"".join(spelled)}</row>'
     return f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
