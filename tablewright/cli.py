@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import plans, streaming
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
         args.handle(build_session(args.master), args)
-    except TablewrightError as error:
+    except (TablewrightError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ from tablewright.errors import SharedFolderError
 from tablewright.filesystem import FileSystem, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,6 +74,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(task_slots(scan.sparkSession)) if is_coarse(scan) else scan
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of ``n_rows`` rows for broadcast, unless it is too long for that."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it is small enough, and otherwise leave its join to shuffle.
+
+    Unless ``n_bytes`` is known, one pass measures the rows, generously, by their length as JSON.
+    """
+    if n_bytes is None:
+        (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df

@@ -129,7 +129,7 @@ def _answer_requests(df: DataFrame, labels: Sequence[object], label: str) -> Dat
     if not labels:
         return df.limit(0).select(F.lit(0).alias(REQUEST_NO), "*")
     listed = pa.table({REQUEST_NO: pa.array(range(len(labels)), "int32"), "wanted": list(labels)})
-    requests = broadcast_if_small(local_table(df.sparkSession, listed), len(labels))
+    requests = broadcast_if_small(local_table(df.sparkSession, listed), listed.nbytes)
     if len(labels) <= MAX_PUSHED_LABELS:
         df = df.where(col(label).isin([_typed_like(df, label, value) for value in labels]))
     answers = df.join(requests, col(label) == _typed_like(df, label, requests.wanted))

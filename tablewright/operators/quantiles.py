@@ -72,7 +72,7 @@ def _ranked_near(counts: DataFrame, group: Sequence[str], indexes: Sequence[Colu
     within = F.sum(COUNT).over(Window.partitionBy(RANGE, _GROUP).orderBy(VALUE)) - F.col(COUNT)
     return (
         ranged.withColumn(_GROUP, group_key)
-        .join(broadcast_if_small(wanted, wanted.count()), [RANGE, _GROUP])
+        .join(broadcast_if_small(wanted), [RANGE, _GROUP])
         .withColumn(_BEFORE, F.col(_BEFORE) + within)
     )
 

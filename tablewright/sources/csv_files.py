@@ -71,11 +71,8 @@ def read_csv(
     have none.
     """
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    paths = current_paths(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    names = schema.names if schema else reader.csv(paths).columns
-    all_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    scan = reader.csv(paths, all_text, maxColumns=len(names))
+    scan = _scan_as_text(spark, current_paths(spark, path), schema and schema.names, multi_line)
+    names = scan.columns
     if numbered:
         scan = with_split(scan).withColumn(SERIAL, F.monotonically_increasing_id())
 
@@ -86,6 +83,24 @@ def read_csv(
     return number_by_file(materialize(typed)) if numbered else typed
 
 
+def _scan_as_text(
+    spark: SparkSession, paths: list[str], names: list[str] | None, multi_line: bool
+) -> DataFrame:
+    options = {**_DIALECT, "multiLine": multi_line}
+    is_renamed = False
+    if names is None:
+        names = spark.read.options(**options).csv(paths).columns
+        header = spark.read.options(**options).csv(paths, _all_text(names), header=False).first()
+        # Spark makes up names for blank and repeated ones, and then cannot compare the headers.
+        is_renamed = header != tuple(names)
+    reader = spark.read.options(**options, enforceSchema=is_renamed, maxColumns=len(names))
+    return reader.csv(paths, _all_text(names))
+
+
+def _all_text(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def _declared_types(schema: T.StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 

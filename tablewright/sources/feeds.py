@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.cluster import broadcast_if_small
 from tablewright.functions.missing import tokens_as_null
 from tablewright.operators.columns import require_distinct
-from tablewright.operators.positions import RowOrder
+from tablewright.operators.positions import number_rows
 from tablewright.sources.quarantine import FAULT_COLUMNS, REASON, fault, first_fault
 
 RECORD_ID = ("file_id", "record_no")
@@ -123,9 +123,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     Spark passes over files of zero bytes and refuses those of 2 GiB or more.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    listing = files.select("path")
-    order = RowOrder.measure(listing, "path")
-    ids = broadcast_if_small(order.number(listing, "file_id"), order.n_rows)
+    ids = broadcast_if_small(number_rows(files.select("path"), "path", "file_id"))
     return files.join(ids, "path").select("file_id", F.col("path").alias("file_name"), "content")
 
 

@@ -31,13 +31,12 @@ def number_by_file(df: DataFrame) -> DataFrame:
     splits = materialize(
         df.groupBy(FILE, SPLIT).agg(F.count("*").alias("n_rows"), F.min(SERIAL).alias("first"))
     )
-    n_splits = splits.count()
     named = splits.withColumn("name", _decoded_path(F.col(FILE)))
-    starts = running_total(named, ["name", SPLIT], F.col("n_rows"), "start", n_splits)
+    starts = running_total(named, ["name", SPLIT], F.col("n_rows"), "start")
     shifts = starts.select(FILE, SPLIT, (F.col("start") - F.col("first")).alias(_SHIFT))
     data = [col(name) for name in df.columns if name not in (FILE, SPLIT, SERIAL, POS, LABEL)]
     position = F.col(SERIAL) + F.col(_SHIFT)
-    shifted = df.join(broadcast_if_small(shifts, n_splits), [FILE, SPLIT])
+    shifted = df.join(broadcast_if_small(shifts), [FILE, SPLIT])
     return shifted.select(position.alias(POS), position.alias(LABEL), *data)
 
 

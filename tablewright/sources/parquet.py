@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources.file_order import SERIAL, SPLIT, number_by_file, with_split
+from tablewright.sources.outputs import current_paths
 
 
 def read_parquet(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """A Parquet file or folder with its stored schema.
+    """A Parquet file, a folder of them or a job's current output, with the stored schema.
 
     ``numbered`` adds positions and default labels in file order, for tables without a key.
     """
-    scan = spark.read.parquet(str(path))
+    scan = spark.read.parquet(*current_paths(spark, path))
     if not numbered:
         return scan
     # Parquet knows a row's index in its whole file, so it does not matter how files are split.

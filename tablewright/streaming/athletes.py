@@ -106,4 +106,4 @@ def _latest_deliveries(rows: DataFrame) -> DataFrame:
     latest = files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
     replaced = files.join(latest, "file_id", "anti").select(F.col("file_id").alias("replaced_id"))
     is_replaced = F.col("file_id") == F.col("replaced_id")
-    return rows.join(broadcast_if_small(replaced, replaced.count()), is_replaced, "anti")
+    return rows.join(broadcast_if_small(replaced), is_replaced, "anti")

@@ -81,3 +81,10 @@ def test_inferred_workbook_load_agrees_with_the_declared_one(spark, typical_dir)
     assert set(good_records(typical_dir, "workbooks")) <= loaded
     bad_records = {(f.file_id, no) for f in files_of(typical_dir, "workbooks") for no in f.bad}
     assert bad_records and bad_records <= {row[:2] for row in loaded}
+
+
+def test_inferred_workbook_load_rejects_no_record(spark, awkward_dir, empty_dir):
+    loaded = rows_of(deliveries.inferred_workbook_records(spark, awkward_dir))
+    files = files_of(awkward_dir, "workbooks")
+    assert {(f.file_id, no) for f in files for no in f.good | f.bad} < {row[:2] for row in loaded}
+    assert rows_of(deliveries.inferred_workbook_records(spark, empty_dir)) == []

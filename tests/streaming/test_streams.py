@@ -1,5 +1,8 @@
 """The streaming jobs with input that arrives in several batches, out of order and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewright.sources.feeds import RECORD_ID
@@ -124,3 +127,23 @@ def test_the_latest_good_workbook_of_a_name_counts(spark, awkward_dir, tmp_path)
     assert_same_rows(arrivals.run_with_stops(), latest_workbook_records(awkward_dir))
     quarantine = Output(spark, arrivals.output_dir / "workbook_results/quarantine").read_parquet()
     assert_same_rows(quarantine.drop("file_name"), rejects(awkward_dir, "workbooks"))
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    coffee, arriving = awkward_tables()["coffee"], tmp_path / "in" / "coffee.parquet"
+    write_file(tmp_path, "coffee", 0, coffee.slice(0, 500))
+    write_file(tmp_path, "coffee", 1, coffee.slice(500))
+    arriving.mkdir(parents=True)
+    totals = Output(spark, tmp_path / "out/daily_revenue/table")
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        job = pool.submit(sales.daily_revenue, spark, arriving.parent, tmp_path / "out", pace)
+        for batch_id, file in enumerate(sorted((tmp_path / "coffee.parquet").iterdir())):
+            file.rename(arriving / file.name)
+            deadline = time.monotonic() + 60
+            while totals.state().get("batch_id") != batch_id and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(awkward_dir, sales.DAILY_REVENUE_SQL))
