@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="bring one streaming job's table up to date")
     stream.add_argument("name", choices=jobs_in(streaming), metavar="NAME")
     stream.add_argument("--interval", help="keep polling, for example every '1 minute'")
-    stream.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes, help="input per batch")
+    stream.add_argument("--batch-bytes", type=int, help="how much input a batch reads")
     stream.add_argument("--no-compact", action="store_true", help="leave merging to readers")
     stream.set_defaults(handle=_stream)
 

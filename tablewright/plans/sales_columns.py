@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright import rules
 from tablewright.catalog import ROW_ID, read_table
+from tablewright.cluster import broadcast_if_small
 from tablewright.operators.columns import LABEL, POS, assign, drop, rename, select
 from tablewright.rules import PRICE_SQL
 from tablewright.sources.literal import from_rows
@@ -95,7 +96,7 @@ def sales_against_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     menu = from_rows(spark, [[price] for price in MENU.values()], ["menu_price"], labels=list(MENU))
     menu = rename(menu, {LABEL: "coffee_type", POS: "menu_line"})
     sales = read_table(spark, data_dir, "coffee")
-    matched = sales.join(menu, "coffee_type", "left")
+    matched = sales.join(broadcast_if_small(menu), "coffee_type", "left")
     return select(matched, ROW_ID, "coffee_type", "menu_line", "menu_price")
 
 

@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.catalog import require_inputs, stream_feed, stream_table
-from tablewright.cluster import output_folder
+from tablewright.cluster import output_folder, shuffle_width
 from tablewright.filesystem import join_path
 from tablewright.sources.feeds import Feed
 from tablewright.sources.outputs import Output
 from tablewright.sources.quarantine import PART, Loaded, with_part
 from tablewright.streaming.merged_table import MergedTable
 
+_BATCH_BYTES_PER_TASK = 256 << 20
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
-    A batch reads about ``batch_bytes``, and at least one file. Without an ``interval`` the stream
-    ends once it has caught up. With one, such as ``"1 minute"``, it polls until it is stopped.
+    A batch reads at least one file and about ``batch_bytes``, by default enough to keep the whole
+    cluster busy. Without an ``interval`` the stream ends once it has caught up. With one, such as
+    ``"1 minute"``, it polls until it is stopped.
 
     With ``compact``, a merged table is rewritten once the stream has ended, so that any Parquet
     reader can use it. Turn that off for frequent small catch-ups on a large table.
     """
 
-    batch_bytes: int = 64 << 30
+    batch_bytes: int | None = None
     interval: str | None = None
     compact: bool = True
 
@@ -44,16 +47,17 @@ class StreamJob:
         self._data_dir = data_dir
         self._folder = output_folder(spark, output_dir, name)
         self._pace = pace
+        self._batch_bytes = pace.batch_bytes or shuffle_width(spark) * _BATCH_BYTES_PER_TASK
 
     def table(self, name: str) -> DataFrame:
         """An input table as a stream."""
         require_inputs(self._spark, self._data_dir, [name])
-        return stream_table(self._spark, self._data_dir, name, self._pace.batch_bytes)
+        return stream_table(self._spark, self._data_dir, name, self._batch_bytes)
 
     def deliveries(self, feed: Feed) -> DataFrame:
         """The deliveries of a feed as a stream."""
         require_inputs(self._spark, self._data_dir, [feed.name])
-        return stream_feed(self._spark, self._data_dir, feed, self._pace.batch_bytes)
+        return stream_feed(self._spark, self._data_dir, feed, self._batch_bytes)
 
     def output(self, name: str = "table") -> Output:
         return Output(self._spark, join_path(self._folder, name))
