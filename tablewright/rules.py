@@ -13,7 +13,7 @@ from tablewright.functions.dates import is_malformed_date, to_datetime
 from tablewright.functions.names import ColumnOrName, col
 from tablewright.functions.text import first_token
 from tablewright.operators.edits import EditLog
-from tablewright.sources.quarantine import fault, first_fault
+from tablewright.sources.quarantine import first_fault, value_fault
 
 # The one price for all drinks, and the prices by drink that replace it.
 FLAT_PRICE = 4.99
@@ -79,8 +79,8 @@ def birth_datetime() -> Column:
 
 def date_fault() -> Column:
     """The quarantine columns of a biography, which are null unless its birth date is malformed."""
-    text = F.col("born_date")
-    return first_fault([(is_malformed_date(text), fault("malformed_date", "born_date", text))])
+    malformed = value_fault("malformed_date", "born_date", text_column="born_date")
+    return first_fault([(is_malformed_date("born_date"), malformed)])
 
 
 def height_category(missing_label: str | None = None) -> Column:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tablewright.cluster import broadcast_if_small
 from tablewright.functions.missing import tokens_as_null
+from tablewright.functions.names import col
 from tablewright.operators.columns import require_distinct
 from tablewright.operators.positions import number_rows
-from tablewright.sources.quarantine import FAULT_COLUMNS, REASON, fault, first_fault
+from tablewright.sources.quarantine import FAULT_COLUMNS, REASON, fault, first_fault, value_fault
 
 RECORD_ID = ("file_id", "record_no")
 
@@ -92,7 +93,7 @@ class Feed:
 
         records, cells, texts = pick_cells(records, self.file_format, len(names))
         values = {
-            f"_value{i}": self.file_format.value(cell, text, dtype)
+            f"_value{i}": self.file_format.value(col(cell), col(text), dtype)
             for i, (cell, text, dtype) in enumerate(zip(cells, texts, self.columns.values()))
         }
         faults = [
@@ -100,7 +101,7 @@ class Feed:
             (F.col("_absent").isNotNull(), fault(MISSING_COLUMN, F.col("_absent"))),
             (has_too_many_fields(), fault(TOO_MANY_FIELDS)),
             *(
-                (text.isNotNull() & F.col(value).isNull(), fault(BAD_VALUE, name, text))
+                (col(text).isNotNull() & col(value).isNull(), value_fault(BAD_VALUE, name, text))
                 for name, text, value in zip(names, texts, values)
             ),
         ]
@@ -148,21 +149,16 @@ def explode_records(blocks: DataFrame, file_format: FileFormat) -> DataFrame:
 
 def pick_cells(
     records: DataFrame, file_format: FileFormat, n_columns: int
-) -> tuple[DataFrame, list[Column], list[Column]]:
-    """Give the cell at each of the indexes in ``_places`` a column, and another to its text.
+) -> tuple[DataFrame, list[str], list[str]]:
+    """Add a column for the cell at each index in ``_places`` and one for its text, and name them.
 
     The text of a missing value is null, as is everything at an index beyond the record's end.
     """
-    indexes = range(n_columns)
-    row, places = F.col("cells"), F.col("_places")
-    cells = [F.col(f"_cell{i}") for i in indexes]
-    texts = [F.col(f"_text{i}") for i in indexes]
-    picked = (
-        records.withColumns({f"_cell{i}": F.get(row, places[i]) for i in indexes})
-        .withColumns({f"_text{i}": file_format.text(cells[i]) for i in indexes})
-        .withColumns({f"_text{i}": tokens_as_null(f"_text{i}") for i in indexes})
-    )
-    return picked, cells, texts
+    cells = {f"_cell{i}": F.expr(f"get(cells, _places[{i}])") for i in range(n_columns)}
+    texts = {f"_text{i}": file_format.text(col(cell)) for i, cell in enumerate(cells)}
+    present = {text: tokens_as_null(text) for text in texts}
+    picked = records.withColumns(cells).withColumns(texts).withColumns(present)
+    return picked, list(cells), list(texts)
 
 
 def has_too_many_fields() -> Column:

@@ -64,7 +64,7 @@ def load_inferred(
         file_format.display(cell, text)
         if column.dtype == "string"
         else file_format.value(cell, text, column.dtype)
-        for column, cell, text in zip(columns, cells, texts)
+        for column, cell, text in zip(columns, map(F.col, cells), map(F.col, texts))
     ]
     return records.select(*RECORD_ID, *values).toDF(*_told_apart([*RECORD_ID, *names]))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.classify import first_match, where
-from tablewright.functions.names import col
+from tablewright.functions.names import col, quote_name, quote_text
 
 PART = "part"
 RECORDS = "records"
@@ -21,12 +21,17 @@ REASON = "reason"
 FAULT_COLUMNS = (REASON, "column_name", "raw_value")
 
 
-def fault(
-    reason: Column | str, column_name: Column | str | None = None, raw_value: Column | None = None
-) -> Column:
-    """What is wrong with a row, as a struct of the ``FAULT_COLUMNS``."""
-    values = (reason, column_name, raw_value)
-    return F.struct(*(F.lit(v).cast("string").alias(n) for v, n in zip(values, FAULT_COLUMNS)))
+def fault(reason: Column | str, column_name: Column | None = None) -> Column:
+    """What is wrong with a whole file or record, as a struct of the ``FAULT_COLUMNS``."""
+    values = zip(FAULT_COLUMNS, (reason, column_name, None))
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in values))
+
+
+def value_fault(reason: str, column_name: str, text_column: str) -> Column:
+    """A :func:`fault` in one value of a record, whose text is in ``text_column``."""
+    values = (quote_text(reason), quote_text(column_name), quote_name(text_column))
+    fields = ", ".join(f"{value} AS {name}" for value, name in zip(values, FAULT_COLUMNS))
+    return F.expr(f"struct({fields})")
 
 
 def first_fault(rules: Sequence[tuple[Column, Column]]) -> Column:

@@ -36,8 +36,10 @@ class Workbook:
         main_part = self._links("")["officeDocument"]
         self._parts = self._links(main_part)
         root = self._parse(main_part)
+        if not root.tag.endswith("}workbook"):
+            raise ValueError("another kind of document")
         self.sheets = {
-            sheet.attrib["name"]: self._parts[link]
+            sheet.attrib["name"]: self._parts.get(link)
             for sheet in root.iterfind("{*}sheets/{*}sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")

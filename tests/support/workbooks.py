@@ -34,17 +34,19 @@ def build_workbook(sheets: dict[str, list[list] | str], date1904: bool = False)
     """A workbook of named sheets, each given as rows of values (``None`` is no cell) or as XML."""
     strings: list[str] = []
     epoch = dt.date(1904, 1, 1) if date1904 else dt.date(1899, 12, 30)
-    parts, entries, links = {}, "", [("styles", "styles.xml"), ("sharedStrings", "/xl/texts.xml")]
+    parts, entries = {}, ""
+    linked = [("styles", "styles.xml"), ("sharedStrings", "/xl/texts.xml")]
     for name, rows in sheets.items():
         # Part names run against the sheet order, so only the links lead to the right part.
         part = f"worksheets/sheet{len(sheets) - len(parts)}.xml"
         parts[f"xl/{part}"] = rows if isinstance(rows, str) else _sheet(rows, strings, epoch)
-        entries += f'<sheet name={quoteattr(name)} sheetId="{len(parts)}" r:id="rId{len(links)}"/>'
-        links.append(("worksheet", part))
+        ids = f'sheetId="{len(parts)}" r:id="rId{len(linked)}"'
+        entries += f"<sheet name={quoteattr(name)} {ids}/>"
+        linked.append(("worksheet", part))
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts |= {
-        "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
-        "xl/_rels/workbook.xml.rels": _links(links),
+        "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),
+        "xl/_rels/workbook.xml.rels": links(linked),
         "xl/workbook.xml": (
             f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(date1904)}"/>'
             f"<sheets>{entries}</sheets></workbook>"
@@ -64,10 +66,11 @@ def zipped(parts: dict[str, str]) -> bytes:
     return buffer.getvalue()
 
 
-def _links(links: list[tuple[str, str]]) -> str:
+def links(linked: list[tuple[str, str]]) -> str:
+    """The part that lists another part's links, each given by kind and target."""
     items = "".join(
         f'<Relationship Id="rId{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
-        for number, (kind, target) in enumerate(links)
+        for number, (kind, target) in enumerate(linked)
     )
     return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
