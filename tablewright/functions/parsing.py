@@ -9,7 +9,7 @@ from enum import IntFlag
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.classify import first_match
+from tablewright.functions.classify import first_match, where
 
 _INTEGER = " *[+-]?[0-9]+ *"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -59,11 +59,14 @@ def parse_text(text: Column, dtype: str) -> Column:
 
 def text_kind(text: Column) -> Column:
     """The :class:`Kind` of a text, or null for null. Dates in text count as text."""
+    # Most text is told from numbers and booleans by its first character and length, with no regex.
+    starts_like_a_word = text >= "A"
+    is_boolean = (F.octet_length(text) <= len("false")) & _spells(text, "boolean")
     rules = [
         (text.isNull(), None),
+        (starts_like_a_word, where(is_boolean, Kind.BOOLEAN.value, Kind.TEXT.value)),
         (parse_text(text, "bigint").isNotNull(), Kind.INTEGER.value),
         (_spells(text, "double"), Kind.FRACTION.value),
-        (_spells(text, "boolean"), Kind.BOOLEAN.value),
     ]
     return first_match(rules, Kind.TEXT.value)
 

@@ -151,9 +151,9 @@ def _top_rows(df: DataFrame, order: Order, n: int, name: str) -> DataFrame:
         extreme = F.max(value) if leading.ascending else F.min(value)
         last = df.orderBy(columns[0]).limit(n).agg(extreme).scalar()
         df = df.where((value <= last if leading.ascending else value >= last) | value.isNull())
-    # This window has no partitions, but it only ever sees the n rows that the limit lets through.
-    position = F.row_number().over(Window.orderBy(*columns)).cast("bigint") - 1
-    return df.orderBy(*columns).limit(n).withColumn(name, position)
+    # Only the n rows that the limit lets through come together here.
+    top = df.orderBy(*columns).limit(n).coalesce(1).sortWithinPartitions(*columns)
+    return top.withColumn(name, F.monotonically_increasing_id())
 
 
 def _range_starts(df: DataFrame, ranges: KeyRanges, weights: list[Column]) -> list[list[int]]:

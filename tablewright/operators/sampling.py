@@ -18,7 +18,7 @@ from tablewright.operators.positions import MAX_TOP_ROWS
 
 _LOT = "_lot"
 _LOT_BITS = 64
-_BITS_PER_PASS = 12
+_BITS_PER_PASS = 10
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 0) -> DataFrame:

@@ -17,9 +17,13 @@ from tablewright.sources.feeds import FileFormat
 
 EMPTY_FILE = "empty_file"
 
-# All loops are possessive, so matching takes linear time and no stack however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+# A record is plain text, interrupted by quoted fields and by stray quotes or carriage returns. All
+# groups repeat possessively, so matching takes linear time and no stack however long a field is.
+_PLAIN = r'[^"\r\n]*'
+_QUOTED = r'(?:"[^"]*")++'
+_FIELD_START = r"(?<![^,\n])"
+_INTERRUPTION = rf'(?!\n)(?:{_FIELD_START}{_QUOTED}|"|\r(?!\n))'
+_RECORD = rf"(?!\r?\n|\z){_PLAIN}(?:{_INTERRUPTION}{_PLAIN})*+"
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _QUOTING = r'\A"|"\z|"(")'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -20,7 +20,14 @@ from tablewright.functions.missing import tokens_as_null
 from tablewright.functions.names import col
 from tablewright.operators.columns import require_distinct
 from tablewright.operators.positions import number_rows
-from tablewright.sources.quarantine import FAULT_COLUMNS, REASON, fault, first_fault, value_fault
+from tablewright.sources.quarantine import (
+    FAULT_COLUMNS,
+    PART,
+    REASON,
+    fault,
+    first_fault,
+    value_fault,
+)
 
 RECORD_ID = ("file_id", "record_no")
 
@@ -71,7 +78,7 @@ class Feed:
     columns: Mapping[str, str]
 
     def __post_init__(self) -> None:
-        require_distinct(["file_name", *RECORD_ID, *self.columns, *FAULT_COLUMNS])
+        require_distinct(["file_name", *RECORD_ID, *self.columns, *FAULT_COLUMNS, PART])
 
     def check(self, deliveries: DataFrame, *keep: str, list_files: bool = False) -> DataFrame:
         """The checked table of the deliveries, with the block columns named in ``keep``.

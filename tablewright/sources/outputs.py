@@ -8,8 +8,8 @@ an unfinished write is simply never named::
     revenue/_commits/0000000002.json     {"parts": ["data-7f3a..."], "schema": {...}}
     revenue/data-7f3a.../part-*.parquet
 
-Nothing is ever deleted. :meth:`Output.unused_paths` lists what a retention policy may remove. An
-output has one writer at a time.
+Nothing is ever deleted. :meth:`Output.unused_paths` lists the subfolders that a retention policy
+may remove, and of the commit files only the newest is needed. An output has one writer at a time.
 """
 
 import json

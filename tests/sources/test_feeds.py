@@ -61,6 +61,11 @@ def test_a_quote_inside_a_field_is_data(deliveries):
     assert_same_rows(found, [(0, 0, "5'9\"", "a"), (0, 1, "6'1\"", "b")])
 
 
+def test_an_unclosed_quote_spoils_only_its_own_record(deliveries):
+    found = PAIRS.records(deliveries('x,y\n"open,a\n' + "b,c\r\r\n" * 20))
+    assert_same_rows(found.where("record_no > 0"), [(0, no, "b", "c\r") for no in range(1, 21)])
+
+
 def test_very_long_fields_exhaust_no_stack(deliveries):
     text = 'a "quoted",\nword ' * 100_000
     files = deliveries(csv_text([("x", "y"), (text, "b")]))
