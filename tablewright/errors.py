@@ -1,4 +1,4 @@
-"""Errors that the library raises while a plan is built, before any result is returned."""
+"""The errors that the library raises itself."""
 
 
 class TablewrightError(Exception):
@@ -25,5 +25,9 @@ class MissingInputError(TablewrightError, FileNotFoundError):
     """An input of a job, or an output that is to be read, is absent."""
 
 
+class CheckpointError(TablewrightError, RuntimeError):
+    """A stream's checkpoint was lost or replaced, so its batches no longer match its table."""
+
+
 class SharedFolderError(TablewrightError, RuntimeError):
     """The session runs on a cluster but names no folder that all executors can reach."""

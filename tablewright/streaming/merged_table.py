@@ -5,11 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tablewright.errors import CheckpointError
 from tablewright.sources.outputs import Output
 
 # A part is rewritten together with the newer ones once they reach this share of its size.
 FOLD_SHARE = 0.5
 
+# The name and the size in bytes of each part, oldest first.
+Parts = list[tuple[str, int]]
+
 
 class MergedTable:
     """A Parquet table that holds ``merge`` of all the rows ever added to it.
@@ -34,41 +38,52 @@ class MergedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that is still new with rows that need no merging."""
-        if not self._output.state():
-            self._commit([self._output.write_part(rows)], batch_id=-1)
+        parts, last_batch_id = self._state()
+        if not parts:
+            self._commit([self._write(rows)], last_batch_id)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in the rows of a batch, which must be merged among themselves already."""
-        state = self._output.state()
-        if batch_id <= state.get("batch_id", -1):
-            return
-        parts = [*state.get("parts", []), self._output.write_part(rows)]
-        first = self._first_to_fold(parts)
-        if len(parts[first:]) > 1:
-            parts[first:] = [self._output.write_part(self._read(parts[first:]))]
-        self._commit(parts, batch_id)
+        parts, last_batch_id = self._state()
+        if batch_id < last_batch_id:
+            raise CheckpointError(f"{self._output.folder} is ahead of its stream's checkpoint")
+        if batch_id > last_batch_id:
+            self._commit(self._folded([*parts, self._write(rows)]), batch_id)
 
     def compact(self) -> None:
         """Fold all parts into one, after which reading is a plain scan."""
-        state = self._output.state()
-        if len(state.get("parts", [])) > 1:
-            self._commit([self._output.write_part(self._read(state["parts"]))], state["batch_id"])
+        parts, last_batch_id = self._state()
+        if len(parts) > 1:
+            self._commit([self._write(self._read(parts))], last_batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        return self._read(self._output.state().get("parts", []))
+        parts, _ = self._state()
+        return self._read(parts)
 
-    def _read(self, parts: list[str]) -> DataFrame:
+    def _folded(self, parts: Parts) -> Parts:
+        sizes = [size for _, size in parts]
+        for first, size in enumerate(sizes[:-1]):
+            if sum(sizes[first + 1 :]) >= size * FOLD_SHARE:
+                return [*parts[:first], self._write(self._read(parts[first:]))]
+        return parts
+
+    def _read(self, parts: Parts) -> DataFrame:
         spark = self._output.spark
         if not parts:
             return spark.createDataFrame([], self._schema)
-        rows = spark.read.schema(self._schema).parquet(*map(self._output.path, parts))
+        paths = [self._output.path(name) for name, _ in parts]
+        rows = spark.read.schema(self._schema).parquet(*paths)
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def _commit(self, parts: list[str], batch_id: int) -> None:
-        self._output.commit(parts, batch_id=batch_id, schema=self._schema.jsonValue())
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name = self._output.write_part(rows)
+        return name, self._output.files.size(self._output.path(name))
+
+    def _state(self) -> tuple[Parts, int]:
+        state = self._output.state()
+        return (list(zip(state["parts"], state["sizes"])), state["batch_id"]) if state else ([], -1)
 
-    def _first_to_fold(self, parts: list[str]) -> int:
-        sizes = [self._output.files.size(self._output.path(part)) for part in parts]
-        outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= size * FOLD_SHARE)
-        return next(outgrown, len(parts))
+    def _commit(self, parts: Parts, batch_id: int) -> None:
+        names, sizes = zip(*parts)
+        self._output.commit(names, sizes=sizes, batch_id=batch_id, schema=self._schema.jsonValue())

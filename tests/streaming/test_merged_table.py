@@ -1,5 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.errors import CheckpointError
 from tablewright.sources.outputs import Output
 from tablewright.streaming.merged_table import MergedTable
 from tests.support.compare import rows_of
@@ -46,3 +48,10 @@ def test_a_compacted_table_is_plain_parquet_and_still_knows_its_batches(spark, t
         table.add(ones(spark, 1), 0)
         table.compact()
     assert rows_of(output.read_parquet().where("id = 0")) == [(0, 2)]
+
+
+def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, tmp_path):
+    table = MergedTable(Output(spark, tmp_path), ones(spark, 1).schema, add_up)
+    table.add(ones(spark, 1), 5)
+    with pytest.raises(CheckpointError):
+        table.add(ones(spark, 1), 0)
