@@ -58,10 +58,13 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was created by another writer")
 
+    def create_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def create_session_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder in ``parent`` that goes when the application ends."""
         folder = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path(folder))
+        self.create_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 

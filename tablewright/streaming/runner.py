@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.catalog import require_inputs, stream_feed, stream_table
 from tablewright.cluster import output_folder, shuffle_width
-from tablewright.filesystem import join_path
+from tablewright.errors import CheckpointError
+from tablewright.filesystem import FileSystem, join_path
 from tablewright.sources.feeds import Feed
 from tablewright.sources.outputs import Output
 from tablewright.sources.quarantine import PART, Loaded, with_part
 from tablewright.streaming.merged_table import MergedTable
 
 _BATCH_BYTES_PER_TASK = 256 << 20
+_TABLE = "table"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,13 @@ class StreamJob:
         self._folder = output_folder(spark, output_dir, name)
         self._pace = pace
         self._batch_bytes = pace.batch_bytes or shuffle_width(spark) * _BATCH_BYTES_PER_TASK
+        self._checkpoint = join_path(self._folder, "checkpoint")
+
+        # Without its checkpoint a stream counts batches from 0 again, which the table would skip.
+        files = FileSystem(spark, self._folder)
+        if files.exists(join_path(self._folder, _TABLE)) and not files.exists(self._checkpoint):
+            raise CheckpointError(f"{self._folder} has a table but no checkpoint; use a new folder")
+        files.create_folder(self._checkpoint)
 
     def table(self, name: str) -> DataFrame:
         """An input table as a stream."""
@@ -59,12 +68,12 @@ class StreamJob:
         require_inputs(self._spark, self._data_dir, [feed.name])
         return stream_feed(self._spark, self._data_dir, feed, self._batch_bytes)
 
-    def output(self, name: str = "table") -> Output:
+    def output(self, name: str = _TABLE) -> Output:
         return Output(self._spark, join_path(self._folder, name))
 
     def append(self, checked: DataFrame, identity: Sequence[str]) -> Loaded:
         """Append a checked stream to its table. Spark's file sink commits each batch once."""
-        rows, path = with_part(checked), join_path(self._folder, "table")
+        rows, path = with_part(checked), join_path(self._folder, _TABLE)
         self._run(rows.writeStream.format("parquet").partitionBy(PART).option("path", path))
         return Loaded(self._spark.read.schema(rows.schema).parquet(path), identity)
 
@@ -83,8 +92,7 @@ class StreamJob:
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = join_path(self._folder, "checkpoint")
-        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
         try:
             query.awaitTermination()
         finally:

@@ -52,7 +52,7 @@ def test_trimming_agrees_with_exact_arithmetic_on_hard_columns(table):
     columns = {
         "far_from_zero": [1e12 + rng.gauss(0, 1) for _ in range(59)] + [1e12 + 50],
         "one_giant": [rng.gauss(0, 1) for _ in range(58)] + [20.0, 1e100],
-        "many_rounds": [0.0, 1.0] * 25 + [10.0**power for power in range(1, 11)],
+        "long_tail": [0.0, 1.0] * 25 + [10.0**power for power in range(1, 11)],
         "constant": [0.1] * 59 + [5.0],
         "barely_filled": [None, math.nan, math.inf] * 19 + [None, None, 3.0],
     }

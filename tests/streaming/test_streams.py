@@ -1,5 +1,6 @@
 """The streaming jobs with input that arrives in several batches, out of order and across stops."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,6 +9,7 @@ import pytest
 from tablewright import streaming
 from tablewright.catalog import SCHEMAS
 from tablewright.cli import jobs_in
+from tablewright.errors import CheckpointError
 from tablewright.sources.feeds import RECORD_ID
 from tablewright.sources.outputs import Output
 from tablewright.sources.quarantine import Loaded
@@ -158,3 +160,11 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path, name):
         (tmp_path / f"{table}.parquet").mkdir()
     result = jobs_in(streaming)[name](spark, tmp_path)
     assert result.count() == (2 if name == "running_profile" else 0)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, empty_dir, tmp_path):
+    athletes.enrich_arriving_bios(spark, empty_dir, tmp_path / "out")
+    without_checkpoint = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=without_checkpoint)
+    with pytest.raises(CheckpointError):
+        athletes.enrich_arriving_bios(spark, empty_dir, tmp_path / "copy")
