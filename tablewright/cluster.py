@@ -74,11 +74,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(task_slots(scan.sparkSession)) if is_coarse(scan) else scan
 
 
-def broadcast_if_small(df: DataFrame, n_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, n_bytes: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Mark a table for broadcast if it is small enough, and otherwise leave its join to shuffle.
 
     Unless ``n_bytes`` is known, one pass measures the rows, generously, by their length as JSON.
     """
     if n_bytes is None:
         (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if (n_bytes or 0) <= (max_bytes or MAX_BROADCAST_BYTES) else df
