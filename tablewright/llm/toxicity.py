@@ -10,8 +10,9 @@ A lexicon can be written by hand or learned from labelled documents with :func:`
 import math
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -50,19 +51,20 @@ _HOMOGLYPHS = str.maketrans(
 # Digits and signs, and the letters that they stand for inside a word.
 _STAND_INS = str.maketrans("0134578@$!", "oieastbasi")
 _STAND_IN_RUN = re.compile(r"[0-9@$!]+")
-_ACCENTS_AND_INVISIBLES = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
+_STRAY_MARKS = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _ASCII_BREAKS = {code: " " for code in range(128) if not chr(code).isalnum()}
 _LETTERS_OR_DIGITS = re.compile(r"[^\W_]+")
 
 # Added to every text's length, so that a single hit does not make a short text extreme.
 _PRIOR_WORDS = 50
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 8)
 _MAX_TERM_LENGTH = 40
 _MIN_TOXIC_DOCUMENTS = 3
-_MIN_PRECISION = 0.9
-_CREDIT_PASSES = 10
-_MIN_CREDIT = 0.5
+_FIT_STEPS = 60
+# Every term is fitted as if it also stood once in a clean text of this many words.
+_PRIOR_CLEAN_WORDS = 500
+_MIN_WEIGHT = 5.0
 
 
 @dataclass(frozen=True)
@@ -78,12 +80,13 @@ class Lexicon:
 
 
 def fold(text: str) -> list[str]:
-    """The words of a text without case, accents, look-alike letters and digit spellings.
+    """The words of a text without case, look-alike letters, digit spellings and hidden marks.
 
-    ``1`` stands for ``i`` as well as ``l``, so all three become ``i``. Plain numbers stay.
+    ``1`` stands for ``i`` as well as ``l``, so all three become ``i``. Plain numbers stay, and so
+    do accented letters, which tell words apart in many languages.
     """
     if not text.isascii():
-        text = _ACCENTS_AND_INVISIBLES.sub("", unicodedata.normalize("NFKD", text))
+        text = _STRAY_MARKS.sub("", unicodedata.normalize("NFKC", text))
         text = text.translate(_HOMOGLYPHS)
     text = _STAND_IN_RUN.sub(_spell_out, text.casefold()).replace("l", "i")
     if text.isascii():
@@ -116,25 +119,31 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms, weights and midpoint from up to ``max_training_rows`` of ``labels.toxic``.
 
-    Words and stems that occur almost only in toxic documents are candidates, weighted by their
-    log odds. Without such terms, or without labels, the lexicon is empty and all scores are 0.
+    Spark counts all words and stems of that sample. The ``max_terms`` commonest of those that
+    mostly occur in toxic documents are candidates, and only their hits are fetched for the fit.
+    Without such terms, or without labels, the lexicon is empty and all scores are 0.
     """
     sample = spread(store(labelled_sample(docs, labels, "toxic", max_training_rows)))
-    terms = sample.select("doc_id", "label", F.explode(_terms(F.col("content"))).alias("term"))
-    precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    occurrences = sample.select("label", F.explode(_terms(F.col("content"))).alias("term"))
     candidates = (
-        terms.groupBy("term")
+        occurrences.groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (precision >= _MIN_PRECISION))
+        .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("toxic") > F.col("clean")))
         .orderBy(F.desc("toxic"), "term")
         .limit(max_terms)
     )
-    hits = terms.where("label = 1").join(F.broadcast(candidates), "term").toArrow()
-    lexicon = Lexicon(_credited_terms(hits), tuple(exceptions))
-    if not lexicon.weights:
-        return lexicon
-    measured = sample.select(_density(F.col("content"), lexicon), "label").toArrow()
-    return replace(lexicon, midpoint=_best_cut(*(column.to_numpy() for column in measured)))
+    terms = _most_specific(candidates.collect())
+    if not terms:
+        return Lexicon({}, tuple(exceptions))
+
+    hits = sample.select("doc_id", "label", F.inline(_term_rates(F.col("content"), terms)))
+    hits = hits.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    doc_id, label, term, rate = (column.to_numpy() for column in hits.columns)
+    _, first, doc = np.unique(doc_id, return_index=True, return_inverse=True)
+    weights = _fit_weights(doc, term, rate, label[first])
+    midpoint = _best_cut(np.bincount(doc, weights[term] * rate), label[first])
+    kept = {terms[index]: float(weights[index]) for index in np.flatnonzero(weights)}
+    return Lexicon(kept, tuple(exceptions), midpoint)
 
 
 def corpus_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
@@ -178,18 +187,19 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 
 
 def _weight_per_word(automaton: ahocorasick.Automaton, text: str) -> float:
-    """Of the terms that start at one place, the heaviest counts unless an exception covers it."""
+    """Every match counts, unless it lies inside the match of an exception phrase."""
     words = fold(text)
     matches = list(automaton.iter(f" {' '.join(words)} ")) if len(automaton) else []
-    excused_until, heaviest = {}, {}
+    excused_until = {}
     for last, (length, weight) in matches:
         if weight is None:
             excused_until.update(dict.fromkeys(range(last - length, last), last))
-    for last, (length, weight) in matches:
-        start = last - length
-        if weight is not None and excused_until.get(start, -1) < last:
-            heaviest[start] = max(weight, heaviest.get(start, 0.0))
-    return sum(heaviest.values()) / (len(words) + _PRIOR_WORDS)
+    counted = (
+        weight
+        for last, (length, weight) in matches
+        if weight is not None and excused_until.get(last - length, -1) < last
+    )
+    return sum(counted) / (len(words) + _PRIOR_WORDS)
 
 
 def _density(content: Column, lexicon: Lexicon) -> Column:
@@ -202,44 +212,73 @@ def _density(content: Column, lexicon: Lexicon) -> Column:
     return lexicon_density(content)
 
 
+def _word_and_stems(word: str) -> list[str]:
+    stems = [f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word)]
+    return [word, *stems] if len(word) <= _MAX_TERM_LENGTH else stems
+
+
+def _most_specific(candidates: Sequence[tuple[str, int, int]]) -> list[str]:
+    """The terms, without the stems that occur in no more texts than a longer term does."""
+    idle = {
+        (stem, *counts)
+        for term, *counts in candidates
+        for stem in _word_and_stems(term.rstrip("*"))
+        if stem != term and stem.endswith("*")
+    }
+    return [term for term, *counts in candidates if (term, *counts) not in idle]
+
+
 def _terms(content: Column) -> Column:
     """The distinct folded words and stems of a text."""
 
-    def of_text(text: str) -> str:
-        words = {word for word in fold(text) if len(word) <= _MAX_TERM_LENGTH}
-        stems = {f"{word[:n]}*" for word in words for n in _STEM_LENGTHS if len(word) >= n}
-        return " ".join(words | stems)
+    def of_text(text: str) -> str | None:
+        return " ".join(set().union(*map(_word_and_stems, set(fold(text))))) or None
 
     @F.arrow_udf("string")
     def folded_terms(batch: pa.Array) -> pa.Array:
-        return pa.array([of_text(text) or None for text in _decoded(batch)], pa.string())
+        return pa.array(map(of_text, _decoded(batch)), pa.string())
 
     return F.split(folded_terms(content), " ")
 
 
+def _term_rates(content: Column, terms: Sequence[str]) -> Column:
+    """For each of these words and stems in a text, its index and its occurrences per word."""
+    index = {term: position for position, term in enumerate(terms)}
+
+    def of_text(text: str) -> list[tuple[int, float]]:
+        words, rates = fold(text), Counter()
+        for word, count in Counter(words).items():
+            for term in filter(index.__contains__, _word_and_stems(word)):
+                rates[index[term]] += count / (len(words) + _PRIOR_WORDS)
+        return list(rates.items())
+
+    @F.arrow_udf("array<struct<term: int, rate: double>>")
+    def term_rates(batch: pa.Array) -> pa.Array:
+        pair = pa.struct({"term": pa.int32(), "rate": pa.float64()})
+        return pa.array(map(of_text, _decoded(batch)), pa.list_(pair))
+
+    return term_rates(content)
+
+
 def _decoded(batch: pa.Array) -> Iterator[str]:
     return (content.as_py().decode(errors="replace") for content in batch)
 
 
-def _credited_terms(hits: pa.Table) -> dict[str, float]:
-    """The candidates that explain toxic documents, rather than merely occur in them.
+def _fit_weights(
+    doc: np.ndarray, term: np.ndarray, rate: np.ndarray, label: np.ndarray
+) -> np.ndarray:
+    """The weights under which a text is toxic with probability ``1 - exp(-density)``.
 
-    Each toxic document has one unit of credit. It shares that among its candidates by the credit
-    they hold and by their precision, again and again. The harmless words of a much-copied toxic
-    text then starve, because its insults also earn from other texts.
+    A weight grows with the toxic texts that no other term explains, and shrinks with the clean
+    texts that hold the term. So the harmless words of a much-copied toxic text end at 0.
     """
-    hits = hits.sort_by([("term", "ascending"), ("doc_id", "ascending")])
-    names, first, term = np.unique(hits["term"].to_numpy(), return_index=True, return_inverse=True)
-    _, doc = np.unique(hits["doc_id"].to_numpy(), return_inverse=True)
-    toxic, clean = hits["toxic"].to_numpy()[first], hits["clean"].to_numpy()[first]
-    credit, trust = toxic.astype(float), (toxic / (toxic + clean)) ** 16
-    for _ in range(_CREDIT_PASSES):
-        claim = (credit * trust)[term]
-        credit = np.bincount(term, claim / np.bincount(doc, claim)[doc])
-    return {
-        names[i]: math.log((toxic[i] + 1) / (clean[i] + 1))
-        for i in np.flatnonzero(credit >= _MIN_CREDIT)
-    }
+    push = np.bincount(term, rate * (1 - label[doc])) + 1 / _PRIOR_CLEAN_WORDS
+    weights = np.bincount(term, rate * label[doc]) / push
+    for _ in range(_FIT_STEPS):
+        density = np.bincount(doc, weights[term] * rate).clip(1e-3, 50)
+        pull = np.bincount(term, rate * (label / np.expm1(density))[doc])
+        weights *= np.sqrt(pull / push).clip(0.8, 1.25)
+    return np.where(weights >= _MIN_WEIGHT, weights, 0.0)
 
 
 def _best_cut(density: np.ndarray, label: np.ndarray) -> float:
