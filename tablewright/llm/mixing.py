@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.catalog import read_table
-from tablewright.llm.rows import number_copies, row_digest, unwrap, wrap
+from tablewright.llm.rows import number_copies, row_digest, wrap
 from tablewright.llm.steps import side_table, store
 from tablewright.llm.texts import let, word_count
 from tablewright.operators.positions import number_rows
@@ -96,7 +96,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     taken = plan.where("copies > 0").select("digest", "copy", "copies")
     rows = number_copies(wrap(docs, digest=row_digest(docs)))
     joined = rows.join(side_table(taken), ["digest", "copy"])
-    return unwrap(joined.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))))
+    return joined.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.cluster import shuffle_width
 from tablewright.functions.names import col
+from tablewright.llm.steps import store
 
 COPIES_PER_TASK = 10_000
 
@@ -51,11 +53,11 @@ def number_copies(rows: DataFrame) -> DataFrame:
         return rows.withColumn("copy", F.lit(0).cast("long"))
     others = [F.first(name).alias(name) for name in rows.columns if name != "digest"]
     first, last = F.col("first_copy"), F.col("n_copies") - 1
-    return (
+    block = F.sequence(first, F.least(first + COPIES_PER_TASK - 1, last))
+    return store(
         rows.groupBy("digest")
         .agg(F.count("*").alias("n_copies"), *others)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
-        .repartition("digest", "first_copy")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_TASK - 1, last))))
-        .select(*rows.columns, "copy")
+        .repartition(shuffle_width(rows.sparkSession), "digest", "first_copy")
+        .select(*rows.columns, F.explode(block).alias("copy"))
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.catalog import read_table
 from tablewright.cluster import output_folder
@@ -54,7 +55,7 @@ def shuffle_into_shards(
         # NumPy's shuffle is Fisher-Yates.
         np.random.default_rng([seed % 2**64, place["bucket"][0].as_py()]).shuffle(order)
         positions = place["start"][0].as_py() + np.arange(len(order))
-        return pa.table({"row": members["row"].take(order), "position": positions})
+        return pa.table([members["row"].take(order), positions], schema=to_arrow_schema(schema))
 
     scattered = rows.select("row", "digest", "copy", bucket)
     schema = scattered.select("row", F.col("copy").alias("position")).schema.toNullable()
