@@ -3,6 +3,7 @@
 Rows reach Python in Arrow batches, which keep 64-bit integers exact even next to nulls. The
 function also sees missing values. Missing numbers arrive as NaN, so that ``x < 165`` is false
 instead of an error; other missing values arrive as ``None``. Either one returned becomes null.
+A result that its declared type cannot hold, such as 1.5 as a bigint, fails the job.
 
 Prefer :mod:`tablewright.functions.classify` where it can state the rule: it needs no Python.
 """
@@ -50,11 +51,34 @@ def _batch_udf(call: Callable, result_type: T.DataType | str) -> Callable[[Colum
     arrow_type = to_arrow_type(result_type)
 
     def callback(batch: pa.Array) -> pa.Array:
-        return pa.array(list(call(batch)), type=arrow_type, from_pandas=True)
+        results = list(call(batch))
+        _refuse_fractions(results, arrow_type)
+        return pa.array(results, type=arrow_type, from_pandas=True)
 
     return F.arrow_udf(callback, result_type)
 
 
+def _refuse_fractions(values: list, dtype: pa.DataType) -> None:
+    """Arrow would cut off a fraction where an integer is declared, also in nested types."""
+    if pa.types.is_integer(dtype):
+        for value in values:
+            if not isinstance(value, int) and not _is_missing(value) and value % 1:
+                raise ValueError(f"the function returned {value} where an integer is declared")
+    elif pa.types.is_nested(dtype):
+        present = [value for value in values if not _is_missing(value)]
+        if pa.types.is_struct(dtype):
+            for index, field in enumerate(dtype):
+                items = [r.get(field.name) if isinstance(r, dict) else r[index] for r in present]
+                _refuse_fractions(items, field.type)
+        else:
+            groups = (value.items() if isinstance(value, dict) else value for value in present)
+            _refuse_fractions([item for group in groups for item in group], dtype.field(0).type)
+
+
+def _is_missing(value: object) -> bool:
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
 def _to_python(values: pa.Array) -> list:
     if pa.types.is_floating(values.type):
         return values.to_numpy(zero_copy_only=False).tolist()

@@ -3,6 +3,9 @@
 A text fits a layout if the whole of it has that shape, with one ASCII digit per letter, and
 names a real moment of the years 1 to 9999. Nothing is trimmed and nothing rolls over. The results
 depend on no session setting, whether time zone, ANSI mode or parser policy.
+
+The default, ``ISO``, is a date that may go on after a space or ``T`` with hours and minutes, then
+seconds, then up to six digits of a fraction.
 """
 
 import re
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, col
 from tablewright.functions.text import escape_regex
 
+ISO = "ISO"
 ISO_DATE = "YYYY-MM-DD"
 MISSING_FORM = "missing"
 MALFORMED_FORM = "malformed"
@@ -26,14 +30,17 @@ _PARTS = {
     "hh": "[01][0-9]|2[0-3]",
     "mm": "[0-5][0-9]",
     "ss": "[0-5][0-9]",
+    "ffffff": "[0-9]{6}",
+    "fff": "[0-9]{3}",
 }
 _PART = re.compile("|".join(_PARTS))
 _ISO_TIMESTAMP = "YYYY-MM-DD hh:mm:ss"
+_ISO_SHAPES = r"YYYY-MM-DD(?:[ T]hh:mm(?::ss(?:\.[0-9]{1,6})?)?)?"
 
 Layouts = str | Sequence[str]
 
 
-def to_datetime(text: ColumnOrName, layouts: Layouts = ISO_DATE, strict: bool = True) -> Column:
+def to_datetime(text: ColumnOrName, layouts: Layouts = ISO, strict: bool = True) -> Column:
     """The timestamp that the text names in the first layout it fits.
 
     Null and empty text give null. Other text that fits no layout fails the job and is named in
@@ -47,7 +54,7 @@ def to_datetime(text: ColumnOrName, layouts: Layouts = ISO_DATE, strict: bool =
     return F.coalesce(*readings, otherwise.cast("timestamp_ntz"))
 
 
-def date_form(text: ColumnOrName, layouts: Layouts = ISO_DATE) -> Column:
+def date_form(text: ColumnOrName, layouts: Layouts = ISO) -> Column:
     """The first layout that the text fits, else ``missing`` (null or empty) or ``malformed``."""
     text = col(text)
     form = F.when(text.isNull() | (text == ""), MISSING_FORM)
@@ -56,7 +63,7 @@ def date_form(text: ColumnOrName, layouts: Layouts = ISO_DATE) -> Column:
     return form.otherwise(MALFORMED_FORM)
 
 
-def is_malformed_date(text: ColumnOrName, layouts: Layouts = ISO_DATE) -> Column:
+def is_malformed_date(text: ColumnOrName, layouts: Layouts = ISO) -> Column:
     """A mask for the texts on which a strict :func:`to_datetime` fails."""
     text = col(text)
     return text.isNotNull() & (text != "") & to_datetime(text, layouts, strict=False).isNull()
@@ -77,13 +84,14 @@ def _listed(layouts: Layouts) -> Sequence[str]:
 
 
 def _read(text: Column, layout: str) -> Column:
-    parts = _PART.findall(layout)
+    shape = _ISO_SHAPES if layout == ISO else escape_regex(layout)
+    parts = _PART.findall(shape)
     if not {"YYYY", "MM", "DD"} <= set(parts) or len(set(parts)) < len(parts):
         raise ValueError(f"layout {layout!r} needs YYYY, MM and DD, and no part twice")
-    digits = _PART.sub(lambda part: f"({_PARTS[part[0]]})", escape_regex(layout))
+    digits = _PART.sub(lambda part: f"({_PARTS[part[0]]})", shape)
     pattern, iso_text = rf"\A{digits}\z", text
-    if layout not in (ISO_DATE, _ISO_TIMESTAMP):
-        groups = {part: f"${number}" for number, part in enumerate(parts, 1)}
-        reordered = _PART.sub(lambda part: groups.get(part[0], "00"), _ISO_TIMESTAMP)
+    if layout not in (ISO, ISO_DATE, _ISO_TIMESTAMP):
+        groups = {part[0]: f"${number}" for number, part in enumerate(parts, 1)}
+        reordered = _PART.sub(lambda part: groups.get(part[0][0], "00"), f"{_ISO_TIMESTAMP}.fff")
         iso_text = F.regexp_replace(text, pattern, reordered)
     return F.when(text.rlike(pattern), iso_text.try_cast("timestamp_ntz"))

@@ -3,10 +3,12 @@
 A label is an ordinary column, ``LABEL`` unless another is named. Labels may repeat and, unlike
 positions, stay with their rows through filters and sorts. A table's default labels are its
 positions, which :func:`fetch_positions` and ``slice_rows`` address without numbering every row.
-A label that is asked for takes the type of the label column.
+A label that is asked for takes the type of the label column, and is refused if that changes it.
 """
 
+import math
 from collections.abc import Sequence
+from numbers import Number
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from tablewright.functions.classify import where
 from tablewright.functions.masks import all_of, compare
 from tablewright.functions.names import col
 from tablewright.operators.columns import LABEL, POS, assign, require_columns, select
-from tablewright.operators.ordering import Order
+from tablewright.operators.ordering import Order, sort_keys
 from tablewright.operators.positions import RowOrder, number_rows, slice_rows
 
 REQUEST_NO = "request_no"
@@ -32,6 +34,7 @@ MAX_PUSHED_LABELS = 100
 SALTS = 4_096
 
 _SALT = "_salt"
+_MAX_EXACT_DOUBLE = 2**53
 
 
 def default_labels(df: DataFrame, order: Order) -> DataFrame:
@@ -53,8 +56,13 @@ def list_labels(df: DataFrame, order: Order, *keep: str) -> DataFrame:
 def slice_labels(
     df: DataFrame, first: object = None, last: object = None, label: str = LABEL
 ) -> DataFrame:
-    """The rows whose label lies from ``first`` to ``last``, both included. ``None`` is open."""
+    """The rows whose label lies from ``first`` to ``last``, both included. ``None`` is open.
+
+    Text labels are refused, because their alphabetical order is seldom that of the rows.
+    """
     require_columns(df, [label])
+    if isinstance(df.schema[label].dataType, T.StringType):
+        raise LabelError("text labels cannot be sliced; use fetch_labels, or compare for a range")
     ends = [(">=", first), ("<=", last)]
     return df.where(all_of(compare(label, op, end) for op, end in ends if end is not None))
 
@@ -71,15 +79,22 @@ def fetch_labels(df: DataFrame, labels: Sequence[object], label: str = LABEL) ->
 
     A label requested twice is answered twice. One that no row has raises ``LabelError``.
     """
-    require_columns(df, [label])
-    answers = _answer_requests(df, labels, label)
-    answered = {number for (number,) in answers.select(REQUEST_NO).distinct().collect()}
-    _refuse_unknown([value for number, value in enumerate(labels) if number not in answered])
+    answers, _ = _counted_answers(df, labels, label)
     return answers
 
 
+def fetch_labels_in_order(
+    df: DataFrame, labels: Sequence[object], order: Order, name: str = POS, label: str = LABEL
+) -> DataFrame:
+    """:func:`fetch_labels` with positions, by request and then in ``order``."""
+    answers, n_rows = _counted_answers(df, labels, label)
+    measured = RowOrder.measure(answers, [REQUEST_NO, *sort_keys(df, order)], n_rows)
+    return measured.number(answers, name)
+
+
 def fetch_positions(df: DataFrame, order: Order, positions: Sequence[int]) -> DataFrame:
     """:func:`fetch_labels` on :func:`default_labels`, numbering only the span requested."""
+    _refuse_fractions(T.LongType(), positions)
     n_rows = df.count()
     _refuse_unknown([position for position in positions if not 0 <= position < n_rows])
     span = slice_default_labels(df, order, min(positions, default=0), max(positions, default=-1))
@@ -110,21 +125,33 @@ def set_cells(
     An appended row has only its label, the value and, in a numbered table, the next position.
     """
     require_columns(df, [label, name])
+    _refuse_fractions(df.schema[label].dataType, [key])
     if df.where(col(label) == _typed_like(df, label, key)).isEmpty():
-        return _append_row(df, {label: key, name: value})
+        return _append_row(df, label, key, name, value)
     return _update_rows(df, label, key, name, value)
 
 
 def set_cell_at(df: DataFrame, order: Order, key: int, name: str, value: object) -> DataFrame:
     """:func:`set_cells` on :func:`default_labels`. The row count tells whether the label exists."""
     require_columns(df, [name])
+    _refuse_fractions(T.LongType(), [key])
     measured = RowOrder.measure(df, order)
     labelled = measured.number(df, LABEL)
     if not 0 <= key < measured.n_rows:
-        return _append_row(labelled, {LABEL: key, name: value})
+        return _append_row(labelled, LABEL, key, name, value)
     return _update_rows(labelled, LABEL, key, name, value)
 
 
+def _counted_answers(df: DataFrame, labels: Sequence[object], label: str) -> tuple[DataFrame, int]:
+    """The answers and their number. The same count per request reveals the unknown labels."""
+    require_columns(df, [label])
+    _refuse_fractions(df.schema[label].dataType, labels)
+    answers = _answer_requests(df, labels, label)
+    counts = dict(answers.groupBy(REQUEST_NO).count().collect())
+    _refuse_unknown([value for number, value in enumerate(labels) if number not in counts])
+    return answers, sum(counts.values())
+
+
 def _answer_requests(df: DataFrame, labels: Sequence[object], label: str) -> DataFrame:
     if not labels:
         return df.limit(0).select(F.lit(0).alias(REQUEST_NO), "*")
@@ -141,24 +168,46 @@ def _refuse_unknown(labels: Sequence[object]) -> None:
         raise LabelError(f"no row has the labels {list(dict.fromkeys(labels))}")
 
 
+def _refuse_fractions(dtype: T.DataType, labels: Sequence[object]) -> None:
+    if unfit := [value for value in labels if _is_cut(dtype, value)]:
+        raise LabelError(f"the labels are integers, unlike {unfit}")
+
+
+def _is_cut(dtype: T.DataType, value: object) -> bool:
+    """Whether casting a number to this type would drop a fraction, an infinity or NaN."""
+    return isinstance(dtype, T.IntegralType) and isinstance(value, Number) and value % 1 != 0
+
+
 def _typed_like(df: DataFrame, name: str, value: object) -> Column:
     return F.lit(value).cast(df.schema[name].dataType)
 
 
-def _cell(df: DataFrame, name: str, value: object) -> Column:
-    """A value for a column. A fraction widens an integer column instead of being cut off."""
-    if isinstance(value, float) and isinstance(df.schema[name].dataType, T.IntegralType):
-        return F.lit(value)
-    return _typed_like(df, name, value)
+def _with_room_for(df: DataFrame, name: str, value: object) -> tuple[DataFrame, object]:
+    """The table and the value to set in a column, where NaN is a missing integer.
+
+    Only a fraction widens an integer column. The job fails if that would round another row.
+    """
+    dtype = df.schema[name].dataType
+    if not _is_cut(dtype, value):
+        return df, value
+    if math.isnan(value):
+        return df, None
+    wide = col(name).cast("double")
+    failure = F.raise_error(F.concat(F.lit(f"a fraction in {name!r} would round "), col(name)))
+    is_rounded = ~col(name).between(-_MAX_EXACT_DOUBLE, _MAX_EXACT_DOUBLE)
+    return df.withColumn(name, where(is_rounded, failure, wide)), value
 
 
 def _update_rows(df: DataFrame, label: str, key: object, name: str, value: object) -> DataFrame:
     is_addressed = col(label) == _typed_like(df, label, key)
-    return df.withColumn(name, where(is_addressed, _cell(df, name, value), col(name)))
+    df, value = _with_room_for(df, name, value)
+    return df.withColumn(name, where(is_addressed, _typed_like(df, name, value), col(name)))
 
 
-def _append_row(df: DataFrame, values: dict[str, object]) -> DataFrame:
+def _append_row(df: DataFrame, label: str, key: object, name: str, value: object) -> DataFrame:
+    df, value = _with_room_for(df, name, value)
+    values = {label: key, name: value}
     if POS in df.columns:
         values = {POS: df.agg(F.coalesce(F.max(POS) + 1, F.lit(0))).scalar(), **values}
-    cells = [_cell(df, name, values.get(name)).alias(name) for name in df.columns]
+    cells = [_typed_like(df, column, values.get(column)).alias(column) for column in df.columns]
     return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(*cells))

@@ -113,7 +113,8 @@ def describe_approx(
         sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
         return {**_moments(value), **{title: sketch[i] for i, title in enumerate(QUARTILES)}}
 
-    profile = _per_column(df.coalesce(_MAX_SKETCHES), _measures(df, names, by), summary, by)
+    scan = df if by else df.coalesce(_MAX_SKETCHES)
+    profile = _per_column(scan, _measures(df, names, by), summary, by)
     return profile.select(*map(col, by), *_SUMMARY)
 
 

@@ -1,8 +1,11 @@
 """Random samples of an exact size.
 
-Every row draws a lot, the seeded hash of its unique key, and the lowest lots win. So a sample
+Every row draws a lot, the seeded hash of its key, and the lowest lots win. So a sample
 depends on the seed and the keys alone, not on partitioning or on retried tasks. A large sample is
 taken by a filter on the lot, and no row is shuffled.
+
+The key should be unique. Rows that share one are drawn together, but for those of the last key
+drawn, of which just enough are taken to reach the size.
 """
 
 from collections.abc import Callable
@@ -66,9 +69,12 @@ def _lowest_lots(lots: DataFrame, key: str, size: Callable[[int], int]) -> DataF
         shift = max(shift - _BITS_PER_PASS, 0)
         buckets = _count_by_leading_bits(undecided, shift)
 
-    ticket = F.struct(_LOT, col(key))
-    last_winner = undecided.orderBy(_LOT, col(key)).limit(wanted).agg(F.max(ticket))
-    return lots.where(ticket <= last_winner.scalar())
+    lowest = [lot for (lot,) in undecided.select(_LOT).orderBy(_LOT).take(MAX_TOP_ROWS + 1)]
+    last_lot = lowest[:wanted][-1]
+    if wanted == count or lowest[: wanted + 1][-1] > last_lot:
+        return lots.where(F.col(_LOT) <= last_lot)
+    certain = lots.where(F.shiftright(_LOT, shift) < bits)
+    return certain.union(undecided.orderBy(_LOT, col(key)).limit(wanted))
 
 
 def _count_by_leading_bits(lots: DataFrame, shift: int) -> list[tuple[int, int]]:

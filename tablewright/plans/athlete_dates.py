@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright import rules
 from tablewright.catalog import ROW_ID, read_table
-from tablewright.functions.dates import date_form, is_malformed_date, to_datetime, year
+from tablewright.functions.dates import date_form, to_datetime, year
 from tablewright.operators.date_layouts import guess_layouts
 from tablewright.rules import BIRTH_DATETIME_SQL
 
@@ -37,7 +37,7 @@ def malformed_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text on which a strict conversion would fail, with how often and where it first is."""
     return (
         read_table(spark, data_dir, "bios")
-        .where(is_malformed_date("born_date"))
+        .where(rules.has_malformed_birth_date())
         .groupBy("born_date")
         .agg(F.count("*").alias("n_rows"), F.min(ROW_ID).alias("first_row_id"))
     )

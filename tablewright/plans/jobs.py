@@ -19,7 +19,7 @@ from tablewright.catalog import (
     read_feed,
     read_table,
 )
-from tablewright.functions.dates import is_malformed_date, to_datetime, year
+from tablewright.functions.dates import year
 from tablewright.operators.columns import LABEL, POS, assign, drop, present, rename, select
 from tablewright.operators.labels import set_cells, set_labels
 from tablewright.operators.positions import keep_renumbered, number_rows, sort_values
@@ -56,9 +56,9 @@ def export_bios(run: Run, name: str) -> DataFrame:
     saved records as they read back, with their birth year.
     """
     bios = run.load(BIOS_FEED).records
-    is_malformed = is_malformed_date("born_date")
+    is_malformed = rules.has_malformed_birth_date()
     malformed = bios.where(is_malformed).select(*RECORD_ID, rules.date_fault())
-    derived = {"first_name": rules.first_name(), "birth_datetime": to_datetime("born_date")}
+    derived = {"first_name": rules.first_name(), "birth_datetime": rules.birth_datetime()}
     enriched = assign(drop(bios.where(~is_malformed), *RECORD_ID), derived)
 
     run.save("malformed_dates", lambda: malformed)

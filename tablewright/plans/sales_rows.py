@@ -10,7 +10,7 @@ from tablewright.functions.masks import compare
 from tablewright.operators import labels
 from tablewright.operators.columns import LABEL, POS, drop, present, select_ordinals
 from tablewright.operators.labels import REQUEST_NO
-from tablewright.operators.positions import head, keep_renumbered, number_rows, slice_rows
+from tablewright.operators.positions import head, keep_renumbered, slice_rows
 from tablewright.rules import ESPRESSO
 
 _RANK = "row_number() OVER (ORDER BY row_id) - 1"
@@ -56,8 +56,8 @@ JOIN {_LABELLED} USING (row_label)
 
 def sales_of_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales of Sunday, of Monday and of Sunday again, numbered in that order."""
-    fetched = labels.fetch_labels(_by_day(spark, data_dir), ["Sunday", "Monday", "Sunday"])
-    numbered = number_rows(fetched, [REQUEST_NO, ROW_ID], "out_pos")
+    days = ["Sunday", "Monday", "Sunday"]
+    numbered = labels.fetch_labels_in_order(_by_day(spark, data_dir), days, ROW_ID, "out_pos")
     return present(numbered, "out_pos", REQUEST_NO, *SALE_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.classify import band, classify, where
-from tablewright.functions.dates import is_malformed_date, to_datetime
+from tablewright.functions.dates import ISO_DATE, is_malformed_date, to_datetime
 from tablewright.functions.names import ColumnOrName, col
 from tablewright.functions.text import first_token
 from tablewright.operators.edits import EditLog
@@ -74,13 +74,18 @@ def first_name() -> Column:
 
 def birth_datetime() -> Column:
     """Midnight of an ISO birth date. Null if the date is missing or malformed."""
-    return to_datetime("born_date", strict=False)
+    return to_datetime("born_date", ISO_DATE, strict=False)
+
+
+def has_malformed_birth_date() -> Column:
+    """Whether a birth date is given as anything but a real ISO date without a time."""
+    return is_malformed_date("born_date", ISO_DATE)
 
 
 def date_fault() -> Column:
     """The quarantine columns of a biography, which are null unless its birth date is malformed."""
     malformed = value_fault("malformed_date", "born_date", text_column="born_date")
-    return first_fault([(is_malformed_date("born_date"), malformed)])
+    return first_fault([(has_malformed_birth_date(), malformed)])
 
 
 def height_category(missing_label: str | None = None) -> Column:

@@ -1,6 +1,7 @@
 import math
 from datetime import date
 
+import pytest
 from pyspark.sql import types as T
 
 from tablewright.functions.callbacks import apply_row, apply_value
@@ -36,3 +37,19 @@ def test_row_fields_are_read_by_name(table):
 def test_only_the_named_columns_are_read(spark, typical_dir):
     plan = plan_of(athlete_classes.weight_classes_by_callback(spark, typical_dir))
     assert "ArrowEvalPython" in plan and "notes" not in plan
+
+
+@pytest.mark.parametrize(
+    ("shape", "dtype"),
+    [
+        (lambda x: x, "bigint"),
+        (lambda x: [x], "array<int>"),
+        (lambda x: {"half": x}, "struct<half: bigint>"),
+        (lambda x: [("half", x)], "map<string, int>"),
+    ],
+)
+def test_a_fraction_is_not_cut_to_fit_an_integer(table, shape, dtype):
+    half = apply_value("x", lambda value: shape(value / 2), dtype)
+    assert values_of(table(x=[4]), half) == [shape(2)]
+    with pytest.raises(Exception, match="returned 1.5"):
+        values_of(table(x=[4, 3]), half)

@@ -102,3 +102,29 @@ def test_requests_for_a_hot_label_are_shared_by_several_tasks(spark):
     answers = labels.look_up(requests, session.range(10), "id", "request")
     per_task = values_of(answers.where("found").groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 4000 and max(per_task) < 4000 * 0.6
+
+
+@pytest.mark.parametrize(("value", "stored"), [(7.0, 7), (float("nan"), None)])
+def test_whole_and_missing_floats_leave_an_integer_column_exact(spark, value, stored):
+    df = from_rows(spark, [[1], [2**53 + 1]], ["n"])
+    assert_same_rows(labels.set_cells(df, 0, "n", value).select("n"), [(stored,), (2**53 + 1,)])
+    assert in_order(labels.set_cells(df, 2, "n", value), "n") == [1, 2**53 + 1, stored]
+
+
+def test_widening_fails_rather_than_round_another_row(spark):
+    with pytest.raises(Exception, match="would round 9007199254740993"):
+        labels.set_cells(from_rows(spark, [[1], [2**53 + 1]], ["n"]), 0, "n", 0.5).collect()
+
+
+def test_a_fraction_addresses_no_integer_label(week):
+    with pytest.raises(LabelError, match="1.9"):
+        labels.set_cells(week, 1.9, "Units Sold", 7)
+    with pytest.raises(LabelError, match="1.9"):
+        labels.set_cell_at(week, POS, 1.9, "Units Sold", 7)
+    with pytest.raises(LabelError, match="1.9"):
+        labels.fetch_labels(week, [1.0, 1.9])
+
+
+def test_text_labels_are_not_sliced_alphabetically(week):
+    with pytest.raises(LabelError, match="text labels"):
+        labels.slice_labels(labels.set_labels(week, "Day"), "Monday", "Thursday")

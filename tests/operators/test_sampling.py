@@ -42,3 +42,10 @@ def test_impossible_sizes_are_refused(spark):
         sample_rows(spark.range(1), -1, "id")
     with pytest.raises(ValueError, match="share"):
         sample_share(spark.range(1), 1.5, "id")
+
+
+@pytest.mark.parametrize(("n", "n_keys"), [(1000, 70), (1001, 70), (1001, 100), (4500, 3)])
+def test_size_is_exact_even_if_the_key_repeats(spark, n, n_keys):
+    df = spark.range(10_000).selectExpr("id", f"id % {n_keys} AS key")
+    drawn = values_of(sample_rows(df, n, "key"), "id")
+    assert len(drawn) == len(set(drawn)) == n
