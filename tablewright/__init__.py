@@ -64,7 +64,8 @@ from tablewright.operators.sampling import sample_rows, sample_share
 from tablewright.session import build_session
 from tablewright.sources.csv_files import csv_writer, read_csv, write_csv
 from tablewright.sources.csv_format import CsvFormat
-from tablewright.sources.feeds import Feed, read_deliveries
+from tablewright.sources.feeds import Feed
+from tablewright.sources.folders import read_deliveries
 from tablewright.sources.literal import from_rows
 from tablewright.sources.outputs import Output
 from tablewright.sources.parquet import read_parquet

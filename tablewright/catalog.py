@@ -2,7 +2,7 @@
 
 An input called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. For a feed,
 that table holds one row per delivered file. The files themselves may lie in ``<data_dir>/<name>/``
-instead.
+instead, except for streams.
 """
 
 from collections.abc import Iterable
@@ -13,7 +13,8 @@ from tablewright.errors import MissingInputError
 from tablewright.filesystem import FileSystem, escape_glob, join_path
 from tablewright.operators.ordering import SortKey
 from tablewright.sources.csv_format import CsvFormat
-from tablewright.sources.feeds import Feed, read_deliveries
+from tablewright.sources.feeds import Feed
+from tablewright.sources.folders import read_deliveries
 from tablewright.sources.parquet import read_parquet
 from tablewright.sources.workbooks import SheetFormat
 
@@ -109,7 +110,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, batch_bytes: int) -> DataFrame:
-    """The deliveries in a feed's table as a stream."""
+    """The deliveries in a feed's table as a stream.
+
+    A folder of the files themselves is refused: its ``file_id`` changes as files arrive.
+    """
+    table = _table_path(data_dir, feed.name)
+    if not FileSystem(spark, str(data_dir)).exists(table):
+        raise MissingInputError(f"a stream needs the table {table}, not a folder of files")
     return stream_table(spark, data_dir, feed.name, batch_bytes).toDF(*_DELIVERY_COLUMNS)
 
 

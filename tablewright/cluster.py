@@ -37,14 +37,19 @@ def output_folder(spark: SparkSession, output_dir: str | None = None, *names: st
     return join_path(root, *names)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one. It is removed when the application ends."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).create_session_folder(parent, "scratch")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that pass over it several times.
 
     Unlike a cache, the table outlives lost executors. It is removed when the application ends.
     """
     spark = df.sparkSession
-    parent = shared_folder(spark)
-    path = join_path(FileSystem(spark, parent).create_session_folder(parent, "scratch"), "rows")
+    path = join_path(scratch_folder(spark), "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -64,9 +69,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks read a batch scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def is_coarse(scan: DataFrame) -> bool:
     """Whether a scan's splits would leave half the cluster idle, as a micro-batch's tend to."""
-    return scan.isStreaming or 2 * scan.rdd.getNumPartitions() <= task_slots(scan.sparkSession)
+    return scan.isStreaming or 2 * split_count(scan) <= task_slots(scan.sparkSession)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +19,20 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+class ListedFile(NamedTuple):
+    """A file, with the names that lead to it from the folder that was listed."""
+
+    path: str
+    size: int
+    names: tuple[str, ...]
+
+
 class FileSystem:
     """The file system that holds ``location``, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._tools = spark._jvm.org.apache.hadoop.fs
+        self._path = self._tools.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -40,6 +51,33 @@ class FileSystem:
         matches = self._matches(folder, pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def walk(self, pattern: str, skip: Callable[[str], object]) -> Iterator[ListedFile]:
+        """All files that match a glob pattern or lie under a match, but for the names to skip."""
+
+        def visit(status, names: tuple[str, ...]) -> Iterator[ListedFile]:
+            location = status.getPath()
+            if not status.isDirectory():
+                names = names or (location.getName(),)
+                yield ListedFile(location.toString(), status.getLen(), names)
+                return
+            for entry in self._fs.listStatus(location):
+                if not skip(name := entry.getPath().getName()):
+                    yield from visit(entry, (*names, name))
+
+        for match in self._fs.globStatus(self._path(pattern)) or []:
+            yield from visit(match, ())
+
+    def copy(self, source: str, target: str) -> str:
+        """Copy a file to a new one on any file system, and return the full path of that."""
+        settings, place = self._fs.getConf(), self._path(target)
+        other = place.getFileSystem(settings)
+        self._tools.FileUtil.copy(self._fs, self._path(source), other, place, False, settings)
+        return other.makeQualified(place).toString()
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder, which the caller must have created in this same run."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

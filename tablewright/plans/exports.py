@@ -9,7 +9,7 @@ from tablewright.operators.columns import POS, present, select
 from tablewright.operators.ordering import desc
 from tablewright.operators.positions import arrange
 from tablewright.plans.sales_columns import PRICED_SALES_SQL, priced_sales
-from tablewright.sources.csv_files import read_csv, write_csv
+from tablewright.sources.csv_files import read_saved_csv, write_csv
 
 
 def export_documents(
@@ -17,8 +17,7 @@ def export_documents(
 ) -> DataFrame:
     """Save long free texts as CSV. They read back unchanged, except that empty text is null."""
     documents = select(read_table(spark, data_dir, "documents"), "doc_id", "text", "lang")
-    saved = write_csv(spread(documents), output_folder(spark, output_dir, "documents"))
-    return read_csv(spark, saved, documents.schema, ONLY_EMPTY)
+    return _export(spread(documents), output_folder(spark, output_dir, "documents"))
 
 
 EXPORT_DOCUMENTS_SQL = """
@@ -31,8 +30,7 @@ def export_priced_sales(
 ) -> DataFrame:
     """Save all sales with price and revenue as CSV. Numbers and timestamps read back exactly."""
     sales = priced_sales(spark, data_dir)
-    saved = write_csv(spread(sales), output_folder(spark, output_dir, "priced_sales_csv"))
-    return read_csv(spark, saved, sales.schema, ONLY_EMPTY)
+    return _export(spread(sales), output_folder(spark, output_dir, "priced_sales_csv"))
 
 
 EXPORT_PRICED_SALES_SQL = f"""
@@ -50,8 +48,7 @@ def export_sorted_sales(
     """
     sales = select(read_table(spark, data_dir, "coffee"), ROW_ID, *SALE_NAMES.values())
     ordered = arrange(sales, [desc("units_sold"), "coffee_type", ROW_ID])
-    saved = write_csv(ordered, output_folder(spark, output_dir, "sorted_sales"))
-    numbered = read_csv(spark, saved, sales.schema, ONLY_EMPTY, numbered=True)
+    numbered = _export(ordered, output_folder(spark, output_dir, "sorted_sales"), numbered=True)
     return present(numbered, POS, *sales.columns)
 
 
@@ -62,3 +59,8 @@ SELECT row_number() OVER (
        row_id, nullif(day_name, '') AS day_name, nullif(coffee_type, '') AS coffee_type, units_sold
 FROM coffee
 """
+
+
+def _export(rows: DataFrame, folder: str, numbered: bool = False) -> DataFrame:
+    write_csv(rows, folder)
+    return read_saved_csv(rows.sparkSession, folder, ONLY_EMPTY, numbered)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.catalog import read_feed, read_table
 from tablewright.cluster import output_folder
 from tablewright.filesystem import join_path
-from tablewright.sources.csv_files import FULL_TIMESTAMP, csv_writer, read_csv
+from tablewright.sources.csv_files import FULL_TIMESTAMP, csv_writer, read_saved_csv
 from tablewright.sources.feeds import RECORD_ID, Feed
 from tablewright.sources.outputs import Output, Writer, parquet_writer
 from tablewright.sources.quarantine import PART, Loaded, with_part
@@ -59,7 +59,7 @@ class Run:
     def save_csv(self, name: str, rows: Rows, timestamp_format: str = FULL_TIMESTAMP) -> DataFrame:
         """Store rows as CSV and read them back."""
         output = self._step(name, rows, lambda df: csv_writer(df, timestamp_format))
-        return read_csv(self.spark, output.folder, output.schema())
+        return read_saved_csv(self.spark, output.folder)
 
     def _step(self, name: str, rows: Rows, writer: Writer) -> Output:
         output = self.output(name)

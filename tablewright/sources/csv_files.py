@@ -4,17 +4,19 @@ This is the way for well-formed files of any size that share one header. Files f
 headers vary and whose records need validating, go through :mod:`tablewright.sources.feeds`.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.cluster import materialize
+from tablewright.errors import BadFileError
 from tablewright.functions.classify import where
 from tablewright.functions.missing import MISSING_TOKENS, nan_as_null, tokens_as_null
 from tablewright.functions.names import col
-from tablewright.functions.parsing import parse_text, text_kind, type_for_kinds
+from tablewright.functions.parsing import Kind, parse_text, text_kind, type_for_kinds
 from tablewright.operators.columns import data_columns
-from tablewright.sources.file_order import SERIAL, number_by_file, with_split
+from tablewright.sources.file_order import FILE, SERIAL, SPLIT, number_by_file, with_split
 from tablewright.sources.outputs import Output, current_paths
 
 FULL_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -68,33 +70,105 @@ def read_csv(
 
     Texts in ``missing`` become null. ``numbered`` adds positions and default labels in file order.
     Quoted line breaks force a file into one task, so turn ``multi_line`` off for huge files that
-    have none.
+    have none. Either way, a quick pass over the raw lines finds what Spark's parser would alter.
     """
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    scan = _scan_as_text(spark, current_paths(spark, path), schema and schema.names, multi_line)
-    names = scan.columns
-    if numbered:
-        scan = with_split(scan).withColumn(SERIAL, F.monotonically_increasing_id())
+    paths = current_paths(spark, path)
+    multi_line = multi_line or _has_blank_records(spark, paths)
+    crlf_files = _files_with_quoted_crlf(spark, paths) if multi_line else []
+    scan = _scan_as_text(spark, paths, schema and schema.names, multi_line, crlf_files)
+    return _typed(scan, schema, missing, numbered)
+
 
+def read_saved_csv(
+    spark: SparkSession,
+    folder: str,
+    missing: tuple[str, ...] = MISSING_TOKENS,
+    numbered: bool = False,
+) -> DataFrame:
+    """:func:`read_csv` for an output of :func:`write_csv`, whose schema and line ends are known."""
+    output = Output(spark, folder)
+    schema = output.schema()
+    return _typed(_scan_as_text(spark, output.paths(), schema.names), schema, missing, numbered)
+
+
+def _typed(
+    scan: DataFrame, schema: T.StructType | None, missing: tuple[str, ...], numbered: bool
+) -> DataFrame:
+    names = scan.drop(FILE, SPLIT).columns
+    if numbered:
+        scan = scan.withColumn(SERIAL, F.monotonically_increasing_id())
     texts = scan.withColumns({name: tokens_as_null(name, missing) for name in names})
     types = _declared_types(schema) if schema else _inferred_types(texts, names)
     typed = texts.withColumns({name: _parse_or_fail(name, types[name]) for name in names})
-    # Serials depend on how a scan was split, so they are stored before they are counted.
-    return number_by_file(materialize(typed)) if numbered else typed
+    return number_by_file(typed) if numbered else typed.drop(FILE, SPLIT)
+
+
+def _has_blank_records(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether a record is all white space. Spark drops those when it reads line by line."""
+    return not spark.read.text(paths).where(F.col("value").rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+
+
+def _files_with_quoted_crlf(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The CRLF files with a line break in quotes. Unless told so, Spark would turn that into LF."""
+    line = F.col("value")
+    ends_in_crlf = line.endswith("\r") & (F.instr(line, "\r") == F.length(line))
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    files = (
+        with_split(spark.read.text(paths, lineSep="\n"))
+        .withColumn(SERIAL, F.when(F.col(SPLIT) == 0, F.monotonically_increasing_id()))
+        .groupBy(FILE)
+        .agg((F.min_by(ends_in_crlf, SERIAL) & F.bool_or(n_quotes % 2 == 1)).alias("is_affected"))
+    )
+    return [file for file, _ in files.where("is_affected").collect()]
 
 
 def _scan_as_text(
-    spark: SparkSession, paths: list[str], names: list[str] | None, multi_line: bool
+    spark: SparkSession,
+    paths: list[str],
+    names: list[str] | None,
+    multi_line: bool = True,
+    crlf_files: Sequence[str] = (),
 ) -> DataFrame:
-    options = {**_DIALECT, "multiLine": multi_line}
+    """All fields as text, and each record's ``FILE`` and ``SPLIT``."""
+
+    def reader(**options: object) -> DataFrameReader:
+        return spark.read.options(**_DIALECT, multiLine=multi_line, **options)
+
     is_renamed = False
     if names is None:
-        names = spark.read.options(**options).csv(paths).columns
-        header = spark.read.options(**options).csv(paths, _all_text(names), header=False).first()
+        names = reader().csv(paths).columns
+        lines = reader().csv(paths, _all_text(names), header=False)
+        header = lines.first()
         # Spark makes up names for blank and repeated ones, and then cannot compare the headers.
-        is_renamed = header != tuple(names)
-    reader = spark.read.options(**options, enforceSchema=is_renamed, maxColumns=len(names))
-    return reader.csv(paths, _all_text(names))
+        is_renamed = header is not None and header != tuple(names)
+        if is_renamed:
+            _require_header(lines, header)
+
+    def scan(**options: object) -> DataFrame:
+        checked = reader(enforceSchema=is_renamed, maxColumns=len(names), **options)
+        return with_split(checked.csv(paths, _all_text(names)))
+
+    if not crlf_files:
+        return scan()
+    is_crlf = F.col(FILE).isin(*crlf_files)
+    return scan().where(~is_crlf).union(scan(lineSep="\r\n").where(is_crlf))
+
+
+def _require_header(lines: DataFrame, header: tuple[str | None, ...]) -> None:
+    """Raise ``BadFileError`` unless this is the first record of every file."""
+    fields = F.array(*map(col, lines.columns)).alias("fields")
+    other = (
+        with_split(lines)
+        .where(F.col(SPLIT) == 0)
+        .select(FILE, fields, F.monotonically_increasing_id().alias(SERIAL))
+        .groupBy(FILE)
+        .agg(F.min_by("fields", SERIAL).alias("fields"))
+        .where(F.col("fields") != F.lit(list(header)).cast("array<string>"))
+        .first()
+    )
+    if other:
+        raise BadFileError(f"{other[FILE]}: header {other.fields} differs from {list(header)}")
 
 
 def _all_text(names: list[str]) -> T.StructType:
@@ -106,7 +180,10 @@ def _declared_types(schema: T.StructType) -> dict[str, str]:
 
 
 def _inferred_types(texts: DataFrame, names: list[str]) -> dict[str, str]:
-    types = texts.agg(*(type_for_kinds(F.bit_or(text_kind(col(name)))) for name in names))
+    def kind(text: Column) -> Column:
+        return where(text.isin(*_INFINITIES), Kind.FRACTION.value, text_kind(text))
+
+    types = texts.agg(*(type_for_kinds(F.bit_or(kind(col(name)))) for name in names))
     return dict(zip(names, types.first()))
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import is_coarse, shuffle_width, task_slots
+from tablewright.cluster import is_coarse, shuffle_width, split_count, task_slots
 from tablewright.functions.classify import where
 from tablewright.functions.parsing import parse_text, text_kind
 from tablewright.sources.feeds import FileFormat
@@ -27,27 +27,35 @@ _RECORD = rf"(?!\r?\n|\z){_PLAIN}(?:{_INTERRUPTION}{_PLAIN})*+"
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _QUOTING = r'\A"|"\z|"(")'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BLOCK_ID = ("file_id", "first_row")
 
 
 @dataclass(frozen=True)
 class CsvFormat(FileFormat):
     """CSV deliveries.
 
-    A file of up to ``large_file_bytes`` is parsed by the task that reads it, without a shuffle. A
-    larger one is only cut there, into blocks of ``block_rows`` records that all tasks share.
+    A file of more than ``large_file_bytes`` is cut into blocks of ``block_rows`` records that all
+    tasks share. Every file is read once. If the deliveries state their ``length``, small files are
+    parsed where they are read. Otherwise they pass from each reading task to one parsing task.
     """
 
-    large_file_bytes: int = 4 << 20
+    large_file_bytes: int = 1 << 20
     block_rows: int = 2_000
 
     def blocks(self, deliveries: DataFrame) -> DataFrame:
         spark = deliveries.sparkSession
         if is_coarse(deliveries):
-            pieces = self._cut(deliveries, task_slots(spark))
+            pieces = self._cut(deliveries).repartition(task_slots(spark), *_BLOCK_ID)
+        elif "length" in deliveries.columns:
+            is_large = F.col("length") > self.large_file_bytes
+            large = self._cut(deliveries.where(is_large))
+            large = large.repartition(shuffle_width(spark), *_BLOCK_ID)
+            pieces = large.union(self._cut(deliveries.where(~is_large)))
         else:
-            is_large = F.octet_length("content") > self.large_file_bytes
-            small = _with_header(deliveries.where(~is_large)).withColumn("first_row", F.lit(0))
-            pieces = self._cut(deliveries.where(is_large), shuffle_width(spark)).unionByName(small)
+            n_tasks = max(split_count(deliveries), task_slots(spark))
+            dealt = F.pmod(F.hash(*_BLOCK_ID), F.lit(n_tasks))
+            task = where(F.col("is_large"), dealt, F.spark_partition_id())
+            pieces = self._cut(deliveries).withColumn("task", task).repartitionById(n_tasks, "task")
         return pieces.select(
             "file_id",
             "file_name",
@@ -70,15 +78,17 @@ class CsvFormat(FileFormat):
     def kind(self, cell: Column, text: Column) -> Column:
         return text_kind(text)
 
-    def _cut(self, deliveries: DataFrame, n_tasks: int) -> DataFrame:
+    def _cut(self, deliveries: DataFrame) -> DataFrame:
+        """One row per block. A small file is a single block."""
         block = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{self.block_rows}}}+"
-        blocks = F.posexplode_outer(F.regexp_extract_all("content", F.lit(block), 0))
+        cut = F.regexp_extract_all("content", F.lit(block), 0)
+        blocks = F.posexplode_outer(where(F.col("is_large"), cut, F.array("content")))
         return (
             _with_header(deliveries)
-            .select("file_id", "file_name", "header", blocks.alias("block_no", "content"))
-            .withColumn("first_row", F.col("block_no").cast("bigint") * self.block_rows)
-            .drop("block_no")
-            .repartition(n_tasks, "file_id", "first_row")
+            .withColumn("is_large", F.octet_length("content") > self.large_file_bytes)
+            .select("file_id", "file_name", "header", "is_large", blocks.alias("nth", "content"))
+            .withColumn("first_row", F.col("nth").cast("bigint") * self.block_rows)
+            .drop("nth")
         )
 
 

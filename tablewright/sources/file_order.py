@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.cluster import broadcast_if_small, materialize
+from tablewright.functions.classify import where
 from tablewright.functions.names import col
 from tablewright.operators.columns import LABEL, POS
 from tablewright.operators.positions import running_total
@@ -12,7 +13,7 @@ FILE = "_file"
 SPLIT = "_split"
 SERIAL = "_serial"
 
-_SHIFT = "_shift"
+_SPAN = "_span"
 
 
 def with_split(scan: DataFrame) -> DataFrame:
@@ -27,16 +28,22 @@ def number_by_file(df: DataFrame) -> DataFrame:
 
     ``SERIAL`` must count up by one within a split, from anywhere. Only the splits are sorted and
     totalled. The rows stay where they are unless there are too many splits to broadcast.
+
+    ``df`` is read twice. Should its splits or serials differ the second time, as they can after
+    a change of the cluster's size or split settings, the job fails rather than misnumber a row.
     """
     splits = materialize(
         df.groupBy(FILE, SPLIT).agg(F.count("*").alias("n_rows"), F.min(SERIAL).alias("first"))
     )
     named = splits.withColumn("name", _decoded_path(F.col(FILE)))
     starts = running_total(named, ["name", SPLIT], F.col("n_rows"), "start")
-    shifts = starts.select(FILE, SPLIT, (F.col("start") - F.col("first")).alias(_SHIFT))
+    spans = starts.select(FILE, SPLIT, F.struct("start", "first", "n_rows").alias(_SPAN))
     data = [col(name) for name in df.columns if name not in (FILE, SPLIT, SERIAL, POS, LABEL)]
-    position = F.col(SERIAL) + F.col(_SHIFT)
-    shifted = df.join(broadcast_if_small(shifts), [FILE, SPLIT])
+    span = F.col(_SPAN)
+    place = F.col(SERIAL) - span["first"]
+    moved = F.raise_error(F.concat(F.col(FILE), F.lit(" was split differently when counted")))
+    position = where((place >= 0) & (place < span["n_rows"]), span["start"] + place, moved)
+    shifted = df.join(broadcast_if_small(spans), [FILE, SPLIT], "left")
     return shifted.select(position.alias(POS), position.alias(LABEL), *data)
 
 

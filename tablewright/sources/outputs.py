@@ -8,8 +8,10 @@ an unfinished write is simply never named::
     revenue/_commits/0000000002.json     {"parts": ["data-7f3a..."], "schema": {...}}
     revenue/data-7f3a.../part-*.parquet
 
-Nothing is ever deleted. :meth:`Output.unused_paths` lists the subfolders that a retention policy
-may remove, and of the commit files only the newest is needed. An output has one writer at a time.
+A commit retires the version before the previous one, so a reader that is under way can finish. The
+subfolders and the commit file of that version are deleted if this same process wrote them. What
+earlier runs left is never deleted: :meth:`Output.unused_paths` lists it for a retention policy.
+An output has one writer at a time.
 """
 
 import json
@@ -25,6 +27,10 @@ from tablewright.filesystem import FileSystem, join_path
 _COMMITS = "_commits"
 _PART_PREFIX = "data-"
 
+# What this process has created, and so may delete: subfolders, and commit files with their parts.
+_OWN_SUBFOLDERS: set[str] = set()
+_OWN_COMMITS: dict[str, frozenset[str]] = {}
+
 Writer = Callable[[DataFrame], DataFrameWriter]
 
 
@@ -50,14 +56,17 @@ class Output:
         """Write rows to a new subfolder and return its name. It counts once it is committed."""
         part = _PART_PREFIX + uuid.uuid4().hex
         writer(rows).save(self.path(part))
+        _OWN_SUBFOLDERS.add(self.path(part))
         return part
 
     def commit(self, parts: Sequence[str], **notes: object) -> None:
-        """Make ``parts`` the whole content of the output."""
+        """Make ``parts``, written subfolders or partitions of them, the whole content."""
         last = self.files.last_name(self._commits, "*.json")
         number = int(last.removesuffix(".json")) + 1 if last else 1
         text = json.dumps({"parts": list(parts), **notes})
-        self.files.create_text(join_path(self._commits, f"{number:010d}.json"), text)
+        self.files.create_text(self._commit_path(number), text)
+        _OWN_COMMITS[self._commit_path(number)] = frozenset(parts)
+        self._retire(number - 2)
 
     def replace(self, rows: DataFrame, writer: Writer = parquet_writer, **notes: object) -> str:
         """Make these rows the whole content, noting their schema. Returns their subfolder."""
@@ -78,9 +87,18 @@ class Output:
 
     def unused_paths(self) -> list[str]:
         """The subfolders of replaced and unfinished writes, including any write in progress."""
-        current = self.state().get("parts", [])
-        parts = self.files.names(self.folder, f"{_PART_PREFIX}*")
-        return [self.path(part) for part in parts if part not in current]
+        current = set(self.state().get("parts", []))
+        in_use, unused = set(map(_subfolder, current)), []
+        for name in self.files.names(self.folder, f"{_PART_PREFIX}*"):
+            if name not in in_use:
+                unused.append(name)
+            elif name not in current:
+                unused += [part for part in self.partitions(name) if part not in current]
+        return list(map(self.path, unused))
+
+    def partitions(self, part: str) -> list[str]:
+        """The partitions of a written subfolder, each of which can be committed on its own."""
+        return [f"{part}/{name}" for name in self.files.names(self.path(part), "*=*")]
 
     def read_parquet(self) -> DataFrame:
         """The current content of an output that holds Parquet."""
@@ -94,8 +112,34 @@ class Output:
             raise MissingInputError(f"nothing has been written to {self.folder}")
         return state
 
+    def _commit_path(self, number: int) -> str:
+        return join_path(self._commits, f"{number:010d}.json")
+
+    def _retire(self, number: int) -> None:
+        """Delete what this process wrote for a version and the two after it no longer use."""
+        retired, *later = (self._commit_path(number + step) for step in range(3))
+        if not _OWN_COMMITS.keys() >= {retired, *later}:
+            return
+        kept = {part for commit in later for part in _OWN_COMMITS[commit]}
+        in_use = set(map(_subfolder, kept))
+        for part in _OWN_COMMITS.pop(retired) - kept:
+            subfolder = self.path(_subfolder(part))
+            if subfolder not in _OWN_SUBFOLDERS:
+                continue
+            if _subfolder(part) in in_use:
+                self.files.remove(self.path(part))
+            else:
+                self.files.remove(subfolder)
+                _OWN_SUBFOLDERS.remove(subfolder)
+        self.files.remove(retired)
+
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """The current subfolders if ``path`` is an :class:`Output`, and otherwise ``path`` itself."""
     output = Output(spark, path)
-    return [output.path(part) for part in output.state().get("parts", [])] or [str(path)]
+    state = output.state()
+    return [output.path(part) for part in state["parts"]] if state else [str(path)]
+
+
+def _subfolder(part: str) -> str:
+    return part.partition("/")[0]

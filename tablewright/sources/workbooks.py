@@ -17,8 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablewright.cluster import spread
 from tablewright.functions.classify import first_match, where
 from tablewright.functions.parsing import Kind
+from tablewright.operators.columns import LABEL, POS, select
+from tablewright.operators.positions import number_rows
 from tablewright.sources import xlsx
-from tablewright.sources.feeds import FileFormat, read_deliveries
+from tablewright.sources.feeds import RECORD_ID, FileFormat
+from tablewright.sources.folders import read_deliveries
 from tablewright.sources.inference import load_inferred
 
 UNREADABLE = "unreadable"
@@ -56,7 +59,8 @@ class SheetFormat(FileFormat):
 
     Text fits only string, a whole number int or bigint, any number double, a boolean boolean, and
     a serial in the workbook's own date system date or timestamp_ntz. Absent cells and error cells
-    are missing. Blocks also carry ``n_sheets``.
+    are missing. A column with values but no name is called ``Unnamed: <ordinal>``. Blocks also
+    carry ``n_sheets``.
     """
 
     sheet_name: str
@@ -97,13 +101,20 @@ class SheetFormat(FileFormat):
         return F.coalesce(moment.cast("string"), text)
 
 
-def read_excel(spark: SparkSession, path: str, sheet_name: str) -> DataFrame:
+def read_excel(
+    spark: SparkSession, path: str, sheet_name: str, numbered: bool = False
+) -> DataFrame:
     """One sheet of a workbook, or of all workbooks in a folder, with inferred columns and types.
 
-    Rows are identified by ``file_id`` and ``record_no``. A workbook that is unreadable or lacks
-    the sheet is an error; declare a ``Feed`` to set such files aside instead.
+    Rows are identified by ``file_id`` and ``record_no``, and ``numbered`` adds positions and
+    default labels in that order. A workbook that is unreadable or lacks the sheet is an error;
+    declare a ``Feed`` to set such files aside instead.
     """
-    return load_inferred(read_deliveries(spark, path), SheetFormat(sheet_name), strict=True)
+    rows = load_inferred(read_deliveries(spark, path), SheetFormat(sheet_name), strict=True)
+    if not numbered:
+        return rows
+    labelled = number_rows(rows, RECORD_ID).withColumn(LABEL, F.col(POS))
+    return select(labelled, POS, LABEL, *rows.drop(POS, LABEL).columns)
 
 
 def _number_as(text: Column, dtype: str) -> Column:
@@ -135,25 +146,34 @@ def _unpack(sheet_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for file_id, file_name, content in zip(*batch.columns):
             file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}
             try:
-                # Held back until the sheet has ended well: one that breaks off yields no rows.
-                blocks = _sheet_blocks(xlsx.Workbook(content.as_py()), sheet_name)
-                packed = [pa.RecordBatch.from_pylist([file | block], _BLOCK) for block in blocks]
+                blocks = _sheet_blocks(xlsx.Workbook(content.as_py()), sheet_name, file)
             except xlsx.DAMAGE:
-                packed = [pa.RecordBatch.from_pylist([file | {"file_fault": UNREADABLE}], _BLOCK)]
-            yield from packed
+                blocks = [_block(file | {"file_fault": UNREADABLE})]
+            yield from blocks
 
 
-def _sheet_blocks(workbook: xlsx.Workbook, sheet_name: str) -> Iterator[dict]:
-    facts = {"n_sheets": len(workbook.sheets), "date1904": workbook.date1904}
+def _sheet_blocks(workbook: xlsx.Workbook, sheet_name: str, file: dict) -> list[pa.RecordBatch]:
+    """All blocks at once: a sheet that breaks off yields none, and any row may widen the header."""
+    facts = file | {"n_sheets": len(workbook.sheets), "date1904": workbook.date1904}
     if sheet_name not in workbook.sheets:
-        yield facts | {"file_fault": NO_SHEET}
-        return
+        return [_block(facts | {"file_fault": NO_SHEET})]
     rows = workbook.rows(sheet_name)
-    names = next(rows, {})
-    columns = range(max(names, default=-1) + 1)
-    facts["header"] = [names[index][1] if index in names else None for index in columns]
-    dense = (list(map(row.get, columns)) for row in chain([names], rows))
-    for first_row in count(0, _BLOCK_ROWS):
-        if not (block := list(islice(dense, _BLOCK_ROWS))):
-            return
-        yield facts | {"first_row": first_row, "rows": block}
+    first = next(rows, {})
+    rows, used, packed = chain([first], rows), set(), []
+    while block := list(islice(rows, _BLOCK_ROWS)):
+        used.update(*block)
+        dense = [list(map(row.get, range(max(row, default=-1) + 1))) for row in block]
+        packed.append(pa.array([dense], _BLOCK.field("rows").type))
+
+    names = {index: f"Unnamed: {index}" for index in used}
+    names |= {index: text for index, (_, text) in first.items() if text}
+    facts["header"] = list(map(names.get, range(max(names, default=-1) + 1)))
+    return [
+        _block(facts | {"first_row": start}, cells)
+        for start, cells in zip(count(0, _BLOCK_ROWS), packed)
+    ]
+
+
+def _block(facts: dict, rows: pa.Array | None = None) -> pa.RecordBatch:
+    columns = {name: [facts.get(name)] for name in _BLOCK.names}
+    return pa.RecordBatch.from_pydict(columns | {"rows": rows or [None]}, _BLOCK)

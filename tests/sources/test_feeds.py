@@ -6,8 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.errors import BadFileError, ColumnError
+from tablewright.plans.deliveries import csv_rejects, delivered_sales, workbook_audit
+from tablewright.sources.csv_files import write_csv
 from tablewright.sources.csv_format import CsvFormat
-from tablewright.sources.feeds import Feed, read_deliveries
+from tablewright.sources.feeds import Feed
+from tablewright.sources.folders import read_deliveries
 from tablewright.sources.inference import load_inferred
 from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
 from tests.support.datasets import BOM, csv_text
@@ -103,3 +106,50 @@ def test_a_folder_becomes_deliveries_in_name_order(spark, tmp_path):
         (tmp_path / name).write_text(f"y,x\n{name},é")
     found = PAIRS.records(read_deliveries(spark, tmp_path))
     assert_same_rows(found, [(0, 0, "é", "a.csv"), (1, 0, "é", "b/z.csv"), (2, 0, "é", "c.csv")])
+
+
+def test_empty_and_hidden_files_of_a_folder_are_loaded_or_reported(spark, tmp_path):
+    sale = "Day,Coffee Type,Units Sold\nMonday,Latte,"
+    files = {
+        "coffee_csv/.a.csv": sale + "1",
+        "coffee_csv/_c.csv": sale + "2",
+        "coffee_csv/_late/d e%20.csv": sale + "3",
+        "coffee_csv/empty.csv": "",
+        "coffee_csv/f g%20.csv": sale + "4",
+        "coffee_csv/_SUCCESS": "",
+        "coffee_csv/_temporary/h.csv": sale + "5",
+        "bios_csv/empty.csv": "",
+        "workbooks/empty.xlsx": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    loaded = delivered_sales(spark, tmp_path).select("file_id", "Units Sold")
+    assert_same_rows(loaded, [(0, 1), (1, 2), (2, 3), (4, 4)])
+    rejected = csv_rejects(spark, tmp_path).select("feed", "file_id", "reason")
+    assert_same_rows(rejected, [("coffee_csv", 3, "empty_file"), ("bios_csv", 0, "empty_file")])
+    assert values_of(workbook_audit(spark, tmp_path), "status") == ["unreadable"]
+
+
+def test_only_the_current_version_of_an_output_is_delivered(spark, table, tmp_path):
+    for text in ("old", "new"):
+        write_csv(table(x=[text], y=["y"]), tmp_path)
+    assert values_of(PAIRS.records(read_deliveries(spark, tmp_path)), "x") == ["new"]
+
+
+def test_a_feed_stored_in_many_files_is_scanned_once(spark, deliveries, tmp_path):
+    stored = deliveries("x,y\n" + "a,b\n" * 3000, *["x,y\nc,d"] * 40)
+    stored.repartition(8).write.parquet(str(tmp_path / "feed"))
+    records = PAIRS.records(spark.read.parquet(str(tmp_path / "feed")))
+    assert plan_of(records).count("ReadSchema") == 1
+    per_task = values_of(records.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 3040 and max(per_task) < 1500
+
+
+def test_each_file_of_a_folder_is_read_by_one_scan_only(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text("x,y\n" + "a,b\n" * number * 2)
+    records = PAIRS.records(read_deliveries(spark, tmp_path))
+    assert "GreaterThan(length,60)" in plan_of(records)
+    assert "LessThanOrEqual(length,60)" in plan_of(records)
+    assert records.count() == 132
