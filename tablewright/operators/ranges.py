@@ -49,7 +49,7 @@ class KeyRanges:
         keys = sort_keys(df, order)
         n_rows = df.count() if n_rows is None else n_rows
         n_ranges = _range_count(n_rows, task_slots(df.sparkSession))
-        values = df.select(*(nan_as_null(df, k.name).alias(f"k{i}") for i, k in enumerate(keys)))
+        values = _key_values(df, keys)
         if n_ranges == 1:
             return cls(keys, values.schema, ())
 
@@ -61,6 +61,12 @@ class KeyRanges:
         bounds = (ordered[len(ordered) * i // n_ranges] for i in range(1, n_ranges) if ordered)
         return cls(keys, values.schema, tuple(bounds))
 
+    @classmethod
+    def restore(cls, df: DataFrame, order: Order, bounds: Sequence[str]) -> "KeyRanges":
+        """The ranges whose ``bounds`` were sampled earlier from a table with the same keys."""
+        keys = sort_keys(df, order)
+        return cls(keys, _key_values(df, keys).schema, tuple(bounds))
+
     def __len__(self) -> int:
         return len(self.bounds) + 1
 
@@ -120,6 +126,10 @@ def array_literal(json_items: Sequence[object], item_type: T.DataType) -> Column
     return _json_literal(f"[{','.join(map(str, json_items))}]", T.ArrayType(item_type))
 
 
+def _key_values(df: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
+    return df.select(*(nan_as_null(df, key.name).alias(f"k{i}") for i, key in enumerate(keys)))
+
+
 def _json_literal(text: str, dtype: T.DataType) -> Column:
     return F.from_json(F.lit(text), dtype.simpleString())
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tablewright import rules
 from tablewright.catalog import ROW_ID, WORKBOOK_FEED
-from tablewright.cluster import broadcast_if_small
+from tablewright.cluster import broadcast_if_small, task_slots
 from tablewright.functions.dates import year
 from tablewright.operators.columns import assign
 from tablewright.operators.profile import moments
 from tablewright.rules import BIRTH_DATETIME_SQL, CATEGORY_SQL, FIRST_NAME_SQL, HEIGHT_CATEGORY_SQL
 from tablewright.sources.feeds import RECORD_ID
 from tablewright.sources.quarantine import FAULT_COLUMNS, QUARANTINE, REASON
-from tablewright.streaming.merged_table import MergedTable
+from tablewright.streaming.merged_table import BUCKET, MergedTable
 from tablewright.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -72,12 +72,18 @@ def current_workbook_results(
     """Load workbooks as they arrive. One sent again under the same name replaces its earlier rows.
 
     Of a name, the readable workbook with the greatest ``file_id`` counts, even if it came first or
-    has no records. Bad workbooks are quarantined and replace nothing.
+    has no records. Bad workbooks are quarantined and replace nothing. The table is stored in
+    buckets by name, two per task slot of the first run, and a workbook rewrites only its own.
     """
     job = StreamJob(spark, data_dir, output_dir, "workbook_results", pace)
     # Every file keeps a row without a record_no, so that an empty one can replace a full one.
     checked = WORKBOOK_FEED.check(job.deliveries(WORKBOOK_FEED), "file_name", list_files=True)
-    results = MergedTable(job.output(), _accepted(checked).schema, _latest_deliveries)
+    n_buckets = job.layout(lambda: 2 * task_slots(spark))
+
+    def by_name(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("file_name"), F.lit(n_buckets)))
+
+    results = MergedTable(job.output(), _accepted(checked).schema, _latest_deliveries, by_name)
     quarantine = MergedTable(job.output(QUARANTINE), _rejected(checked).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:

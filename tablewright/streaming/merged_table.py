@@ -1,18 +1,21 @@
 """A stored table into which a stream merges its batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tablewright.errors import CheckpointError
-from tablewright.sources.outputs import Output
+from tablewright.sources.outputs import Output, parquet_writer
 
-# A part is rewritten together with the newer ones once they reach this share of its size.
+BUCKET = "_bucket"
+
+# Parts are rewritten together with the newer ones once those reach this share of their size.
 FOLD_SHARE = 0.5
 
-# The name and the size in bytes of each part, oldest first.
-Parts = list[tuple[str, int]]
+# The size in bytes of each part by its name, oldest first.
+Parts = dict[str, int]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class MergedTable:
@@ -23,6 +26,10 @@ class MergedTable:
     table's: it is stored as a new part, and reading merges the parts. Parts are folded together
     once the newer ones have grown comparable to an older one, which keeps them few.
 
+    ``bucketing`` adds an integer ``BUCKET``, equal for rows that merge with each other. The settled
+    rows then lie in one folder per bucket, and folding batches into them rewrites only the buckets
+    that those touch.
+
     The batch's id is committed together with its rows, so a batch seen twice counts once.
     """
 
@@ -30,17 +37,18 @@ class MergedTable:
         self,
         output: Output,
         schema: T.StructType,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Transform = lambda rows: rows,
+        bucketing: Transform | None = None,
     ):
         self._output = output
         self._schema = schema
         self._merge = merge
+        self._bucketing = bucketing
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that is still new with rows that need no merging."""
-        parts, last_batch_id = self._state()
-        if not parts:
-            self._commit([self._write(rows)], last_batch_id)
+        if not self._output.state():
+            self._commit(self._settle(rows), -1)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in the rows of a batch, which must be merged among themselves already."""
@@ -48,13 +56,14 @@ class MergedTable:
         if batch_id < last_batch_id:
             raise CheckpointError(f"{self._output.folder} is ahead of its stream's checkpoint")
         if batch_id > last_batch_id:
-            self._commit(self._folded([*parts, self._write(rows)]), batch_id)
+            parts = self._folded(parts | self._write(rows)) if parts else self._settle(rows)
+            self._commit(parts, batch_id)
 
     def compact(self) -> None:
-        """Fold all parts into one, after which reading is a plain scan."""
+        """Fold all batches into the settled rows, after which reading is a plain scan."""
         parts, last_batch_id = self._state()
-        if len(parts) > 1:
-            self._commit([self._write(self._read(parts))], last_batch_id)
+        if _needs_merging(parts):
+            self._commit(self._compacted(parts), last_batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -62,28 +71,63 @@ class MergedTable:
         return self._read(parts)
 
     def _folded(self, parts: Parts) -> Parts:
-        sizes = [size for _, size in parts]
-        for first, size in enumerate(sizes[:-1]):
-            if sum(sizes[first + 1 :]) >= size * FOLD_SHARE:
-                return [*parts[:first], self._write(self._read(parts[first:]))]
+        batches = _batches(parts)
+        newer_bytes = sum(parts[name] for name in batches)
+        if 0 < (sum(parts.values()) - newer_bytes) * FOLD_SHARE <= newer_bytes:
+            return self._compacted(parts)
+        for first, name in enumerate(batches[:-1]):
+            newer_bytes -= parts[name]
+            if newer_bytes >= parts[name] * FOLD_SHARE:
+                return _without(parts, batches[first:]) | self._write(self._read(batches[first:]))
         return parts
 
-    def _read(self, parts: Parts) -> DataFrame:
-        spark = self._output.spark
-        if not parts:
-            return spark.createDataFrame([], self._schema)
-        paths = [self._output.path(name) for name, _ in parts]
-        rows = spark.read.schema(self._schema).parquet(*paths)
-        return self._merge(rows) if len(parts) > 1 else rows
+    def _compacted(self, parts: Parts) -> Parts:
+        rewritten = _batches(parts)
+        if self._bucketing:
+            buckets = self._bucketing(self._scan(rewritten)).select(BUCKET).distinct()
+            touched = {f"{BUCKET}={bucket}" for (bucket,) in buckets.collect()}
+            rewritten += [name for name in parts if name.partition("/")[2] in touched]
+        return _without(parts, rewritten) | self._settle(self._read(rewritten))
+
+    def _read(self, names: Collection[str]) -> DataFrame:
+        rows = self._scan(names)
+        return self._merge(rows) if _needs_merging(names) else rows
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        return self._output.spark.read.schema(self._schema).parquet(*map(self._output.path, names))
+
+    def _write(self, rows: DataFrame) -> Parts:
+        return self._measured([self._output.write_part(rows)])
+
+    def _settle(self, rows: DataFrame) -> Parts:
+        if not self._bucketing:
+            return self._write(rows)
+        # Rebalancing brings a bucket's rows together, but splits a bucket too large for one task.
+        bucketed = self._bucketing(rows).hint("rebalance", BUCKET)
+        part = self._output.write_part(bucketed, lambda df: parquet_writer(df).partitionBy(BUCKET))
+        return self._measured(self._output.partitions(part))
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        name = self._output.write_part(rows)
-        return name, self._output.files.size(self._output.path(name))
+    def _measured(self, names: Iterable[str]) -> Parts:
+        return {name: self._output.files.size(self._output.path(name)) for name in names}
 
     def _state(self) -> tuple[Parts, int]:
         state = self._output.state()
-        return (list(zip(state["parts"], state["sizes"])), state["batch_id"]) if state else ([], -1)
+        return (dict(zip(state["parts"], state["sizes"])), state["batch_id"]) if state else ({}, -1)
 
     def _commit(self, parts: Parts, batch_id: int) -> None:
-        names, sizes = zip(*parts)
-        self._output.commit(names, sizes=sizes, batch_id=batch_id, schema=self._schema.jsonValue())
+        sizes, schema = list(parts.values()), self._schema.jsonValue()
+        self._output.commit(list(parts), sizes=sizes, batch_id=batch_id, schema=schema)
+
+
+def _batches(names: Iterable[str]) -> list[str]:
+    """The parts that are no buckets."""
+    return [name for name in names if "/" not in name]
+
+
+def _needs_merging(names: Collection[str]) -> bool:
+    return len(names) > 1 and bool(_batches(names))
+
+
+def _without(parts: Parts, names: Iterable[str]) -> Parts:
+    dropped = set(names)
+    return {name: size for name, size in parts.items() if name not in dropped}

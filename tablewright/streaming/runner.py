@@ -27,8 +27,8 @@ class Pace:
     cluster busy. Without an ``interval`` the stream ends once it has caught up. With one, such as
     ``"1 minute"``, it polls until it is stopped.
 
-    With ``compact``, a merged table is rewritten once the stream has ended, so that any Parquet
-    reader can use it. Turn that off for frequent small catch-ups on a large table.
+    With ``compact``, the buckets of a merged table that the stream has touched are rewritten once
+    it has ended, so that any Parquet reader can use the table. Without it, readers do the merging.
     """
 
     batch_bytes: int | None = None
@@ -71,6 +71,13 @@ class StreamJob:
     def output(self, name: str = _TABLE) -> Output:
         return Output(self._spark, join_path(self._folder, name))
 
+    def layout(self, choose: Callable[[], object]) -> object:
+        """How the table is cut into buckets: a JSON value that is chosen on the first run only."""
+        stored = self.output("layout")
+        if not stored.state():
+            stored.commit([], layout=choose())
+        return stored.state()["layout"]
+
     def append(self, checked: DataFrame, identity: Sequence[str]) -> Loaded:
         """Append a checked stream to its table. Spark's file sink commits each batch once."""
         rows, path = with_part(checked), join_path(self._folder, _TABLE)

@@ -7,10 +7,11 @@ from tablewright import rules
 from tablewright.catalog import COFFEE_FEED, ROW_ID, SALE_COLUMNS, SALE_NAMES, read_table
 from tablewright.operators.columns import assign, rename
 from tablewright.operators.edits import LAST_EDIT
+from tablewright.operators.ranges import RANGE, KeyRanges
 from tablewright.rules import LAST_EDITS_SQL, PRICE_SQL, SALE_EDITS
 from tablewright.sources.feeds import RECORD_ID
 from tablewright.sources.quarantine import QUARANTINE
-from tablewright.streaming.merged_table import MergedTable
+from tablewright.streaming.merged_table import BUCKET, MergedTable
 from tablewright.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _IS_EDIT = "is_edit"
@@ -31,11 +32,12 @@ def daily_revenue(
     """Keep sales, units and revenue per shop and day up to date.
 
     Sales are entered weeks late, so no watermark could ever close a day and a streaming aggregate
-    would keep all days in its state. Instead each batch is totalled alone and added to the table.
+    would keep all days in its state. Instead each batch is totalled alone and added to the table,
+    which is stored by month. A late sale rewrites only its own month.
     """
     job = StreamJob(spark, data_dir, output_dir, "daily_revenue", pace)
     sales = job.table("coffee")
-    totals = MergedTable(job.output(), _daily_totals(sales).schema, _add_totals)
+    totals = MergedTable(job.output(), _daily_totals(sales).schema, _add_totals, _by_month)
     job.for_each_batch(sales, lambda batch, batch_id: totals.add(_daily_totals(batch), batch_id))
     revenue = rules.total_revenue().cast("double").alias("revenue")
     return job.finish(totals).select("shop_id", "sale_date", "n_sales", "total_units", revenue)
@@ -55,13 +57,20 @@ def current_sales(
     """Keep a copy of the sales table current from a stream of edits that come late or twice.
 
     A stored sale remembers its last edit, so an older one that arrives later cannot override it.
-    Edits without a label are quarantined.
+    Edits without a label are quarantined. The copy is stored by ranges of ``row_id``, and a
+    catch-up rewrites only the ranges that it has edited.
     """
     job = StreamJob(spark, data_dir, output_dir, "current_sales", pace)
     edits = job.table("coffee_edits")
     unedited = {name: F.lit(None).cast(edits.schema[name].dataType) for name in SALE_EDITS.order}
     sales = assign(read_table(spark, data_dir, "coffee"), {**unedited, _IS_EDIT: False})
-    target = MergedTable(job.output(), sales.schema, _apply_edits)
+    bounds = job.layout(lambda: KeyRanges.sample(sales, ROW_ID).bounds)
+    ranges = KeyRanges.restore(sales, ROW_ID, bounds)
+
+    def by_range(rows: DataFrame) -> DataFrame:
+        return ranges.assign(rows).withColumnRenamed(RANGE, BUCKET)
+
+    target = MergedTable(job.output(), sales.schema, _apply_edits, by_range)
     quarantine = MergedTable(job.output(QUARANTINE), SALE_EDITS.rejects(edits).schema)
     target.start_from(sales)
 
@@ -87,6 +96,11 @@ def _daily_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("shop_id", day).agg(*rules.sales_totals())
 
 
+def _by_month(totals: DataFrame) -> DataFrame:
+    month = F.year("sale_date") * 100 + F.month("sale_date")
+    return totals.withColumn(BUCKET, F.zeroifnull(month))
+
+
 def _add_totals(totals: DataFrame) -> DataFrame:
     keys = ["shop_id", "sale_date"]
     return totals.groupBy(keys).agg(*(F.sum(n).alias(n) for n in totals.columns if n not in keys))

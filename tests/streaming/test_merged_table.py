@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import CheckpointError
 from tablewright.sources.outputs import Output
-from tablewright.streaming.merged_table import MergedTable
+from tablewright.streaming.merged_table import BUCKET, MergedTable
 from tests.support.compare import rows_of
 
 
@@ -55,3 +55,18 @@ def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, tmp_pat
     table.add(ones(spark, 1), 5)
     with pytest.raises(CheckpointError):
         table.add(ones(spark, 1), 0)
+
+
+def test_many_compactions_of_one_bucket_need_bounded_storage(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    table = MergedTable(
+        output, ones(spark, 1).schema, add_up, lambda rows: rows.withColumn(BUCKET, rows.id % 4)
+    )
+    table.start_from(ones(spark, 50_000))
+    untouched = output.paths()[1:]
+    for batch_id in range(5):
+        table.add(ones(spark, 1), batch_id)
+        table.compact()
+    assert output.paths()[:-1] == untouched
+    assert len(output.unused_paths()) == 2 and len(list(tmp_path.glob("_commits/*.json"))) == 2
+    assert sorted(rows_of(output.read_parquet().groupBy("n").count())) == [(1, 49_999), (6, 1)]

@@ -3,13 +3,16 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright import streaming
 from tablewright.catalog import SCHEMAS
 from tablewright.cli import jobs_in
-from tablewright.errors import CheckpointError
+from tablewright.errors import CheckpointError, MissingInputError
 from tablewright.sources.feeds import RECORD_ID
 from tablewright.sources.outputs import Output
 from tablewright.sources.quarantine import Loaded
@@ -168,3 +171,40 @@ def test_a_table_without_its_checkpoint_is_refused(spark, empty_dir, tmp_path):
     shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=without_checkpoint)
     with pytest.raises(CheckpointError):
         athletes.enrich_arriving_bios(spark, empty_dir, tmp_path / "copy")
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(sales.price_arriving_files, "coffee_csv"), (athletes.current_workbook_results, "workbooks")],
+)
+def test_a_folder_of_files_is_refused_rather_than_ignored(spark, tmp_path, job, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(MissingInputError, match=f"{name}.parquet"):
+        job(spark, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "changes"),
+    [
+        (sales.current_sales, "coffee_edits", {"edit_id": 2**62, "row_id": 5}),
+        (sales.daily_revenue, "coffee", {"row_id": 2**62}),
+        (athletes.current_workbook_results, "workbooks", {"file_id": 2**62}),
+    ],
+)
+def test_one_late_row_rewrites_only_its_bucket(spark, typical_dir, tmp_path, job, name, changes):
+    tables = {table: pq.read_table(f"{typical_dir}/{table}.parquet") for table in ("coffee", name)}
+    for table, rows in tables.items():
+        write_file(tmp_path, table, 0, rows)
+    job(spark, tmp_path, tmp_path / "out")
+    output = Output(spark, next(tmp_path.glob("out/*/table")))
+
+    def stored_files():
+        files = (file for path in output.paths() for file in Path(path).glob("*.parquet"))
+        return {(file, file.stat().st_mtime_ns) for file in files}
+
+    before = stored_files()
+    late = tables[name][:1].to_pylist()[0] | changes
+    write_file(tmp_path, name, 1, pa.Table.from_pylist([late], tables[name].schema))
+    caught_up = job(spark, tmp_path, tmp_path / "out")
+    assert len(before) >= 4 and len(before - stored_files()) == len(stored_files() - before) == 1
+    assert_same_rows(caught_up, job(spark, tmp_path))
