@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.catalog import FEEDS, WORKBOOK_FEED, require_inputs
-from tablewright.cluster import output_folder
 from tablewright.plans import jobs
 from tablewright.plans.run import Run
 
@@ -64,24 +62,3 @@ def run_all_jobs(
         logger.info("%s is in %s", name, run.output(name).folder)
     journal.commit([], run_id=run.run_id, data_dir=run.data_dir, is_finished=True)
     return reduce(DataFrame.unionByName, counts)
-
-
-def restart_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every job, stopping once and starting again, to prove recovery on a given storage.
-
-    The stop falls at the worst moment: the last job has written its files but not committed them.
-    """
-
-    def stop_before_commit(run: Run, name: str) -> DataFrame:
-        run.output(name).write_part(jobs.classified_bios(run))
-        raise _DrillStop
-
-    output_dir = output_folder(spark, output_dir)
-    stopping = {**JOBS, "bios_classify_job": stop_before_commit}
-    with suppress(_DrillStop):
-        run_all_jobs(spark, data_dir, output_dir, to_run=stopping)
-    return run_all_jobs(spark, data_dir, output_dir)
-
-
-class _DrillStop(Exception):
-    """The planned stop of a restart drill."""

@@ -4,7 +4,7 @@ import pytest
 
 from tablewright.catalog import FEEDS
 from tablewright.errors import MissingInputError
-from tablewright.plans.batch import JOBS, restart_drill, run_all_jobs
+from tablewright.plans.batch import JOBS, run_all_jobs
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.feeds import RECORD_ID
 from tablewright.sources.outputs import Output
@@ -39,10 +39,11 @@ def assert_outputs_are_whole(spark, data_dir, output_dir, counts):
         assert_same_rows(loaded.quarantine, rejects(data_dir, feed.name))
 
 
-def test_restart_drill_redoes_only_the_unfinished_job(spark, typical_dir, tmp_path):
-    assert_outputs_are_whole(
-        spark, typical_dir, tmp_path, restart_drill(spark, typical_dir, tmp_path)
-    )
+def test_a_restart_redoes_only_the_unfinished_job(spark, typical_dir, tmp_path):
+    with stopped_at("bios_classify_job", committed=False):
+        run_all_jobs(spark, typical_dir, tmp_path)
+    counts = run_all_jobs(spark, typical_dir, tmp_path)
+    assert_outputs_are_whole(spark, typical_dir, tmp_path, counts)
     unused = {name: len(Output(spark, tmp_path / name).unused_paths()) for name in JOBS}
     assert unused == dict.fromkeys(JOBS, 0) | {"bios_classify_job": 1}
 
