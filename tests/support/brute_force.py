@@ -9,12 +9,35 @@ from decimal import Decimal
 from functools import cache
 from xml.dom import minidom
 
-from tablewright.catalog import FEEDS
-from tablewright.functions.missing import MISSING_TOKENS
 from tests.support.compare import stored_rows
 
 INTEGER_BITS = {"int": 32, "bigint": 64}
 
+# The texts that stand for a missing value, and the columns that each feed's files must have.
+MISSING_TOKENS = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+FEED_COLUMNS = {
+    "coffee_csv": {"Day": "string", "Coffee Type": "string", "Units Sold": "bigint"},
+    "bios_csv": {
+        "athlete_id": "bigint",
+        **dict.fromkeys(["name", "born_date", "born_city", "born_country"], "string"),
+        "height_cm": "double",
+        "weight_kg": "double",
+        "notes": "string",
+    },
+    "workbooks": {
+        "athlete_id": "bigint",
+        "games_year": "int",
+        **dict.fromkeys(["season", "discipline", "event_name", "country", "team"], "string"),
+        "place": "int",
+        "tied": "boolean",
+        "medal": "string",
+        "held_on": "date",
+    },
+}
+
 
 @dataclass
 class File:
@@ -31,7 +54,7 @@ class File:
 @cache
 def files_of(data_dir: str, feed_name: str) -> list[File]:
     """All deliveries of a feed in file order."""
-    (columns,) = [feed.columns for feed in FEEDS if feed.name == feed_name]
+    columns = FEED_COLUMNS[feed_name]
     files = []
     for row in sorted(stored_rows(data_dir, feed_name), key=lambda row: row["file_id"]):
         file = File(row["file_id"], row["file_name"])

@@ -3,8 +3,7 @@
 import math
 import statistics
 
-from tablewright.functions.missing import MISSING_TOKENS
-from tests.support.brute_force import good_records, iso_midnight
+from tests.support.brute_force import MISSING_TOKENS, good_records, iso_midnight
 
 
 def price_and_revenue(drink: str | None, units: int | None) -> tuple[float, float | None]:
