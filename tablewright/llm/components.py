@@ -22,7 +22,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its ``high`` to its ``low`` node."""
     ends = links.toDF("a", "b").where("a != b")
-    return ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node hangs on one other at most, and nothing hangs on those that do."""
-    roles = edges.select("high", F.lit(1)).union(edges.select("low", F.lit(0))).toDF("node", "hangs")
+    roles = edges.select(F.col("high").alias("node"), F.lit(1).alias("hangs"))
+    roles = roles.union(edges.select("low", F.lit(0)))
     counts = roles.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("n"))
     return counts.where("hangs = 1 AND n > 1").isEmpty()

@@ -90,8 +90,14 @@ def match_anchors(ours: Column, theirs: Column) -> Column:
     return let(F.sort_array(merged), compare)
 
 
-def fingerprint_documents(docs: DataFrame, k: int = 5, s: int = 2, unit: str = "words") -> DataFrame:
-    """Add ``anchors`` and ``fingerprint`` to every row. Equal texts, null as empty, get equal ones."""
+def fingerprint_documents(
+    docs: DataFrame, k: int = 5, s: int = 2, unit: str = "words"
+) -> DataFrame:
+    """Add ``anchors`` and ``fingerprint`` to every row, whatever its id.
+
+    Texts with equal symbols get equal ones, and a null text those of an empty one. A fingerprint
+    covers the whole text and grows with it.
+    """
     anchored = docs.withColumn("anchors", syncmer_anchors(F.col("text"), k, s, unit))
     return anchored.withColumn("fingerprint", format_anchors(F.col("anchors")))
 

@@ -12,7 +12,7 @@ from their leader then meet the other blocks, so no link is missed and no task h
 Shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 
 from tablewright.catalog import read_table
 from tablewright.cluster import spread
+from tablewright.functions.classify import where
 from tablewright.llm.components import component_roots
 from tablewright.llm.rows import row_digest, unwrap, wrap
 from tablewright.llm.set_trie import SetTrie
@@ -72,7 +73,7 @@ def similar_groups(
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), block_load: int = BLOCK_LOAD
 ) -> tuple[DataFrame, DataFrame]:
-    """All links ``(a, b)`` between classes of equal sets, and every row's ``doc_id`` and ``class``."""
+    """All links ``(a, b)`` between classes of equal sets, and each ``doc_id`` with its class."""
     join = _Join(docs, similarity, block_load, spanning=False)
     links = join.within_blocks().union(join.across_blocks(join.split_members))
     return links.distinct(), join.rows.select("doc_id", "class")
@@ -148,14 +149,16 @@ class _Join:
 
     def within_blocks(self) -> DataFrame:
         """The links inside each block, which the cell's leader joins."""
-        blocks = F.when(F.col("class") == F.col("leader"), _all_blocks()).otherwise(F.array("block"))
+        blocks = where(F.col("class") == F.col("leader"), _all_blocks(), F.array("block"))
         tile = F.struct("leader", F.col("seat").alias("probing"), F.col("seat").alias("stored"))
-        return self._links(self._members.withColumn("seat", F.explode(blocks)).withColumn("tile", tile))
+        seats = self._members.withColumn("seat", F.explode(blocks))
+        return self._links(seats.withColumn("tile", tile))
 
     def across_blocks(self, probes: DataFrame) -> DataFrame:
         """The links between these members and all other blocks of their cells."""
         visits = probes.withColumn("stored", F.explode(_all_blocks())).where("stored != block")
-        visits = visits.withColumn("tile", F.struct("leader", F.col("block").alias("probing"), "stored"))
+        tile = F.struct("leader", F.col("block").alias("probing"), "stored")
+        visits = visits.withColumn("tile", tile)
         tiles = visits.select("leader", F.col("stored").alias("block"), "tile").distinct()
         hosts = self.split_members.join(tiles, ["leader", "block"])
         return self._links(hosts.unionByName(visits.drop("stored")))
@@ -267,7 +270,8 @@ def _cell_members(rows: DataFrame) -> DataFrame:
     """
     handle = F.xxhash64("class").alias("handle")
     postings = rows.select(handle, F.posexplode("prefix").alias("place", "shingle"))
-    shared = postings.groupBy("shingle").agg((F.min("handle") != F.max("handle")).alias("is_shared"))
+    is_shared = (F.min("handle") != F.max("handle")).alias("is_shared")
+    shared = postings.groupBy("shingle").agg(is_shared)
     shared_by_class = (
         postings.join(shared.where("is_shared"), "shingle", "left_semi")
         .groupBy("handle")
@@ -294,27 +298,35 @@ def _in_blocks(members: DataFrame, block_load: int) -> DataFrame:
     """Add the ``n_blocks`` of each member's cell, and the member's ``block``."""
     n_blocks = F.ceil(F.sum(F.col("n_shingles") + _LOAD_PER_SET) / block_load)
     cells = members.groupBy("leader").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
-    return members.join(cells, "leader").withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks"))
+    block = F.pmod(F.xxhash64("class"), "n_blocks")
+    return members.join(cells, "leader").withColumn("block", block)
 
 
 def _join_tile(
     tile: dict, members: Iterable[dict], levels: np.ndarray, similarity: Similarity, spanning: bool
 ) -> list[tuple[bytes, bytes]]:
     """The links within one block, or from the tile's probing block to its stored one."""
-    classes, blocks, sets = zip(
-        *((row["class"], row["block"], shingle_set(row["content"], similarity.width)) for row in members)
-    )
-    sizes = list(map(len, sets))
-    hashes, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.argsort(_global_order(hashes, levels))
-    tokens = [np.sort(rank[own[counts[own] > 1]]) for own in np.split(index, np.cumsum(sizes)[:-1])]
-    hopeful = [n for n, size in enumerate(sizes) if 100 * len(tokens[n]) >= similarity.percent * size]
-
-    trie, links = SetTrie(tokens, sizes, similarity.percent, spanning), []
+    width, percent = similarity.width, similarity.percent
+    rows = [(row["class"], row["block"], shingle_set(row["content"], width)) for row in members]
+    classes, blocks, sets = zip(*rows)
+    tokens, sizes = _shared_ranks(sets, levels), list(map(len, sets))
+    hopeful = [n for n, size in enumerate(sizes) if 100 * len(tokens[n]) >= percent * size]
+    # Stored sets go first, and among them the most typical ones, which link with the most others.
+    hopeful.sort(key=lambda n: (blocks[n] != tile["stored"], sizes[n] - len(tokens[n])))
+
+    trie, links = SetTrie(tokens, sizes, percent, spanning), []
     is_one_block = tile["probing"] == tile["stored"]
-    for member in sorted(hopeful, key=lambda n: (blocks[n] != tile["stored"], sizes[n] - len(tokens[n]))):
+    for member in hopeful:
         if is_one_block or blocks[member] == tile["probing"]:
-            links += [tuple(sorted([classes[member], classes[other]])) for other in trie.probe(member)]
+            links += [(classes[member], classes[other]) for other in trie.probe(member)]
         if is_one_block or blocks[member] == tile["stored"]:
             trie.insert(member)
-    return links
+    return [(min(link), max(link)) for link in links]
+
+
+def _shared_ranks(sets: Sequence[np.ndarray], levels: np.ndarray) -> list[np.ndarray]:
+    """For each set, the ascending global ranks of those shingles that another set has too."""
+    hashes, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.argsort(_global_order(hashes, levels))
+    per_set = np.split(index, np.cumsum(list(map(len, sets)))[:-1])
+    return [np.sort(rank[own[counts[own] > 1]]) for own in per_set]

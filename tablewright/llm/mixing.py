@@ -68,7 +68,8 @@ def plan_mixture(
     sources = store(weighting(store(sources)))
     targets = _with_targets(sources, share, max_epochs).withColumnRenamed("source", "name")
     epochs = F.zeroifnull(F.try_divide("target", "source_size"))
-    units = number_copies(sizes).join(side_table(targets), F.col("source").eqNullSafe(F.col("name")))
+    is_own_source = F.col("source").eqNullSafe(F.col("name"))
+    units = number_copies(sizes).join(side_table(targets), is_own_source)
 
     draw = F.xxhash64(F.lit(seed), "digest", "copy")
     mass = (epochs - F.floor(epochs)) * F.col("size")

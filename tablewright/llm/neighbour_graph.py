@@ -31,14 +31,15 @@ _PIVOTS_PER_PRODUCT = 128
 
 
 def build_graph(nodes: DataFrame, degree: int = DEGREE, seed: int = 0) -> DataFrame:
-    """The ``neighbours`` of every ``node``, from a stored table of unique nodes and their ``vector``.
+    """The ``neighbours`` of every ``node``, given a stored table of nodes with their ``vector``.
 
     They are its ``degree`` nearest found, as many of those that chose it, and two random ones that
     keep clusters from becoming islands.
     """
     n_nodes, n_dimensions = nodes.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
     neighbourhood_bytes = (2 * degree + 1) * (4 * n_dimensions + 16 * _OFFERS_PER_MEETING)
-    n_blocks = max(ceil(n_nodes * neighbourhood_bytes / _BLOCK_BYTES), task_slots(nodes.sparkSession))
+    slots = task_slots(nodes.sparkSession)
+    n_blocks = max(ceil(n_nodes * neighbourhood_bytes / _BLOCK_BYTES), slots)
 
     dealings = range(ceil(degree / len(_RING_STRIDES)))
     edges = _random_links(nodes, n_nodes, seed, dealings, _RING_STRIDES).withColumns(
@@ -123,7 +124,8 @@ def _introduce(links: pa.Table, known: pa.Table, degree: int) -> pa.Table:
     radius = known["radius"].fill_null(np.inf).to_numpy()
 
     _, pivot = np.unique(links["node"].to_numpy(), return_inverse=True)
-    seats, seat = np.unique(pivot * len(ids) + ids.searchsorted(links["neighbour"]), return_inverse=True)
+    member = ids.searchsorted(links["neighbour"].to_numpy())
+    seats, seat = np.unique(pivot * len(ids) + member, return_inverse=True)
     pivot, member = np.divmod(seats, len(ids))
     column = _ranks(pivot)
     members = np.full((pivot[-1] + 1, column.max() + 1), -1)
@@ -131,7 +133,8 @@ def _introduce(links: pa.Table, known: pa.Table, degree: int) -> pa.Table:
     members[pivot, column] = member
     is_new[pivot, column] = np.bincount(seat, links["is_new"].to_numpy()) > 0
 
-    chunks = [slice(at, at + _PIVOTS_PER_PRODUCT) for at in range(0, len(members), _PIVOTS_PER_PRODUCT)]
+    firsts = range(0, len(members), _PIVOTS_PER_PRODUCT)
+    chunks = [slice(first, first + _PIVOTS_PER_PRODUCT) for first in firsts]
     offers = [_offers(members[chunk], is_new[chunk], matrix, radius) for chunk in chunks]
     node, neighbour, distance = map(np.concatenate, zip(*offers))
     return _nearest(ids, node, neighbour, distance, np.ones(len(node), bool), degree)
@@ -149,7 +152,8 @@ def _offers(
     is_untried = (is_new[:, :, None] | is_new[:, None]) & ~np.eye(members.shape[1], dtype=bool)
     distances[~is_untried] = np.inf
     last_offer = np.sort(distances, axis=2)[:, :, :_OFFERS_PER_MEETING][:, :, -1]
-    limit = np.minimum(np.nextafter(last_offer, np.inf), np.where(members >= 0, radius[members], -np.inf))
+    reach = np.where(members >= 0, radius[members], -np.inf)
+    limit = np.minimum(np.nextafter(last_offer, np.inf), reach)
     pivot, taker, other = np.nonzero(distances < limit[:, :, None])
     return members[pivot, taker], members[pivot, other], distances[pivot, taker, other]
 

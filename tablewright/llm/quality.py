@@ -105,7 +105,8 @@ def _term_counts(content: bytes) -> list[np.ndarray]:
     """A text's term counts, family by family."""
     words = content.lower().split()
     hashes = hash_words(words)
-    classes = np.frombuffer((b" %b " % content).translate(_CLASS_OF_BYTE), np.uint8).astype(np.int16)
+    shape = (b" " + content + b" ").translate(_CLASS_OF_BYTE)
+    classes = np.frombuffer(shape, np.uint8).astype(np.int16)
     trigrams = (classes[:-2] * _N_CLASSES + classes[1:-1]) * _N_CLASSES + classes[2:]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     phrases = hash_runs(hashes, 3)

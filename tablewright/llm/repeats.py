@@ -107,7 +107,7 @@ def _fragment_anchors(content: bytes, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _distinct_texts(docs: DataFrame, length: int) -> DataFrame:
-    """A numbered ``node`` for each text that has a window, with its earliest row and its anchors."""
+    """A numbered ``node`` for each text that has a window, with its earliest row and anchors."""
     fields = pa.struct({"anchors": pa.list_(pa.int64()), "bounds": pa.list_(pa.int32())})
 
     @F.arrow_udf("anchors array<long>, bounds array<int>")
@@ -125,7 +125,8 @@ def _distinct_texts(docs: DataFrame, length: int) -> DataFrame:
             F.first("cut").alias("cut"),
             F.count("*").alias("n_rows"),
         )
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "n_rows", "earliest.*", "cut.*")
+        .withColumn("node", F.monotonically_increasing_id())
+        .select("node", "digest", "n_rows", "earliest.*", "cut.*")
     )
 
 
@@ -233,8 +234,8 @@ def _removed_spans(suspects: DataFrame, firsts: DataFrame, length: int) -> DataF
         return F.sort_array(F.collect_list(F.when(condition, place)))
 
     at, step, starts, ends = map(F.col, ["at", "step", "starts", "ends"])
-    opening = F.filter(starts, lambda start, index: start > F.coalesce(F.get(ends, index - 1), F.lit(-1)))
-    closing = F.filter(ends, lambda end, index: F.coalesce(F.get(starts, index + 1) > end, F.lit(True)))
+    opening = F.filter(starts, lambda start, n: (n == 0) | (start > F.get(ends, n - 1)))
+    closing = F.filter(ends, lambda end, n: (n == F.size(ends) - 1) | (F.get(starts, n + 1) > end))
     return (
         edges(suspects, 1)
         .union(edges(firsts, -1))

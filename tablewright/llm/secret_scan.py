@@ -245,5 +245,6 @@ def _matches(text: Column, rule: Rule, index: int) -> Column:
 def _in_cells(parts: DataFrame, reach: int, margin: int) -> DataFrame:
     """Each part once for every cell that it touches when widened by ``margin``."""
     width = max(reach, 1)
-    first, last = F.floor((F.col("start") - margin) / width), F.floor((F.col("end") + margin) / width)
+    first = F.floor((F.col("start") - margin) / width)
+    last = F.floor((F.col("end") + margin) / width)
     return parts.withColumn("cell", F.explode(F.sequence(first, last)))

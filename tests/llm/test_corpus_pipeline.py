@@ -23,7 +23,8 @@ def folder(spark, table, tmp_path_factory):
     texts += [texts[20], edited(texts[21], 0, 1), "password = made-up-value"]
     docs = documents(spark, [(n, text, "ab"[n % 2]) for n, text in enumerate(texts, 100)])
     path = tmp_path_factory.mktemp("corpus")
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{path}/documents.parquet")
     table(doc_id=range(105, 160), toxic=[1] * 15 + [0] * 40).write.parquet(f"{path}/labels.parquet")
     return str(path)
 

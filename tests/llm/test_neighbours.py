@@ -44,7 +44,8 @@ def test_search_recalls_brute_force_for_indexed_and_new_queries(table, index):
 
 def test_odd_vectors_ties_and_a_large_group_of_copies(table):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 2]), (2, [1, -2]), (2, [9, 9]), (3, [2]), (None, [1, 0])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (None, [1, 0])]
+    rows += [(1, [1, 2]), (2, [1, -2]), (2, [9, 9]), (3, [2])]
     rows += [*enumerate(unusable, 10), *((n, [4, 4]) for n in range(100, 600))]
     vectors = embeddings(table, *zip(*rows))
     found = search(build_index(vectors), vectors.where("vec_id IN (0, 11, 12, 101)"), k=4)

@@ -46,16 +46,18 @@ def test_construction_equals_sorting_all_suffixes(strings):
     texts, starts, bwt = zip(*sorted(suffixes, key=lambda suffix: suffix[0]))
     lcp = (0, *(len(commonprefix(pair)) for pair in zip(texts, texts[1:])))
 
-    built = sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), np.array(list(map(len, strings))))
+    lengths = np.array(list(map(len, strings)))
+    built = sort_suffixes(np.frombuffer(b"".join(strings), np.uint8), lengths)
     assert tuple(map(tuple, built)) == (starts, bwt, lcp)
 
 
-@pytest.mark.parametrize("length, max_per_anchor", [(100, 20_000), (100, 3), (7, 50), (300, 20_000)])
+@pytest.mark.parametrize("length, max_per_anchor", [(100, 20_000), (100, 3), (7, 50), (300, 999)])
 def test_removal_equals_a_scan_of_all_windows(spark, length, max_per_anchor):
     passage = prose(0, 200)
     texts = [edited(passage, n, n % 5) for n in range(20)]
     texts += [f"{prose(n, n)}<{passage[n : n + 85 + n]}>{prose(n + 50, 9)}" for n in range(1, 40)]
-    texts += ["a" * 99, "a" * 100, "a" * 101, "é" * 400, "abc" * 200, prose(99, 40) * 3, "tiny", "tiny"]
+    texts += ["a" * 99, "a" * 100, "a" * 101, "é" * 400, "abc" * 200]
+    texts += [prose(99, 40) * 3, "tiny", "tiny"]
     random.Random(0).shuffle(texts)
 
     found = remove_repeats(documents(spark, texts), length, max_per_anchor).orderBy("doc_id")

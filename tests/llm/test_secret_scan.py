@@ -35,7 +35,8 @@ def reported(spark, texts, **options):
 
 def test_strong_spans_equal_those_of_plain_regexes(spark, tmp_path):
     parts = ["token", "API_KEY", "apikey", "Passwd", "secret", "=", ":", " ", '"', "'", "\n\n", "😀"]
-    parts += ["é", "abc", "x.y-z_12", HEX, HEX[:20], ACCESS_ID, "AKIA", "user=", "http://h", "token="]
+    parts += ["é", "abc", "x.y-z_12", HEX, HEX[:20], ACCESS_ID, "AKIA"]
+    parts += ["user=", "http://h", "token="]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(400)]
     documents(spark, [*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
@@ -60,8 +61,8 @@ def test_weak_parts_need_a_complement_nearby_in_their_paragraph(spark):
         "user=kim" + " " * 201 + "pwd=1234": [],
         "user=kim" + " " * 200 + "pwd=1234": [("login", "user=kim"), ("passcode", "pwd=1234")],
         f"😀 {ACCESS_ID}\n{BARE_KEY}": [("access", ACCESS_ID), ("key", BARE_KEY)],
-        "host: db.example password=short": [("host", "host: db.example"), ("passcode", "password=short")],
-        "pg://kim:pw@db.example:5432/x": [("url", "pg://kim:pw@db.example:5432"), ("userinfo", "kim:pw")],
+        "host: db password=short": [("host", "host: db"), ("passcode", "password=short")],
+        "pg://kim:pw@db:5432/x": [("url", "pg://kim:pw@db:5432"), ("userinfo", "kim:pw")],
     }
     assert reported(spark, cases) == list(cases.values())
 

@@ -22,7 +22,8 @@ def shuffled_ids(docs, **options) -> list:
 
 def test_written_shards_hold_every_document_unchanged(spark, typical_dir, tmp_path):
     listed = document_shards(spark, typical_dir, str(tmp_path))
-    contents = {row["doc_id"]: row["text"].encode() for row in stored_rows(typical_dir, "documents")}
+    rows = stored_rows(typical_dir, "documents")
+    contents = {row["doc_id"]: row["text"].encode() for row in rows}
     expected = [(n, len(text) + 1, zlib.crc32(text), "rows", None) for n, text in contents.items()]
     assert_same_rows(listed.drop("shard", "slot"), expected)
     assert_evenly_filled(listed, 16)
