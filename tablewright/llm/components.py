@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.steps import store
+from tablewright.llm.steps import join_summary, store
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -26,19 +26,19 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the higher neighbours of every node on its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    joined = join_summary(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lower neighbours on the lowest of them."""
     lowest = _lowest_neighbours(edges)
-    moved = edges.join(lowest, F.col("high") == F.col("node")).select("low", "lowest")
+    moved = join_summary(edges, lowest, "high").select("low", "lowest")
     return _downward(moved.union(lowest))
 
 

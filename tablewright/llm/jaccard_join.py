@@ -31,7 +31,7 @@ from tablewright.llm.components import component_roots
 from tablewright.llm.rows import row_digest, unwrap, wrap
 from tablewright.llm.set_trie import SetTrie
 from tablewright.llm.shingles import shingle_set
-from tablewright.llm.steps import side_table, store
+from tablewright.llm.steps import join_summary, side_table, store
 from tablewright.llm.texts import document_key, text_bytes
 
 BLOCK_LOAD = 1_000_000
@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     counted = store(rows.groupBy("group", "doc_id", "row_digest").count())
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_digest"))["row_digest"]
     verdicts = (
-        counted.join(counted.groupBy("group").agg(best.alias("best")), "group")
+        join_summary(counted, counted.groupBy("group").agg(best.alias("best")), "group")
         .withColumn("stays_once", F.col("row_digest") == F.col("best"))
         .where("NOT stays_once OR count > 1")
         .select("row_digest", "stays_once")
@@ -120,7 +120,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_load: int) -> D
     grouped = _with_root(join.rows.drop("prefix"), roots, "class", "group")
     least = grouped.groupBy("group").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return grouped.join(least, "group").select(
+    return join_summary(grouped, least, "group").select(
         "doc_id", "n_shingles", component.alias("component_id"), "row_digest", "group"
     )
 
@@ -273,7 +273,7 @@ def _cell_members(rows: DataFrame) -> DataFrame:
     is_shared = (F.min("handle") != F.max("handle")).alias("is_shared")
     shared = postings.groupBy("shingle").agg(is_shared)
     shared_by_class = (
-        postings.join(shared.where("is_shared"), "shingle", "left_semi")
+        join_summary(postings, shared.where("is_shared"), "shingle", "left_semi")
         .groupBy("handle")
         .agg(F.sort_array(F.collect_set(F.struct("place", "shingle")))["shingle"].alias("shared"))
     )
@@ -290,8 +290,8 @@ def _cell_members(rows: DataFrame) -> DataFrame:
 
     calls = called.select("class", F.explode("shared").alias("shingle"))
     leaders = calls.groupBy("shingle").agg(F.min("class").alias("leader"), F.count("*").alias("n"))
-    cells = calls.join(leaders.where("n > 1"), "shingle").select("leader", "class").distinct()
-    return cells.join(called.select("class", "n_shingles", "n_rows", "key"), "class")
+    cells = join_summary(calls, leaders.where("n > 1"), "shingle").select("leader", "class")
+    return cells.distinct().join(called.select("class", "n_shingles", "n_rows", "key"), "class")
 
 
 def _in_blocks(members: DataFrame, block_load: int) -> DataFrame:
@@ -299,7 +299,7 @@ def _in_blocks(members: DataFrame, block_load: int) -> DataFrame:
     n_blocks = F.ceil(F.sum(F.col("n_shingles") + _LOAD_PER_SET) / block_load)
     cells = members.groupBy("leader").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
     block = F.pmod(F.xxhash64("class"), "n_blocks")
-    return members.join(cells, "leader").withColumn("block", block)
+    return join_summary(members, cells, "leader").withColumn("block", block)
 
 
 def _join_tile(

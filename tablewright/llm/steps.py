@@ -1,6 +1,7 @@
-"""Storing the steps of an operator that takes several passes."""
+"""Storing and joining the steps of an operator that takes several passes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.cluster import broadcast_if_small, materialize
 
@@ -23,3 +24,12 @@ def store(step: DataFrame) -> DataFrame:
 def side_table(step: DataFrame) -> DataFrame:
     """Store a table for a join with the corpus. If it measures small, the texts stay in place."""
     return broadcast_if_small(store(step), max_bytes=MAX_BROADCAST_BYTES)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by ``key``, in such a way that a hot key is split over tasks.
+
+    Spark splits a skewed join only if it shuffles both sides for it, and an aggregate is already
+    partitioned by its key. Passing the key through a generator hides that.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
