@@ -3,18 +3,23 @@
 Each stage takes the session, all that the stage before it kept, and the data folder. All but the
 last return the columns that they were given, whichever further ones these include. An empty table
 stays empty, and null ids, texts and sources are treated as the stages describe.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUT`` to keep every stage's result under ``OUT``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.catalog import read_table
 from tablewright.llm.jaccard_join import Similarity, drop_near_duplicates
 from tablewright.llm.mixing import apply_mixture, cyclic_weights, plan_mixture
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.secret_scan import REDACTED, redact_secrets
-from tablewright.llm.steps import store
 from tablewright.llm.toxicity import corpus_lexicon, drop_toxic
+from tablewright.plans.run import Run
+from tablewright.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each result written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each result saved as Parquet and read again."""
+    job = Run.start(spark, sf_dir, output_dir)
+    docs = job.table("documents")
+    for name, stage in STAGES:
+        docs = job.save(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for one output per stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
