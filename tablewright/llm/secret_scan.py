@@ -198,7 +198,8 @@ def _located_parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     of_rule = Window.partitionBy("key", "rule").orderBy("ordinal")
     in_text = Window.partitionBy("key").orderBy("start")
     return (
-        docs.select(document_key().alias("key"), F.inline(marks))
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.inline(marks))
         .distinct()
         .repartition("key")
         .withColumn("end", F.sum("advance").over(of_rule))

@@ -95,11 +95,12 @@ def test_redaction_masks_values_once_and_leaves_nothing_to_find(spark):
 def test_odd_rows(spark):
     clean = with_clashing_columns(documents(spark, odd_rows()))
     assert_passes_through(clean, redact_secrets(clean))
-    rows = [(1, HEX), (1, HEX), (1, f"{HEX} {HEX}"), (None, HEX), (2, f"{HEX} " * 3_000), (3, None)]
+    rows = [(1, HEX), (1, HEX), (1, f"{HEX} {HEX}"), (None, HEX), (3, None)]
+    rows += [(2, f"{HEX} " * 50_000)]
     docs = with_clashing_columns(documents(spark, rows))
     scanned = scan_secrets(docs)
     assert_passes_through(docs, scanned)
-    assert sorted(map(len, values_of(scanned, "secrets"))) == [0, 1, 1, 1, 2, 3_000]
+    assert sorted(map(len, values_of(scanned, "secrets"))) == [0, 1, 1, 1, 2, 50_000]
 
 
 def test_empty_table(spark):
