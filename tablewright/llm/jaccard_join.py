@@ -87,16 +87,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = _grouped_rows(docs, similarity, BLOCK_LOAD).where("n_shingles > 0")
     counted = store(rows.groupBy("group", "doc_id", "row_digest").count())
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_digest"))["row_digest"]
-    verdicts = (
+    decisions = (
         join_summary(counted, counted.groupBy("group").agg(best.alias("best")), "group")
         .withColumn("stays_once", F.col("row_digest") == F.col("best"))
         .where("NOT stays_once OR count > 1")
         .select("row_digest", "stays_once")
     )
-    verdicts = side_table(verdicts)
-    judged = wrap(docs, row_digest=row_digest(docs)).join(verdicts, "row_digest", "left")
+    decisions = side_table(decisions)
+    judged = wrap(docs, row_digest=row_digest(docs)).join(decisions, "row_digest", "left")
     kept = judged.where("stays_once IS NULL").select("row")
-    if not verdicts.where("stays_once").isEmpty():
+    if not decisions.where("stays_once").isEmpty():
         kept = kept.union(judged.where("stays_once").dropDuplicates(["row_digest"]).select("row"))
     return unwrap(kept)
 
