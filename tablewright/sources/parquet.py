@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.sources.file_order import SERIAL, SPLIT, number_by_file, with_split
-from tablewright.sources.outputs import current_paths
+from tablewright.sources.outputs import Output, current_paths
 
 
 def read_parquet(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -12,7 +12,8 @@ def read_parquet(spark: SparkSession, path: str, numbered: bool = False) -> Data
 
     ``numbered`` adds positions and default labels in file order, for tables without a key.
     """
-    scan = spark.read.parquet(*current_paths(spark, path))
+    paths = current_paths(spark, path)
+    scan = spark.read.parquet(*paths) if paths else Output(spark, path).read_parquet()
     if not numbered:
         return scan
     # Parquet knows a row's index in its whole file, so it does not matter how files are split.
