@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tablewright.filesystem import FileSystem, join_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 128 << 20
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,9 +52,18 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors. It is removed when the application ends.
     """
     spark = df.sparkSession
-    path = join_path(scratch_folder(spark), "rows")
+    folder = scratch_folder(spark)
+    path = join_path(folder, "rows")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a table that :func:`materialize` returned. Any other DataFrame is left alone."""
+    if folder := _MATERIALIZED.pop(stored, None):
+        FileSystem(stored.sparkSession, folder).remove(folder)
 
 
 def local_table(spark: SparkSession, table: pa.Table) -> DataFrame:
