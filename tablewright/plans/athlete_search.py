@@ -21,9 +21,9 @@ FIRST_NAME = 'first_name =="Ahmet"'
 
 _VERY_TALL = "height_cm > 220 AND NOT isnan(height_cm)"
 _TALL_HEAVY = "height_cm > 215 AND weight_kg > 130 AND NOT (isnan(height_cm) OR isnan(weight_kg))"
-_NAME_MATCH = f"regexp_matches(name, '{NAME_PATTERN}')"
-_NO_VOWELS = f"NOT regexp_matches(name, '[{VOWELS}]')"
-_NO_LETTERS = f"NOT regexp_matches(name, '[{COMMON_LETTERS}]')"
+_NAME_MATCH = "(contains(name, 'Mohammad') OR contains(name, 'Jesus'))"
+_NO_VOWELS = "NOT regexp_matches(name, '[AEIOUaeiou]')"
+_NO_LETTERS = "NOT regexp_matches(name, '[AaEeKkSsUuIiYyOo]')"
 _TALL_IN_COUNTRY = "born_country = 'TUR' AND height_cm >= 180 AND NOT isnan(height_cm)"
 _COUNTRY_NAME = f"{_TALL_IN_COUNTRY} AND contains(name, 'Ahmet')"
 _COUNTRY_BUILD = f"{_TALL_IN_COUNTRY} AND weight_kg >= 90 AND NOT isnan(weight_kg)"
