@@ -62,12 +62,17 @@ class Similarity:
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_load: int = BLOCK_LOAD
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row, and its ``row_digest``.
+    """``doc_id``, ``n_shingles`` and ``component_id``, and no other column, for every row.
 
     The component id is the least id that links lead to, the row's own included. Null ids are
     passed over in that. Rows link by their texts alone, also where they share an id.
     """
-    return _grouped_rows(docs, similarity, block_load).drop("group")
+    grouped = _grouped_rows(docs, similarity, block_load)
+    least = grouped.groupBy("group").agg(F.min("doc_id").alias("least"))
+    component = where(F.col("n_shingles") > 0, F.col("least"), F.col("doc_id"))
+    return join_summary(grouped, least, "group").select(
+        "doc_id", "n_shingles", component.alias("component_id")
+    )
 
 
 def similar_pairs(
@@ -104,10 +109,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where links need 90% in common of all three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return similar_groups(docs, Similarity(width=3, percent=90)).drop("row_digest")
+    return similar_groups(docs, Similarity(width=3, percent=90))
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, block_load: int) -> DataFrame:
+    """Every row's description, and as its ``group`` the least class of its component."""
     join = _Join(docs, similarity, block_load, spanning=True)
     roots = component_roots(join.within_blocks())
     if not join.split_members.isEmpty():
@@ -116,13 +122,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_load: int) -> D
         strays = store(members.where("own_root != leader_root").select(join.split_members.columns))
         if not strays.isEmpty():
             roots = component_roots(roots.union(join.across_blocks(strays)))
-
-    grouped = _with_root(join.rows.drop("prefix"), roots, "class", "group")
-    least = grouped.groupBy("group").agg(F.min("doc_id").alias("least"))
-    component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return join_summary(grouped, least, "group").select(
-        "doc_id", "n_shingles", component.alias("component_id"), "row_digest", "group"
-    )
+    return _with_root(join.rows.drop("prefix"), roots, "class", "group")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
