@@ -1,8 +1,9 @@
 """Sorting the suffixes of many strings column by column, after Bauer, Cox and Rosone.
 
 The construction starts from the empty suffix of every string. Each step prepends one more symbol
-to every string at once. The Burrows-Wheeler transform so far tells where the longer suffixes
-belong and what they share with their neighbours, and one sequential merge inserts them.
+to every string that reaches that column. The Burrows-Wheeler transform so far tells where the
+longer suffixes belong and what they share with their neighbours, and one sequential merge inserts
+them.
 """
 
 from typing import NamedTuple
@@ -24,34 +25,46 @@ class SortedSuffixes(NamedTuple):
 
 def sort_suffixes(data: np.ndarray, lengths: np.ndarray) -> SortedSuffixes:
     """Sort the suffixes of the strings that lie end to end in ``data``, the empty ones first."""
-    ends = np.cumsum(lengths)
-    symbols = np.append(0, data.astype(np.uint16) + 1)
-    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
-    before = symbols.copy()
-    before[ends - lengths] = 0
-
-    starts = ends.astype(np.int32)
-    bwt = symbols[ends] * (lengths > 0)
-    lcp = np.zeros(len(lengths), np.min_scalar_type(lengths.max(initial=0)))
-    is_newest = np.ones(len(lengths), bool)
-    for column in range(lengths.max(initial=0)):
-        # In the order of the symbols before them, the suffixes so far are in the order of their
-        # extensions. Whole strings have none, and the empty suffixes extend nothing.
-        extended = np.argsort(bwt, kind="stable")[np.count_nonzero(lengths <= column) :]
-        ranks = np.flatnonzero(is_newest.take(extended))
-        new_starts = starts[extended[ranks]] - 1
-        touched = np.concatenate([ranks, ranks + 1])
-        touched, shared = _common_prefixes(bwt, lcp, extended, touched)
-
-        places = len(lengths) + ranks
-        is_newest = np.zeros(len(bwt) + len(places), bool)
-        is_newest[places] = True
-        is_older = ~is_newest
-        starts = _merged(starts, is_older, new_starts, places)
-        bwt = _merged(bwt, is_older, before[new_starts], places)
-        lcp = _merged(lcp, is_older, 0, places)
-        lcp[len(lengths) + touched] = shared
-    return SortedSuffixes(starts, bwt, lcp)
+    n_strings, firsts = len(lengths), np.cumsum(lengths) - lengths
+    symbols = data.astype(np.min_scalar_type(int(data.max(initial=0)) + 1)) + 1
+    bwt = np.zeros(n_strings, symbols.dtype)
+    lcp = np.zeros(n_strings, np.min_scalar_type(lengths.max(initial=0)))
+    # Where the newest suffixes stand, and at those places the offset of the symbol before them.
+    places, cursors = np.arange(0), np.zeros(n_strings + len(data), np.int64)
+
+    for column in range(lengths.max(initial=0), 0, -1):
+        joining = np.flatnonzero(lengths == column)
+        cursors[joining] = firsts[joining] + column - 1
+        places = np.concatenate([joining, places])
+        bwt[places] = symbols[cursors[places]]
+
+        extended = _extension_order(bwt, np.count_nonzero(lengths < column))
+        ranks = np.flatnonzero(_marked(len(bwt), places).take(extended))
+        touched, shared = _common_prefixes(bwt, lcp, extended, np.concatenate([ranks, ranks + 1]))
+
+        places = n_strings + ranks
+        cursors[places] = cursors[extended[ranks]] - 1
+        is_older = ~_marked(len(bwt) + len(places), places)
+        bwt, lcp = _spaced(bwt, is_older), _spaced(lcp, is_older)
+        lcp[n_strings + touched] = shared
+    return SortedSuffixes(_suffix_starts(bwt, firsts + lengths), bwt, lcp)
+
+
+def _extension_order(bwt: np.ndarray, n_blank: int) -> np.ndarray:
+    """The suffixes that have a symbol before them, in the order they take once extended by it."""
+    return np.argsort(bwt, kind="stable")[n_blank:]
+
+
+def _suffix_starts(bwt: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Walk all strings backwards through the finished transform, noting the offsets."""
+    extension = np.zeros(len(bwt), np.int64)
+    extension[_extension_order(bwt, len(ends))] = np.arange(len(ends), len(bwt))
+    starts, places, offsets = np.zeros(len(bwt), np.int64), np.arange(len(ends)), ends
+    while len(places):
+        starts[places] = offsets
+        goes_on = bwt[places] > 0
+        places, offsets = extension[places[goes_on]], offsets[goes_on] - 1
+    return starts
 
 
 def _common_prefixes(
@@ -72,10 +85,14 @@ def _common_prefixes(
     return ranks[alike], np.minimum.reduceat(padded, stretches)[::2] + 1
 
 
-def _merged(
-    older: np.ndarray, is_older: np.ndarray, newest: np.ndarray | int, places: np.ndarray
-) -> np.ndarray:
-    merged = np.empty(len(is_older), older.dtype)
-    merged[is_older] = older
-    merged[places] = newest
-    return merged
+def _marked(length: int, places: np.ndarray) -> np.ndarray:
+    marks = np.zeros(length, bool)
+    marks[places] = True
+    return marks
+
+
+def _spaced(older: np.ndarray, is_older: np.ndarray) -> np.ndarray:
+    """A copy with a blank wherever a new suffix comes in."""
+    spaced = np.zeros(len(is_older), older.dtype)
+    spaced[is_older] = older
+    return spaced

@@ -31,7 +31,7 @@ MIN_LENGTH = 100
 MAX_PER_ANCHOR = 20_000
 
 # Small enough for a collection's arrays to stay in the processor's cache.
-_FRAGMENTS_PER_COLLECTION = 1_000
+_FRAGMENTS_PER_COLLECTION = 2_000
 
 
 def remove_repeats(
@@ -200,12 +200,19 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_runs(collection: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """An anchor's fragments come in corpus order, so the least offset of equal windows is first."""
+    """An anchor's fragments come in corpus order, so the least offset of equal windows is first.
+
+    The windows of one fragment all differ, so a fragment that is alone needs no sorting.
+    """
     lengths = pc.binary_length(collection["content"]).to_numpy()
     data = np.frombuffer(b"".join(collection["content"].to_pylist()), np.uint8)
-    starts, _, lcp = (column[len(lengths) :] for column in sort_suffixes(data, lengths))
-    is_first = np.zeros(len(data), bool)
-    is_first[np.minimum.reduceat(starts, np.flatnonzero(lcp < length))] = True
+    _, per_anchor = np.unique(collection["anchor"].to_numpy(), return_counts=True)
+    is_alone = np.repeat(per_anchor == 1, per_anchor)
+    is_first = np.repeat(is_alone, lengths)
+    contested = np.flatnonzero(~is_first)
+    suffixes = sort_suffixes(data[contested], lengths[~is_alone])
+    starts, _, lcp = (column[np.count_nonzero(~is_alone) :] for column in suffixes)
+    is_first[contested[np.minimum.reduceat(starts, np.flatnonzero(lcp < length))]] = True
 
     n_windows = lengths - length + 1
     fragment = np.repeat(np.arange(len(lengths)), n_windows)
