@@ -24,7 +24,7 @@ from tablewright.cluster import shuffle_width, spread
 from tablewright.llm.collection_bwt import sort_suffixes
 from tablewright.llm.rows import digest, unwrap, wrap
 from tablewright.llm.shingles import scramble
-from tablewright.llm.steps import side_table, store
+from tablewright.llm.steps import join_summary, side_table, store
 from tablewright.llm.texts import cut_spans, document_key, text_bytes
 
 MIN_LENGTH = 100
@@ -140,7 +140,7 @@ def _suspect_fragments(texts: DataFrame, max_per_anchor: int) -> DataFrame:
     repeated = postings.groupBy("anchor").count().where("count > 1")
     is_crowded = (F.col("count") > max_per_anchor).alias("is_crowded")
     fragment = F.struct("anchor", "start", "n_windows", is_crowded)
-    joined = postings.join(repeated, "anchor")
+    joined = join_summary(postings, repeated, "anchor")
     return joined.groupBy("node").agg(F.collect_list(fragment).alias("fragments"))
 
 
