@@ -48,11 +48,11 @@ def remove_repeats(
         raise ValueError("length must be positive")
     content = text_bytes()
     texts = store(_distinct_texts(spread(docs), length))
-    suspects = store(_suspect_fragments(texts, max_per_anchor))
-    wanted = suspects.join(texts.select("node", "key", "origin"), "node")
+    suspects = _suspect_fragments(texts, max_per_anchor)
+    suspects = side_table(suspects.join(texts.select("node", "key", "origin"), "node"))
     fragments = (
         docs.select(document_key().alias("key"), content.alias("content"))
-        .join(side_table(wanted), "key")
+        .join(suspects, "key")
         .select("node", "origin", "content", F.inline("fragments"))
         .withColumn("content", _slice(F.col("start"), F.col("n_windows") + length - 1))
     )
