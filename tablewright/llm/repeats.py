@@ -46,28 +46,22 @@ def remove_repeats(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    content = text_bytes()
     texts = store(_distinct_texts(spread(docs), length))
     suspects = _suspect_fragments(texts, max_per_anchor)
     suspects = side_table(suspects.join(texts.select("node", "key", "origin"), "node"))
-    fragments = (
-        docs.select(document_key().alias("key"), content.alias("content"))
-        .join(suspects, "key")
-        .select("node", "origin", "content", F.inline("fragments"))
-        .withColumn("content", _slice(F.col("start"), F.col("n_windows") + length - 1))
-    )
-    firsts = _first_windows(_split_crowded(store(_earliest(fragments)), length), length)
+    fragments = store(_earliest(_cut_out(docs, suspects, length)))
+    firsts = _first_windows(_split_crowded(fragments, length), length)
 
     spans = _removed_spans(suspects.select("node", F.inline("fragments")), firsts, length)
-    verdicts = texts.join(spans, "node", "left").where("spans IS NOT NULL OR n_rows > 1")
-    verdicts = side_table(verdicts.select("digest", F.col("origin.doc_id").alias("first"), "spans"))
+    affected = texts.join(spans, "node", "left").where("spans IS NOT NULL OR n_rows > 1")
+    affected = side_table(affected.select("digest", "n_rows", "origin.doc_id", "spans"))
 
     content = F.coalesce("row.text", F.lit("")).cast("binary")
-    is_copy = F.col("is_judged") & ~F.col("first").eqNullSafe(F.col("row.doc_id"))
+    is_copy = (F.col("n_rows") > 1) & ~F.col("doc_id").eqNullSafe(F.col("row.doc_id"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length(content).alias("end")))
     judged = (
         wrap(docs, digest=digest(text_bytes()))
-        .join(verdicts.withColumn("is_judged", F.lit(True)), "digest", "left")
+        .join(affected, "digest", "left")
         .withColumn("removed", F.when(is_copy, whole).otherwise(F.coalesce("spans", F.array())))
     )
     return unwrap(judged, "removed", kept=cut_spans(content, F.col("removed")))
@@ -144,6 +138,18 @@ def _suspect_fragments(texts: DataFrame, max_per_anchor: int) -> DataFrame:
     return joined.groupBy("node").agg(F.collect_list(fragment).alias("fragments"))
 
 
+def _cut_out(docs: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """One row per suspect fragment, with its bytes as ``content``."""
+    # As the generator names the text, Spark copies that once per row and not once per fragment.
+    fragments = F.inline(F.when(F.length("content") > 0, F.col("fragments")))
+    return (
+        docs.select(document_key().alias("key"), text_bytes().alias("content"))
+        .join(suspects, "key")
+        .select("node", "origin", "content", fragments)
+        .withColumn("content", _slice(F.col("start"), F.col("n_windows") + length - 1))
+    )
+
+
 def _slice(offset: Column, n_bytes: Column | int) -> Column:
     return F.substring("content", offset + 1, n_bytes)
 

@@ -74,6 +74,11 @@ def test_stored_documents(spark, typical_dir):
     assert_same_rows(document_repeats(spark, typical_dir), expected)
 
 
+def test_a_very_long_text_that_repeats_itself(spark):
+    (row,) = remove_repeats(documents(spark, ["some words " * 300_000])).drop("text").collect()
+    assert row.kept == b"some words " and row.removed == [(11, 3_300_000)]
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     cleaned = remove_repeats(docs)
