@@ -5,12 +5,14 @@ nodes of all beams with the graph, measures their neighbours and keeps the neare
 the graph nor the vectors are ever gathered in one place.
 
 A small sample of the queries is also answered by brute force. If the search recalls too few of
-those answers, it goes on with a beam twice as wide.
+those answers, it goes on with a wider beam. The runners-up are kept in reserve for that, so no
+node has to be visited again.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ _N_ENTRY_NODES = 32
 # A hop visits this share of a beam. The search rests when less than that share of it is open.
 _SHARE_PER_HOP = 0.25
 _RESTING_SHARE = 0.05
+_WIDENING = 1.5
 
 _log = logging.getLogger(__name__)
 
@@ -88,14 +91,14 @@ def search(
         # A beam that has room for every node is searched to its end.
         n_tolerated = _RESTING_SHARE * width * n_queries if width < n_nodes else 0
         beams = store(_hop(beams, index, queries, width))
-        if beams.where("is_open").count() > n_tolerated:
+        if beams.where("is_next").count() > n_tolerated:
             continue
         recall = _recall(beams, truth)
         _log.info("recall %.3f on %d queries with a beam of %d", recall, len(probes), width)
         if recall >= min_recall or width >= n_nodes:
             return _ranked_ids(beams, index, k)
-        width *= 2
-        beams = _trimmed(beams.withColumn("is_open", F.lit(True)), width)
+        width = ceil(width * _WIDENING)
+        beams = _trimmed(beams, width)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,18 +134,20 @@ def _measured(reached: DataFrame, index: NeighbourIndex, queries: DataFrame) ->
 
 
 def _trimmed(seen: DataFrame, width: int) -> DataFrame:
-    """The beams, with the open nodes that are next and the ``radius`` of a beam that is full."""
+    """The beams and their reserves, with the nodes that are next and, if full, the ``radius``."""
+    n_kept = ceil(width * _WIDENING)
     merged = (
         seen.repartition("query_id")
         .groupBy("query_id", "node")
         .agg(F.min("distance").alias("distance"), F.min("is_open").alias("is_open"))
     )
-    last_distance = F.when(F.col("rank") == width, F.col("distance"))
+    last_distance = F.when(F.col("rank") == n_kept, F.col("distance"))
     turn = F.count_if("is_open").over(Window.partitionBy("query_id").orderBy("distance", "node"))
-    return _first(merged, width, _rank("distance", "node")).withColumns(
+    is_due = (F.col("rank") <= width) & (turn <= ceil(_SHARE_PER_HOP * width))
+    return _first(merged, n_kept, _rank("distance", "node")).withColumns(
         {
             "radius": F.max(last_distance).over(Window.partitionBy("query_id")),
-            "is_next": F.col("is_open") & (turn <= max(1, _SHARE_PER_HOP * width)),
+            "is_next": F.col("is_open") & is_due,
         }
     )
 

@@ -29,9 +29,12 @@ def test_descent_finds_most_true_neighbours_of_every_node(index):
     assert np.mean(found) >= 0.85
 
 
-def test_search_recalls_brute_force_for_indexed_and_new_queries(table, index):
+def test_search_recalls_brute_force_for_indexed_and_new_queries(table, index, caplog):
+    caplog.set_level("INFO", "tablewright")
     queries = {n: POINTS[n] for n in range(0, 2_000, 20)} | {-n: -POINTS[n] for n in range(1, 100)}
-    found = search(index, embeddings(table, queries, queries.values()), beam_width=24).toPandas()
+    asked = embeddings(table, queries, queries.values())
+    found = search(index, asked, beam_width=16, min_recall=0.99).toPandas()
+    assert "with a beam of 24" in caplog.text
     recalls = []
     for query_id, rows in found.sort_values("rank").groupby("query_id"):
         exact = distances(queries[query_id])
@@ -39,7 +42,7 @@ def test_search_recalls_brute_force_for_indexed_and_new_queries(table, index):
         assert rows["score"].tolist() == pytest.approx(exact[rows["vec_id"]], rel=1e-12)
         nearest = [n for n in np.argsort(exact) if n != query_id][:10]
         recalls.append(np.isin(nearest, rows["vec_id"]).mean())
-    assert len(recalls) == len(queries) and np.mean(recalls) >= 0.9
+    assert len(recalls) == len(queries) and np.mean(recalls) >= 0.97
 
 
 def test_odd_vectors_ties_and_a_large_group_of_copies(table):
