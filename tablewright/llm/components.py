@@ -15,7 +15,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = store(_downward(links))
     while not _is_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)), replacing=edges)
     return edges.toDF("node", "root")
 
 

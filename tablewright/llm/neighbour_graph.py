@@ -47,7 +47,7 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, seed: int = 0) -> DataFr
     )
     edges = store(edges)
     for _ in range(MAX_PASSES):
-        edges = store(_improved(edges, nodes, degree, n_blocks))
+        edges = store(_improved(edges, nodes, degree, n_blocks), replacing=edges)
         if edges.where("is_new").count() <= SETTLED_SHARE * degree * n_nodes:
             break
 

@@ -90,7 +90,7 @@ def search(
     while True:
         # A beam that has room for every node is searched to its end.
         n_tolerated = _RESTING_SHARE * width * n_queries if width < n_nodes else 0
-        beams = store(_hop(beams, index, queries, width))
+        beams = store(_hop(beams, index, queries, width), replacing=beams)
         if beams.where("is_next").count() > n_tolerated:
             continue
         recall = _recall(beams, truth)

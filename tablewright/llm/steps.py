@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.cluster import broadcast_if_small, materialize
+from tablewright.cluster import broadcast_if_small, discard, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(step: DataFrame) -> DataFrame:
-    """Compute a step into the shared folder, and free the shuffle files that it no longer needs."""
+def store(step: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute a step into the shared folder. Its shuffle files and the step it replaces then go."""
     settings = step.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(step)
+        stored = materialize(step)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    if replacing is not None:
+        discard(replacing)
+    return stored
 
 
 def side_table(step: DataFrame) -> DataFrame:
