@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +23,7 @@ from tablewright.operators.positions import running_total
 from tablewright.sources.outputs import Output
 
 BUCKET_BYTES = 16 << 20
+MAX_TASKS = 200_000
 
 # What a row is taken to occupy in a bucket besides its text.
 _ROW_OVERHEAD_BYTES = 128
@@ -44,7 +45,7 @@ def shuffle_into_shards(
     draws = store(rows.select("draw", "size"))
     n_rows, n_bytes = draws.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     n_buckets = max(1, ceil((n_bytes + n_rows * _ROW_OVERHEAD_BYTES) / bucket_bytes))
-    bucket = F.pmod("draw", F.lit(n_buckets)).alias("bucket")
+    bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
     counts = store(draws.groupBy(bucket).count())
     starts = running_total(counts, "bucket", F.col("count"), "start", n_buckets)
 
@@ -59,19 +60,22 @@ def shuffle_into_shards(
 
     scattered = rows.select("row", "digest", "copy", bucket)
     schema = scattered.select("row", F.col("copy").alias("position")).schema.toNullable()
-    buckets = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
+    buckets = _by_bucket(scattered, n_buckets).cogroup(_by_bucket(starts, n_buckets))
     shard, slot = _shard_and_slot(F.col("position"), n_rows, n_shards)
     return unwrap(buckets.applyInArrow(shuffle_bucket, schema), shard=shard, slot=slot)
 
 
-def write_shards(docs: DataFrame, folder: str, n_shards: int, seed: int = 0) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Save :func:`shuffle_into_shards` as an output with a subfolder per shard, and read it back.
 
-    Within every file the slots ascend.
+    Within every file the slots ascend. Larger buckets give larger files.
     """
     output = Output(docs.sparkSession, folder)
+    sharded = shuffle_into_shards(docs, n_shards, seed, bucket_bytes)
     output.replace(
-        shuffle_into_shards(docs, n_shards, seed).sortWithinPartitions("shard", "slot"),
+        sharded.sortWithinPartitions("shard", "slot"),
         lambda rows: rows.write.format("parquet").partitionBy("shard"),
     )
     return output.read_parquet()
@@ -91,6 +95,11 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    """Deal the buckets out to tasks in turn. Hashing would give some tasks many more."""
+    return rows.repartitionById(min(n_buckets, MAX_TASKS), "bucket").groupBy("bucket")
+
+
 def _shard_and_slot(position: Column, n_rows: int, n_shards: int) -> tuple[Column, Column]:
     """Cut the order into stretches, of which the first ``n_rows % n_shards`` have a row more."""
     length, n_longer = divmod(n_rows, n_shards)
