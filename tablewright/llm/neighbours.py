@@ -134,14 +134,17 @@ def _measured(reached: DataFrame, index: NeighbourIndex, queries: DataFrame) ->
 
 
 def _trimmed(seen: DataFrame, width: int) -> DataFrame:
-    """The beams and their reserves, with the nodes that are next and, if full, the ``radius``."""
+    """The beams and their reserves, with the nodes that are next.
+
+    Once a beam is full, its ``radius`` is the furthest distance held. Nothing beyond is taken in.
+    """
     n_kept = ceil(width * _WIDENING)
     merged = (
         seen.repartition("query_id")
         .groupBy("query_id", "node")
         .agg(F.min("distance").alias("distance"), F.min("is_open").alias("is_open"))
     )
-    last_distance = F.when(F.col("rank") == n_kept, F.col("distance"))
+    last_distance = F.when(F.col("rank") >= width, F.col("distance"))
     turn = F.count_if("is_open").over(Window.partitionBy("query_id").orderBy("distance", "node"))
     is_due = (F.col("rank") <= width) & (turn <= ceil(_SHARE_PER_HOP * width))
     return _first(merged, n_kept, _rank("distance", "node")).withColumns(
