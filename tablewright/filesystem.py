@@ -1,12 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{},"
+# Scheme, authority and path. Hadoop prints the path as it is, without percent escapes.
+_LOCATION = re.compile(r"(?:([^:/]+):(?://([^/]*))?)?(.*)", re.DOTALL)
+_ARROW_SCHEMES = {"": "file", "s3a": "s3"}
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -19,6 +26,34 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A full path as Arrow addresses it. Python tasks need this, having no Hadoop client."""
+    scheme, authority, rest = _LOCATION.fullmatch(path).groups("")
+    files, root = _arrow_root(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return files, root.rstrip("/") + rest
+
+
+def arrow_reaches(path: str) -> bool:
+    """Whether Arrow knows a file's storage and finds the file without Hadoop's settings."""
+    try:
+        files, location = arrow_location(path)
+        return files.get_file_info(location).is_file
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def read_bytes(path: str) -> bytes:
+    """The content of a file that :func:`arrow_reaches`."""
+    files, location = arrow_location(path)
+    with files.open_input_file(location) as stream:
+        return stream.read()
+
+
+@cache
+def _arrow_root(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    return arrow_fs.FileSystem.from_uri(uri)
+
+
 class ListedFile(NamedTuple):
     """A file, with the names that lead to it from the folder that was listed."""
 
@@ -96,8 +131,10 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def create_folder(self, path: str) -> None:
+    def create_folder(self, path: str) -> str:
+        """Create a folder with its parents, and return its full path."""
         self._fs.mkdirs(self._path(path))
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def create_session_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder in ``parent`` that goes when the application ends."""

@@ -1,55 +1,92 @@
 """A folder of delivered files as a deliveries table.
 
 Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. A delivery
-must be loaded or reported, so the folder is listed here and Spark only supplies the contents.
+must be loaded or reported, so the folder is listed here. Spark supplies the contents that it sees,
+and tasks fetch the hidden ones through Arrow.
 """
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.cluster import broadcast_if_small, local_table, scratch_folder
-from tablewright.filesystem import FileSystem, ListedFile, join_path
+from tablewright.filesystem import FileSystem, ListedFile, arrow_reaches, join_path, read_bytes
 from tablewright.sources.outputs import current_paths
 
+# A task fetches hidden files until it holds this much, each counting as a little more than it is.
+TASK_BYTES = 64 << 20
+OPEN_COST_BYTES = 1 << 20
+
 # The bookkeeping of Spark, Hadoop and file browsers, and uploads that are still under way.
 _MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\..*\.crc|.*\._COPYING_")
-_LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "path": pa.string()})
+_LISTING = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "length": pa.int64()})
+_COLUMNS = ("file_id", "file_name", "content", "length")
+
+_Numbered = dict[int, ListedFile]
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Every file at a path or glob pattern, or in the current content of an output.
 
     The columns are ``file_id`` in name order, ``file_name``, ``content`` and its ``length``. Only
-    markers such as ``_SUCCESS`` are left out. Spark refuses files of 2 GiB or more.
+    markers such as ``_SUCCESS`` are left out. Spark refuses files of 2 GiB or more. On storage
+    that only Hadoop can open, hidden files are first copied to scratch space, one after another.
     """
     roots, files = current_paths(spark, path), FileSystem(spark, str(path))
     listed = sorted({file for root in roots for file in files.walk(root, _MARKERS.fullmatch)})
-    copies = _visible_copies(spark, files, listed)
-    sources = [copies.get(file.path, file.path) if file.size else None for file in listed]
-    paths = [file.path for file in listed]
-    listing = pa.table([range(len(paths)), paths, sources], schema=_LISTING)
+    empty, hidden, visible = {}, {}, {}
+    for file_id, file in enumerate(listed):
+        if not file.size:
+            empty[file_id] = file
+        elif any(name[0] in "_." for name in file.names):
+            hidden[file_id] = file
+        else:
+            visible[file_id] = file
+
+    parts = [_scan(spark, roots, visible, [file.path for file in visible.values()])]
+    if empty:
+        parts.append(local_table(spark, _listing(empty)).withColumn("content", F.lit(b"")))
+    if hidden:
+        is_reached = arrow_reaches(next(iter(hidden.values())).path)
+        parts.append(_fetch(spark, hidden) if is_reached else _scan_copies(spark, files, hidden))
+    return reduce(DataFrame.union, [part.select(*_COLUMNS) for part in parts])
+
+
+def _listing(numbered: _Numbered) -> pa.Table:
+    files = numbered.values()
+    columns = [list(numbered), [file.path for file in files], [file.size for file in files]]
+    return pa.table(columns, schema=_LISTING)
+
 
+def _scan(
+    spark: SparkSession, roots: Sequence[str], numbered: _Numbered, paths: Sequence[str]
+) -> DataFrame:
+    """The numbered files as Spark reads them, each from its one of ``paths`` under the roots."""
+    listing = _listing(numbered).drop("length").append_column("path", pa.array(paths, pa.string()))
+    names = broadcast_if_small(local_table(spark, listing), listing.nbytes)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    names = local_table(spark, listing)
-    deliveries = (
-        reader.load([*roots, *copies.values()])
-        .join(broadcast_if_small(names, listing.nbytes), "path")
-        .select("file_id", "file_name", "content", "length")
-    )
-    if all(sources):
-        return deliveries
-    empty = names.where(F.col("path").isNull())
-    return deliveries.union(empty.select("file_id", "file_name", F.lit(b""), F.lit(0)))
-
-
-def _visible_copies(
-    spark: SparkSession, files: FileSystem, listed: Sequence[ListedFile]
-) -> dict[str, str]:
-    """Copy the files that Spark would hide to scratch space, under names that it reads."""
-    hidden = [file.path for file in listed if any(name[0] in "_." for name in file.names)]
-    folder = scratch_folder(spark) if hidden else ""
-    return {path: files.copy(path, join_path(folder, str(n))) for n, path in enumerate(hidden)}
+    return reader.load(list(roots)).join(names, "path")
+
+
+def _scan_copies(spark: SparkSession, files: FileSystem, hidden: _Numbered) -> DataFrame:
+    folder = scratch_folder(spark)
+    copies = [files.copy(file.path, join_path(folder, str(n))) for n, file in hidden.items()]
+    return _scan(spark, [folder], hidden, copies)
+
+
+def _fetch(spark: SparkSession, hidden: _Numbered) -> DataFrame:
+    costs = [file.size + OPEN_COST_BYTES for file in hidden.values()]
+    tasks = [start // TASK_BYTES for start in accumulate(costs[:-1], initial=0)]
+    listing = _listing(hidden).append_column("task", pa.array(tasks, pa.int32()))
+    dealt = local_table(spark, listing).repartitionById(tasks[-1] + 1, "task")
+    return dealt.withColumn("content", F.arrow_udf(_contents, T.BinaryType())("file_name"))
+
+
+def _contents(paths: pa.Array) -> pa.Array:
+    return pa.array(map(read_bytes, paths.to_pylist()), pa.binary())
