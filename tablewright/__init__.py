@@ -38,6 +38,7 @@ from tablewright.operators.labels import (
     set_labels,
     slice_default_labels,
     slice_labels,
+    slice_labels_in_order,
 )
 from tablewright.operators.learning import fit_classes, fit_line
 from tablewright.operators.ordering import desc
@@ -45,6 +46,7 @@ from tablewright.operators.outliers import trim_outliers
 from tablewright.operators.positions import (
     arrange,
     head,
+    head_per_group,
     keep_renumbered,
     number_rows,
     slice_rows,
@@ -112,6 +114,7 @@ __all__ = [
     "from_rows",
     "guess_layouts",
     "head",
+    "head_per_group",
     "info",
     "is_in",
     "is_malformed_date",
@@ -138,6 +141,7 @@ __all__ = [
     "shape",
     "slice_default_labels",
     "slice_labels",
+    "slice_labels_in_order",
     "slice_rows",
     "sort_values",
     "split",

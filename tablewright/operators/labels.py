@@ -22,7 +22,7 @@ from tablewright.functions.masks import all_of, compare
 from tablewright.functions.names import col
 from tablewright.operators.columns import LABEL, POS, assign, require_columns, select
 from tablewright.operators.ordering import Order, sort_keys
-from tablewright.operators.positions import RowOrder, number_rows, slice_rows
+from tablewright.operators.positions import RowOrder, find_span, number_rows, slice_rows
 
 REQUEST_NO = "request_no"
 FOUND = "found"
@@ -58,15 +58,42 @@ def slice_labels(
 ) -> DataFrame:
     """The rows whose label lies from ``first`` to ``last``, both included. ``None`` is open.
 
-    Text labels are refused, because their alphabetical order is seldom that of the rows.
+    Text labels are refused, because their alphabetical order is seldom that of the rows. They are
+    served by :func:`slice_labels_in_order`.
     """
     require_columns(df, [label])
     if isinstance(df.schema[label].dataType, T.StringType):
-        raise LabelError("text labels cannot be sliced; use fetch_labels, or compare for a range")
+        raise LabelError("text labels cannot be sliced by value; use slice_labels_in_order")
     ends = [(">=", first), ("<=", last)]
     return df.where(all_of(compare(label, op, end) for op, end in ends if end is not None))
 
 
+def slice_labels_in_order(
+    df: DataFrame,
+    first: object = None,
+    last: object = None,
+    order: Order = POS,
+    name: str = POS,
+    label: str = LABEL,
+) -> DataFrame:
+    """The rows from the first one labelled ``first`` to the last one labelled ``last``.
+
+    Both ends are included, as is every row between them in ``order``, whatever its own label. The
+    rows get their positions in the whole table. ``None`` is open, an end before the start gives no
+    rows, and a label that no row has raises ``LabelError``.
+    """
+    require_columns(df, [label])
+    ends = (first, last)
+    _refuse_fractions(df.schema[label].dataType, ends)
+    opens, closes = (
+        F.lit(True) if end is None else col(label) == _typed_like(df, label, end) for end in ends
+    )
+    measured, *places = find_span(df, order, opens, closes)
+    _refuse_unknown([end for end, place in zip(ends, places) if end is not None and place is None])
+    start, final = places if measured.n_rows else (0, -1)
+    return measured.slice(df, start, final + 1, name)
+
+
 def slice_default_labels(
     df: DataFrame, order: Order, first: int = 0, last: int | None = None
 ) -> DataFrame:

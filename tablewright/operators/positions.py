@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.cluster import materialize
 from tablewright.functions.missing import nan_as_null
 from tablewright.functions.names import col
-from tablewright.operators.columns import LABEL, POS
+from tablewright.operators.columns import LABEL, POS, require_columns
 from tablewright.operators.ordering import Order, SortKey, sort_columns, sort_keys
 from tablewright.operators.ranges import RANGE, KeyRanges, array_literal
 
@@ -24,6 +25,9 @@ from tablewright.operators.ranges import RANGE, KeyRanges, array_literal
 MAX_TOP_ROWS = 1_000
 
 _IS_KEPT = "_is_kept"
+_RANK = "_rank"
+_GROUP = "_group"
+_GROUP_START = "_group_start"
 _PLACE_BITS = (1 << 33) - 1
 
 
@@ -102,6 +106,27 @@ def head(df: DataFrame, order: Order = POS, n: int = 5, name: str = POS) -> Data
     return slice_rows(df, order, 0, n, name)
 
 
+def head_per_group(
+    df: DataFrame, by: str, order: Order = POS, n: int = 5, name: str = POS
+) -> DataFrame:
+    """The first ``n`` rows of each group, with their positions among all rows sorted by group.
+
+    A row's position is the size of all earlier groups plus its rank in its own. Spark applies a
+    limit of up to ``MAX_TOP_ROWS`` before the shuffle, so a large group never comes together.
+    """
+    require_columns(df, [by])
+    group, rank = nan_as_null(df, by), F.col(_RANK)
+    sizes = materialize(df.groupBy(group.alias(_GROUP)).count())
+    starts = running_total(sizes, _GROUP, F.col("count"), _GROUP_START).drop("count")
+    in_group = Window.partitionBy(group).orderBy(*sort_columns(df, order))
+    numbered = (
+        df.withColumn(_RANK, F.row_number().over(in_group))
+        .join(starts, group.eqNullSafe(F.col(_GROUP)))
+        .withColumn(name, F.col(_GROUP_START) + rank - 1)
+    )
+    return numbered.where(rank <= n).drop(_RANK, _GROUP, _GROUP_START)
+
+
 def slice_rows(
     df: DataFrame, order: Order = POS, start: int = 0, stop: int | None = None, name: str = POS
 ) -> DataFrame:
@@ -113,6 +138,24 @@ def slice_rows(
     return measured.slice(df, start, stop, name)
 
 
+def find_span(
+    df: DataFrame, order: Order, opens: Column, closes: Column
+) -> tuple[RowOrder, int | None, int | None]:
+    """The measured order, the first position where ``opens`` holds and the last of ``closes``.
+
+    A mask that no row passes has no position. The scan that counts the ranges also counts their
+    matches, so only the two ranges that hold the ends are numbered.
+    """
+    ranges = KeyRanges.sample(df, order)
+    weights = [F.lit(1), F.when(opens, 1), F.when(closes, 1)]
+    starts, opened, closed = _range_starts(df, ranges, weights)
+    measured = RowOrder(ranges, starts)
+    outer = ranges.among(df, [bisect_right(opened, 0) - 1, bisect_left(closed, closed[-1]) - 1])
+    ends = F.min(F.when(opens, F.col(_RANK))), F.max(F.when(closes, F.col(_RANK)))
+    first, last = measured.number(outer, _RANK).agg(*ends).first()
+    return measured, first, last
+
+
 def keep_renumbered(df: DataFrame, mask: Column, order: Order) -> DataFrame:
     """The rows that pass the mask, labelled by their old position and given a new one.
 

@@ -12,7 +12,9 @@ whichever bounds the sample yields.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +97,11 @@ class KeyRanges:
         """The rows of ranges ``first`` to ``stop - 1``, by key comparisons that reach the scan."""
         return df.where(self._reaches(df, first) & ~self._reaches(df, stop))
 
+    def among(self, df: DataFrame, indexes: Sequence[int]) -> DataFrame:
+        """The rows of a few single ranges, chosen like those of :meth:`between`."""
+        masks = [self._reaches(df, index) & ~self._reaches(df, index + 1) for index in indexes]
+        return df.where(reduce(or_, masks))
+
     def _levels(self) -> list[tuple[str, ...]]:
         strides = [len(self) >> depth for depth in range(len(self.bounds).bit_length())]
         return [self.bounds[stride // 2 - 1 :: stride] for stride in strides]

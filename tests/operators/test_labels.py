@@ -6,6 +6,7 @@ from tablewright.functions.masks import compare
 from tablewright.operators import labels
 from tablewright.operators.columns import LABEL, POS
 from tablewright.operators.filters import keep
+from tablewright.operators.ordering import SortKey
 from tablewright.operators.positions import slice_rows, sort_values
 from tablewright.sources.literal import from_rows
 from tests.support.compare import assert_same_rows, rows_of, values_of
@@ -52,6 +53,40 @@ def test_a_requested_label_takes_the_type_of_the_labels(week):
         labels.fetch_labels(labels.set_labels(week, "Day"), [1])
 
 
+@pytest.mark.parametrize(
+    ("first", "last", "positions"),
+    [
+        ("Tuesday", "Friday", range(2, 10)),
+        ("Monday", "Monday", range(2)),
+        (None, "Tuesday", range(4)),
+        ("Saturday", None, range(10, 14)),
+        ("Friday", "Tuesday", []),
+    ],
+)
+def test_text_labels_are_sliced_in_row_order(week, first, last, positions):
+    sliced = labels.slice_labels_in_order(labels.set_labels(week, "Day"), first, last)
+    assert in_order(sliced, POS) == list(positions)
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_a_slice_in_row_order_runs_from_the_first_match_to_the_last(table, ascending):
+    marks = {350: "to", 700: "from", 701: None, 1200: "from", 1201: "To", 1650: "to"}
+    tags = [marks.get(key, "") for key in range(2000)]
+    rows = table(key=range(2000), tag=tags).repartition(5)
+    sliced = labels.slice_labels_in_order(rows, "from", "to", SortKey("key", ascending), POS, "tag")
+    keys = range(700, 1651) if ascending else range(350, 1201)
+    assert_same_rows(sliced, [(key, tags[key], key if ascending else 1999 - key) for key in keys])
+
+
+def test_a_slice_in_row_order_names_its_unknown_ends(week):
+    by_day = labels.set_labels(week, "Day")
+    with pytest.raises(LabelError, match=r"\['friday'\]"):
+        labels.slice_labels_in_order(by_day, "Tuesday", "friday")
+    with pytest.raises(LabelError, match=r"\['Tue', 'Fri'\]"):
+        labels.slice_labels_in_order(by_day, "Tue", "Fri")
+    assert rows_of(labels.slice_labels_in_order(by_day.limit(0))) == []
+
+
 def test_more_requests_than_a_filter_would_list(spark):
     wanted = list(range(2 * labels.MAX_PUSHED_LABELS, 0, -1))
     fetched = labels.fetch_labels(spark.range(5000), wanted, label="id")
