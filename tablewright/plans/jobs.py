@@ -18,16 +18,24 @@ from tablewright.catalog import (
     WORKBOOK_FEED,
     read_feed,
     read_table,
+    require_inputs,
 )
+from tablewright.functions.classify import where
 from tablewright.functions.dates import year
 from tablewright.operators.columns import LABEL, POS, assign, drop, present, rename, select
 from tablewright.operators.labels import set_cells, set_labels
-from tablewright.operators.positions import keep_renumbered, number_rows, sort_values
+from tablewright.operators.positions import (
+    head_per_group,
+    keep_renumbered,
+    number_rows,
+    sort_values,
+)
 from tablewright.operators.profile import info
 from tablewright.plans.athlete_search import is_tall_namesake
 from tablewright.plans.run import Run
 from tablewright.sources.csv_files import DAY_ONLY
-from tablewright.sources.feeds import RECORD_ID
+from tablewright.sources.feeds import RECORD_ID, Feed, file_sizes
+from tablewright.sources.quarantine import PART, RECORDS
 
 
 def coffee_revenue(run: Run) -> DataFrame:
@@ -107,6 +115,25 @@ def workbook_load_job(
     return Run.start(spark, data_dir, output_dir).load(WORKBOOK_FEED).records
 
 
+def workbook_preview_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the workbooks and show the first five good records of each, numbered among all."""
+    results = workbook_load_job(spark, data_dir, output_dir)
+    return present(head_per_group(results, "file_id", "record_no"), POS, *results.columns)
+
+
+def feeds_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all three feeds and account for every delivered file, empty and resent ones included.
+
+    A file is ``rejected`` as a whole or else ``loaded``. Its good and bad records are counted in
+    what was written, and ``<output_dir>/files/<feed>`` keeps the name and size of each ``file_id``.
+    """
+    require_inputs(spark, data_dir, [feed.name for feed in FEEDS])
+    run = Run.start(spark, data_dir, output_dir)
+    return reduce(DataFrame.unionByName, [_account_for(run, feed) for feed in FEEDS])
+
+
 def results_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contest results, under the names and types stored in their Parquet files."""
     return read_table(spark, data_dir, "results")
@@ -131,3 +158,22 @@ def inputs_inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered_sales(run: Run) -> DataFrame:
     return rename(run.load(COFFEE_FEED).records, SALE_NAMES)
+
+
+def _account_for(run: Run, feed: Feed) -> DataFrame:
+    # One listing serves both outputs, because a file that arrives in between would shift the ids.
+    deliveries = read_feed(run.spark, run.data_dir, feed)
+    files = run.save(f"files/{feed.name}", lambda: file_sizes(deliveries))
+    written = run.load(feed, deliveries).table
+    is_good, is_record = F.col(PART) == RECORDS, F.col("record_no").isNotNull()
+    counts = written.groupBy("file_id").agg(
+        F.bool_or(~is_record).alias("is_rejected"),
+        F.count_if(is_good).alias("n_good"),
+        F.count_if(is_record & ~is_good).alias("n_bad"),
+    )
+    return files.join(counts, "file_id", "left").select(
+        F.lit(feed.name).alias("feed"),
+        *files.columns,
+        where(F.col("is_rejected"), "rejected", "loaded").alias("status"),
+        *(F.zeroifnull(name).alias(name) for name in ("n_good", "n_bad")),
+    )

@@ -43,12 +43,18 @@ class Run:
     def output(self, name: str) -> Output:
         return Output(self.spark, join_path(self.output_dir, name))
 
-    def load(self, feed: Feed) -> Loaded:
-        """Parse a feed and store its good records and its quarantine under ``loaded/``."""
+    def load(self, feed: Feed, deliveries: DataFrame | None = None) -> Loaded:
+        """Parse a feed and store its good records and its quarantine under ``loaded/``.
+
+        Its deliveries are read from the data folder unless the caller has done so already.
+        """
+
+        def checked() -> DataFrame:
+            files = read_feed(self.spark, self.data_dir, feed) if deliveries is None else deliveries
+            return with_part(feed.check(files))
+
         output = self._step(
-            f"loaded/{feed.name}",
-            lambda: with_part(feed.check(read_feed(self.spark, self.data_dir, feed))),
-            lambda rows: parquet_writer(rows).partitionBy(PART),
+            f"loaded/{feed.name}", checked, lambda rows: parquet_writer(rows).partitionBy(PART)
         )
         return Loaded(output.read_parquet(), RECORD_ID)
 

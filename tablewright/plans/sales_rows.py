@@ -77,6 +77,22 @@ def sales_in_label_range(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_IN_LABEL_RANGE_SQL = f"SELECT * FROM {_LABELLED} WHERE row_label BETWEEN 5 AND 12"
 
 
+def sales_in_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales from the first one on a Tuesday to the last one on a Friday, with their positions.
+
+    A table that lacks either day is an error.
+    """
+    sliced = labels.slice_labels_in_order(_by_day(spark, data_dir), "Tuesday", "Friday", ROW_ORDER)
+    return present(sliced, POS, LABEL, *SALE_COLUMNS)
+
+
+SALES_IN_DAY_RANGE_SQL = f"""
+SELECT pos, day_name AS row_label, * EXCLUDE (pos) FROM {_NUMBERED}
+WHERE row_id >= (SELECT min(row_id) FROM coffee WHERE day_name = 'Tuesday')
+  AND row_id <= (SELECT max(row_id) FROM coffee WHERE day_name = 'Friday')
+"""
+
+
 def drinks_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drink of every sale from the default label 5 to the end of the table."""
     sliced = labels.slice_default_labels(read_table(spark, data_dir, "coffee"), ROW_ORDER, first=5)

@@ -123,6 +123,12 @@ class Feed:
         return rejected.select(*RECORD_ID, *FAULT_COLUMNS)
 
 
+def file_sizes(deliveries: DataFrame) -> DataFrame:
+    """Each file's id, name and ``n_bytes``. Files that state their ``length`` are not read."""
+    size = F.col("length") if "length" in deliveries.columns else F.octet_length("content")
+    return deliveries.select("file_id", "file_name", size.cast("bigint").alias("n_bytes"))
+
+
 def with_places(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``_places``: where each name first stands in the block's header, or -1."""
     listed = F.lit(list(names)).cast("array<string>")

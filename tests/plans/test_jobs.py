@@ -1,11 +1,13 @@
 """The whole jobs against brute-force readings of the same files."""
 
+from itertools import groupby, islice
+
 import pyarrow as pa
 
 from tablewright.catalog import FEEDS
 from tablewright.plans import jobs
 from tablewright.sources.outputs import Output
-from tests.support.brute_force import good_records
+from tests.support.brute_force import files_of, good_records
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 from tests.support.datasets import write_tables
 from tests.support.expected import classified_bios, coffee_revenue, exported_bios
@@ -62,6 +64,42 @@ def test_workbook_load(spark, data_dir):
     assert_same_rows(jobs.workbook_load_job(spark, data_dir), good_records(data_dir, "workbooks"))
 
 
+def test_workbook_preview(spark, data_dir):
+    numbered = [(pos, *record) for pos, record in enumerate(good_records(data_dir, "workbooks"))]
+    by_file = groupby(numbered, key=lambda row: row[1])
+    expected = [row for _, rows in by_file for row in islice(rows, 5)]
+    assert_same_rows(jobs.workbook_preview_job(spark, data_dir), expected)
+
+
+def test_feeds_load_accounts_for_every_file(spark, awkward_dir):
+    expected = [
+        (feed.name, f.file_id, "rejected" if f.fault else "loaded", len(f.good), len(f.bad))
+        for feed in FEEDS
+        for f in files_of(awkward_dir, feed.name)
+    ]
+    account = jobs.feeds_load_job(spark, awkward_dir)
+    assert_same_rows(account.drop("file_name", "n_bytes"), expected)
+
+
+def test_feeds_load_from_folders_replaces_an_earlier_one(spark, tmp_path):
+    data, output, header = tmp_path / "data", str(tmp_path / "out"), "Day,Coffee Type,Units Sold\n"
+    for feed in FEEDS:
+        (data / feed.name).mkdir(parents=True)
+        (data / feed.name / "_SUCCESS").touch()
+    (data / "coffee_csv" / "b.csv").write_text(header)
+    (data / "workbooks" / ".a.xlsx").touch()
+    jobs.feeds_load_job(spark, str(data), output)
+
+    (data / "coffee_csv" / "_a.csv").write_text(f"{header}Monday,Latte,1\nMonday,Latte,x\n")
+    account = jobs.feeds_load_job(spark, str(data), output)
+    expected = [
+        ("coffee_csv", 0, f"file:{data}/coffee_csv/_a.csv", 57, "loaded", 1, 1),
+        ("coffee_csv", 1, f"file:{data}/coffee_csv/b.csv", 27, "loaded", 0, 0),
+        ("workbooks", 0, f"file:{data}/workbooks/.a.xlsx", 0, "rejected", 0, 0),
+    ]
+    assert_same_rows(account, expected)
+
+
 def test_inputs_inspect(spark, data_dir):
     inputs = {
         feed.name: (feed.columns, [r[2:] for r in good_records(data_dir, feed.name)])
