@@ -16,6 +16,7 @@ from functools import reduce
 from math import ceil
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,12 @@ ROWS_PER_RANGE = 4_000_000
 MAX_RANGES = 65_536
 SAMPLED_KEYS_PER_RANGE = 100
 MAX_SAMPLED_KEYS = 1_000_000
+MAX_SAMPLED_BYTES = 64 << 20
 
 _BOUND = "_bound"
+_WEIGHT = "_weight"
+# Spark adds the partition's index to a seed, so independent draws need seeds far apart.
+_THINNING_SEED = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -56,12 +61,14 @@ class KeyRanges:
             return cls(keys, values.schema, ())
 
         wanted = min(n_ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
-        drawn = values.sample(fraction=min(1.0, wanted / n_rows), seed=0)
-        sample = drawn.withColumn(_BOUND, F.to_json(F.struct("*"))).toArrow()
+        sample = draw_keys(values, wanted, n_rows).toArrow()
+        if not sample.num_rows:
+            return cls(keys, values.schema, ())
         directions = ["ascending" if key.ascending else "descending" for key in keys]
-        ordered = sample.sort_by(list(zip(values.columns, directions)))[_BOUND].to_pylist()
-        bounds = (ordered[len(ordered) * i // n_ranges] for i in range(1, n_ranges) if ordered)
-        return cls(keys, values.schema, tuple(bounds))
+        ordered = sample.sort_by(list(zip(values.columns, directions)))
+        reached = np.cumsum(ordered[_WEIGHT].to_numpy())
+        places = reached.searchsorted(reached[-1] * np.arange(1, n_ranges) // n_ranges, "right")
+        return cls(keys, values.schema, tuple(ordered[_BOUND].take(places).to_pylist()))
 
     @classmethod
     def restore(cls, df: DataFrame, order: Order, bounds: Sequence[str]) -> "KeyRanges":
@@ -128,6 +135,20 @@ class KeyRanges:
         return past
 
 
+def draw_keys(values: DataFrame, wanted: int, n_rows: int) -> DataFrame:
+    """About ``wanted`` rows with their JSON text, of about ``MAX_SAMPLED_BYTES`` in all at most.
+
+    A key that takes ``w`` times its share of those bytes is drawn ``w`` times less often and gets
+    the weight ``w``, so long keys still get their share of the ranges.
+    """
+    drawn = values.sample(fraction=min(1.0, wanted / n_rows), seed=0)
+    return (
+        drawn.withColumn(_BOUND, F.to_json(F.struct("*")))
+        .withColumn(_WEIGHT, F.ceil(F.octet_length(_BOUND) / (MAX_SAMPLED_BYTES / wanted)))
+        .where(F.rand(_THINNING_SEED) * F.col(_WEIGHT) < 1)
+    )
+
+
 def array_literal(json_items: Sequence[object], item_type: T.DataType) -> Column:
     """A constant array from JSON texts or integers, sent to the JVM in one call."""
     return _json_literal(f"[{','.join(map(str, json_items))}]", T.ArrayType(item_type))
