@@ -158,6 +158,19 @@ def set_cells(
     return _update_rows(df, label, key, name, value)
 
 
+def set_cells_in_order(
+    df: DataFrame, order: Order, key: object, name: str, value: object, label: str = LABEL
+) -> DataFrame:
+    """:func:`set_cells` with positions in ``order``. One pass finds the label and counts rows."""
+    require_columns(df, [label, name])
+    _refuse_fractions(df.schema[label].dataType, [key])
+    is_addressed = col(label) == _typed_like(df, label, key)
+    n_rows, is_known = df.agg(F.count("*"), F.bool_or(is_addressed)).first()
+    edit = _update_rows if is_known else _append_row
+    edited = edit(df, label, key, name, value)
+    return RowOrder.measure(edited, order, n_rows).number(edited)
+
+
 def set_cell_at(df: DataFrame, order: Order, key: int, name: str, value: object) -> DataFrame:
     """:func:`set_cells` on :func:`default_labels`. The row count tells whether the label exists."""
     require_columns(df, [name])

@@ -23,13 +23,8 @@ from tablewright.catalog import (
 from tablewright.functions.classify import where
 from tablewright.functions.dates import year
 from tablewright.operators.columns import LABEL, POS, assign, drop, present, rename, select
-from tablewright.operators.labels import set_cells, set_labels
-from tablewright.operators.positions import (
-    head_per_group,
-    keep_renumbered,
-    number_rows,
-    sort_values,
-)
+from tablewright.operators.labels import set_cells_in_order, set_labels
+from tablewright.operators.positions import head_per_group, keep_renumbered, sort_values
 from tablewright.operators.profile import info
 from tablewright.plans.athlete_search import is_tall_namesake
 from tablewright.plans.run import Run
@@ -45,7 +40,7 @@ def coffee_revenue(run: Run) -> DataFrame:
     """
     sales = set_labels(_delivered_sales(run), "day_name")
     # An appended row comes from no file, and a missing file_id sorts last.
-    sales = number_rows(set_cells(sales, 1, "units_sold", 7), RECORD_ID)
+    sales = set_cells_in_order(sales, RECORD_ID, 1, "units_sold", 7)
     sales = assign(sales, {"price": rules.FLAT_PRICE, "new_price": rules.price()})
     sales = assign(drop(sales, "price"), {"revenue": F.col("units_sold") * F.col("new_price")})
     sales = rename(sales, {"new_price": "price"})
