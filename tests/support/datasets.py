@@ -15,7 +15,7 @@ from tablewright.catalog import BIOS_FEED, COFFEE_FEED, WORKBOOK_FEED
 from tests.support.workbooks import ERROR_CELL, STYLED_BLANK, Raw, build_workbook, zipped
 
 BOM = "\N{BYTE ORDER MARK}"
-DAYS = ["Sunday", "Monday", "Tuesday", "Friday", "monday", " Monday", "Sun", "", "NA", None]
+DAYS = ["Sunday", "Monday", "Tuesday", "monday", " Monday", "Sun", "", "NA", None]
 # The last two sort one way by code point and the other way in UTF-16.
 DRINKS = ["Espresso"] * 5 + ["espresso", "Espresso ", "Latte", 'Mocha, "iced"', "a\r\nb", "\\", ""]
 DRINKS += [None, "\N{FULLWIDTH LATIN CAPITAL LETTER L}atte", "\N{ICE CUBE} Latte"]
@@ -105,7 +105,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "coffee": _table(
             rng,
             row_id=sale_ids,
-            day_name=DAYS,
+            day_name=[*DAYS, "Friday"],
             coffee_type=DRINKS,
             units_sold=UNITS,
             shop_id=[None, 1, 1, 1, 2, 3] * 60 + list(range(10, 90)),
