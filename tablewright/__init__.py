@@ -35,6 +35,7 @@ from tablewright.operators.labels import (
     look_up,
     set_cell_at,
     set_cells,
+    set_cells_in_order,
     set_labels,
     slice_default_labels,
     slice_labels,
@@ -137,6 +138,7 @@ __all__ = [
     "select_ordinals",
     "set_cell_at",
     "set_cells",
+    "set_cells_in_order",
     "set_labels",
     "shape",
     "slice_default_labels",
