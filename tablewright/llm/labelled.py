@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.texts import text_bytes
+from tablewright.llm.rows import digest
+from tablewright.llm.texts import text_bytes, whole_text
 
 N_FOLDS = 5
 
@@ -37,6 +38,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     )
 
 
+def distinct_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Like :func:`labelled_sample`, but drawn from distinct texts, so that copies take one place.
+
+    Equal texts go by their least id and their commonest label, which is 1 on a tie. An id with
+    several texts takes that of the least digest.
+    """
+    texts = docs.select(
+        "doc_id", digest(whole_text()).alias("digest"), text_bytes().alias("content")
+    )
+    chosen = (
+        labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias("label"))
+        .dropna()
+        .join(texts.drop("content"), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"), F.min("digest").alias("digest"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
+    return (
+        texts.join(F.broadcast(chosen), ["doc_id", "digest"])
+        .groupBy("doc_id", "label")
+        .agg(F.min("content").alias("content"))
+    )
+
+
 def score_report(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     """Each document's ``score``, the label ``predicted`` by it, and whether it is ``held_out``."""
     return scored.select(

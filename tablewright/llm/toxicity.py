@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.catalog import read_table
-from tablewright.cluster import spread
-from tablewright.llm.labelled import is_held_out, labelled_sample, score_report
+from tablewright.cluster import local_table, spread
+from tablewright.llm.labelled import distinct_sample, is_held_out, score_report
 from tablewright.llm.steps import store
 from tablewright.llm.texts import text_bytes
 
@@ -65,6 +65,8 @@ _FIT_STEPS = 60
 # Every term is fitted as if it also stood once in a clean text of this many words.
 _PRIOR_CLEAN_WORDS = 500
 _MIN_WEIGHT = 5.0
+# Up to this many hits are fetched for the fit. More are summed by Spark, with the same result.
+_MAX_FETCHED_HITS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -115,33 +117,32 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
     max_training_rows: int = 20_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Learn terms, weights and midpoint from up to ``max_training_rows`` of ``labels.toxic``.
 
-    Spark counts all words and stems of that sample. The ``max_terms`` commonest of those that
-    mostly occur in toxic documents are candidates, and only their hits are fetched for the fit.
+    Equal texts count once. Spark counts all words and stems of that sample, and every one that
+    occurs in three or more toxic texts, and in fewer clean ones than toxic, is fitted.
     Without such terms, or without labels, the lexicon is empty and all scores are 0.
     """
-    sample = spread(store(labelled_sample(docs, labels, "toxic", max_training_rows)))
+    stored = store(distinct_sample(docs, labels, "toxic", max_training_rows))
+    sample = spread(stored)
     occurrences = sample.select("label", F.explode(_terms(F.col("content"))).alias("term"))
     candidates = (
         occurrences.groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("toxic") > F.col("clean")))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(max_terms)
     )
-    terms = _most_specific(candidates.collect())
+    terms = sorted(_most_specific(candidates.collect()))
     if not terms:
         return Lexicon({}, tuple(exceptions))
 
-    hits = sample.select("doc_id", "label", F.inline(_term_rates(F.col("content"), terms)))
-    hits = hits.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    doc_id, label, term, rate = (column.to_numpy() for column in hits.columns)
-    _, first, doc = np.unique(doc_id, return_index=True, return_inverse=True)
-    weights = _fit_weights(doc, term, rate, label[first])
-    midpoint = _best_cut(np.bincount(doc, weights[term] * rate), label[first])
+    texts = stored.select("doc_id", "label").toArrow().sort_by("doc_id")
+    numbers = pa.table({"doc_id": texts["doc_id"], "doc": np.arange(len(texts), dtype=np.int32)})
+    numbered = sample.join(F.broadcast(local_table(docs.sparkSession, numbers)), "doc_id")
+    hits = store(numbered.select("doc", F.inline(_term_rates(F.col("content"), terms))), stored)
+    rates, label = _Rates(hits, len(texts), len(terms)), texts["label"].to_numpy()
+    weights = _fit_weights(rates, label)
+    midpoint = _best_cut(rates.per_doc(weights), label)
     kept = {terms[index]: float(weights[index]) for index in np.flatnonzero(weights)}
     return Lexicon(kept, tuple(exceptions), midpoint)
 
@@ -264,19 +265,49 @@ def _decoded(batch: pa.Array) -> Iterator[str]:
     return (content.as_py().decode(errors="replace") for content in batch)
 
 
-def _fit_weights(
-    doc: np.ndarray, term: np.ndarray, rate: np.ndarray, label: np.ndarray
-) -> np.ndarray:
+class _Rates:
+    """Weighted sums over stored hits, each of them the ``rate`` of a ``term`` in a ``doc``."""
+
+    def __init__(self, hits: DataFrame, n_docs: int, n_terms: int):
+        self._hits, self._n_docs, self._n_terms = hits, n_docs, n_terms
+        self._fetched = None
+        if hits.count() <= _MAX_FETCHED_HITS:
+            self._fetched = hits.toArrow().sort_by([("doc", "ascending"), ("term", "ascending")])
+
+    def per_doc(self, term_factors: np.ndarray) -> np.ndarray:
+        return self._sums("doc", self._n_docs, "term", term_factors)
+
+    def per_term(self, doc_factors: np.ndarray) -> np.ndarray:
+        return self._sums("term", self._n_terms, "doc", doc_factors)
+
+    def _sums(self, key: str, n_keys: int, other: str, factors: np.ndarray) -> np.ndarray:
+        def of_hits(hits: pa.Table | pa.RecordBatch) -> np.ndarray:
+            keys, others, rate = (hits[name].to_numpy() for name in (key, other, "rate"))
+            return np.bincount(keys, rate * factors[others], n_keys)
+
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum(map(of_hits, batches), np.zeros(n_keys))
+            keys = np.flatnonzero(sums)
+            yield pa.record_batch({"key": keys, "part": sums[keys]})
+
+        if self._fetched is not None:
+            return of_hits(self._fetched)
+        parts = self._hits.mapInArrow(of_task, "key long, part double")
+        keys, sums = parts.groupBy("key").sum("part").toArrow().columns
+        return np.bincount(keys.to_numpy(), sums.to_numpy(), n_keys)
+
+
+def _fit_weights(rates: _Rates, label: np.ndarray) -> np.ndarray:
     """The weights under which a text is toxic with probability ``1 - exp(-density)``.
 
     A weight grows with the toxic texts that no other term explains, and shrinks with the clean
     texts that hold the term. So the harmless words of a much-copied toxic text end at 0.
     """
-    push = np.bincount(term, rate * (1 - label[doc])) + 1 / _PRIOR_CLEAN_WORDS
-    weights = np.bincount(term, rate * label[doc]) / push
+    push = rates.per_term(1 - label) + 1 / _PRIOR_CLEAN_WORDS
+    weights = rates.per_term(label) / push
     for _ in range(_FIT_STEPS):
-        density = np.bincount(doc, weights[term] * rate).clip(1e-3, 50)
-        pull = np.bincount(term, rate * (label / np.expm1(density))[doc])
+        density = rates.per_doc(weights).clip(1e-3, 50)
+        pull = rates.per_term(label / np.expm1(density))
         weights *= np.sqrt(pull / push).clip(0.8, 1.25)
     return np.where(weights >= _MIN_WEIGHT, weights, 0.0)
 
