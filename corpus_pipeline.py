@@ -50,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null text is just its closing token."""
-    return pack_documents(docs, keep_ids=False)
+    """Place every row's tokens in sequences of 2,048. A null text is just its closing token.
+
+    Each piece carries its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablewright.cluster import materialize
+from tablewright.llm.packing import CAPACITY, assemble_sequences
+from tablewright.llm.tokens import token_pieces
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -44,6 +46,16 @@ def test_every_stage_takes_effect(spark, folder):
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 
+def test_the_last_stage_holds_every_token(spark, folder):
+    docs = documents(spark, [prose(0, 3_000), prose(1, 50), None])
+    packed = materialize(corpus_pipeline.pack_sequences(spark, docs, folder))
+    pieces = token_pieces(docs, CAPACITY)
+    assert_same_rows(packed.select(pieces.columns), pieces)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    for piece in packed.collect():
+        assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
+
+
 @pytest.mark.parametrize("rows, counts", [([], [0, 0, 0]), (odd_rows(), [14, 11, 11])])
 def test_odd_and_empty_tables(spark, folder, rows, counts):
     docs = with_clashing_columns(documents(spark, rows))
