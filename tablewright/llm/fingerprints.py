@@ -5,6 +5,9 @@ inner runs of ``s`` symbols is that of the first or of the last run. The k-mer a
 so a passage yields the same anchors wherever it stands. Any ``k - s`` k-mers in a row hold a
 syncmer, so texts that share ``2k - s - 1`` symbols in a row always share an anchor.
 
+Words are too coarse for very short texts and for scripts without spaces. So a very long word, and
+every word of a very short text, also yields the anchors of its characters.
+
 An anchor is one 64-bit number: a 32-bit digest of the k-mer above its position in symbols.
 Everything here is a Spark expression on single rows; there is no shuffle and no Python.
 """
@@ -16,17 +19,23 @@ from tablewright.llm.texts import let
 
 _LAST_POSITION = (1 << 31) - 1
 _LOW_HALF = (1 << 32) - 1
+# More characters than this without a space are taken for running text, such as Chinese or code.
+_LONGEST_WORD = 40
 
 
 def syncmer_anchors(text: Column, k: int = 5, s: int = 2, unit: str = "words") -> Column:
     """A text's anchors in the order of their positions. ``unit`` is words or characters.
 
     A tie for the lowest hash counts if one of the tied runs lies at an edge. A text that is too
-    short to hold a syncmer, like a null or empty one, has a single anchor for all of it.
+    short to hold a syncmer, like a null or empty one, has an anchor for all of it.
+
+    Very long words add the anchors of their characters, and so do the words of a text that is too
+    short for half of it to be sure of a syncmer. These stand at their word's position, so that all
+    positions and shifts are in one unit.
     """
     if not 0 < s < k:
         raise ValueError("s must be from 1 to k - 1")
-    last = k - s
+    last, few_words = k - s, 2 * (2 * k - s - 1)
 
     def anchors_of(runs: Column) -> Column:
         def is_closed(start: Column) -> Column:
@@ -48,7 +57,27 @@ def syncmer_anchors(text: Column, k: int = 5, s: int = 2, unit: str = "words") -
         whole = F.array(_anchor(F.xxhash64(symbols), F.lit(0)))
         return let(found, lambda anchors: F.when(F.size(anchors) > 0, anchors).otherwise(whole))
 
-    return let(_symbols(F.coalesce(text, F.lit("")), unit), anchors_or_whole)
+    def with_characters(words: Column) -> Column:
+        # Beyond few_words, the words drop out gradually by hash. At a sharp limit, one more word
+        # would change most of a fingerprint.
+        def is_coarse(word: Column) -> Column:
+            excess = F.size(words) - few_words
+            is_drawn = (excess < few_words) & (F.pmod(F.xxhash64(word), few_words) >= excess)
+            return is_drawn | (F.length(word) > _LONGEST_WORD)
+
+        def within(word: Column, position: Column) -> Column:
+            anchors = let(_symbols(word, "characters"), anchors_or_whole)
+            placed = F.transform(anchors, lambda found: _anchor(F.shiftright(found, 32), position))
+            return F.when(is_coarse(word), placed).otherwise(F.array())
+
+        def extended(plain: Column) -> Column:
+            both = F.concat(plain, F.flatten(F.transform(words, within)))
+            return F.when(F.exists(words, is_coarse), _by_position(both)).otherwise(plain)
+
+        return let(anchors_or_whole(words), extended)
+
+    symbols = _symbols(F.coalesce(text, F.lit("")), unit)
+    return let(symbols, with_characters if unit == "words" else anchors_or_whole)
 
 
 def format_anchors(anchors: Column) -> Column:
@@ -118,6 +147,13 @@ def _anchor(hashed: Column, position: Column) -> Column:
     return F.shiftleft(hashed, 32).bitwiseOR(position)
 
 
+def _by_position(anchors: Column) -> Column:
+    def distance(one: Column, other: Column) -> Column:
+        return (one.bitwiseAND(_LAST_POSITION) - other.bitwiseAND(_LAST_POSITION)).cast("int")
+
+    return F.array_sort(anchors, distance)
+
+
 def _commonest(shifts: Column) -> Column:
     """The ``shift`` that a sorted array holds most often, and that count as ``n_aligned``."""
 
