@@ -5,7 +5,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -81,6 +81,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def packing_reader(spark: SparkSession, task_bytes: int, open_cost_bytes: int) -> DataFrameReader:
+    """A reader whose scans pack files into tasks by these limits, or by lower ones of the session.
+
+    Spark takes both from the session that made a scan, so they are set in a copy of that.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    settings = copy._jsparkSession.sessionState().conf()
+    task_bytes = min(task_bytes, settings.filesMaxPartitionBytes())
+    open_cost_bytes = min(open_cost_bytes, settings.filesOpenCostInBytes())
+    copy.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    copy.conf.set("spark.sql.files.openCostInBytes", open_cost_bytes)
+    return copy.read
+
+
 def split_count(scan: DataFrame) -> int:
     """How many tasks read a batch scan."""
     return scan.rdd.getNumPartitions()

@@ -14,6 +14,8 @@ _GLOB_CHARACTERS = "\\*?[]{},"
 # Scheme, authority and path. Hadoop prints the path as it is, without percent escapes.
 _LOCATION = re.compile(r"(?:([^:/]+):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"": "file", "s3a": "s3"}
+# Joins many values into one text, so that they pass between Python and the JVM in one call.
+_SEPARATOR = "\0"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -66,7 +68,8 @@ class FileSystem:
     """The file system that holds ``location``, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._tools = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
+        self._tools = self._jvm.org.apache.hadoop.fs
         self._path = self._tools.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -87,20 +90,23 @@ class FileSystem:
         return matches[-1].getPath().getName() if matches else None
 
     def walk(self, pattern: str, skip: Callable[[str], object]) -> Iterator[ListedFile]:
-        """All files that match a glob pattern or lie under a match, but for the names to skip."""
-
-        def visit(status, names: tuple[str, ...]) -> Iterator[ListedFile]:
-            location = status.getPath()
-            if not status.isDirectory():
-                names = names or (location.getName(),)
-                yield ListedFile(location.toString(), status.getLen(), names)
-                return
-            for entry in self._fs.listStatus(location):
-                if not skip(name := entry.getPath().getName()):
-                    yield from visit(entry, (*names, name))
-
-        for match in self._fs.globStatus(self._path(pattern)) or []:
-            yield from visit(match, ())
+        """All files that match a glob pattern or lie under a match, but for the names to skip.
+
+        Each level of the tree takes the same few calls to the JVM, however many entries it has.
+        """
+        statuses, depth = self._fs.globStatus(self._path(pattern)), 0
+        while statuses:
+            folders = []
+            columns = [self._column(statuses, get) for get in ("getPath", "getLen", "isDirectory")]
+            for path, size, is_folder in zip(*columns, strict=True):
+                names = tuple(path.rsplit("/", max(depth, 1))[1:])
+                if depth and skip(names[-1]):
+                    continue
+                if is_folder == "true":
+                    folders.append(path)
+                else:
+                    yield ListedFile(path, int(size), names)
+            statuses, depth = self._entries(folders) if folders else None, depth + 1
 
     def copy(self, source: str, target: str) -> str:
         """Copy a file to a new one on any file system, and return the full path of that."""
@@ -145,3 +151,18 @@ class FileSystem:
 
     def _matches(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(join_path(escape_glob(folder), pattern))) or []
+
+    def _entries(self, folders: list[str]):
+        splitter = self._jvm.java.util.regex.Pattern.compile(_SEPARATOR)
+        paths = splitter.split(_SEPARATOR.join(folders))
+        return self._fs.listStatus(self._jvm.org.apache.hadoop.util.StringUtils.stringToPath(paths))
+
+    def _column(self, statuses, getter: str) -> list[str]:
+        """What a getter of ``FileStatus`` gives for each status, as text. The JVM does the loop."""
+        invoke, scala = self._jvm.java.lang.invoke, self._jvm.scala
+        method = self._tools.FileStatus._java_lang_class.getMethod(getter, None)
+        function = invoke.MethodHandleProxies.asInterfaceInstance(
+            scala.Function1._java_lang_class, invoke.MethodHandles.publicLookup().unreflect(method)
+        )
+        values = scala.collection.mutable.ArraySeq.make(statuses).map(function)
+        return values.mkString(_SEPARATOR).split(_SEPARATOR)

@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.cluster import broadcast_if_small, local_table, scratch_folder
+from tablewright.cluster import (
+    broadcast_if_small,
+    local_table,
+    packing_reader,
+    scratch_folder,
+    task_slots,
+)
 from tablewright.filesystem import FileSystem, ListedFile, arrow_reaches, join_path, read_bytes
 from tablewright.sources.outputs import current_paths
 
-# A task fetches hidden files until it holds this much, each counting as a little more than it is.
-TASK_BYTES = 64 << 20
-OPEN_COST_BYTES = 1 << 20
+# A task takes files until it holds this much, each counting as a little more than it is. Spark's
+# defaults would start a task, and with it new output files, for every 32 deliveries however small.
+TASK_BYTES = 16 << 20
+OPEN_COST_BYTES = 8 << 10
 
 # The bookkeeping of Spark, Hadoop and file browsers, and uploads that are still under way.
 _MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\..*\.crc|.*\._COPYING_")
@@ -70,8 +77,10 @@ def _scan(
     """The numbered files as Spark reads them, each from its one of ``paths`` under the roots."""
     listing = _listing(numbered).drop("length").append_column("path", pa.array(paths, pa.string()))
     names = broadcast_if_small(local_table(spark, listing), listing.nbytes)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(list(roots)).join(names, "path")
+    reader = packing_reader(spark, TASK_BYTES, OPEN_COST_BYTES)
+    contents = reader.load(list(roots), "binaryFile", recursiveFileLookup=True)
+    # A join belongs to the session of its left side, which has to be the caller's.
+    return names.join(contents, "path")
 
 
 def _scan_copies(spark: SparkSession, files: FileSystem, hidden: _Numbered) -> DataFrame:
@@ -82,7 +91,8 @@ def _scan_copies(spark: SparkSession, files: FileSystem, hidden: _Numbered) -> D
 
 def _fetch(spark: SparkSession, hidden: _Numbered) -> DataFrame:
     costs = [file.size + OPEN_COST_BYTES for file in hidden.values()]
-    tasks = [start // TASK_BYTES for start in accumulate(costs[:-1], initial=0)]
+    task_bytes = min(TASK_BYTES, sum(costs) // task_slots(spark) + 1)
+    tasks = [start // task_bytes for start in accumulate(costs[:-1], initial=0)]
     listing = _listing(hidden).append_column("task", pa.array(tasks, pa.int32()))
     dealt = local_table(spark, listing).repartitionById(tasks[-1] + 1, "task")
     return dealt.withColumn("content", F.arrow_udf(_contents, T.BinaryType())("file_name"))

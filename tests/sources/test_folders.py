@@ -1,7 +1,11 @@
-"""Files that Spark's own readers hide."""
+"""Files that Spark's own readers hide, and folders of many small files."""
+
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 
+from tablewright.cluster import packing_reader, split_count, task_slots
 from tablewright.filesystem import FileSystem, arrow_reaches
 from tablewright.sources import folders
 from tests.support.compare import assert_same_rows, plan_of
@@ -46,3 +50,61 @@ def test_hidden_files_are_copied_where_only_hadoop_reaches_them(spark, folder, m
 def test_names_and_sizes_need_no_content(spark, folder):
     listing = folders.read_deliveries(spark, str(folder)).select("file_name", "length")
     assert "content" not in plan_of(listing).replace(str(folder), "")
+
+
+def write_small_files(folder, names):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(name.encode())
+
+
+def test_listing_more_files_takes_no_more_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    files, client = FileSystem(spark, str(tmp_path)), spark._jvm._gateway_client
+    monkeypatch.setattr(client, "send_command", Mock(wraps=client.send_command))
+
+    def calls_to_list(n_files):
+        folder = tmp_path / str(n_files)
+        write_small_files(folder, [f"{n // 5}/{n}.csv" for n in range(n_files)])
+        client.send_command.reset_mock()
+        assert len(list(files.walk(str(folder), lambda name: False))) == n_files
+        commands = [call.args[0] for call in client.send_command.call_args_list]
+        return sum(not command.startswith(MEMORY_COMMAND_NAME) for command in commands)
+
+    assert calls_to_list(5) >= calls_to_list(300)
+
+
+def test_listing_keeps_odd_names_and_skips_only_below_a_match(spark, tmp_path):
+    odd = "a, b;\\n\n%20.csv"
+    write_small_files(tmp_path, ["old/b.csv", "old/old/c.csv", f"old/new/{odd}", "one.csv", "x"])
+    files = FileSystem(spark, str(tmp_path))
+    assert sorted(files.walk(f"{tmp_path}/o*", lambda name: name == "old")) == [
+        (f"file:{tmp_path}/old/b.csv", 9, ("b.csv",)),
+        (f"file:{tmp_path}/old/new/{odd}", 8 + len(odd), ("new", odd)),
+        (f"file:{tmp_path}/one.csv", 7, ("one.csv",)),
+    ]
+    assert not list(files.walk(f"{tmp_path}/none*", lambda name: False))
+
+
+@pytest.mark.parametrize("prefix", ["", "_"])
+def test_many_small_files_take_one_task_per_slot(spark, tmp_path, prefix):
+    names = [f"{prefix}{n:04d}.csv" for n in range(1000)]
+    write_small_files(tmp_path, names)
+    found = folders.read_deliveries(spark, str(tmp_path))
+    assert split_count(found) == task_slots(spark)
+    assert_same_rows(
+        found,
+        [(n, f"file:{tmp_path}/{name}", name.encode(), len(name)) for n, name in enumerate(names)],
+    )
+
+
+def test_packed_tasks_stay_within_their_limit(spark, tmp_path):
+    write_small_files(tmp_path, [f"{n:04d}.csv" for n in range(100)])
+    reader = packing_reader(spark, task_bytes=100, open_cost_bytes=2)
+    assert split_count(reader.load(str(tmp_path), "binaryFile")) == 10
+
+
+def test_reading_a_folder_leaves_the_session_as_it_is(spark, folder):
+    settings = spark.conf.getAll
+    found = folders.read_deliveries(spark, str(folder))
+    assert spark.conf.getAll == settings
+    assert spark.sql("SELECT * FROM {found}", found=found).count() == len(CONTENTS)
