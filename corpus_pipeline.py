@@ -4,6 +4,9 @@ Each stage takes the session, all that the stage before it kept, and the data fo
 last return the columns that they were given, whichever further ones these include. An empty table
 stays empty, and null ids, texts and sources are treated as the stages describe.
 
+The stages that hand texts to Python lower the session's Arrow batches to ``BATCH_BYTES``, which
+spares the executors' memory. Their results are lazy, so only :func:`run` restores the setting.
+
 Run it as ``spark-submit corpus_pipeline.py DATA OUT`` to keep every stage's result under ``OUT``.
 """
 
@@ -13,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.cluster import ARROW_BATCH_SETTING, limit_arrow_batches
 from tablewright.llm.jaccard_join import Similarity, drop_near_duplicates
 from tablewright.llm.mixing import apply_mixture, cyclic_weights, plan_mixture
 from tablewright.llm.packing import pack_documents
@@ -21,9 +25,12 @@ from tablewright.llm.toxicity import corpus_lexicon, drop_toxic
 from tablewright.plans.run import Run
 from tablewright.session import build_session
 
+BATCH_BYTES = 1 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon learned from the folder's labels rejects. Null and empty texts stay."""
+    limit_arrow_batches(spark, BATCH_BYTES)
     return drop_toxic(docs, corpus_lexicon(docs, sf_dir))
 
 
@@ -32,6 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are such a group. Texts without words are in none, and all stay.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
@@ -54,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each piece carries its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return pack_documents(docs)
 
 
@@ -70,8 +79,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's documents, each result saved as Parquet and read again."""
     job = Run.start(spark, sf_dir, output_dir)
     docs = job.table("documents")
-    for name, stage in STAGES:
-        docs = job.save(name, partial(stage, spark, docs, sf_dir))
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = job.save(name, partial(stage, spark, docs, sf_dir))
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, before)
     return docs
 
 

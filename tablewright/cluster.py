@@ -13,6 +13,7 @@ from tablewright.errors import SharedFolderError
 from tablewright.filesystem import FileSystem, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_BROADCAST_BYTES = 128 << 20
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -95,6 +96,16 @@ def packing_reader(spark: SparkSession, task_bytes: int, open_cost_bytes: int) -
     return copy.read
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
+    """From now on, hand rows to Python in batches of about ``n_bytes``. A lower limit stays.
+
+    Batches are buffered outside the heap, by both the JVM and the worker, and neither is quick to
+    give that memory back. A row above the limit still arrives whole.
+    """
+    current = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set(ARROW_BATCH_SETTING, min(n_bytes, current))
+
+
 def split_count(scan: DataFrame) -> int:
     """How many tasks read a batch scan."""
     return scan.rdd.getNumPartitions()

@@ -42,6 +42,8 @@ def token_pieces(
             for chunk in _chunks(batch):
                 ids, ends = shared.value["encoder"].encode(chunk["text"])
                 yield _pieces(chunk["doc_id"], np.insert(ids, ends, end_id), ends, max_length)
+                # Arrow keeps freed memory for reuse, even while the worker idles between stages.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -72,13 +74,28 @@ class Encoder:
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:]
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[n_known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        encoded = self._ids.take(coded.indices[n_known:])
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.values.dictionary_encode()
+        places = self._remember(coded.dictionary)
+        encoded = self._ids.take(places[coded.indices.to_numpy()])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, to which the new are added.
+
+        The remembered words are looked up in the given ones, because a hash table of them would
+        take several times their own memory.
+        """
+        found = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return places
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), self._encode_each([])
 

@@ -1,10 +1,11 @@
 """The insult and the credential here are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewright.cluster import materialize
+from tablewright.cluster import ARROW_BATCH_SETTING, materialize
 from tablewright.llm.packing import CAPACITY, assemble_sequences
 from tablewright.llm.tokens import token_pieces
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
@@ -56,6 +57,36 @@ def test_the_last_stage_holds_every_token(spark, folder):
         assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near_duplicates", "packing"])
+def test_texts_reach_python_in_small_batches(spark, folder, name):
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[name](session, documents(session, []), folder)
+
+    def measure(batches):
+        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+
+    texts = session.range(800, numPartitions=1).select(F.lit("x" * 10_000).alias("text"))
+    n_rows = values_of(texts.mapInArrow(measure, "n_rows long"), "n_rows")
+    assert sum(n_rows) == 800 and max(n_rows) <= 110
+
+
+def test_a_lower_batch_limit_stays_and_cuts_no_text(spark, folder):
+    session, texts = spark.newSession(), [prose(0, 3_000), None, prose(1, 50), prose(0, 900)]
+    session.conf.set(ARROW_BATCH_SETTING, 100)
+    packed = corpus_pipeline.pack_sequences(session, documents(session, texts).coalesce(1), folder)
+    pieces = token_pieces(documents(spark, texts), CAPACITY)
+    assert_same_rows(packed.select(pieces.columns), rows_of(pieces))
+    assert session.conf.get(ARROW_BATCH_SETTING) == "100"
+
+
+def test_a_run_restores_the_batch_limit(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session = spark.newSession()
+    session.conf.set(ARROW_BATCH_SETTING, "32m")
+    corpus_pipeline.run(session, folder)
+    assert session.conf.get(ARROW_BATCH_SETTING) == "32m"
+
+
 @pytest.mark.parametrize("rows, counts", [([], [0, 0, 0]), (odd_rows(), [14, 11, 11])])
 def test_odd_and_empty_tables(spark, folder, rows, counts):
     docs = with_clashing_columns(documents(spark, rows))

@@ -22,6 +22,9 @@ from tablewright.llm.packing import (
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 
+# A pool must outlive every array that was made in it.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 def definition(name: str = "word_bpe_49k.json") -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
@@ -61,6 +64,18 @@ def test_remembering_words_does_not_change_the_ids(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
 
+def test_a_short_text_needs_little_memory_beside_the_remembered_words():
+    encoder, pool = tokens.Encoder(definition()), pa.default_memory_pool()
+    encoder.encode(pa.array([" ".join(map(str, range(70_000)))]))
+    remembered = encoder._words.nbytes + encoder._ids.nbytes
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        encoder.encode(pa.array(["17 more words"]))
+    finally:
+        pa.set_memory_pool(pool)
+    assert 0 < COUNTING_POOL.max_memory() <= 1.5 * remembered
+
+
 def test_large_items_pair_greedily_and_small_ones_take_the_tightest_gap():
     bins, offsets = pack_lengths([60, 35, 40, 55, 70, 30, 8, 33], 100)
     assert bins == [1, 2, 1, 2, 0, 0, 2, 3]
