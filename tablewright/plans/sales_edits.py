corrected_revenue: drop unedited sales before the shuffle

Symptom: corrected_revenue shuffled more than it read, 51.5 MB for 41 MB of input.
Evidence: 47 MB of that was all 3,000,000 sales, sent to a join that needs only the edited ones and returns 181,993 rows.
Fix: Pass the sales through Spark's Bloom filter of the edited labels before the join. It takes one count and one scan of the log's labels, never exceeds Spark's 8 MB limit, and is left out for logs above 16.7 M edits. No table is marked for broadcast, and results are unchanged.
Effect: at 1 GB of input CPU 218 -> 183 s, shuffle 0.54 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 310 -> 84 MB; at 6 GB of input CPU 506 -> 414 s, shuffle 3.21 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.97 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 344 -> 403 MB; with hot keys, at 1 GB of input CPU 201 -> 185 s, shuffle 0.54 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 310 -> 84 MB.

@@ -9,6 +9,7 @@ from tablewright.operators.columns import present, select
 from tablewright.operators.edits import LAST_EDIT
 from tablewright.operators.labels import FOUND, look_up
 from tablewright.operators.positions import RowOrder
+from tablewright.operators.prefilter import likely_matches
 from tablewright.plans.run import Run
 from tablewright.rules import LAST_EDITS_SQL, PRICE_SQL, SALE_EDITS
 
@@ -58,14 +59,15 @@ FROM coffee FULL JOIN ({LAST_EDITS_SQL}) edit USING (row_id) LEFT JOIN first_edi
 
 def corrected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the edit log adds or really changes, with the effect on their revenue."""
-    edits = SALE_EDITS.condense(read_table(spark, data_dir, "coffee_edits"))
+    log = read_table(spark, data_dir, "coffee_edits")
+    edits = SALE_EDITS.condense(log)
     sales = read_table(spark, data_dir, "coffee").withColumn("is_known", F.lit(True))
     is_new, price = F.col("is_known").isNull(), rules.price()
     old, new = F.col("units_sold"), F.col(LAST_EDIT)["units_sold"]
     # As decimals, because the difference of two 64-bit integers may need 65 bits.
     change = F.zeroifnull(new).cast("decimal(20)") - F.zeroifnull(old)
     return (
-        edits.join(sales, ROW_ID, "left")
+        edits.join(likely_matches(sales, log, ROW_ID), ROW_ID, "left")
         .where(is_new | ~old.eqNullSafe(new))
         .select(
             ROW_ID,

@@ -1,9 +1,10 @@
 import re
+from datetime import datetime
 
-from tablewright.catalog import read_table
+from tablewright.catalog import SCHEMAS, read_table
 from tablewright.operators.columns import POS
 from tablewright.operators.edits import EditLog
-from tablewright.plans.sales_edits import merge_edits
+from tablewright.plans.sales_edits import corrected_revenue, merge_edits
 from tablewright.rules import SALE_EDITS
 from tablewright.sources.outputs import Output
 from tests.support.compare import assert_same_rows, plan_of, rows_of, stored_rows
@@ -57,6 +58,36 @@ def test_a_log_too_large_to_broadcast_costs_the_table_one_shuffle(spark, typical
     assert sum("coffee_type" in columns for columns in shuffled) == 1
 
 
+def test_corrected_revenue_thins_the_sales_before_their_shuffle(spark, typical_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(corrected_revenue(session, typical_dir))
+    thinned = r"Filter\nInput .*coffee_type.*\nCondition .*might_contain"
+    assert re.search(rf"{thinned}(?s:.*)Exchange\nInput .*coffee_type", plan)
+    assert "Broadcast" not in plan
+
+
+def test_corrected_revenue_of_null_repeated_and_empty_rows(spark, tmp_path):
+    at = datetime(2023, 1, 31)
+    sales = [(1, "Espresso", 1), (1, "", 2), (2, None, None), (3, "Latte", 3), (None, "Latte", 4)]
+    log = [(1, 1, 5), (1, 1, 5), (2, 2, 1), (3, None, 9), (4, 8, None)]
+    tables = {
+        "coffee": [(label, None, drink, units, None, None) for label, drink, units in sales],
+        "coffee_edits": [(*edit, at) for edit in log],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(
+        corrected_revenue(spark, str(tmp_path)),
+        [
+            (1, False, "Espresso", 1, 5, 3.5, 14.0),
+            (1, False, "", 2, 5, 4.89, 14.67),
+            (2, False, None, None, 1, 4.89, 4.89),
+            (8, True, None, None, None, 4.89, 0.0),
+        ],
+    )
+
+
 def test_merging_again_replaces_table_and_quarantine(spark, awkward_dir, tmp_path):
     first = merge_edits(spark, awkward_dir, str(tmp_path))
     merge_edits(spark, awkward_dir, str(tmp_path))
